@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -29,15 +28,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def iglob(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """Yield the paths that match a glob pattern."""
-    file_system, location = locate(spark, pattern)
-    return (status.getPath().toString() for status in file_system.globStatus(location) or ())
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a glob pattern, in name order."""
-    return sorted(iglob(spark, pattern))
+    file_system, location = locate(spark, pattern)
+    found = file_system.globStatus(location)
+    if not found:
+        return []
+    # The names are joined inside the JVM, which saves several remote calls for each path.
+    apache = spark._jvm.org.apache
+    paths = apache.commons.collections4.iterators.ArrayIterator(
+        apache.hadoop.fs.FileUtil.stat2Paths(found)
+    )
+    return sorted(apache.commons.lang3.StringUtils.join(paths, "\0").split("\0"))
 
 
 def literal_path(path: str) -> str:

@@ -39,4 +39,5 @@ def week_start(day: Column | str) -> Column:
 
 def date_array(dates: Iterable[date]) -> Column:
     """A constant array of dates."""
-    return F.lit([day.isoformat() for day in dates]).cast("array<date>")
+    listed = ", ".join(f"'{day.isoformat()}'" for day in dates)
+    return F.expr(f"CAST(array({listed}) AS array<date>)")

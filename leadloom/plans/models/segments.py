@@ -31,7 +31,9 @@ def visitor_segments(
         # Most visitors behave exactly like many others, so one weighted row stands for them all.
         kinds = visitors.groupBy(*_MEASURES).agg(F.count("*").alias("weight"))
         kinds = materialize(kinds, scratch).select(point, "weight")
-        models = [KMeans(k=segments, weightCol="weight", seed=n).fit(kinds) for n in range(attempts)]
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        k_means = KMeans(k=segments, weightCol="weight", solver="row")
+        models = [k_means.setSeed(attempt).fit(kinds) for attempt in range(attempts)]
         model = min(models, key=lambda each: each.summary.trainingCost)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]

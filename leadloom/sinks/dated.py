@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom import files
+from leadloom.functions.dates import date_array
 
 # An extra column for spreading otherwise equal rows over tasks: a hash of the row's file split.
 FILE_SPLIT = "_file_split"
@@ -43,8 +44,10 @@ class DatedTable:
             paths = [self._folder(day) for day in sorted(set(stored) & set(dates))]
         if paths:
             reader = reader.option("basePath", self.path)
-        split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias(FILE_SPLIT)
-        return reader.load(paths).select(*self.schema.names, *([split] if with_file_split else []))
+        columns = list(self.schema.names)
+        if with_file_split:
+            columns.append(f"hash(_metadata.file_path, _metadata.file_block_start) AS {FILE_SPLIT}")
+        return reader.load(paths).selectExpr(*columns)
 
     def replace(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``rows`` the whole content of ``dates``, and leave all other dates untouched.
@@ -73,8 +76,8 @@ class DatedTable:
         """Give rows the table's columns, refusing any of a date that is not being written."""
         day = F.col(self.date_column)
         stray = F.raise_error(f"a row for {self.path} is outside the dates being written")
-        checked_day = F.when(day.isin(list(dates)), day).otherwise(stray)
-        rows = rows.withColumn(self.date_column, checked_day).select(*self.schema.names)
+        checked_day = F.when(F.array_contains(date_array(dates), day), day).otherwise(stray)
+        rows = rows.withColumn(self.date_column, checked_day).selectExpr(*self.schema.names)
         # With several dates every task would write a small file for each. Rebalancing gathers a
         # date's rows and still splits a large date over many tasks.
         return rows.hint("rebalance", self.date_column) if len(dates) > 1 else rows
@@ -86,4 +89,4 @@ class DatedTable:
         return f"{self.path}/{self.date_column}={day}"
 
     def _first_file(self, day: date) -> str | None:
-        return next(files.iglob(self.spark, f"{self._folder(day)}/[!_.]*"), None)
+        return min(files.glob(self.spark, f"{self._folder(day)}/[!_.]*"), default=None)

@@ -51,7 +51,7 @@ class KeyedTable:
         if any(commit.batch == batch for commit in commits):
             return False
 
-        rows = rows.select(*self.schema.names).to(self.schema)
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
         number = len(commits)
         kind = "whole" if number % self.fold_every == 0 else "changes"
         if kind == "whole" and commits:
@@ -80,4 +80,4 @@ class KeyedTable:
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(folders) > 1:
             rows = last_per_key(rows, self.key, "_commit")
-        return rows.select(*self.schema.names)
+        return rows.selectExpr(*self.schema.names)
