@@ -1,14 +1,27 @@
-"""The only ways in which rows leave the cluster. Each has a known limit."""
+"""Collecting and broadcasting rows, always behind a check of their size."""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from leadloom.errors import ConfigError
 
 MAX_CONFIG_ROWS = 100_000
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a stored table, uncompressed, and tell whether every executor may hold a copy."""
+    size = table.agg(F.expr("sum(octet_length(to_json(struct(*))))")).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcasting if it fits; otherwise joins with it will shuffle."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:

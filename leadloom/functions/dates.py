@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.text import WHITE_SPACE, as_column, ascii_lower, or_null
 
 _YEAR = "(?!0000)[0-9]{4}"
-_GAP = f"[{WHITE_SPACE}]+"
+_GAP = f"(?: |[{WHITE_SPACE}]+)"  # One plain space is by far the most common, so it is tried first.
 _ISO_FORM = rf"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"
 _MONTH_NAME_FORM = rf"^[A-Za-z]{{3}}{_GAP}([0-9]{{1,2}}),{_GAP}{_YEAR}\z"
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadloom.functions.text import or_empty
+
 
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The first label whose condition holds."""
@@ -19,12 +21,12 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None = None)
 
 def all_labels(conditions: Mapping[str, Column]) -> Column:
     """An array of every label whose condition holds, in the order given."""
-    return present(*(F.when(holds, label) for label, holds in conditions.items()))
+    return filled_texts(*(F.when(holds, label) for label, holds in conditions.items()))
 
 
-def present(*values: Column) -> Column:
-    """An array of those values that are not null."""
-    return F.filter(F.array(*values), lambda value: value.isNotNull())
+def filled_texts(*texts: Column) -> Column:
+    """An array of those texts that are not empty. Unlike ``filter``, this compiles to JVM code."""
+    return F.array_remove(F.array(*map(or_empty, texts)), "")
 
 
 def magnitude(count: Column | str) -> Column:

@@ -13,6 +13,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_FEW_DIGITS = r"^[0-9]{1,18}\z"
 _GROUPED_INTEGER = r"^[+-]?[0-9]++(?:_[0-9]++)*+\z"
 _INTEGER_WITH_ZERO_FRACTION = r"^[+-]?[0-9]++(?:\.0++)?\z"
 _SCIENTIFIC_NUMBER = r"^[+-]?[0-9]++(?:\.[0-9]++)?[eE][+-]?[0-9]{1,2}\z"
@@ -79,8 +80,11 @@ def parse_integer(text: Column | str) -> Column:
 
     Fractions, exponents and values beyond 64 bits are not integers.
     """
-    bare = trimmed(text)
-    return F.when(bare.rlike(_GROUPED_INTEGER), F.replace(bare, F.lit("_")).try_cast("bigint"))
+    text, bare = as_column(text), trimmed(text)
+    # Nearly all values are plain digits, which need none of the cleaning.
+    return F.when(text.rlike(_FEW_DIGITS), text.try_cast("bigint")).when(
+        bare.rlike(_GROUPED_INTEGER), F.replace(bare, F.lit("_")).try_cast("bigint")
+    )
 
 
 def parse_whole_number(text: Column | str) -> Column:

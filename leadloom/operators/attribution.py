@@ -24,19 +24,19 @@ def first_touches(sessions: DataFrame, *within: str) -> DataFrame:
     touch = F.when(is_touch(), F.struct(F.col("date").alias("touch_date"), "campaign_name"))
     return (
         sessions.where(has_user())
-        .groupBy(*within, USER)
+        .groupBy(USER, *within)
         .agg(F.min(touch).alias("touch"), F.count("*").alias("feed_rows"))
         .select(*within, USER, "touch.*", "feed_rows")
     )
 
 
-def attribute(leads: DataFrame, sessions: DataFrame, *within: str) -> DataFrame:
+def attribute(leads: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add ``campaign_name``, ``touch_date`` and ``matched`` to leads, of which each user has one.
 
     A lead is matched if its user has any session row, even one that gives it no campaign.
     """
     return (
-        leads.join(first_touches(sessions, *within), [*within, USER], "left")
+        leads.join(first_touches(sessions), USER, "left")
         .withColumn("matched", F.col("feed_rows").isNotNull())
         .drop("feed_rows")
     )

@@ -107,12 +107,12 @@ def to_dead_letters(checked: DataFrame, error_timestamp: Column, *keep: Column |
 def accepted_leads(rows: DataFrame, *within: str, need_crm_id: bool = False) -> DataFrame:
     """The first valid row of each ``crm_id``, for jobs that have no use for the rejects."""
     leads = to_leads(validate(rows, need_crm_id=need_crm_id))
-    return first_per_key(leads, [*within, "crm_id"], "line_id")
+    return first_per_key(leads, ["crm_id", *within], "line_id")
 
 
 def one_lead_per_user(leads: DataFrame, *within: str) -> DataFrame:
     """Keep the first of the leads that share a user id."""
-    return first_per_key(leads, [*within, USER], "line_id")
+    return first_per_key(leads, [USER, *within], "line_id")
 
 
 def edit_order() -> Column:

@@ -7,6 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.bounded import fits_broadcast
+from leadloom.workspace import materialize
+
 SALTS = 1024
 
 
@@ -39,6 +42,19 @@ def _pick(
     return rows.groupBy(*keys).agg(*picked, *extra)
 
 
+def lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, spread_by: str, scratch: str | None = None
+) -> DataFrame:
+    """Left-join a usually small ``table`` of one row per key, without shuffling ``rows``.
+
+    The table is stored and measured. If it is too large to broadcast, the join is salted.
+    """
+    table = materialize(table, scratch)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_lookup(rows, table, *keys, spread_by=spread_by)
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, *keys: str, spread_by: str) -> DataFrame:
     """Left-join ``table``, which has one row per key, to ``rows``, where one key may dominate.
 

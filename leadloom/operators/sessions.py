@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.dates import iso_day, month_name_day
 from leadloom.functions.labels import first_label
 from leadloom.functions.records import is_json_value, json_fields
-from leadloom.functions.text import (
-    is_filled,
-    or_empty,
-    or_null,
-    or_zero,
-    parse_whole_number,
-    trimmed,
-)
+from leadloom.functions.text import is_filled, or_empty, or_zero, parse_whole_number, trimmed
 from leadloom.schemas import ADOBE, DELIVERY, GA4, GA4_RECORD, USER
 
 # What a GA4 key stands for when a line leaves it out. An explicit null stays null.
@@ -99,23 +92,3 @@ def total_sessions(where: Column | None = None) -> Column:
     """Aggregate: the sum of the rows' session counts, with nulls as 0 and negatives included."""
     counted = F.col("sessions") if where is None else F.when(where, F.col("sessions"))
     return or_zero(F.sum(counted))
-
-
-def user_facets(sessions: DataFrame) -> DataFrame:
-    """Each user's ``feed_rows`` and ``sessions`` per ``day``, per ``campaign`` and per ``channel``.
-
-    All three come from one pass. ``facet`` names the column that a row is grouped by, and the other
-    two are null. Empty values are null too, so each facet's rows add up to the user's totals.
-    """
-    facets = ["day", "campaign", "channel"]
-    facet = first_label({name: F.grouping(name) == 0 for name in facets})
-    return (
-        sessions.where(has_user())
-        .withColumns({"campaign": or_null("campaign_name"), "channel": or_null("source_medium")})
-        .groupingSets([[USER, name] for name in facets], USER, *facets)
-        .agg(
-            facet.alias("facet"),
-            F.count("*").alias("feed_rows"),
-            total_sessions().alias("sessions"),
-        )
-    )

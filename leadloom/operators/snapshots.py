@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from leadloom.bounded import distinct_dates
 from leadloom.functions.dates import date_array
-from leadloom.functions.labels import present
 from leadloom.functions.text import is_filled, or_empty
 from leadloom.operators.grouping import first_per_key
 from leadloom.schemas import CRM_CELLS
@@ -19,7 +18,7 @@ from leadloom.schemas import CRM_CELLS
 def first_rows(rows: DataFrame, *within: str) -> DataFrame:
     """The first row of each non-empty ``crm_id``, unvalidated and with ``''`` for null cells."""
     known = rows.where(is_filled("crm_id")).withColumns({c: or_empty(c) for c in CRM_CELLS})
-    return first_per_key(known, [*within, "crm_id"], "line_id")
+    return first_per_key(known, ["crm_id", *within], "line_id")
 
 
 def lead_statuses(history: DataFrame) -> DataFrame:
@@ -41,8 +40,9 @@ def status_moves(history: DataFrame) -> DataFrame:
     number, status = F.col("number"), F.col("status")
     # A lead has at most one row per snapshot here, however often the exports repeat it.
     over_time = Window.partitionBy("crm_id").orderBy(number)
+    was_in_previous = F.lag(number).over(over_time) == number - 1
     neighbours = {
-        "before": F.when(F.lag(number).over(over_time) == number - 1, F.lag(status).over(over_time)),
+        "before": F.when(was_in_previous, F.lag(status).over(over_time)),
         "stays": F.lead(number).over(over_time).eqNullSafe(number + 1),
     }
     arrival = _move(number, F.col("before"), status)
@@ -52,7 +52,7 @@ def status_moves(history: DataFrame) -> DataFrame:
         lead_statuses(history)
         .withColumn("number", snapshot_number(snapshots))
         .withColumns(neighbours)
-        .select(F.inline(present(arrival, departure)))
+        .select(F.inline(F.array(arrival, departure)))
         .where(number.between(2, len(snapshots)))
         .select(later_date.alias("snapshot_date"), "from_status", "to_status")
     )

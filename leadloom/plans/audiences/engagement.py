@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.dates import week_start
 from leadloom.functions.text import or_empty, or_null, trimmed
 from leadloom.operators.classification import is_converted
-from leadloom.operators.sessions import has_day, has_user, user_facets
+from leadloom.operators.sessions import has_day, has_user, total_sessions
 from leadloom.schemas import USER
 from leadloom.sources.warehouse import DEFAULT_RUN_DATE, Warehouse
 from leadloom.workspace import work_folder
@@ -42,21 +42,30 @@ def sessions_dedup_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each lead's web activity across both feeds, for the sales team."""
     warehouse = Warehouse(spark, data_dir)
-    by_day, channel = F.col("facet") == "day", F.col("channel")
-    channel_rank = F.struct((-F.col("feed_rows")).alias("rank"), channel)
-    activity = (
-        user_facets(warehouse.sessions())
-        .groupBy(USER)
+    facets = ["day", "campaign", "channel"]
+    # One pass counts each user's rows per day, per campaign and per channel.
+    counts = (
+        warehouse.sessions()
+        .where(has_user())
+        .withColumns({"campaign": or_null("campaign_name"), "channel": or_null("source_medium")})
+        .groupingSets([[USER, facet] for facet in facets], USER, *facets)
         .agg(
-            F.sum(F.when(by_day, F.col("feed_rows"))).alias("feed_rows"),
-            F.sum(F.when(by_day, F.col("sessions"))).alias("sessions"),
-            F.count("day").alias("active_days"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.count("campaign").alias("campaigns"),
-            F.min(F.when(channel.isNotNull(), channel_rank))["channel"].alias("top_channel"),
+            (F.grouping("day") == 0).alias("by_day"),
+            F.count("*").alias("feed_rows"),
+            total_sessions().alias("sessions"),
         )
     )
+    by_day, channel = F.col("by_day"), F.col("channel")
+    channel_rank = F.struct((-F.col("feed_rows")).alias("rank"), channel)
+    activity = counts.groupBy(USER).agg(
+        F.sum(F.when(by_day, F.col("feed_rows"))).alias("feed_rows"),
+        F.sum(F.when(by_day, F.col("sessions"))).alias("sessions"),
+        F.count("day").alias("active_days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("campaign").alias("campaigns"),
+        F.min(F.when(channel.isNotNull(), channel_rank))["channel"].alias("top_channel"),
+    )
     return warehouse.leads().select(USER, "crm_id").join(activity, USER, "left").fillna(0)
 
 

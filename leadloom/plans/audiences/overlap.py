@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.bounded import collect_config
+from leadloom.bounded import broadcast_if_small, collect_config
 from leadloom.operators.cooccurrence import shared_members
 from leadloom.operators.sessions import has_user
 from leadloom.schemas import USER
@@ -21,6 +21,7 @@ def campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     names = pa.array(sorted(row.campaign_name for row in taxonomy), pa.string())
     numbers = pa.array(range(len(names)), pa.int64())
     numbered = spark.createDataFrame(pa.table({"campaign_name": names, "item": numbers}))
+    numbered = broadcast_if_small(numbered)
 
     memberships = (
         warehouse.sessions()

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import iso_day
-from leadloom.functions.labels import all_labels, present
+from leadloom.functions.labels import all_labels, filled_texts
 from leadloom.functions.text import or_null, or_zero
 from leadloom.operators.attribution import attribute
 from leadloom.operators.classification import lead_class
 from leadloom.operators.crm import is_accepted
+from leadloom.operators.grouping import lookup
 from leadloom.operators.sessions import has_campaign, has_day, has_user
 from leadloom.operators.spend import DELIVERY_MEASURES, campaign_spend, final_reports
 from leadloom.plans.quality.campaign_names import with_taxonomy
@@ -62,13 +63,13 @@ def gold_dashboard_table(
     A lead carries its first-touch campaign's whole spend and its own equal share of that spend.
     """
     warehouse = Warehouse(spark, data_dir)
-    campaigns = warehouse.table("campaigns")
+    campaigns = warehouse.campaigns()
     table_path = table_path or work_folder(spark, "dashboard")
     with scratch_folder(spark) as scratch:
         parts = {
             "session": _session_records(warehouse.sessions()),
             "ad_report": _ad_records(warehouse.table("ad_spend")),
-            "lead": _lead_records(warehouse, scratch),
+            "lead": _lead_records(warehouse, campaigns, scratch),
         }
         shaped = [_shaped(records, kind, campaigns) for kind, records in parts.items()]
         table = reduce(DataFrame.unionByName, shaped)
@@ -105,7 +106,7 @@ def _ad_records(reports: DataFrame) -> DataFrame:
     )
 
 
-def _lead_records(warehouse: Warehouse, scratch: str) -> DataFrame:
+def _lead_records(warehouse: Warehouse, campaigns: DataFrame, scratch: str) -> DataFrame:
     sessions, rules = warehouse.sessions(), warehouse.rules()
     leads = attribute(warehouse.leads(), sessions).select(
         "line_id", "campaign_name", lead_class(rules).alias("lead_classification")
@@ -123,14 +124,12 @@ def _lead_records(warehouse: Warehouse, scratch: str) -> DataFrame:
             (spend / F.col("count")).alias("lead_cost_cents"),
         )
     )
-    # Once stored, the costs are broadcast if small; if not, Spark splits the largest campaigns.
-    leads = leads.join(materialize(costs, scratch), "campaign_name", "left")
+    leads = lookup(leads, costs, "campaign_name", spread_by="line_id", scratch=scratch)
 
-    rows, campaigns = warehouse.table("crm_leads"), warehouse.table("campaigns")
     is_lead = F.col("lead_classification").isNotNull()
     displaced = all_labels({"displaced_by_earlier_row": is_accepted() & ~is_lead})
     return (
-        audit_crm_rows(rows, sessions, campaigns, rules)
+        audit_crm_rows(warehouse.table("crm_leads"), sessions, campaigns, rules)
         .join(leads, "line_id", "left")
         .withColumns(
             {
@@ -153,7 +152,7 @@ def _shaped(records: DataFrame, record_type: str, campaigns: DataFrame) -> DataF
     if record_type == "lead":
         # A lead may well be created before or after the run of the campaign that it saw.
         issue = F.when(issue == "unknown_campaign", issue)
-    errors = F.concat("errors", present(issue))
+    errors = F.concat("errors", filled_texts(issue))
     values = {
         **dict.fromkeys(DASHBOARD.names, F.lit(None)),
         **{name: F.col(name) for name in records.columns},

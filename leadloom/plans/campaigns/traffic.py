@@ -19,22 +19,38 @@ def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     ``level`` is the number of those columns that a row is grouped by.
     """
     levels = ["source_system", "folder_account", "channel"]
-    # The rollup copies its input once per level, so it gets one row per user, not per visit.
     per_user = (
         Warehouse(spark, data_dir)
         .sessions()
         .withColumn("channel", or_empty("source_medium"))
-        .groupBy(*levels, USER)
+        .groupBy(USER, *levels)
         .agg(F.count("*").alias("feed_rows"), total_sessions().alias("sessions"))
     )
-    totals = per_user.rollup(*levels).agg(
+    # A user is counted on its first row in each group of each level. That makes distinct users
+    # a plain sum, so the rollup works on the totals and not on four copies of every user.
+    in_order = Window.partitionBy(USER).orderBy(*levels)
+    groups = [F.struct(USER, *levels[:depth]) for depth in range(len(levels) + 1)]
+    firsts = {
+        f"first_at_{depth}": has_user() & ~group.eqNullSafe(F.lag(group).over(in_order))
+        for depth, group in enumerate(groups)
+    }
+    finest = (
+        per_user.withColumns(firsts)
+        .groupBy(*levels)
+        .agg(
+            F.sum("feed_rows").alias("feed_rows"),
+            total_sessions().alias("sessions"),
+            total_sessions(~has_user()).alias("anonymous_sessions"),
+            *(F.count_if(name).alias(name) for name in firsts),
+        )
+    )
+    measures = ["feed_rows", "sessions", "anonymous_sessions"]
+    totals = finest.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
-        F.sum("feed_rows").alias("feed_rows"),
-        total_sessions().alias("sessions"),
-        total_sessions(~has_user()).alias("anonymous_sessions"),
-        F.count_distinct(F.when(has_user(), F.col(USER))).alias("users"),
+        *(F.sum(name).alias(name) for name in (*measures, *firsts)),
     )
-    return totals.select("level", *levels, "feed_rows", "sessions", "anonymous_sessions", "users")
+    users = F.get(F.array(*firsts), "level")
+    return totals.select("level", *levels, *measures, users.alias("users"))
 
 
 def top_campaigns_per_account(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.errors import ConfigError
-from leadloom.operators.attribution import attribute
+from leadloom.operators.attribution import first_touches
 from leadloom.operators.classification import classify
 from leadloom.operators.counters import (
     MATCH_RATE_THRESHOLD,
@@ -27,7 +27,7 @@ from leadloom.operators.counters import (
 from leadloom.operators.crm import one_lead_per_user, screen, to_dead_letters, to_leads
 from leadloom.plans.ingest.sessions import read_sessions
 from leadloom.rules import LeadRules
-from leadloom.schemas import CRM
+from leadloom.schemas import CRM, USER
 from leadloom.sinks.outputs import Outputs, error_timestamp, to_leads_table
 from leadloom.sources.config import read_accounts, read_rules
 from leadloom.sources.landing import LandingZone
@@ -130,8 +130,7 @@ def load_leads(
     with scratch_folder(outputs.spark) as scratch:
         screened = materialize(screen(crm_rows), scratch)
         leads = one_lead_per_user(to_leads(screened)).withColumn("source_system", F.lit(CRM))
-        leads = for_each_run(classify(leads, rules), run_dates)
-        leads = materialize(attribute(leads, sessions, "processing_date"), scratch)
+        leads = _attribute_per_run(classify(leads, rules), sessions, run_dates, scratch)
 
         records = to_leads_table(sessions).unionByName(to_leads_table(leads))
         outputs.leads.replace(records, run_dates)
@@ -140,6 +139,28 @@ def load_leads(
     return _report(outputs, run_dates)
 
 
+def _attribute_per_run(
+    leads: DataFrame, sessions: DataFrame, run_dates: Sequence[date], scratch: str
+) -> DataFrame:
+    """Every lead once per run, with that run's first touch and whether the run ``matched`` it.
+
+    A lead is joined and stored once, with a map from run date to campaign. It is repeated only
+    afterwards, so a long backfill never shuffles the leads once per date.
+    """
+    run, by_run = F.col("processing_date"), F.col("campaign_by_run")
+    entries = F.collect_list(F.struct(run, "campaign_name"))
+    touches = (
+        first_touches(sessions, "processing_date")
+        .groupBy(USER)
+        .agg(F.map_from_entries(entries).alias("campaign_by_run"))
+    )
+    stored = materialize(leads.join(touches, USER, "left"), scratch)
+    is_matched = F.array_contains(F.map_keys(by_run), run).eqNullSafe(True)
+    return for_each_run(stored, run_dates).withColumns(
+        {"campaign_name": F.try_element_at(by_run, run), "matched": is_matched}
+    )
+
+
 def write_dead_letters(screened: DataFrame, run_dates: Sequence[date], outputs: Outputs) -> None:
     """Replace the dead letters of each run with the rejects among the screened CRM rows."""
     rejects = for_each_run(to_dead_letters(screened, error_timestamp()), run_dates)

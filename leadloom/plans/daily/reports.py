@@ -7,35 +7,34 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.operators.grouping import lookup
 from leadloom.operators.ordering import with_preceding_sum
 from leadloom.schemas import DEAD_LETTER, LEADS_TABLE
-from leadloom.sinks.dated import FILE_SPLIT
+from leadloom.sinks.dated import SPREAD
 from leadloom.sinks.outputs import Outputs
-from leadloom.workspace import materialize
 
 
 def leads_report(outputs: Outputs, processing_date: date) -> DataFrame:
     """One date of the leads table by class and falling score, with a ``sort_rank`` that ties share.
 
     Most rows are feed rows, and all of those tie. So ranks come from the row counts per class and
-    score, and the sort spreads tied rows over tasks by the file split they were read from.
+    score, and the sort spreads tied rows over tasks.
     """
-    rows = outputs.leads.read([processing_date], with_file_split=True)
+    rows = outputs.leads.read([processing_date], with_spread=True)
     keys = ["lead_classification", "lead_score"]
     order = [F.asc("lead_classification"), F.desc("lead_score")]
     sizes = with_preceding_sum(rows.groupBy(*keys).count(), "ahead", "count", order)
-    ranks = materialize(sizes.select(*keys, (F.col("ahead") + 1).alias("sort_rank")))
-    return (
-        rows.join(ranks, keys).orderBy(*order, FILE_SPLIT).select(*LEADS_TABLE.names, "sort_rank")
-    )
+    ranks = sizes.select(*keys, (F.col("ahead") + 1).alias("sort_rank"))
+    ranked = lookup(rows, ranks, *keys, spread_by=SPREAD)
+    return ranked.orderBy(*order, SPREAD).selectExpr(*LEADS_TABLE.names, "sort_rank")
 
 
 def dead_letters_newest_first(outputs: Outputs) -> DataFrame:
     """The dead letters of all runs, read in place, with the ``run_date`` of their folder."""
     return (
         outputs.dead_letters()
-        .read(with_file_split=True)
-        .orderBy(F.desc("error_timestamp"), FILE_SPLIT)
+        .read(with_spread=True)
+        .orderBy(F.desc("error_timestamp"), SPREAD)
         .select(F.col("date").alias("run_date"), *DEAD_LETTER.names)
     )
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.labels import magnitude
-from leadloom.functions.text import trimmed
+from leadloom.functions.text import or_null, or_zero, trimmed
 from leadloom.operators.classification import is_converted
+from leadloom.operators.grouping import lookup
 from leadloom.operators.ordering import with_preceding_sum
-from leadloom.operators.sessions import user_facets
+from leadloom.operators.sessions import has_user
 from leadloom.schemas import USER
 from leadloom.sources.warehouse import Warehouse
 from leadloom.workspace import materialize
@@ -17,6 +18,8 @@ from leadloom.workspace import materialize
 # A trait's lift is pulled towards 1 as if this many more seeds were both expected and seen with it.
 _PRIOR_SEEDS = 10
 
+_KINDS = ("campaign", "channel", "activity")
+
 
 def lookalike_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every visitor whom the CRM does not know by resemblance to the converted leads."""
@@ -50,23 +53,32 @@ def resemblance(sessions: DataFrame, seeds: DataFrame) -> DataFrame:
     # Exact decimals make the sums, and with them the ranking, independent of row order.
     lifts = counts.select("kind", "trait", F.log(lift).cast("decimal(12, 9)").alias("log_lift"))
 
+    means = (or_zero(F.avg(F.when(F.col("kind") == kind, F.col("log_lift")))) for kind in _KINDS)
     label = F.concat_ws(": ", "kind", "trait").alias("label")
     return (
-        traits.join(lifts, ["kind", "trait"])
-        .groupBy(USER, "kind")
-        .agg(F.avg("log_lift").alias("mean"), F.max(F.struct("log_lift", label)).alias("best"))
+        lookup(traits, lifts, "kind", "trait", spread_by=USER)
         .groupBy(USER)
-        .agg(F.sum("mean").cast("double").alias("score"), F.max("best")["label"].alias("top_trait"))
+        .agg(
+            sum(means).cast("double").alias("score"),
+            F.max(F.struct("log_lift", label))["label"].alias("top_trait"),
+        )
     )
 
 
 def _traits(sessions: DataFrame) -> DataFrame:
-    facets = materialize(user_facets(sessions))
-    seen = facets.selectExpr(USER, "facet AS kind", "coalesce(campaign, channel) AS trait").dropna()
-    level = F.format_string("level %d", magnitude(F.count("day")))
-    activity = (
-        facets.where(F.col("facet") == "day")
-        .groupBy(USER)
-        .agg(F.lit("activity").alias("kind"), level.alias("trait"))
+    """Each user's distinct campaigns and channels, and the size band of its number of rows."""
+    values = [or_null("campaign_name"), or_null("source_medium"), F.lit("")]
+    pairs = [
+        F.struct(F.lit(kind).alias("kind"), value.alias("trait"))
+        for kind, value in zip(_KINDS, values, strict=True)
+    ]
+    level = F.format_string("level %d", magnitude("count"))
+    trait = F.when(F.col("kind") == "activity", level).otherwise(F.col("trait"))
+    return (
+        sessions.where(has_user())
+        .select(USER, F.inline(F.array(*pairs)))
+        .where(F.col("trait").isNotNull())
+        .groupBy(USER, "kind", "trait")
+        .count()
+        .select(USER, "kind", trait.alias("trait"))
     )
-    return seen.unionByName(activity)

@@ -42,7 +42,7 @@ def _leads_with_topics(warehouse: Warehouse) -> DataFrame:
 
     A topic is the campaign's product, or its name if it has none. The taxonomy bounds the list.
     """
-    campaigns = warehouse.table("campaigns")
+    campaigns = warehouse.campaigns()
     topics = (
         warehouse.sessions()
         .where(has_user())

@@ -23,7 +23,7 @@ from leadloom.functions.text import (
 )
 from leadloom.operators.classification import is_converted
 from leadloom.operators.crm import MAX_SCORE, MIN_SCORE, accepted_leads
-from leadloom.operators.grouping import salted_lookup
+from leadloom.operators.grouping import lookup, salted_lookup
 from leadloom.operators.sessions import has_campaign, has_user
 from leadloom.operators.snapshots import snapshot_number
 from leadloom.rules import LeadRules
@@ -138,5 +138,5 @@ def _predict(labelled: DataFrame, current: DataFrame) -> DataFrame:
     weights = model.coefficients.toArray().tolist()
     terms = (weight * value for weight, value in zip(weights, inputs, strict=True))
     probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    scored = current.join(stage_rates, "stage", "left")
+    scored = lookup(current, stage_rates, "stage", spread_by="crm_id")
     return scored.select("crm_id", probability.alias("probability"))

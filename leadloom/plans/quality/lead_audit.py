@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import iso_day
-from leadloom.functions.labels import all_labels, present
+from leadloom.functions.labels import all_labels, filled_texts
 from leadloom.operators import crm
 from leadloom.operators.grouping import salted_lookup
 from leadloom.operators.sessions import has_user
@@ -32,7 +32,7 @@ def audit_crm_rows(
 
     checks = _checks(rules)
     errors = all_labels({code: fails for code, (fails, _) in checks.items()})
-    messages = present(*(F.when(fails, message) for fails, message in checks.values()))
+    messages = filled_texts(*(F.when(fails, message) for fails, message in checks.values()))
     return (
         salted_lookup(checked, users.distinct(), "user_id", spread_by="line_id")
         .join(only_rows, "line_id", "left")
@@ -87,7 +87,7 @@ def silver_lead_audit(
     audited = audit_crm_rows(
         warehouse.table("crm_leads"),
         warehouse.sessions(),
-        warehouse.table("campaigns"),
+        warehouse.campaigns(),
         warehouse.rules(),
     ).select("line_id", *CRM_CELLS, "errors", "messages", (F.size("errors") == 0).alias("is_clean"))
 

@@ -13,19 +13,25 @@ from pyspark.sql.types import StructType
 from leadloom import files
 from leadloom.functions.dates import date_array
 
-# An extra column for spreading otherwise equal rows over tasks: a hash of the row's file split.
-FILE_SPLIT = "_file_split"
+# An extra column for spreading rows with equal keys over tasks: a hash of where a row is stored.
+SPREAD = "_spread"
+_PLACE_IN_FILE = {"parquet": "_metadata.row_index", "json": "_metadata.file_block_start, *"}
 
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A Parquet or NDJSON table, partitioned by the ``date_column`` of its ``schema``."""
+    """A Parquet or NDJSON table, partitioned by the ``date_column`` of its ``schema``.
+
+    With ``compact``, rows of several dates are shuffled into few, evenly sized files per date.
+    Without it every task writes its own file for each date it holds.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     date_column: str
     file_format: str = "parquet"
+    compact: bool = True
 
     def dates(self) -> list[date]:
         """The dates that have a folder, ascending."""
@@ -33,7 +39,7 @@ class DatedTable:
         return [date.fromisoformat(files.folder_value(path, self.date_column)) for path in folders]
 
     def read(
-        self, dates: Collection[date] | None = None, *, with_file_split: bool = False
+        self, dates: Collection[date] | None = None, *, with_spread: bool = False
     ) -> DataFrame:
         """The rows of the given dates or of all. Files of other dates are not even listed."""
         reader = self.spark.read.format(self.file_format).schema(self.schema)
@@ -45,8 +51,9 @@ class DatedTable:
         if paths:
             reader = reader.option("basePath", self.path)
         columns = list(self.schema.names)
-        if with_file_split:
-            columns.append(f"hash(_metadata.file_path, _metadata.file_block_start) AS {FILE_SPLIT}")
+        if with_spread:
+            place = _PLACE_IN_FILE[self.file_format]
+            columns.append(f"hash(_metadata.file_path, {place}) AS {SPREAD}")
         return reader.load(paths).selectExpr(*columns)
 
     def replace(self, rows: DataFrame, dates: Collection[date]) -> None:
@@ -78,9 +85,8 @@ class DatedTable:
         stray = F.raise_error(f"a row for {self.path} is outside the dates being written")
         checked_day = F.when(F.array_contains(date_array(dates), day), day).otherwise(stray)
         rows = rows.withColumn(self.date_column, checked_day).selectExpr(*self.schema.names)
-        # With several dates every task would write a small file for each. Rebalancing gathers a
-        # date's rows and still splits a large date over many tasks.
-        return rows.hint("rebalance", self.date_column) if len(dates) > 1 else rows
+        # Rebalancing gathers a date's rows and still splits a large date over many tasks.
+        return rows.hint("rebalance", self.date_column) if self.compact and len(dates) > 1 else rows
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         return rows.write.format(self.file_format).mode(mode).option("ignoreNullFields", "false")

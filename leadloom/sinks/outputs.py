@@ -29,9 +29,9 @@ class Outputs:
 
     @property
     def leads(self) -> DatedTable:
-        """Feed rows and enriched leads of every run."""
+        """Feed rows and enriched leads of every run. They are written without a shuffle."""
         path = self.leads_path or f"{self.root}/tables/leads_enriched"
-        return DatedTable(self.spark, path, schemas.LEADS_TABLE, "processing_date")
+        return DatedTable(self.spark, path, schemas.LEADS_TABLE, "processing_date", compact=False)
 
     @property
     def counters(self) -> DatedTable:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from leadloom import files
-from leadloom.errors import UnusableInputError
+from leadloom.errors import ConfigError, UnusableInputError
 from leadloom.operators.crm import split_lines
 from leadloom.schemas import ADOBE, ADOBE_RECORD, FEEDS, GA4
 from leadloom.sources.lines import read_numbered_lines
@@ -34,6 +34,7 @@ from leadloom.sources.lines import read_numbered_lines
 logger = logging.getLogger(__name__)
 
 _FILE_NAMES = {GA4: "*.json", ADOBE: "*.parquet"}
+_VECTORIZED_READER = "spark.sql.parquet.enableVectorizedReader"
 
 # What an Adobe column holds, as SQL, in a file that lacks it. A stored null stays null.
 _ADOBE_ABSENT_COLUMN_VALUES = {
@@ -89,7 +90,7 @@ class LandingZone:
     ) -> DataFrame:
         """The Adobe rows of the given accounts and dates (``None`` for all), in a single scan."""
         folders = [files.literal_path(path) for path in self._folders(ADOBE, accounts, load_dates)]
-        reader = self.spark.read.schema(_adobe_file_schema())
+        reader = self.spark.read.schema(_adobe_file_schema(self.spark))
         rows = reader.parquet(*folders, pathGlobFilter=_FILE_NAMES[ADOBE])
         return rows.select(*_delivery_columns(), *_adobe_columns())
 
@@ -114,7 +115,7 @@ class LandingZone:
 
     def stream_adobe_rows(self, accounts: Collection[str]) -> DataFrame:
         """:meth:`adobe_rows` as a stream of the files that land."""
-        reader = self.spark.readStream.schema(_adobe_file_schema())
+        reader = self.spark.readStream.schema(_adobe_file_schema(self.spark))
         rows = reader.parquet(self._file_pattern(ADOBE))
         rows = rows.select(*_delivery_columns(), *_adobe_columns())
         return rows.where(F.col("folder_account").isin(list(accounts)))
@@ -175,8 +176,11 @@ def _delivery_columns() -> list[Column]:
     return [account.alias("folder_account"), load_date.alias("load_date")]
 
 
-def _adobe_file_schema() -> StructType:
+def _adobe_file_schema(spark: SparkSession) -> StructType:
     """The Adobe columns with defaults, which Spark applies file by file to absent columns only."""
+    # Spark's other Parquet reader assumes that absent columns come last, and would misplace them.
+    if spark.conf.get(_VECTORIZED_READER).lower() != "true":
+        raise ConfigError(f"Adobe deliveries need {_VECTORIZED_READER}, which is on by default")
     defaults = {name: {"EXISTS_DEFAULT": sql} for name, sql in _ADOBE_ABSENT_COLUMN_VALUES.items()}
     return StructType(
         [

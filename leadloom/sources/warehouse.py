@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.bounded import collect_config, distinct_dates
+from leadloom.bounded import broadcast_if_small, collect_config, distinct_dates
 from leadloom.errors import ConfigError
 from leadloom.operators.crm import accepted_leads, one_lead_per_user
 from leadloom.operators.sessions import normalize_adobe, normalize_ga4
@@ -59,6 +59,10 @@ class Warehouse:
         """The leads of the current CRM snapshot: valid, first per ``crm_id``, then per user."""
         return one_lead_per_user(accepted_leads(self.table("crm_leads")))
 
+    def campaigns(self) -> DataFrame:
+        """The taxonomy, marked for broadcasting if it is small enough."""
+        return broadcast_if_small(self.table("campaigns"))
+
     def accounts(self) -> list[str]:
         """The distinct accounts that are configured for ingestion."""
         listed = collect_config(self.table("ingest_accounts"), "the account list")

@@ -123,13 +123,19 @@ def test_the_folders_date_never_replaces_the_records(landing, zone):
     assert rows_of(zone.adobe_rows(), *columns) == [("north", "r1", day(31), "Mar 4, 2025")]
 
 
-@pytest.mark.parametrize("vectorized", ["true", "false"])
-def test_an_absent_adobe_column_gets_its_default_file_by_file(spark, landing, zone, vectorized):
+def test_an_absent_adobe_column_gets_its_default_file_by_file(landing, zone):
     optional = ["report_suite_id", "account_name", "marketing_channel", "campaign", "visits"]
     landing.adobe(day(31), [adobe_record("absent")], name="old.parquet", without=optional)
+    landing.adobe(day(31), [adobe_record("partly")], name="mid.parquet", without=optional[:2])
     landing.adobe(day(31), [{"custom_user_id": "null"}], name="new.parquet")
-    with settings(spark, {"spark.sql.parquet.enableVectorizedReader": vectorized}):
-        assert rows_of(zone.adobe_rows(), "custom_user_id", *optional) == [
-            ("absent", "", "", "", None, 0),
-            ("null", None, None, None, None, None),
-        ]
+    assert rows_of(zone.adobe_rows(), "custom_user_id", *optional) == [
+        ("absent", "", "", "", None, 0),
+        ("null", None, None, None, None, None),
+        ("partly", "", "", "Banners", None, 2),
+    ]
+
+
+def test_the_parquet_reader_that_misplaces_defaults_is_refused(spark, zone):
+    row_based = {"spark.sql.parquet.enableVectorizedReader": "false"}
+    with settings(spark, row_based), pytest.raises(ConfigError):
+        zone.adobe_rows()

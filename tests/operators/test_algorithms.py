@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from leadloom import bounded
 from leadloom.operators.components import connected_components
 from leadloom.operators.cooccurrence import shared_members
-from leadloom.operators.grouping import first_per_key, last_per_key, salted_lookup
+from leadloom.operators.grouping import first_per_key, last_per_key, lookup
 from leadloom.operators.markov import expected_visits, first_arrivals
 from leadloom.operators.ordering import with_preceding_max, with_preceding_sum
 from leadloom.operators.spelling import nearest_terms
@@ -29,11 +30,14 @@ def test_a_pick_takes_one_whole_row_with_its_nulls(spark):
     assert rows_of(last_per_key(rows, ["key"], "n", F.count("*"))) == [("k", 3, "c", 3)]
 
 
-def test_a_salted_lookup_is_a_left_join_that_spreads_a_hot_key(spark):
-    rows = spark.range(4000).selectExpr("id", "CASE WHEN id > 9 THEN 0 WHEN id > 0 THEN id END key")
+@pytest.mark.parametrize("broadcast_limit", [1_000_000, 10], ids=["broadcast", "salted"])
+def test_a_lookup_is_a_left_join_that_spreads_a_hot_key(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", broadcast_limit)
+    rows = spark.range(4000, numPartitions=8)
+    rows = rows.selectExpr("id", "CASE WHEN id > 9 THEN 0 WHEN id > 0 THEN id END AS key")
     table = spark.range(5).selectExpr("id AS key", "id * 10 AS value")
     with settings(spark, AS_IF_LARGE):
-        joined = salted_lookup(rows, table, "key", spread_by="id")
+        joined = lookup(rows, table, "key", spread_by="id")
         found = rows_of(joined, "key", "id", "value", F.spark_partition_id())
     assert [row[:3] for row in found] == rows_of(rows.join(table, "key", "left"))
     assert max(Counter(row[3] for row in found).values()) < len(found) / 4
