@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -12,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.catalog import QUERIES
-from leadloom.errors import LeadloomError
+from leadloom.errors import ConfigError, LeadloomError
 from leadloom.plans.daily.load import LoadOptions, RunReport, run_backfill, run_daily_load
 from leadloom.plans.daily.reports import dead_letters_newest_first, leads_report
 from leadloom.plans.ingest.crm import ingest_crm
@@ -22,9 +23,12 @@ from leadloom.sinks.outputs import Outputs
 from leadloom.sources.config import read_accounts
 from leadloom.sources.landing import LandingZone
 from leadloom.streaming.ingest import CrmUploads, SessionIngest
+from leadloom.workspace import remove_work_folders
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
+_OPTION_READERS = {int: int, date: date.fromisoformat}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand. The exit status is 1 if its input or configuration stopped it."""
@@ -32,13 +36,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("leadloom").setLevel(logging.INFO)
     try:
-        args.handler(build_session(args.local), args)
+        _run(build_session(args.local), args)
     except LeadloomError as error:
         print(f"leadloom: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    try:
+        args.handler(spark, args)
+    finally:
+        remove_work_folders(spark)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the daily job for one date."""
     _print_reports([run_daily_load(spark, args.root, args.date, _load_options(args))])
@@ -74,7 +85,7 @@ def _watch_crm(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report one date of the leads table by class and falling score."""
-    _deliver(leads_report(Outputs(spark, args.root, args.leads_path), args.date), args)
+    _deliver(leads_report(_outputs(spark, args), args.date), args)
 
 
 def _dead_letters(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,13 +95,30 @@ def _dead_letters(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL on the views leads_enriched, dead_letter and run_counters."""
-    Outputs(spark, args.root, args.leads_path).create_views()
+    _outputs(spark, args).create_views()
     _deliver(spark.sql(args.statement), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a warehouse folder."""
-    _deliver(QUERIES[args.name](spark, args.data_dir), args)
+    query = QUERIES[args.name]
+    _deliver(query(spark, args.data_dir, **_query_options(query, args.set or [])), args)
+
+
+def _query_options(query: Callable, settings: Sequence[str]) -> dict[str, object]:
+    """Read ``NAME=VALUE`` settings as a query's optional arguments, typed like their defaults."""
+    _, _, *optional = inspect.signature(query).parameters.values()
+    readers = {each.name: _OPTION_READERS.get(type(each.default), str) for each in optional}
+    try:
+        pairs = (setting.split("=", 1) for setting in settings)
+        return {name: readers[name](value) for name, value in pairs}
+    except (KeyError, ValueError) as error:
+        usage = ", ".join(f"{each.name}={each.default}" for each in optional) or "no settings"
+        raise ConfigError(f"bad setting ({error}); {query.__name__} takes {usage}") from error
+
+
+def _outputs(spark: SparkSession, args: argparse.Namespace) -> Outputs:
+    return Outputs(spark, args.root, args.leads_path, args.leads_table)
 
 
 def _load_options(args: argparse.Namespace) -> LoadOptions:
@@ -99,6 +127,7 @@ def _load_options(args: argparse.Namespace) -> LoadOptions:
         accounts_path=args.accounts_path,
         crm_path=args.crm_path,
         leads_path=args.leads_path,
+        leads_table=args.leads_table,
         strict=not args.lenient,
     )
 
@@ -126,9 +155,11 @@ _OPTIONS = {
     "--accounts-path": {"help": "default: ROOT/config/accounts.json"},
     "--crm-path": {"help": "file, folder or pattern; default: ROOT/crm/files/data.csv"},
     "--leads-path": {"help": "default: ROOT/tables/leads_enriched"},
+    "--leads-table": {"help": "name of a catalog table to use in place of --leads-path"},
     "--lenient": {"action": "store_true", "help": "quarantine unusable GA4 lines and go on"},
     "--every": {"help": "keep polling, such as '5 minutes'; default: stop once caught up"},
     "--data-dir": {"required": True, "help": "folder of the warehouse tables"},
+    "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "an option of the query"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--rows": {"type": int, "default": 20, "help": "rows to print when there is no --output"},
 }
@@ -146,7 +177,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    loading = ("--rules-path", "--accounts-path", "--crm-path", "--leads-path", "--lenient")
+    leads = ("--leads-path", "--leads-table")
+    loading = ("--rules-path", "--accounts-path", "--crm-path", *leads, "--lenient")
     result = ("--output", "--rows")
     add("daily", _daily, "--root", "--date", *loading)
     add("backfill", _backfill, "--root", "--from", "--to", *loading)
@@ -155,11 +187,11 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest-crm", _ingest_crm, "--root", "--date", "--crm-path")
     add("watch-sessions", _watch_sessions, "--root", "--accounts-path", "--every")
     add("watch-crm", _watch_crm, "--root", "--every")
-    add("report", _report, "--root", "--date", "--leads-path", *result)
+    add("report", _report, "--root", "--date", *leads, *result)
     add("dead-letters", _dead_letters, "--root", *result)
-    add("sql", _sql, "--root", "--leads-path", *result).add_argument("statement")
+    add("sql", _sql, "--root", *leads, *result).add_argument("statement")
 
-    query = add("query", _query, "--data-dir", *result)
+    query = add("query", _query, "--data-dir", "--set", *result)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     purposes = (f"  {name}: {QUERIES[name].__doc__.splitlines()[0]}" for name in sorted(QUERIES))

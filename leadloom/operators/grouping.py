@@ -52,7 +52,8 @@ def lookup(
     table = materialize(table, scratch)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
-    return salted_lookup(rows, table, *keys, spread_by=spread_by)
+    # A salted join reads the rows twice, and must see the same ``spread_by`` values both times.
+    return salted_lookup(materialize(rows, scratch), table, *keys, spread_by=spread_by)
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, *keys: str, spread_by: str) -> DataFrame:

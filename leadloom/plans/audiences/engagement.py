@@ -78,6 +78,7 @@ def retargeting_audience(
     """Export the recently active visitors who have not converted, with their last campaign.
 
     Any CRM row counts here, valid or not: a customer with a faulty row must not be advertised to.
+    ``export_path`` must be a new folder.
     """
     warehouse = Warehouse(spark, data_dir)
     period = run_date - timedelta(RETARGETING_PERIOD_DAYS), run_date - timedelta(1)
@@ -109,7 +110,7 @@ def retargeting_audience(
         .select(USER, "segment", "active_days", "last_day", "last_campaign")
     )
     export_path = export_path or work_folder(spark, "retargeting-audience")
-    audience.write.mode("overwrite").parquet(export_path)
+    audience.write.parquet(export_path)
     return spark.read.schema(audience.schema).parquet(export_path)
 
 

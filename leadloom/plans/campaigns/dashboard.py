@@ -61,6 +61,7 @@ def gold_dashboard_table(
     """Publish sessions, ad spend and classified, attributed leads as one flagged table.
 
     A lead carries its first-touch campaign's whole spend and its own equal share of that spend.
+    ``table_path`` must be a new folder.
     """
     warehouse = Warehouse(spark, data_dir)
     campaigns = warehouse.campaigns()
@@ -73,7 +74,7 @@ def gold_dashboard_table(
         }
         shaped = [_shaped(records, kind, campaigns) for kind, records in parts.items()]
         table = reduce(DataFrame.unionByName, shaped)
-        table.write.mode("overwrite").partitionBy("record_type").parquet(table_path)
+        table.write.partitionBy("record_type").parquet(table_path)
     return spark.read.schema(DASHBOARD).parquet(table_path).select(*DASHBOARD.names)
 
 

@@ -47,8 +47,13 @@ class LoadOptions:
     accounts_path: str | None = None
     crm_path: str | None = None
     leads_path: str | None = None
+    leads_table: str | None = None
     strict: bool = True
 
+    def outputs(self, spark: SparkSession, root: str) -> Outputs:
+        """The tables that a run with these settings writes."""
+        return Outputs(spark, root, self.leads_path, self.leads_table)
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -90,7 +95,7 @@ def run_backfill(
     The result is that of one run per date, but all dates share one pass over the data.
     """
     options = options or LoadOptions()
-    outputs = Outputs(spark, root, options.leads_path)
+    outputs = options.outputs(spark, root)
     run_dates = backfill_dates(LandingZone(spark, root).load_dates(), outputs, first, last)
     return _load_from_files(spark, root, run_dates, options)
 
@@ -107,7 +112,7 @@ def backfill_dates(
 def _load_from_files(
     spark: SparkSession, root: str, run_dates: Sequence[date], options: LoadOptions
 ) -> list[RunReport]:
-    zone, outputs = LandingZone(spark, root), Outputs(spark, root, options.leads_path)
+    zone, outputs = LandingZone(spark, root), options.outputs(spark, root)
     rules = read_rules(spark, options.rules_path or zone.rules_path)
     accounts = read_accounts(spark, options.accounts_path or zone.accounts_path)
     with scratch_folder(spark) as scratch:

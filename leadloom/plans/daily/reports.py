@@ -10,35 +10,35 @@ from pyspark.sql import functions as F
 from leadloom.operators.grouping import lookup
 from leadloom.operators.ordering import with_preceding_sum
 from leadloom.schemas import DEAD_LETTER, LEADS_TABLE
-from leadloom.sinks.dated import SPREAD
 from leadloom.sinks.outputs import Outputs
 
+_ROW_NO = "_row_no"
+
 
 def leads_report(outputs: Outputs, processing_date: date) -> DataFrame:
     """One date of the leads table by class and falling score, with a ``sort_rank`` that ties share.
 
     Most rows are feed rows, and all of those tie. So ranks come from the row counts per class and
-    score, and the sort spreads tied rows over tasks.
+    score, not from a window over all rows.
     """
-    rows = outputs.leads.read([processing_date], with_spread=True)
+    rows = _numbered(outputs.leads.read([processing_date]))
     keys = ["lead_classification", "lead_score"]
     order = [F.asc("lead_classification"), F.desc("lead_score")]
     sizes = with_preceding_sum(rows.groupBy(*keys).count(), "ahead", "count", order)
     ranks = sizes.select(*keys, (F.col("ahead") + 1).alias("sort_rank"))
-    ranked = lookup(rows, ranks, *keys, spread_by=SPREAD)
-    return ranked.orderBy(*order, SPREAD).selectExpr(*LEADS_TABLE.names, "sort_rank")
+    ranked = lookup(rows, ranks, *keys, spread_by=_ROW_NO)
+    return ranked.orderBy(*order, _ROW_NO).selectExpr(*LEADS_TABLE.names, "sort_rank")
 
 
 def dead_letters_newest_first(outputs: Outputs) -> DataFrame:
     """The dead letters of all runs, read in place, with the ``run_date`` of their folder."""
     return (
-        outputs.dead_letters()
-        .read(with_spread=True)
-        .orderBy(F.desc("error_timestamp"), SPREAD)
+        _numbered(outputs.dead_letters().read())
+        .orderBy(F.desc("error_timestamp"), _ROW_NO)
         .select(F.col("date").alias("run_date"), *DEAD_LETTER.names)
     )
 
 
-def with_record_fields(dead_letters: DataFrame, *fields: str) -> DataFrame:
-    """Add values of each dead letter's ``raw_record`` as text columns."""
-    return dead_letters.select("*", F.json_tuple("raw_record", *fields).alias(*fields))
+def _numbered(stored: DataFrame) -> DataFrame:
+    """Number rows as they are scanned, so that a sort can spread tied ones over many tasks."""
+    return stored.withColumn(_ROW_NO, F.monotonically_increasing_id())

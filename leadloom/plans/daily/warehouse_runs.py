@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.bounded import distinct_dates
-from leadloom.operators.crm import screen, to_dead_letters
+from leadloom.operators.crm import screen, to_dead_letters, with_record_fields
 from leadloom.plans.daily.load import RunReport, backfill_dates, load_leads, write_dead_letters
-from leadloom.plans.daily.reports import dead_letters_newest_first, leads_report, with_record_fields
+from leadloom.plans.daily.reports import dead_letters_newest_first, leads_report
 from leadloom.schemas import USER
 from leadloom.sinks.outputs import Outputs
 from leadloom.sources.warehouse import DEFAULT_RUN_DATE, Warehouse

@@ -17,13 +17,17 @@ from leadloom.operators.crm import MAX_SCORE, MIN_SCORE, accepted_leads, one_lea
 from leadloom.operators.ordering import with_preceding_sum
 from leadloom.rules import RuleVersion
 from leadloom.schemas import CRM, USER
+from leadloom.sources.config import read_rules
 from leadloom.sources.warehouse import Warehouse
 
 
-def lead_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify the current leads by the newest rules."""
+def lead_classification(
+    spark: SparkSession, data_dir: str, rules_path: str | None = None
+) -> DataFrame:
+    """Classify the current leads by the newest stored rules, or by a given rules document."""
     warehouse = Warehouse(spark, data_dir)
-    leads = classify(warehouse.leads().withColumn("source_system", F.lit(CRM)), warehouse.rules())
+    rules = read_rules(spark, rules_path) if rules_path else warehouse.rules()
+    leads = classify(warehouse.leads().withColumn("source_system", F.lit(CRM)), rules)
     return leads.select(USER, "crm_id", "status", "lead_score", "lead_classification")
 
 

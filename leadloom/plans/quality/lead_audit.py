@@ -82,7 +82,7 @@ def _checks(rules: LeadRules) -> dict[str, tuple[Column, Column]]:
 def silver_lead_audit(
     spark: SparkSession, data_dir: str, table_path: str | None = None
 ) -> DataFrame:
-    """Store every CRM row with its cells and errors in an audit table, and list the error codes."""
+    """Store every CRM row with its cells and errors in a new audit table, and list the errors."""
     warehouse = Warehouse(spark, data_dir)
     audited = audit_crm_rows(
         warehouse.table("crm_leads"),
@@ -92,6 +92,6 @@ def silver_lead_audit(
     ).select("line_id", *CRM_CELLS, "errors", "messages", (F.size("errors") == 0).alias("is_clean"))
 
     table_path = table_path or work_folder(spark, "lead-audit")
-    audited.write.mode("overwrite").parquet(table_path)
+    audited.write.parquet(table_path)
     stored = spark.read.schema(audited.schema).parquet(table_path)
     return stored.select("line_id", "crm_id", "errors", "is_clean")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import quote
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ from leadloom.operators.crm import (
     screen,
     to_dead_letters,
     validate,
+    with_record_fields,
 )
-from leadloom.plans.daily.reports import with_record_fields
+from leadloom.operators.grouping import salted_lookup
 from leadloom.schemas import DEAD_LETTER, LEAD, LONG, STRING, TIMESTAMP, USER, struct
 from leadloom.sinks.keyed import KeyedTable
 from leadloom.sinks.outputs import Outputs, error_timestamp
@@ -26,6 +27,7 @@ from leadloom.sources.warehouse import DEFAULT_RUN_DATE, Warehouse
 from leadloom.workspace import materialize, work_folder
 
 _CORRECTED_LEAD = struct(LEAD, action=STRING, correction_id=LONG, changed_at=TIMESTAMP)
+_UNUSABLE = struct(DEAD_LETTER, correction_id=LONG)
 _BASE = "base"
 
 
@@ -34,7 +36,7 @@ class CorrectedLeads:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = KeyedTable(spark, f"{folder}/leads", _CORRECTED_LEAD, ["crm_id"])
-        self.quarantine_path = f"{folder}/quarantine"
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", _UNUSABLE, ["correction_id"])
 
     def store_base(self, crm_rows: DataFrame) -> None:
         """Start the table from a snapshot. It does nothing once the table has been started."""
@@ -51,7 +53,7 @@ class CorrectedLeads:
             raise UnusableInputError("store the base leads before merging corrections")
         checked = validate(corrections, need_crm_id=True)
         rejects = to_dead_letters(checked, error_timestamp(), "correction_id")
-        rejects.write.mode("overwrite").json(f"{self.quarantine_path}/batch={quote(batch, '')}")
+        self.quarantine.upsert(rejects.distinct(), batch)
 
         stored = self._table.read().select(
             "crm_id",
@@ -86,13 +88,15 @@ def replay_dead_letters(
     """Give each dead letter but the duplicates an ``outcome`` and, if recovered, its ``lead``.
 
     The recovered leads go to ``folder/recovered``, once per ``crm_id``. The dead letters that
-    still need attention go to ``folder/remaining``.
+    still need attention go to ``folder/remaining``. Each replay needs a new folder.
     """
     repairs = latest_corrections(validate(corrections, need_crm_id=True))
     repairs = repairs.select("crm_id", F.struct(*LEAD.names).alias("lead"))
     loaded = loaded_leads.select("crm_id").distinct().withColumn("is_loaded", F.lit(True))
-    # Against a stored table Spark can split the dead letters of a much-repeated crm_id.
-    known = materialize(loaded.join(repairs, "crm_id", "full"))
+    known = loaded.join(repairs, "crm_id", "full")
+    # Dead letters may be exact copies, so each gets a number by which to spread them over tasks.
+    letters = with_record_fields(dead_letters.where(F.col("reason") != DUPLICATE), "crm_id")
+    letters = materialize(letters.withColumn("letter_no", F.monotonically_increasing_id()))
 
     outcome = first_label(
         {
@@ -104,27 +108,28 @@ def replay_dead_letters(
     )
     is_recovered = F.col("outcome") == "recovered"
     replayed = materialize(
-        with_record_fields(dead_letters.where(F.col("reason") != DUPLICATE), "crm_id")
-        .join(known, "crm_id", "left")
+        salted_lookup(letters, known, "crm_id", spread_by="letter_no")
         .withColumn("outcome", outcome)
         .withColumn("lead", F.when(is_recovered, F.col("lead")))
-        .drop("is_loaded")
+        .drop("is_loaded", "letter_no")
     )
 
     recovered = replayed.where(is_recovered).select("lead.*").distinct()
-    recovered.write.mode("overwrite").parquet(f"{folder}/recovered")
+    recovered.write.parquet(f"{folder}/recovered")
     remaining = replayed.where(F.col("outcome").isin("no_crm_id", "open"))
-    remaining.select(*DEAD_LETTER.names).write.mode("overwrite").json(f"{folder}/remaining")
+    remaining.select(*DEAD_LETTER.names).write.json(f"{folder}/remaining")
     return replayed
 
 
-def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_replay(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Replay a run's stored dead letters against later corrections to see which are recovered."""
     warehouse, folder = Warehouse(spark, data_dir), work_folder(spark, "replay")
     crm_rows = warehouse.table("crm_leads")
     stored = Outputs(spark, folder).dead_letters(line_id=LONG)
     rejects = to_dead_letters(screen(crm_rows), error_timestamp(), "line_id")
-    stored.replace(rejects.withColumn("date", F.lit(DEFAULT_RUN_DATE)), [DEFAULT_RUN_DATE])
+    stored.replace(rejects.withColumn("date", F.lit(run_date)), [run_date])
 
     corrections = warehouse.table("crm_corrections")
     replayed = replay_dead_letters(stored.read(), accepted_leads(crm_rows), corrections, folder)

@@ -13,10 +13,6 @@ from pyspark.sql.types import StructType
 from leadloom import files
 from leadloom.functions.dates import date_array
 
-# An extra column for spreading rows with equal keys over tasks: a hash of where a row is stored.
-SPREAD = "_spread"
-_PLACE_IN_FILE = {"parquet": "_metadata.row_index", "json": "_metadata.file_block_start, *"}
-
 
 @dataclass(frozen=True)
 class DatedTable:
@@ -38,9 +34,7 @@ class DatedTable:
         folders = files.glob(self.spark, f"{self.path}/{self.date_column}=*")
         return [date.fromisoformat(files.folder_value(path, self.date_column)) for path in folders]
 
-    def read(
-        self, dates: Collection[date] | None = None, *, with_spread: bool = False
-    ) -> DataFrame:
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of the given dates or of all. Files of other dates are not even listed."""
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         stored = self.dates()
@@ -50,11 +44,7 @@ class DatedTable:
             paths = [self._folder(day) for day in sorted(set(stored) & set(dates))]
         if paths:
             reader = reader.option("basePath", self.path)
-        columns = list(self.schema.names)
-        if with_spread:
-            place = _PLACE_IN_FILE[self.file_format]
-            columns.append(f"hash(_metadata.file_path, {place}) AS {SPREAD}")
-        return reader.load(paths).selectExpr(*columns)
+        return reader.load(paths).selectExpr(*self.schema.names)
 
     def replace(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``rows`` the whole content of ``dates``, and leave all other dates untouched.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from leadloom.schemas import LONG, struct
 
 class _Commit(NamedTuple):
     folder: str
+    number: int
     is_whole_table: bool
     batch: str
 
@@ -52,24 +54,25 @@ class KeyedTable:
             return False
 
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        number = len(commits)
+        number = commits[-1].number + 1 if commits else 0
         kind = "whole" if number % self.fold_every == 0 else "changes"
         if kind == "whole" and commits:
             stored = self._current(commits).withColumn("_is_new", F.lit(False))
             both = stored.unionByName(rows.withColumn("_is_new", F.lit(True)))
             rows = last_per_key(both, self.key, "_is_new").drop("_is_new")
 
-        writer = rows.withColumn("_commit", F.lit(number).cast(LONG)).write.mode("overwrite")
+        writer = rows.withColumn("_commit", F.lit(number).cast(LONG)).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:09d}-{kind}-{quote(batch, safe='')}")
+        attempt = uuid.uuid4().hex[:12]
+        writer.parquet(f"{self.path}/{number:09d}-{kind}-{attempt}-{quote(batch, safe='')}")
         return True
 
     def _commits(self) -> list[_Commit]:
         commits = []
         for marker in files.glob(self.spark, f"{self.path}/[0-9]*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
-            _, kind, batch = folder.rsplit("/", 1)[1].split("-", 2)
-            commits.append(_Commit(folder, kind == "whole", unquote(batch)))
+            number, kind, _, batch = folder.rsplit("/", 1)[1].split("-", 3)
+            commits.append(_Commit(folder, int(number), kind == "whole", unquote(batch)))
         return commits
 
     def _current(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:

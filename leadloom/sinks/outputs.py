@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from leadloom import schemas
-from leadloom.schemas import DATE, LONG, STRING, USER, struct
+from leadloom.errors import ConfigError
+from leadloom.schemas import DATE, LEADS_TABLE, LONG, STRING, USER, struct
+from leadloom.sinks.cataloged import CatalogTable
 from leadloom.sinks.dated import DatedTable
 
 _RUN_COUNTER = struct(processing_date=DATE, namespace=STRING, name=STRING, value=LONG)
@@ -21,17 +23,28 @@ _NULL_WHEN_ABSENT = ("product_interest", "campaign_name", "processing_date")
 
 @dataclass(frozen=True)
 class Outputs:
-    """The output tables under ``root``. The leads table may be kept elsewhere."""
+    """The output tables under ``root``.
+
+    The leads table may instead be kept in the folder ``leads_path``, or in the session's catalog
+    under the name ``leads_table``.
+    """
 
     spark: SparkSession
     root: str
     leads_path: str | None = None
+    leads_table: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.leads_path and self.leads_table:
+            raise ConfigError("give the leads table either a path or a catalog name, not both")
 
     @property
-    def leads(self) -> DatedTable:
+    def leads(self) -> DatedTable | CatalogTable:
         """Feed rows and enriched leads of every run. They are written without a shuffle."""
+        if self.leads_table:
+            return CatalogTable(self.spark, self.leads_table, LEADS_TABLE, "processing_date")
         path = self.leads_path or f"{self.root}/tables/leads_enriched"
-        return DatedTable(self.spark, path, schemas.LEADS_TABLE, "processing_date", compact=False)
+        return DatedTable(self.spark, path, LEADS_TABLE, "processing_date", compact=False)
 
     @property
     def counters(self) -> DatedTable:
@@ -72,12 +85,11 @@ class Outputs:
 
 def to_leads_table(records: DataFrame) -> DataFrame:
     """Give records the columns and types of the leads table; a null user id fails the job."""
-    values = {field.name: _absent_value(field) for field in schemas.LEADS_TABLE}
+    values = {field.name: _absent_value(field) for field in LEADS_TABLE}
     values.update({name: F.col(name) for name in records.columns})
     values[USER] = F.coalesce(USER, F.raise_error(f"{USER} must not be null"))
-    return records.select(*(values[name].alias(name) for name in schemas.LEADS_TABLE.names)).to(
-        schemas.LEADS_TABLE
-    )
+    columns = [values[name].alias(name) for name in LEADS_TABLE.names]
+    return records.select(*columns).to(LEADS_TABLE)
 
 
 def _absent_value(field: StructField) -> Column:

@@ -19,6 +19,8 @@ from leadloom.errors import ConfigError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_THIS_PROCESS = uuid.uuid4().hex
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach.
@@ -36,9 +38,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """Return a new, unused path inside this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/leadloom-{application}/{label}-{uuid.uuid4().hex}"
+    """Return a new, unused path inside this process's own part of the shared folder."""
+    return f"{_own_part(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -48,8 +49,12 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, location = files.locate(spark, folder)
-        file_system.delete(location, True)
+        _remove(spark, folder)
+
+
+def remove_work_folders(spark: SparkSession) -> None:
+    """Remove the work folders that this process made. Call it once all results have been used."""
+    _remove(spark, _own_part(spark))
 
 
 def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
@@ -61,3 +66,12 @@ def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     path = f"{scratch}/{uuid.uuid4().hex}" if scratch else work_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _own_part(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/leadloom-{_THIS_PROCESS}"
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = files.locate(spark, own_folder)
+    file_system.delete(location, True)

@@ -4,20 +4,25 @@ from pathlib import Path
 import pytest
 
 from leadloom.session import build_session
+from leadloom.workspace import remove_work_folders
 from tests.awkward import awkward_tables
 from tests.support import write_warehouse
 
+# Tiny inputs never repay the work of the JVM's optimizing compiler.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # Tiny inputs never repay the optimizing compiler's work.
-    quick_start = {"spark.driver.extraJavaOptions": _QUICK_START}
-    settings = {"spark.sql.shuffle.partitions": "3", **quick_start}
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.extraJavaOptions": _QUICK_START,
+    }
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    yield session
+    remove_work_folders(session)
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom.errors import ConfigError
 from leadloom.schemas import DATE, LEADS_TABLE, LONG, STRING, struct
+from leadloom.sinks.cataloged import CatalogTable
 from leadloom.sinks.dated import DatedTable
 from leadloom.sinks.keyed import KeyedTable
 from leadloom.sinks.outputs import to_leads_table
@@ -41,6 +42,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, dated):
     assert files_under(dated.path) == before
 
 
+def test_a_catalog_table_is_created_and_replaced_date_by_date(spark):
+    table = CatalogTable(spark, "default.dated", DATED, "on")
+    assert table.dates() == []
+    rows = [("one", day(1)), ("two", day(2)), ("three", day(3))]
+    table.replace(frame(spark, rows, DATED), [day(1), day(2), day(3)])
+    table.replace(frame(spark, [("new", day(2))], DATED), [day(2), day(3)])
+    with pytest.raises(Exception, match="outside the dates being written"):
+        table.replace(frame(spark, [("stray", day(5))], DATED), [day(1)])
+    assert rows_of(spark.table("dated")) == [("new", day(2)), ("one", day(1))]
+    assert rows_of(table.read([day(1)])) == [("one", day(1))]
+
+
 def test_ndjson_has_one_object_per_line_and_keeps_nulls(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path), DATED, "on", "json")
     table.replace(frame(spark, [(None, day(1)), ("a\nb", day(1))], DATED).coalesce(1), [day(1)])

@@ -229,6 +229,22 @@ def test_the_command_line_runs_the_job_and_queries_its_outputs(spark, landing, f
     assert "invalid_lead_score" in capsys.readouterr().out
 
 
+def test_the_leads_table_can_live_in_the_catalog(spark, landing, finished):
+    options = ["--root", landing.root, "--date", str(RUN), "--leads-table", "default.leads"]
+    assert main(["daily", *options]) == 0
+    assert rows_of(spark.table("leads"), *LEADS_TABLE.names) == rows_of(finished[1].leads.read())
+    assert main(["report", *options, "--output", f"{landing.root}/report"]) == 0
+    assert spark.read.parquet(f"{landing.root}/report").count() == 12
+
+
+def test_the_command_line_passes_settings_to_a_query(spark, awkward_dir, tmp_path, capsys):
+    command = ["query", "top_campaigns_per_account", "--data-dir", awkward_dir]
+    assert main([*command, "--set", "places=1", "--output", f"{tmp_path}/out"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out").select("place").distinct()) == [(1,)]
+    assert main([*command, "--set", "places=many"]) == 1
+    assert "takes places=5" in capsys.readouterr().err
+
+
 def test_the_command_line_explains_a_bad_configuration(spark, tmp_path, capsys):
     assert main(["daily", "--root", str(tmp_path), "--date", str(RUN)]) == 1
     assert "expected exactly one document" in capsys.readouterr().err

@@ -10,7 +10,14 @@ from leadloom.plans.upserts import ad_spend, corrections, first_touch, lead_arch
 from leadloom.sinks.dated import DatedTable
 from leadloom.sinks.keyed import KeyedTable
 from leadloom.sources.warehouse import Warehouse
-from tests.support import assert_matches_statement, day, rows_of, select, stopping_at
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    day,
+    rows_of,
+    select,
+    stopping_at,
+)
 
 
 @pytest.fixture
@@ -81,9 +88,9 @@ def test_the_latest_edit_wins_across_correction_batches(spark, warehouse, tmp_pa
     statement = statement_for(corrections.crm_corrections_merge)
     assert_matches_statement(leads.read(), warehouse.data_dir, statement)
     unusable = "origin = 'correction' AND (fault IS NOT NULL OR crm_id = '')"
-    expected = select(warehouse.data_dir, f"SELECT count(*) FROM checked_rows WHERE {unusable}")
-    quarantined = spark.read.json(f"{leads.quarantine_path}/batch=again")
-    assert rows_of(quarantined.agg(F.count("reason"))) == expected
+    sql = "SELECT DISTINCT correction_id, coalesce(fault, 'missing_crm_id') FROM checked_rows"
+    quarantined = leads.quarantine.read().select("correction_id", "reason")
+    assert_same_rows(quarantined, select(warehouse.data_dir, f"{sql} WHERE {unusable}"))
 
 
 def test_a_replay_stores_each_recovered_lead_once_and_the_rest_apart(spark, warehouse, tmp_path):
