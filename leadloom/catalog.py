@@ -25,6 +25,7 @@ _ALL = (
     multi_touch.multi_touch_attribution,
     single_touch.first_touch_attribution,
     single_touch.last_touch_attribution,
+    single_touch.daily_attribution_gap,
     engagement.sessions_dedup_by_user,
     engagement.lead_engagement_profile,
     engagement.retargeting_audience,
@@ -68,6 +69,7 @@ _ALL = (
     crm_rows.dead_letter_backlog,
     crm_rows.dead_letter_review_sample,
     deliveries.feed_quality_daily,
+    deliveries.feed_arrival_delays,
     deliveries.missing_deliveries,
     deliveries.feed_volume_anomalies,
     identity.identity_clusters,

@@ -16,7 +16,7 @@ from leadloom.workspace import materialize
 
 
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the channel sequences that lead up to a lead's creation, and how often each converts."""
+    """Count the channel sequences before a lead's creation, and how often each converts."""
     steps = F.sort_array(F.collect_list(F.struct("day", "channel")))
     return (
         _journey_touches(Warehouse(spark, data_dir))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import iso_day
-from leadloom.operators.attribution import attribute
+from leadloom.operators.attribution import attribute, first_touches, is_touch
 from leadloom.operators.sessions import has_campaign, has_user
 from leadloom.schemas import USER
 from leadloom.sources.warehouse import Warehouse
@@ -44,3 +44,40 @@ def last_touch_attribution(
             USER, "crm_id", "touch.campaign_name", "touch.day AS touch_day", "touch.days_before"
         )
     )
+
+
+def daily_attribution_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each daily run's attribution is from the first touch known by then.
+
+    A run sees only its own date's deliveries. Of the leads that have had a touch so far, it gives
+    the ``agreeing`` ones their true first campaign, the ``differing`` ones another campaign, and
+    the ``forgotten`` ones none.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    so_far = Window.partitionBy(USER).orderBy("load_date")
+    true_campaign = F.min(F.struct("touch_date", "campaign_name")).over(so_far)["campaign_name"]
+    counts = (
+        first_touches(warehouse.ingested_sessions().where(is_touch()), "load_date")
+        .join(warehouse.leads(), USER, "left_semi")
+        .withColumn("agrees", F.col("campaign_name") == true_campaign)
+        .withColumn("is_first", F.row_number().over(so_far) == 1)
+        .groupBy("load_date")
+        .agg(
+            F.count_if("is_first").alias("newly_touched"),
+            F.count_if("agrees").alias("agreeing"),
+            F.count_if(~F.col("agrees")).alias("differing"),
+        )
+    )
+    runs = warehouse.sessions().select("load_date").distinct()
+    return (
+        runs.join(counts, "load_date", "left")
+        .fillna(0)
+        .withColumn("touched", F.sum("newly_touched").over(Window.orderBy("load_date")))
+        .selectExpr(
+            "load_date",
+            "agreeing",
+            "differing",
+            "touched - agreeing - differing AS forgotten",
+            "try_divide(agreeing, touched) AS agreement_rate",
+        )
+    )

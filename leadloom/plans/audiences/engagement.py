@@ -20,7 +20,7 @@ RETARGETING_MIN_DAYS, RETARGETING_PERIOD_DAYS = 3, 14
 
 
 def sessions_dedup_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce both feeds to one record per user: the earliest, or an undated one if none is dated."""
+    """Reduce both feeds to one record per user: the earliest, with undated ones last."""
     record = F.struct(
         (~has_day()).alias("is_undated"),
         F.col("day").alias("first_day"),

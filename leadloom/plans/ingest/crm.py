@@ -50,7 +50,7 @@ def store_snapshots(
 def crm_csv_ingest(
     spark: SparkSession, data_dir: str, snapshot_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Parse and store uploaded CRM CSV lines, and show each record with its reason for rejection."""
+    """Parse and store uploaded CRM CSV lines, and mark each record as accepted or rejected."""
     rows = split_lines(Warehouse(spark, data_dir).table("crm_lines"))
     rows = rows.withColumn("snapshot_date", F.lit(snapshot_date))
     outputs = Outputs(spark, work_folder(spark, "crm-upload"))

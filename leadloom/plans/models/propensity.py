@@ -116,8 +116,9 @@ def _outcomes(history: DataFrame, rules: LeadRules, snapshots: Sequence[date]) -
 
 
 def _predict(labelled: DataFrame, current: DataFrame) -> DataFrame:
+    names = list(_features())
     # Equal examples become one weighted row, so the optimizer's passes stay cheap at any scale.
-    training = materialize(labelled.groupBy("label", *_features()).agg(F.count("*").alias("weight")))
+    training = materialize(labelled.groupBy("label", *names).agg(F.count("*").alias("weight")))
     leads, converts = F.sum("weight"), F.sum(F.col("weight") * F.col("label"))
     total, positive = training.agg(or_zero(leads), or_zero(converts)).first()
     base_rate = (positive + 1) / (total + 2)
@@ -129,7 +130,7 @@ def _predict(labelled: DataFrame, current: DataFrame) -> DataFrame:
     own_rate = (converts + _PRIOR_LEADS * base_rate) / (leads + _PRIOR_LEADS)
     stage_rates = training.groupBy("stage").agg(own_rate.alias("rate"))
     rate = F.coalesce("rate", F.lit(base_rate))
-    inputs = [F.log(rate / (1 - rate)), *(F.col(name) for name in _features() if name != "stage")]
+    inputs = [F.log(rate / (1 - rate)), *(F.col(name) for name in names if name != "stage")]
 
     points = training.join(stage_rates, "stage").withColumn(
         "features", array_to_vector(F.array(*inputs))

@@ -59,6 +59,24 @@ def feed_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days after a visit each feed's rows arrive, and what share is in by then.
+
+    This tells how long a day's figures stay provisional and how far back a backfill must reach.
+    Rows without a day, or dated after their delivery, have no delay and are left out.
+    """
+    feed = Window.partitionBy("source_system")
+    arrived = F.sum("feed_rows").over(feed.orderBy("delay_days"))
+    return (
+        Warehouse(spark, data_dir)
+        .sessions()
+        .groupBy("source_system", F.datediff("load_date", "day").alias("delay_days"))
+        .agg(F.count("*").alias("feed_rows"))
+        .where(F.col("delay_days") >= 0)
+        .withColumn("share_arrived", arrived / F.sum("feed_rows").over(feed))
+    )
+
+
 def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of days on which a configured account delivered nothing for a feed."""
     warehouse = Warehouse(spark, data_dir)

@@ -1,6 +1,7 @@
 -- Days whose row count is far from the median of the seven before.
 WITH calendar AS (
-    SELECT unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
+    SELECT unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE
+               AS load_date
     FROM feed_rows
 ),
 daily AS (

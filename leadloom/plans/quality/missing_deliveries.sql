@@ -1,6 +1,7 @@
 -- Runs of days on which an expected delivery is absent.
 WITH calendar AS (
-    SELECT unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
+    SELECT unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE
+               AS load_date
     FROM feed_rows
 ),
 missing AS (

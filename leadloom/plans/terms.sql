@@ -68,9 +68,11 @@ checked_rows AS (
                coalesce(last_interaction_days, '') AS last_interaction_days,
                coalesce(product_interest, '') AS product_interest,
                regexp_replace(coalesce(raw.analytics_user_id, ''),
-                   '^[\t-\r\x1c-\x1f\x{85}\p{Z}]+|[\t-\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g') AS user_id,
+                   '^[\t-\r\x1c-\x1f\x{85}\p{Z}]+|[\t-\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g')
+                   AS user_id,
                regexp_replace(raw.lead_score,
-                   '^[\t-\r\x1c-\x1f\x{85}\p{Z}]+|[\t-\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g') AS bare_score
+                   '^[\t-\r\x1c-\x1f\x{85}\p{Z}]+|[\t-\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g')
+                   AS bare_score
         FROM (
             SELECT 'current' AS origin, * FROM crm_leads
             UNION ALL BY NAME SELECT 'history' AS origin, * FROM crm_history

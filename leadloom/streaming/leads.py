@@ -57,7 +57,7 @@ class LeadFirstTouch(StreamingJob):
 
 
 class MatchRate(StreamingJob):
-    """Tracks the share of static ``leads`` seen so far, warning after each batch while it is low."""
+    """Tracks the share of static ``leads`` seen so far, and warns while it is low."""
 
     def __init__(self, sessions: DataFrame, leads: DataFrame, folder: str) -> None:
         super().__init__(sessions.sparkSession, folder)

@@ -54,10 +54,10 @@ class CampaignTraffic(StreamingJob):
             .groupBy(*self._key)
             .agg(F.count("*").alias("feed_rows"), total_sessions().alias("sessions"))
         )
-        set_aside = self._rows.where(~on_time)
+        set_aside = self._rows.where(~on_time).writeStream.format("parquet")
         return {
             "totals": totals.writeStream.outputMode("update").foreachBatch(self._store),
-            "set-aside": set_aside.writeStream.format("parquet").option("path", self.set_aside_path),
+            "set-aside": set_aside.option("path", self.set_aside_path),
         }
 
     def read(self) -> DataFrame:
@@ -71,7 +71,7 @@ class CampaignTraffic(StreamingJob):
 
 
 class SessionDedup(StreamingJob):
-    """Stores the first delivered copy of every record of a GA4 stream, however late the others come.
+    """Stores the first copy of every record of a GA4 stream, however late the others come.
 
     With no limit on lateness, streaming state would grow for ever, so the stored table itself is
     the memory. Copies share their visit date and the table is partitioned by the week of it, so a
@@ -139,13 +139,14 @@ class VisitEpisodes(StreamingJob):
         with scratch_folder(self.spark) as scratch:
             days = materialize(daily, scratch).where(has_day())
             stored = self._episodes.read(days.select(USER)).where(~F.col("is_absorbed"))
-            spans = days.selectExpr(
-                USER, "day AS first_day", "day AS last_day", "feed_rows", "sessions", "true AS is_new"
-            ).unionByName(stored.drop("is_absorbed").withColumn("is_new", F.lit(False)))
-            self._episodes.upsert(self._changed_episodes(spans), str(batch_id))
+            self._episodes.upsert(self._changed_episodes(stored, days), str(batch_id))
 
-    def _changed_episodes(self, spans: DataFrame) -> DataFrame:
+    def _changed_episodes(self, stored: DataFrame, days: DataFrame) -> DataFrame:
         """Merge stored episodes and new days, and mark the stored ones that lose their start."""
+        new = days.selectExpr("*", "day AS first_day", "day AS last_day", "true AS is_new")
+        old = stored.withColumn("is_new", F.lit(False))
+        spans = new.drop("day").unionByName(old.drop("is_absorbed"))
+
         in_order = Window.partitionBy(USER).orderBy("first_day", "is_new")
         reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opens = F.coalesce(F.datediff("first_day", reached) > self._max_gap_days, F.lit(True))

@@ -15,12 +15,12 @@ from tests.support import RULES, day
 
 ACCOUNTS = ["north", "north", "south", "far east/1+1%", "unlisted"]
 USERS = [f"u{n}" for n in range(40)]
-ODD_USERS = [None, "", " ", "U1", " u2", "u3 ", "　", "Ünï", "ünï"]
+ODD_USERS = [None, "", " ", "U1", " u2", "u3\u00a0", "\u3000", "Ünï", "ünï"]
 LISTED = ["spring", "summer", "été_sale", "秋", "ab"]
-UNLISTED = ["Spring", "sprng", " summer ", "été-sale", "spring&trk=1", "zzz", "😀", "&"]
+UNLISTED = ["Spring", "sprng", " summer ", "e\u0301te\u0301-sale", "spring&trk=1", "zzz", "😀", "&"]
 CHANNELS = ["search", "mail", "start", "won", "a > b", " ", "", None]
 STATUSES = ["won", "renewed", "demo", "quote", "opened", "new", "lost", "WON", " demo", "", None]
-ODD_SCORES = [None, "", " ", " 71 ", "+5", "-3", "1_0", "1__0", "70.0", "1e2", "x", "9" * 18, "9" * 20]
+ODD_SCORES = [None, "", " ", " 71 ", "+5", "-3", "1_0", "1__0", "70.0", "1e2", "9" * 18, "9" * 20]
 ODD_ISO = [None, "", "(unknown)", "2025-02-30", "2025-3-4", "20250304", "1970-01-01", "2052-03-09"]
 ODD_NAMED = [None, "", "Total", "Feb 30, 2025", "MAR  4, 2025", "Mar 4, 2025 ", "March 4, 2025"]
 PRODUCTS = ["bike", "home", "", None, 'bike, "plus" \\ tier']

@@ -21,7 +21,7 @@ def test_month_name_days_agree_with_python(spark):
 
     parts = [
         ["Jan", "FEB", "mar", "dEc", "March", "mär", "an,", "Xyz", " Jan"],
-        [" ", "  ", "\t", " ", ""],
+        [" ", "  ", "\t", "\u00a0", ""],
         ["4", "04", "29", "30", "0", "010", ""],
         [", ", ",  ", ",", " "],
         ["2024", "2025", "0000", "25", "2025 ", "2025\n"],

@@ -12,7 +12,7 @@ def test_white_space_is_all_that_unicode_counts_as_such():
 
 
 def test_trimming_removes_every_kind_of_outer_white_space_and_nothing_else(spark):
-    texts = [f"{space}a{space}b{space}{space}" for space in text.WHITE_SPACE] + ["​a", "", " "]
+    texts = [f"{space}a{space}b{space}{space}" for space in text.WHITE_SPACE] + ["\u200ba", "", " "]
     assert evaluate(spark, text.trimmed, texts) == [each.strip() for each in texts]
 
 
@@ -23,7 +23,7 @@ def test_a_blank_is_filled_but_null_and_empty_are_not(spark):
 def test_integers_are_read_as_people_type_them(spark):
     cases = {
         " 42 ": 42,
-        "\t7 ": 7,
+        "\t7\u00a0": 7,
         "+5": 5,
         "-0": 0,
         "007": 7,

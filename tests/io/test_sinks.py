@@ -58,7 +58,8 @@ def test_ndjson_has_one_object_per_line_and_keeps_nulls(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path), DATED, "on", "json")
     table.replace(frame(spark, [(None, day(1)), ("a\nb", day(1))], DATED).coalesce(1), [day(1)])
     (part,) = tmp_path.glob("on=2025-03-01/*.json")
-    assert list(map(json.loads, part.read_text().splitlines())) == [{"value": None}, {"value": "a\nb"}]
+    objects = [json.loads(line) for line in part.read_text().splitlines()]
+    assert objects == [{"value": None}, {"value": "a\nb"}]
 
 
 def test_records_get_the_columns_types_and_defaults_of_the_leads_table(spark):
@@ -77,7 +78,8 @@ def test_the_leads_table_refuses_a_null_user(spark):
 def test_upserts_replace_by_key_once_per_batch_and_are_folded_in_time(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), KEYED, ["key"], fold_every=3)
     expected = {}
-    for number, rows in enumerate([[("a", 1), ("b", 1)], [("b", None)], [], [("c", 4)], [("a", 5)]]):
+    batches = [[("a", 1), ("b", 1)], [("b", None)], [], [("c", 4)], [("a", 5)]]
+    for number, rows in enumerate(batches):
         assert table.upsert(frame(spark, rows, KEYED), f"batch/{number}")
         expected.update(rows)
         assert dict(table.read().collect()) == expected
@@ -110,7 +112,7 @@ def test_materialized_rows_are_computed_once_and_go_with_their_scratch_folder(sp
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert shared_folder(cluster) == "hdfs:///shared"
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
+    assert shared_folder(cluster) == "hdfs:///work"
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

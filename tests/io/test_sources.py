@@ -75,15 +75,15 @@ def test_lines_keep_their_order_across_splits_and_files(spark, landing):
     texts = {"a.csv": ["", *(f"a{n}" for n in range(700))], "b.csv": ["b0"], "c.csv": ["c0", ""]}
     for name, lines in texts.items():
         landing.write(f"parts/{name}", "".join(f"{line}\r\n" for line in lines))
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
-    with settings(spark, tiny_splits):
+    tiny = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, tiny):
         found = read_numbered_lines(spark, [f"{landing.root}/parts"]).drop("file_name").collect()
     in_order = [pair for lines in texts.values() for pair in enumerate(lines, 1)]
     assert sorted(found) == [(line_id, *pair) for line_id, pair in enumerate(in_order, 1)]
 
 
 def test_each_crm_file_loses_one_header_whatever_it_says(landing, zone):
-    landing.write("crm/files/data.csv/1.csv", "﻿Visitor,Lead\nu1,A\nVisitor,Lead\n")
+    landing.write("crm/files/data.csv/1.csv", "\ufeffVisitor,Lead\nu1,A\nVisitor,Lead\n")
     landing.write("crm/files/data.csv/2.csv", "\nu2,B")
     assert rows_of(zone.crm_rows(), "line_id", "crm_id") == [(2, "A"), (3, "Lead"), (5, "B")]
 

@@ -25,7 +25,8 @@ AS_IF_LARGE = {
 
 
 def test_a_pick_takes_one_whole_row_with_its_nulls(spark):
-    rows = frame(spark, [("k", 2, "b"), ("k", 1, None), ("k", 3, "c")], "key string, n int, v string")
+    values = [("k", 2, "b"), ("k", 1, None), ("k", 3, "c")]
+    rows = frame(spark, values, "key string, n int, v string")
     assert rows_of(first_per_key(rows, ["key"], "n")) == [("k", 1, None)]
     assert rows_of(last_per_key(rows, ["key"], "n", F.count("*"))) == [("k", 3, "c", 3)]
 

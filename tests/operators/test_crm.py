@@ -18,7 +18,7 @@ def dead_letters(spark, *rows):
 
 
 def test_a_valid_row_becomes_a_typed_lead(spark):
-    row = crm_row(1, "　u1 ", score=" 8_5", last_interaction_days="x", product_interest="bike")
+    row = crm_row(1, "\u3000u1 ", score=" 8_5", last_interaction_days="x", product_interest="bike")
     assert crm.accepted_leads(crm_frame(spark, row)).first().asDict() == {
         "line_id": 1,
         "analytics_user_id": "u1",

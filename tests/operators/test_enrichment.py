@@ -7,25 +7,20 @@ from leadloom.operators.classification import classify
 from leadloom.operators.counters import warn_of_alerts, with_match_rate
 from tests.support import RULES, day, frame, rows_of, session, session_frame
 
+# The sessions of each case, then the campaign of the lead "u1" and whether it is matched.
+ATTRIBUTIONS = {
+    "oldest": ([session("u1", 9, "new"), session("u1", 2, "old")], "old", True),
+    "tie": ([session("u1", 2, "b"), session("u1", 2, "a")], "a", True),
+    "untagged": ([session("u1", 1), session("u1", 1, ""), session("u1", 5, "c")], "c", True),
+    "undated": ([session("u1", 1, "a", date=""), session("u1", 1, "b", date=None)], None, True),
+    "text order": ([session("u1", 1, "a"), session("u1", 9, "b", date="(odd)")], "b", True),
+    "other users": ([session("U1", 1, "a"), session(" u1", 1, "a")], None, False),
+}
 
-@pytest.mark.parametrize(
-    ("sessions", "campaign", "matched"),
-    [
-        pytest.param([session("u1", 9, "new"), session("u1", 2, "old")], "old", True, id="oldest"),
-        pytest.param([session("u1", 2, "b"), session("u1", 2, "a")], "a", True, id="tie"),
-        pytest.param(
-            [session("u1", 1), session("u1", 1, ""), session("u1", 5, "c")], "c", True, id="untagged"
-        ),
-        pytest.param(
-            [session("u1", 1, "a", date=""), session("u1", 1, "b", date=None)], None, True, id="undated"
-        ),
-        pytest.param(
-            [session("u1", 1, "a"), session("u1", 9, "b", date="(odd)")], "b", True, id="text order"
-        ),
-        pytest.param([session("U1", 1, "a"), session(" u1", 1, "a")], None, False, id="other users"),
-    ],
-)
-def test_a_lead_gets_its_users_first_campaign(spark, sessions, campaign, matched):
+
+@pytest.mark.parametrize("case", ATTRIBUTIONS)
+def test_a_lead_gets_its_users_first_campaign(spark, case):
+    sessions, campaign, matched = ATTRIBUTIONS[case]
     leads = frame(spark, [("u1",)], "analytics_user_id string")
     result = attribute(leads, session_frame(spark, *sessions))
     assert rows_of(result, "campaign_name", "matched") == [(campaign, matched)]

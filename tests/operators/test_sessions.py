@@ -58,7 +58,7 @@ def test_the_session_count_may_be_quoted_or_written_with_a_zero_fraction(spark):
 
 def test_each_unusable_line_gets_its_first_fault(spark):
     cases = {
-        " 　": "blank_line",
+        " \u3000": "blank_line",
         '{"property_id": "p1", "prop': "malformed_json",
         "export interrupted": "malformed_json",
         "null": "not_an_object",

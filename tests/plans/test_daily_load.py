@@ -144,7 +144,7 @@ def test_the_report_is_sorted_by_class_and_falling_score(finished):
 
 def test_a_rerun_replaces_its_own_date_and_no_other(spark, landing, outputs):
     run_backfill(spark, landing.root, day(1), RUN)
-    earlier = {path: text for path, text in files_under(landing.root).items() if "03-30" in str(path)}
+    earlier = {file for file in files_under(landing.root).items() if "2025-03-30" in str(file[0])}
     landing.crm(CRM_LINES[:1] + CRM_LINES[-1:])
     stricter = landing.rules(replace(RULES, converted_statuses=()), "stricter.json")
 
@@ -153,7 +153,7 @@ def test_a_rerun_replaces_its_own_date_and_no_other(spark, landing, outputs):
     assert rows_of(leads, "crm_id", "lead_classification") == [("L1", "COLD")]
     newest_first = [row.run_date for row in dead_letters_newest_first(outputs).collect()]
     assert newest_first == [RUN, day(30), day(30), day(30)]
-    assert earlier.items() <= files_under(landing.root).items()
+    assert earlier <= files_under(landing.root).items()
 
 
 def test_an_empty_result_still_replaces_the_partition(spark, landing, outputs):
@@ -208,7 +208,8 @@ def test_session_ingest_quarantines_bad_lines_until_they_are_mended(spark, landi
 
     landing.ga4(RUN, [ga4_record("new")], name="more.json")
     assert main(["ingest-sessions", "--root", landing.root, "--date", str(RUN)]) == 0
-    assert Counter(row.load_date for row in outputs.sessions.read().collect()) == {day(30): 1, RUN: 8}
+    stored = outputs.sessions.read().collect()
+    assert Counter(row.load_date for row in stored) == {day(30): 1, RUN: 8}
     assert outputs.ga4_quarantine().read().isEmpty()
 
 

@@ -9,7 +9,15 @@ from leadloom.catalog import QUERIES
 from leadloom.operators.classification import is_converted
 from leadloom.plans.models.lookalikes import resemblance
 from leadloom.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, crm_row, day, ga4_record, rows_of, select, write_warehouse
+from tests.support import (
+    assert_same_rows,
+    crm_row,
+    day,
+    ga4_record,
+    rows_of,
+    select,
+    write_warehouse,
+)
 
 
 def area_under_curve(positives, negatives):
@@ -80,7 +88,7 @@ def test_most_held_out_leads_get_their_own_product(spark, medium_dir):
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     tables = {
-        "campaigns": [("ride", "search", "bike", None, None), ("stay", "search", "home", None, None)],
+        "campaigns": [("ride", "search", "bike"), ("stay", "search", "home")],
         "ga4_sessions": [visit("held", "ride"), visit("taught", "stay")],
     }
     held = crm_row(5, "held", product_interest="bike")

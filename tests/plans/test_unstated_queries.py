@@ -113,7 +113,8 @@ def test_the_review_sample_is_stratified_repeatable_and_unbiased(spark, tmp_path
         assert rows_of(QUERIES["dead_letter_review_sample"](spark, data_dir)) == sample
 
     strata = {(day(n), "missing_analytics_user_id", 100, 5.0): 20 for n in range(12)}
-    assert Counter(row[1:] for row in sample) == {**strata, (day(1), "invalid_lead_score", 3, 1.0): 3}
+    strata[day(1), "invalid_lead_score", 3, 1.0] = 3
+    assert Counter(row[1:] for row in sample) == strata
     places = {line_id / 1200 for line_id, *_ in sample if line_id < 1200}
     assert len(places) == 240
     assert 0.4 < sum(places) / 240 < 0.6

@@ -170,7 +170,8 @@ def test_a_late_session_corrects_the_first_touch(inbox, leads, folder):
         [session("u1", 9, "later"), session("u2", 1), session("nobody", 1, "x")],
         [session("u1", 2, "early", loaded=20), session("u1", 1, ""), session("u1", 9, "later")],
     )
-    assert rows_of(job.read()) == [("u1", "A", "2025-03-02", "early", 4), ("u2", "B", None, None, 1)]
+    expected = [("u1", "A", "2025-03-02", "early", 4), ("u2", "B", None, None, 1)]
+    assert rows_of(job.read()) == expected
 
 
 def test_the_match_rate_is_published_after_each_batch(inbox, leads, folder, caplog):
@@ -202,7 +203,8 @@ def test_class_changes_skip_stale_repeated_and_unusable_corrections(spark, tmp_p
     inbox.land([*first, *first, edit(4, "A", 4, "won")])
     with stopping_at(KeyedTable, "upsert", call=2, seen_as=StreamingQueryException):
         job.run()
-    inbox.land([first[0], edit(5, "A", 3, "won"), edit(6, "A", 9, "won", "x"), edit(7, "Z", 1, "new")])
+    stale, unusable = edit(5, "A", 3, "won"), edit(6, "A", 9, "won", "x")
+    inbox.land([first[0], stale, unusable, edit(7, "Z", 1, "new")])
     job.run()
     inbox.land([edit(8, "A", 5, "won")])
     job.run()
