@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import secrets
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import as_column
@@ -16,6 +16,9 @@ _LEADING_QUOTED_PART = rf'^"({_QUOTED_TEXT})"?'
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Follows each line when it is parsed. It is random, so no line can imitate it.
+_MARK = secrets.token_hex(8)
+
 
 def csv_cells(line: Column | str) -> Column:
     """The cells of a comma-separated line. Only a quote that opens a cell is special."""
@@ -31,36 +34,31 @@ def _unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def json_fields(line: Column | str) -> Column:
-    """The top-level keys and values, as text, of a line that is exactly one JSON object.
+def with_json_fields(lines: DataFrame) -> DataFrame:
+    """Add ``fields``: the top-level keys of each ``line`` with their values as text.
 
-    Any other line gives null. Unlike a struct, the map tells an absent key from a null value.
+    It is null unless the line is exactly one standard JSON object. Unlike a struct, the map tells
+    an absent key from a null value.
     """
-    parsed, mark = _parse_up_to_mark(line, "map<string, string>")
-    return _bind(
-        parsed,
-        lambda pair: F.when((F.size(pair) == 2) & (F.get(pair, 1)["end"] == mark), F.get(pair, 0)),
-    )
+    # A generator keeps Spark from parsing the line again for every filter on the result.
+    parse_once = F.explode_outer(F.array(_parse_up_to_mark("line", "map<string, string>")))
+    pair = F.col("fields")
+    is_whole = (F.size(pair) == 2) & (F.get(pair, 1)["end"] == _MARK)
+    parsed = lines.withColumn("fields", parse_once)
+    return parsed.withColumn("fields", F.when(is_whole, F.get(pair, 0)))
 
 
 def is_json_value(line: Column | str) -> Column:
     """True if the line is exactly one standard JSON value of any type; never null."""
-    parsed, mark = _parse_up_to_mark(line, "string")
-    is_whole = _bind(parsed, lambda pair: (F.size(pair) == 2) & F.get(pair, 1).contains(mark))
-    return F.coalesce(is_whole, F.lit(False))
+    pair = _parse_up_to_mark(line, "string")
+    return ((F.size(pair) == 2) & F.get(pair, 1).contains(_MARK)).eqNullSafe(True)
 
 
-def _parse_up_to_mark(line: Column | str, element_type: str) -> tuple[Column, Column]:
-    """Parse ``[<line>, {"end": <mark>}]``, where the mark is the line's own hash.
+def _parse_up_to_mark(line: Column | str, element_type: str) -> Column:
+    """Parse ``[<line>, <mark>]``.
 
     Spark stops reading after the first JSON value and ignores whatever follows it. Inside the
     array, the mark comes second only if the line held one complete value and nothing else.
     """
-    mark = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"end":"'), mark, F.lit('"}]'))
-    return F.from_json(wrapped, f"array<{element_type}>", _STANDARD_JSON), mark
-
-
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"end":"{_MARK}"}}]'))
+    return F.from_json(wrapped, f"array<{element_type}>", _STANDARD_JSON)

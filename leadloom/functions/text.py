@@ -91,6 +91,7 @@ def parse_whole_number(text: Column | str) -> Column:
     """A whole number as exporters write it (``4``, ``3.0``, ``1.2E7``); null for anything else."""
     text = as_column(text)
     exact = text.try_cast("decimal(38, 19)")
-    return F.when(
-        text.rlike(_INTEGER_WITH_ZERO_FRACTION), F.substring_index(text, ".", 1).try_cast("bigint")
-    ).when(text.rlike(_SCIENTIFIC_NUMBER) & (exact % 1 == 0), exact.try_cast("bigint"))
+    before_point = F.substring_index(text, ".", 1)
+    return F.when(text.rlike(_INTEGER_WITH_ZERO_FRACTION), before_point.try_cast("bigint")).when(
+        text.rlike(_SCIENTIFIC_NUMBER) & (exact % 1 == 0), exact.try_cast("bigint")
+    )

@@ -7,37 +7,40 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.dates import iso_day, month_name_day
 from leadloom.functions.labels import first_label
-from leadloom.functions.records import is_json_value, json_fields
+from leadloom.functions.records import is_json_value, with_json_fields
 from leadloom.functions.text import is_filled, or_empty, or_zero, parse_whole_number, trimmed
 from leadloom.schemas import ADOBE, DELIVERY, GA4, GA4_RECORD, USER
 
 # What a GA4 key stands for when a line leaves it out. An explicit null stays null.
 _GA4_ABSENT_KEY_VALUES = {"date": "", "source_medium": "", "sessions": "0"}
 
+# The keys without which a GA4 line is unusable.
+_GA4_NEEDED_KEYS = ("property_id", "property_name")
+
 
 def decode_ga4_lines(lines: DataFrame) -> DataFrame:
     """Add the seven GA4 fields of each ``line``, and a ``reason`` if the line is unusable."""
-    # A generator keeps Spark from parsing the line again for every filter on the result.
-    parsed = lines.select("*", F.explode_outer(F.array(json_fields("line"))).alias("_fields"))
-    fields = F.col("_fields")
+    fields = F.col("fields")
+
+    def is_absent(key: str) -> Column:
+        return fields[key].isNull() & ~F.map_contains_key(fields, key)
 
     values = {key: fields[key] for key in GA4_RECORD.names}
-    for key, absent in _GA4_ABSENT_KEY_VALUES.items():
-        values[key] = F.when(F.map_contains_key(fields, key), values[key]).otherwise(absent)
-    values["sessions"] = parse_whole_number(values["sessions"])
+    for key, default in _GA4_ABSENT_KEY_VALUES.items():
+        values[key] = F.coalesce(values[key], F.when(is_absent(key), default))
 
     no_object = first_label(
         {"blank_line": trimmed("line") == "", "not_an_object": is_json_value("line")},
         otherwise="malformed_json",
     )
-    incomplete_object = first_label(
-        {
-            "missing_property_id": ~F.map_contains_key(fields, "property_id"),
-            "missing_property_name": ~F.map_contains_key(fields, "property_name"),
-        }
-    )
+    incomplete_object = first_label({f"missing_{key}": is_absent(key) for key in _GA4_NEEDED_KEYS})
     reason = F.when(fields.isNull(), no_object).otherwise(incomplete_object)
-    return parsed.withColumns({**values, "reason": reason}).drop("_fields")
+    return (
+        with_json_fields(lines)
+        .withColumns({**values, "reason": reason})
+        .withColumn("sessions", parse_whole_number("sessions"))
+        .drop("fields")
+    )
 
 
 def normalize_ga4(rows: DataFrame) -> DataFrame:

@@ -61,12 +61,15 @@ def read_sessions(
     decoded = decode_ga4_lines(zone.ga4_lines(accounts, load_dates))
     decoded = materialize(decoded.withColumn("line", F.when(is_unusable, F.col("line"))), scratch)
 
-    unusable = decoded.where(is_unusable)
-    if problem := _describe_unusable(unusable):
-        if strict:
-            raise UnusableInputError(problem)
-        logger.warning("%s; they are kept in %s", problem, outputs.ga4_quarantine().path)
-    outputs.ga4_quarantine().replace(unusable, load_dates)
+    unusable, quarantine = decoded.where(is_unusable), outputs.ga4_quarantine()
+    problem = _describe_unusable(unusable)
+    if not problem:
+        quarantine.clear(load_dates)
+    elif strict:
+        raise UnusableInputError(problem)
+    else:
+        quarantine.replace(unusable, load_dates)
+        logger.warning("%s; they are kept in %s", problem, quarantine.path)
 
     adobe = normalize_adobe(zone.adobe_rows(accounts, load_dates))
     return normalize_ga4(decoded.where(~is_unusable)).unionByName(adobe)

@@ -59,10 +59,14 @@ class DatedTable:
         writer.partitionBy(self.date_column).save(self.path, partitionOverwriteMode="dynamic")
 
         # Spark replaces only the dates that it has rows for; the others must not keep stale ones.
-        for day, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
-                nothing = self.read([]).drop(self.date_column)
-                self._writer(nothing, "overwrite").save(self._folder(day))
+        kept = [day for day, file in old_files.items() if file and files.exists(self.spark, file)]
+        if kept:
+            self.clear(kept)
+
+    def clear(self, dates: Collection[date]) -> None:
+        """Replace whatever is stored for ``dates`` with no rows."""
+        for day in set(dates).intersection(self.dates()):
+            self._writer(self.read([]).drop(self.date_column), "overwrite").save(self._folder(day))
 
     def append(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Add rows, which all belong to ``dates``. The caller leaves out rows stored before."""

@@ -23,6 +23,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from leadloom import files
@@ -36,6 +37,9 @@ logger = logging.getLogger(__name__)
 _FILE_NAMES = {GA4: "*.json", ADOBE: "*.parquet"}
 _VECTORIZED_READER = "spark.sql.parquet.enableVectorizedReader"
 
+# By default a stream skips files a week older than its newest, such as copies that kept their time.
+_ANY_AGE = "36500d"
+
 # What an Adobe column holds, as SQL, in a file that lacks it. A stored null stays null.
 _ADOBE_ABSENT_COLUMN_VALUES = {
     "report_suite_id": "''",
@@ -105,32 +109,40 @@ class LandingZone:
         """The rows of the given dated CRM snapshots, with their ``snapshot_date``."""
         paths = [f"{self.uploads_path}/snapshot_date={day}/*.csv" for day in snapshots]
         lines = read_numbered_lines(self.spark, paths, scratch)
-        return split_lines(lines.withColumn("snapshot_date", _snapshot_date("file_name")))
+        snapshot = _folder_date("file_name", "snapshot_date")
+        return split_lines(lines.withColumn("snapshot_date", snapshot))
 
     def stream_ga4_lines(self, accounts: Collection[str]) -> DataFrame:
         """:meth:`ga4_lines` as a stream of the files that land."""
-        text = self.spark.readStream.text(self._file_pattern(GA4))
-        lines = text.select(*_delivery_columns(), F.col("value").alias("line"))
-        return lines.where(F.col("folder_account").isin(list(accounts)))
+        reader = self.spark.readStream.format("text")
+        return self._follow_feed(reader, GA4, accounts, [F.col("value").alias("line")])
 
     def stream_adobe_rows(self, accounts: Collection[str]) -> DataFrame:
         """:meth:`adobe_rows` as a stream of the files that land."""
-        reader = self.spark.readStream.schema(_adobe_file_schema(self.spark))
-        rows = reader.parquet(self._file_pattern(ADOBE))
-        rows = rows.select(*_delivery_columns(), *_adobe_columns())
-        return rows.where(F.col("folder_account").isin(list(accounts)))
+        reader = self.spark.readStream.format("parquet").schema(_adobe_file_schema(self.spark))
+        return self._follow_feed(reader, ADOBE, accounts, _adobe_columns())
 
     def stream_upload_notices(self) -> DataFrame:
         """A stream with the ``snapshot_date`` of each CRM file that lands. No content is read."""
         notices = (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .load(f"{self.uploads_path}/snapshot_date=*/*.csv")
+            .load(f"{self.uploads_path}/snapshot_date=*/*.csv", maxFileAge=_ANY_AGE)
         )
-        return notices.select(_snapshot_date("path").alias("snapshot_date"))
+        return notices.select(_folder_date("path", "snapshot_date").alias("snapshot_date"))
 
-    def _file_pattern(self, feed: str) -> str:
-        return f"{self.feed_path(feed)}/account_id=*/date=????-??-??/{_FILE_NAMES[feed]}"
+    def _follow_feed(
+        self, reader: DataStreamReader, feed: str, accounts: Collection[str], columns: list[Column]
+    ) -> DataFrame:
+        """Only the accounts are found by pattern; Spark lists what lies below them in parallel."""
+        landed = reader.load(
+            f"{self.feed_path(feed)}/account_id=*",
+            recursiveFileLookup=True,
+            pathGlobFilter=_FILE_NAMES[feed],
+            maxFileAge=_ANY_AGE,
+        )
+        is_wanted = F.col("folder_account").isin(list(accounts)) & F.col("load_date").isNotNull()
+        return landed.select(*_delivery_columns(), *columns).where(is_wanted)
 
     def _folders(
         self, feed: str, accounts: Collection[str] | None, load_dates: Collection[date] | None
@@ -155,8 +167,8 @@ def _folder_value(path: Column | str, key: str) -> Column:
     return F.substring_index(F.substring_index(path, f"/{key}=", -1), "/", 1)
 
 
-def _snapshot_date(path: str) -> Column:
-    return _folder_value(path, "snapshot_date").try_cast("date")
+def _folder_date(path: Column | str, key: str) -> Column:
+    return _folder_value(path, key).try_cast("date")
 
 
 def _delivery_columns() -> list[Column]:
@@ -172,8 +184,7 @@ def _delivery_columns() -> list[Column]:
         .when(written == files.EMPTY_FOLDER_VALUE, "")
         .otherwise(written)
     )
-    load_date = _folder_value(path, "date").cast("date")
-    return [account.alias("folder_account"), load_date.alias("load_date")]
+    return [account.alias("folder_account"), _folder_date(path, "date").alias("load_date")]
 
 
 def _adobe_file_schema(spark: SparkSession) -> StructType:

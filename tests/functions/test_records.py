@@ -4,8 +4,8 @@ import csv
 import json
 import random
 
-from leadloom.functions.records import csv_cells, is_json_value, json_fields
-from tests.support import evaluate
+from leadloom.functions.records import csv_cells, is_json_value, with_json_fields
+from tests.support import evaluate, frame
 
 
 def test_csv_quotes_are_special_only_at_the_start_of_a_cell(spark):
@@ -35,18 +35,21 @@ def test_csv_cells_agree_with_python_on_random_lines(spark):
     assert evaluate(spark, csv_cells, lines) == [next(csv.reader([line])) for line in lines]
 
 
+def json_fields(spark, lines):
+    numbered = frame(spark, list(enumerate(lines)), "n int, line string")
+    return [row.fields for row in with_json_fields(numbered).orderBy("n").collect()]
+
+
 def test_json_fields_tell_absent_from_null_and_leave_nested_keys_alone(spark):
     line = ' {"a": null, "b": 12, "c": "caf\\u00e9", "d": {"e": 1}} '
-    assert evaluate(spark, json_fields, [line]) == [
-        {"a": None, "b": "12", "c": "café", "d": '{"e":1}'}
-    ]
+    assert json_fields(spark, [line]) == [{"a": None, "b": "12", "c": "café", "d": '{"e":1}'}]
 
 
 def test_nothing_may_follow_the_json_value_and_no_dialect_is_accepted(spark):
     lines = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1},{"end":"1"}]']
     lines += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"tab\there"}', "1 2", "", "{"]
     assert not any(evaluate(spark, is_json_value, lines))
-    assert evaluate(spark, json_fields, lines) == [None] * len(lines)
+    assert json_fields(spark, lines) == [None] * len(lines)
 
 
 def test_json_checks_agree_with_python_on_damaged_lines(spark):
@@ -61,8 +64,9 @@ def test_json_checks_agree_with_python_on_damaged_lines(spark):
         return line[:at] + rng.choice(["", *'{}[],:" \\1e.-']) + line[at + rng.choice([0, 1, 99]) :]
 
     rng = random.Random(0)
-    whole = ['{"a":"x\\n","b":[1,{"c":null}],"d":-1.5e3}', "{}", "[{}]", '"s"', '""', "null", "12"]
-    lines = whole + [damaged(rng.choice([*whole, *whole[:1] * 8])) for _ in range(5000)]
+    whole = ['{"a":"x\\n","b":[1,{"c":null}],"y":{"z":"\\t"},"d":-1.5e3}']
+    whole += ['{"y":"skipped\\n"}', "{}", "[{}]", '"s"', '""', "null", "12"]
+    lines = whole + [damaged(rng.choice([*whole, *whole[:1] * 8])) for _ in range(20_000)]
     assert evaluate(spark, is_json_value, lines) == [kind(line) is not None for line in lines]
-    objects = [fields is not None for fields in evaluate(spark, json_fields, lines)]
+    objects = [fields is not None for fields in json_fields(spark, lines)]
     assert objects == [kind(line) is dict for line in lines]

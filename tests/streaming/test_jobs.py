@@ -1,5 +1,6 @@
 """Each job is restarted for every delivery, and made to repeat micro-batches as after a crash."""
 
+import os
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -87,6 +88,8 @@ def test_feed_files_are_stored_exactly_once_and_can_be_followed(spark, tmp_path,
     job.run()
     forget_last_batch(job)
     landing.adobe(day(2), [adobe_record("u2", "Total")], without=["visits"])
+    (copied_with_its_old_time,) = tmp_path.glob("raw/adobe/**/*.parquet")
+    os.utime(copied_with_its_old_time, (1, 1))
     assert main(["watch-sessions", "--root", landing.root]) == 0
 
     assert rows_of(job.summary()) == [
