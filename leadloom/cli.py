@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.catalog import QUERIES
@@ -37,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("leadloom").setLevel(logging.INFO)
     try:
         _run(build_session(args.local), args)
-    except LeadloomError as error:
+    except (LeadloomError, AnalysisException) as error:
         print(f"leadloom: {error}", file=sys.stderr)
         return 1
     return 0
@@ -145,7 +146,14 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=60)
 
 
-_DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+def _date(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a day written as YYYY-MM-DD") from error
+
+
+_DATE = {"type": _date, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "--root": {"required": True, "help": "folder of the raw files, configuration and outputs"},
     "--date": {**_DATE, "required": True, "help": "the processing date"},

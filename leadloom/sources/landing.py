@@ -101,7 +101,7 @@ class LandingZone:
     def crm_rows(self, path: str | None = None, scratch: str | None = None) -> DataFrame:
         """The rows of the current CRM snapshot, numbered in file order."""
         path = path or self.crm_path
-        if not files.glob(self.spark, path):
+        if not files.glob(self.spark, path) or not self.spark.read.text(path).inputFiles():
             raise UnusableInputError(f"there is no CRM snapshot at {path}")
         return split_lines(read_numbered_lines(self.spark, [path], scratch))
 

@@ -88,7 +88,10 @@ def test_each_crm_file_loses_one_header_whatever_it_says(landing, zone):
     assert rows_of(zone.crm_rows(), "line_id", "crm_id") == [(2, "A"), (3, "Lead"), (5, "B")]
 
 
-def test_a_missing_crm_snapshot_is_an_error(zone):
+def test_a_missing_crm_snapshot_is_an_error_and_so_is_an_empty_folder(landing, zone):
+    with pytest.raises(UnusableInputError):
+        zone.crm_rows()
+    (landing.path / "crm/files/data.csv").mkdir(parents=True)
     with pytest.raises(UnusableInputError):
         zone.crm_rows()
 
