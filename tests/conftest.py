@@ -1,12 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from leadloom.plans.statements import statement_for
 from leadloom.session import build_session
 from leadloom.workspace import remove_work_folders
 from tests.awkward import awkward_tables
-from tests.support import write_warehouse
+from tests.support import assert_matches_statement, write_warehouse
 
 # Tiny inputs never repay the work of the JVM's optimizing compiler.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -49,3 +51,23 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_warehouse(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The comparison of each selected ``query`` with its statement on ``tables``, as a future.
+
+    Running them side by side is much faster, and shows that jobs do not disturb each other.
+    """
+
+    def compare(query, data_dir):
+        assert_matches_statement(query(spark, data_dir), data_dir, statement_for(query))
+
+    cases = [
+        (item.callspec.params["query"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)

@@ -1,28 +1,21 @@
 """Every query with a plain-SQL statement returns exactly what DuckDB makes of that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from leadloom.catalog import QUERIES
 from leadloom.plans.statements import statement_for
-from tests.support import assert_matches_statement
-
-STATED = [name for name, query in QUERIES.items() if statement_for(query)]
-
+from tests.support import WAREHOUSES, name_of
 
-@pytest.mark.parametrize("name", STATED)
-def test_a_query_agrees_with_its_statement(spark, name, small_dir, awkward_dir, empty_dir):
-    query = QUERIES[name]
+STATED = [query for query in QUERIES.values() if statement_for(query)]
+UNSTATED = [query for query in QUERIES.values() if query not in STATED]
 
-    def check(data_dir):
-        assert_matches_statement(query(spark, data_dir), data_dir, statement_for(query))
 
-    # Side by side is faster, and shows that runs in one session do not disturb each other.
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(check, [small_dir, awkward_dir, empty_dir]))
+@pytest.mark.parametrize("tables", WAREHOUSES)
+@pytest.mark.parametrize("query", STATED, ids=name_of)
+def test_a_query_agrees_with_its_statement(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
-def test_the_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("query", UNSTATED, ids=name_of)
+def test_the_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []

@@ -19,6 +19,9 @@ from leadloom.plans.statements import with_terms
 from leadloom.rules import LeadRules
 from leadloom.schemas import ADOBE_RECORD, CRM_CELLS, SESSION, WAREHOUSE_TABLES
 
+# The fixtures of the warehouses on which queries are compared with their statements.
+WAREHOUSES = ("small_dir", "awkward_dir", "empty_dir")
+
 RULES = LeadRules(
     converted_statuses=("won", "renewed"),
     qualified_statuses=("demo", "quote"),
@@ -27,6 +30,10 @@ RULES = LeadRules(
 )
 
 
+def name_of(function):
+    return function.__name__
+
+
 def day(number):
     """A day of March 2025; numbers outside the month run on into its neighbours."""
     return date(2025, 3, 1) + timedelta(number - 1)
