@@ -1,4 +1,8 @@
-"""The queries that run on a warehouse folder, by name. Each takes ``(spark, data_dir)``."""
+"""What can be run on a warehouse folder, by name.
+
+Each of ``QUERIES`` takes ``(spark, data_dir)`` and returns a DataFrame. Each of ``STREAMS`` takes
+``(warehouse, folder)`` and returns a streaming job.
+"""
 
 from __future__ import annotations
 
@@ -18,8 +22,9 @@ from leadloom.plans.quality import (
     matching,
 )
 from leadloom.plans.upserts import ad_spend, corrections, first_touch, lead_archive, status_periods
+from leadloom.streaming import warehouse_jobs
 
-_ALL = (
+_QUERIES = (
     journeys.conversion_paths,
     journeys.markov_channel_attribution,
     multi_touch.multi_touch_attribution,
@@ -85,4 +90,14 @@ _ALL = (
     status_periods.lead_status_history,
 )
 
-QUERIES = {query.__name__: query for query in _ALL}
+_STREAMS = (
+    warehouse_jobs.campaign_traffic,
+    warehouse_jobs.lead_class_changes,
+    warehouse_jobs.lead_first_touch,
+    warehouse_jobs.match_rate,
+    warehouse_jobs.session_dedup,
+    warehouse_jobs.visit_episodes,
+)
+
+QUERIES = {query.__name__: query for query in _QUERIES}
+STREAMS = {set_up.__name__: set_up for set_up in _STREAMS}

@@ -7,13 +7,13 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.catalog import QUERIES
+from leadloom.catalog import QUERIES, STREAMS
 from leadloom.errors import ConfigError, LeadloomError
 from leadloom.plans.daily.load import LoadOptions, RunReport, run_backfill, run_daily_load
 from leadloom.plans.daily.reports import dead_letters_newest_first, leads_report
@@ -23,6 +23,7 @@ from leadloom.session import build_session
 from leadloom.sinks.outputs import Outputs
 from leadloom.sources.config import read_accounts
 from leadloom.sources.landing import LandingZone
+from leadloom.sources.warehouse import Warehouse
 from leadloom.streaming.ingest import CrmUploads, SessionIngest
 from leadloom.workspace import remove_work_folders
 
@@ -84,6 +85,13 @@ def _watch_crm(spark: SparkSession, args: argparse.Namespace) -> None:
     CrmUploads(LandingZone(spark, args.root), f"{args.root}/streams/crm-uploads").run(args.every)
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named streaming job on the files that are added to a warehouse's tables."""
+    job = STREAMS[args.name](Warehouse(spark, args.data_dir, args.inbox_dir), args.folder)
+    job.run(args.every)
+    _deliver(job.read(), args)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report one date of the leads table by class and falling score."""
     _deliver(leads_report(_outputs(spark, args), args.date), args)
@@ -167,6 +175,8 @@ _OPTIONS = {
     "--lenient": {"action": "store_true", "help": "quarantine unusable GA4 lines and go on"},
     "--every": {"help": "keep polling, such as '5 minutes'; default: stop once caught up"},
     "--data-dir": {"required": True, "help": "folder of the warehouse tables"},
+    "--inbox-dir": {"help": "folder of the tables that new files land in; default: DATA_DIR"},
+    "--folder": {"required": True, "help": "where the job keeps its results and its progress"},
     "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "an option of the query"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--rows": {"type": int, "default": 20, "help": "rows to print when there is no --output"},
@@ -199,9 +209,15 @@ def _parser() -> argparse.ArgumentParser:
     add("dead-letters", _dead_letters, "--root", *result)
     add("sql", _sql, "--root", *leads, *result).add_argument("statement")
 
-    query = add("query", _query, "--data-dir", "--set", *result)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
-    purposes = (f"  {name}: {QUERIES[name].__doc__.splitlines()[0]}" for name in sorted(QUERIES))
-    query.epilog = "\n".join(["queries:", *purposes])
+    _choose_from(QUERIES, add("query", _query, "--data-dir", "--set", *result))
+    following = ("--data-dir", "--inbox-dir", "--folder", "--every")
+    _choose_from(STREAMS, add("watch", _watch, *following, *result))
     return parser
+
+
+def _choose_from(catalog: Mapping[str, Callable], command: argparse.ArgumentParser) -> None:
+    """Make a command take a name from the catalog, and list the names in its help."""
+    command.add_argument("name", choices=sorted(catalog), metavar="NAME")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    purposes = (f"  {name}: {catalog[name].__doc__.splitlines()[0]}" for name in sorted(catalog))
+    command.epilog = "\n".join(["names:", *purposes])

@@ -61,11 +61,17 @@ class ReachSummaries:
         )
 
 
-def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each campaign's distinct users from stored daily sketches."""
+def approx_campaign_reach(
+    spark: SparkSession, data_dir: str, folder: str | None = None, since: date = date.min
+) -> DataFrame:
+    """Estimate each campaign's distinct users from stored daily sketches.
+
+    With sketches already in ``folder``, only the load dates ``since`` a date need summarizing.
+    """
     warehouse = Warehouse(spark, data_dir)
-    summaries = ReachSummaries(spark, work_folder(spark, "campaign-reach"))
-    summaries.summarize(warehouse.sessions(), warehouse.load_dates())
+    summaries = ReachSummaries(spark, folder or work_folder(spark, "campaign-reach"))
+    load_dates = [day for day in warehouse.load_dates() if day >= since]
+    summaries.summarize(warehouse.sessions(), load_dates)
     return summaries.reach()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,20 @@ class SpendTable:
         return self._spend.read()
 
 
-def ad_spend_upsert(spark: SparkSession, data_dir: str, dates_per_batch: int = 14) -> DataFrame:
-    """Build the spend table by upserting the ad reports in batches of load dates."""
+def ad_spend_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    since: date = date.min,
+    dates_per_batch: int = 14,
+) -> DataFrame:
+    """Upsert the ad reports, in batches of load dates, into a spend table of their final figures.
+
+    To keep a table in ``folder`` up to date, only the reports loaded ``since`` a date are needed.
+    """
     reports = Warehouse(spark, data_dir).table("ad_spend")
-    table = SpendTable(spark, work_folder(spark, "ad-spend"))
-    for days in batched(distinct_dates(reports, "load_date"), dates_per_batch):
+    table = SpendTable(spark, folder or work_folder(spark, "ad-spend"))
+    load_dates = [day for day in distinct_dates(reports, "load_date") if day >= since]
+    for days in batched(load_dates, dates_per_batch):
         table.apply(reports.where(F.col("load_date").between(days[0], days[-1])))
     return table.read()

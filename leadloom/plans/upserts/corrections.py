@@ -73,12 +73,16 @@ class CorrectedLeads:
         return self._table.read().drop("changed_at")
 
 
-def crm_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_corrections_merge(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Merge the CRM's corrections into the accepted leads, the latest edit winning."""
     warehouse = Warehouse(spark, data_dir)
-    leads = CorrectedLeads(spark, work_folder(spark, "corrected-leads"))
+    leads = CorrectedLeads(spark, folder or work_folder(spark, "corrected-leads"))
     leads.store_base(warehouse.table("crm_leads"))
-    leads.merge(warehouse.table("crm_corrections"), "all")
+    corrections = warehouse.table("crm_corrections")
+    count, last_id = corrections.agg(F.count("*"), F.max("correction_id")).first()
+    leads.merge(corrections, f"{count}_through_{last_id}")
     return leads.read()
 
 

@@ -42,6 +42,11 @@ class FirstTouchTable:
             offers = materialize(offers, scratch)
             self._table.upsert(_improved(self._table.read(offers.select(USER)), offers), batch)
 
+    def merged_through(self) -> date | None:
+        """The latest load date that has been merged, if any."""
+        ends = (batch.split("_")[1] for batch in self._table.batches())
+        return max(map(date.fromisoformat, ends), default=None)
+
     def read(self) -> DataFrame:
         """The current first touch of every user who has one."""
         return self._table.read()
@@ -73,11 +78,16 @@ def _improved(stored: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def first_touch_daily_merge(
-    spark: SparkSession, data_dir: str, dates_per_batch: int = 14
+    spark: SparkSession, data_dir: str, folder: str | None = None, dates_per_batch: int = 14
 ) -> DataFrame:
-    """Build the first-touch table by merging both feeds in batches of load dates."""
+    """Build the first-touch table by merging both feeds in batches of load dates.
+
+    A table that is already in ``folder`` goes on after the last date that it has merged.
+    """
     sessions = Warehouse(spark, data_dir).sessions()
-    table = FirstTouchTable(spark, work_folder(spark, "first-touch"))
+    table = FirstTouchTable(spark, folder or work_folder(spark, "first-touch"))
+    if merged_through := table.merged_through():
+        sessions = sessions.where(F.col("load_date") > merged_through)
     for days in batched(distinct_dates(sessions, "load_date"), dates_per_batch):
         table.merge(sessions, days[0], days[-1])
     return table.read()

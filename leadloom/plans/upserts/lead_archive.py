@@ -67,8 +67,8 @@ class LeadArchive:
         )
 
 
-def crm_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_history_import(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Import the weekly CRM snapshots into a cumulative lead table."""
-    archive = LeadArchive(spark, work_folder(spark, "lead-archive"))
+    archive = LeadArchive(spark, folder or work_folder(spark, "lead-archive"))
     archive.import_snapshots(Warehouse(spark, data_dir).table("crm_history"))
     return archive.read()

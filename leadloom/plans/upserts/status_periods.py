@@ -75,8 +75,8 @@ class StatusPeriods:
         )
 
 
-def lead_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_status_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build each lead's status periods from the weekly snapshots."""
-    periods = StatusPeriods(spark, work_folder(spark, "status-periods"))
+    periods = StatusPeriods(spark, folder or work_folder(spark, "status-periods"))
     periods.apply(Warehouse(spark, data_dir).table("crm_history"))
     return periods.read()

@@ -22,22 +22,24 @@ DEFAULT_RUN_DATE = date(2025, 3, 31)
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Readers for the tables in :data:`leadloom.schemas.WAREHOUSE_TABLES`."""
+    """Readers for the tables in :data:`leadloom.schemas.WAREHOUSE_TABLES`.
+
+    Streams follow the tables of ``inbox_dir`` if new files land there rather than in ``data_dir``.
+    """
 
     spark: SparkSession
     data_dir: str
-
-    def path(self, name: str) -> str:
-        """The file or folder of one table."""
-        return f"{self.data_dir}/{name}.parquet"
+    inbox_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """One table as it is stored."""
-        return self.spark.read.schema(WAREHOUSE_TABLES[name]).parquet(self.path(name))
+        reader = self.spark.read.schema(WAREHOUSE_TABLES[name])
+        return reader.parquet(f"{self.data_dir}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
         """One table, which must be a folder, as a stream of the files that are added to it."""
-        return self.spark.readStream.schema(WAREHOUSE_TABLES[name]).parquet(self.path(name))
+        reader = self.spark.readStream.schema(WAREHOUSE_TABLES[name])
+        return reader.parquet(f"{self.inbox_dir or self.data_dir}/{name}.parquet")
 
     def sessions(self) -> DataFrame:
         """The rows of both feeds under unified names, repeats kept."""

@@ -10,13 +10,16 @@ from leadloom.plans.upserts import ad_spend, corrections, first_touch, lead_arch
 from leadloom.sinks.dated import DatedTable
 from leadloom.sinks.keyed import KeyedTable
 from leadloom.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_statement,
     assert_same_rows,
     day,
+    name_of,
     rows_of,
     select,
     stopping_at,
+    write_warehouse,
 )
 
 
@@ -93,6 +96,25 @@ def test_the_latest_edit_wins_across_correction_batches(spark, warehouse, tmp_pa
     assert_same_rows(quarantined, select(warehouse.data_dir, f"{sql} WHERE {unusable}"))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        ad_spend.ad_spend_upsert,
+        corrections.crm_corrections_merge,
+        first_touch.first_touch_daily_merge,
+    ],
+    ids=name_of,
+)
+def test_a_kept_table_catches_up_with_a_grown_warehouse(spark, awkward_dir, tmp_path, query):
+    tables = awkward_tables(seed=1)
+    for name in ("ga4_sessions", "adobe_sessions", "ad_spend"):
+        tables[name] = [row for row in tables[name] if row[1] <= day(12)]
+    tables["crm_corrections"] = [row for row in tables["crm_corrections"] if row[0] <= 40]
+    query(spark, write_warehouse(tmp_path, **tables), f"{tmp_path}/kept")
+    result = query(spark, awkward_dir, f"{tmp_path}/kept")
+    assert_matches_statement(result, awkward_dir, statement_for(query))
+
+
 def test_a_replay_stores_each_recovered_lead_once_and_the_rest_apart(spark, warehouse, tmp_path):
     rows, edits = warehouse.table("crm_leads"), warehouse.table("crm_corrections")
     letters = to_dead_letters(screen(rows), F.lit("then"))

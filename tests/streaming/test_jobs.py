@@ -12,6 +12,7 @@ from leadloom.cli import main
 from leadloom.schemas import SESSION, WAREHOUSE_TABLES
 from leadloom.sinks.keyed import KeyedTable
 from leadloom.sources.landing import LandingZone
+from leadloom.sources.warehouse import Warehouse
 from leadloom.streaming.ingest import CrmUploads, SessionIngest
 from leadloom.streaming.leads import LeadClassChanges, LeadFirstTouch, MatchRate
 from leadloom.streaming.traffic import CampaignTraffic, SessionDedup, VisitEpisodes
@@ -149,6 +150,17 @@ def test_a_record_is_kept_once_however_late_its_copies_come(spark, tmp_path, fol
     assert_same_rows(job.summary(), expected)
 
 
+def test_the_command_line_follows_a_warehouse_table(spark, awkward_dir, tmp_path, folder):
+    rows = Warehouse(spark, awkward_dir).table("ga4_sessions")
+    command = ["watch", "session_dedup", "--data-dir", awkward_dir, "--folder", folder]
+    for sending in ("first", "again"):
+        rows.write.mode("append").parquet(f"{tmp_path}/ga4_sessions.parquet")
+        output = f"{tmp_path}/{sending}"
+        assert main([*command, "--inbox-dir", str(tmp_path), "--output", output]) == 0
+        kept = spark.read.parquet(output)
+        assert rows_of(kept.drop("load_date")) == rows_of(rows.drop("load_date").distinct())
+
+
 def test_late_rows_extend_and_join_episodes(inbox, folder):
     job = inbox.feed(
         lambda: VisitEpisodes(inbox.stream, folder),
