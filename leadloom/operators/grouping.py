@@ -43,7 +43,11 @@ def _pick(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, *keys: str, spread_by: str, scratch: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    spread_by: Column | str,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Left-join a usually small ``table`` of one row per key, without shuffling ``rows``.
 
@@ -52,15 +56,17 @@ def lookup(
     table = materialize(table, scratch)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
-    # A salted join reads the rows twice, and must see the same ``spread_by`` values both times.
-    return salted_lookup(materialize(rows, scratch), table, *keys, spread_by=spread_by)
+    return salted_lookup(rows, table, *keys, spread_by=spread_by)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, *keys: str, spread_by: str) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, spread_by: Column | str
+) -> DataFrame:
     """Left-join ``table``, which has one row per key, to ``rows``, where one key may dominate.
 
     The rows of a key are spread over many tasks by the hash of ``spread_by``. A table row is
-    copied only to the salts that its key really uses, so ordinary keys are not multiplied.
+    copied only to the salts that its key really uses, so ordinary keys are not multiplied. That
+    takes two passes over ``rows``, which must give the same values both times.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))

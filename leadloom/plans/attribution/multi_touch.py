@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.operators.classification import is_converted
+from leadloom.operators.grouping import lookup, salted_lookup
 from leadloom.operators.sessions import has_campaign, has_day, has_user
 from leadloom.schemas import USER
 from leadloom.sources.warehouse import Warehouse
@@ -24,14 +25,16 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     A touch is a distinct day and campaign. Every converted lead with one gives out 1 per model.
     """
     warehouse = Warehouse(spark, data_dir)
-    converted = materialize(warehouse.leads().where(is_converted(warehouse.rules())).select(USER))
-    touches = materialize(
+    converted = warehouse.leads().where(is_converted(warehouse.rules())).select(USER, "crm_id")
+    touches = (
         warehouse.sessions()
         .where(has_user() & has_campaign())
         .select(USER, "day", "campaign_name")
         .distinct()
-        .join(converted, USER, "left_semi")
-    ).where(has_day())
+    )
+    # Tracking tails can give a shared login countless campaigns, so both joins spread by campaign.
+    touches = lookup(touches, converted, USER, spread_by="campaign_name")
+    touches = materialize(touches.dropna(subset="crm_id").drop("crm_id")).where(has_day())
 
     touch, count = F.struct("day", "campaign_name"), F.col("touches")
     is_first, is_last = touch == F.col("first_touch"), touch == F.col("last_touch")
@@ -41,7 +44,7 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise((1 - 2 * END_CREDIT) / (count - 2))
     )
     return (
-        touches.join(_journey_days(touches), [USER, "day"])
+        salted_lookup(touches, _journey_days(touches), USER, "day", spread_by="campaign_name")
         .groupBy("campaign_name")
         .agg(
             F.count_distinct(USER).alias("leads"),

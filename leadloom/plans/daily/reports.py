@@ -26,7 +26,7 @@ def leads_report(outputs: Outputs, processing_date: date) -> DataFrame:
     order = [F.asc("lead_classification"), F.desc("lead_score")]
     sizes = with_preceding_sum(rows.groupBy(*keys).count(), "ahead", "count", order)
     ranks = sizes.select(*keys, (F.col("ahead") + 1).alias("sort_rank"))
-    ranked = lookup(rows, ranks, *keys, spread_by=_ROW_NO)
+    ranked = lookup(rows, ranks, *keys, spread_by=F.struct(*LEADS_TABLE.names))
     return ranked.orderBy(*order, _ROW_NO).selectExpr(*LEADS_TABLE.names, "sort_rank")
 
 

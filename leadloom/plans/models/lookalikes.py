@@ -40,9 +40,8 @@ def resemblance(sessions: DataFrame, seeds: DataFrame) -> DataFrame:
     trait with the highest lift.
     """
     traits = materialize(_traits(sessions))
-    seeds = materialize(seeds.withColumn("is_seed", F.lit(True)))
     counts = materialize(
-        traits.join(seeds, USER, "left")
+        lookup(traits, seeds.withColumn("is_seed", F.lit(True)), USER, spread_by="trait")
         .groupBy("kind", "trait")
         .agg(F.count("*").alias("users"), F.count("is_seed").alias("seeds"))
     )

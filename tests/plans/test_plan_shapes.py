@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from leadloom import bounded
 from leadloom.catalog import QUERIES
 from leadloom.operators.crm import screen
 from leadloom.operators.sessions import decode_ga4_lines
 from leadloom.sources.warehouse import Warehouse
-from tests.support import day, settings
+from tests.support import assert_same_rows, day, rows_of, settings
 
 
 @pytest.fixture
@@ -54,6 +55,22 @@ def test_a_filter_on_decoded_lines_does_not_parse_them_again(spark, small_dir, p
     assert plan.count("from_json(ArrayType(MapType") == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "campaign_audience_overlap",
+        "enriched_leads_report",
+        "lookalike_visitors",
+        "multi_touch_attribution",
+    ],
+)
+def test_results_stay_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, monkeypatch, name):
+    expected = rows_of(QUERIES[name](spark, awkward_dir))
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+
+
 @pytest.mark.parametrize("name", ["top_campaigns_per_account", "dead_letter_review_sample"])
 def test_top_rows_are_cut_before_the_shuffle(spark, small_dir, plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, small_dir)))
