@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.operators.grouping import lookup, stored_lookup
 from leadloom.workspace import materialize, scratch_folder
 
 
@@ -14,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes without an edge to another node get no row. In each pass every node merges into the
     neighbour with the smallest hash. The graph shrinks by a constant factor whatever its shape,
     so even one long chain needs only a logarithmic number of passes, each cheaper than the last.
-    Both sides of every join are stored tables, which lets Spark split the rows of a hub node.
+    The edges of a hub node are spread over tasks by their other end.
     """
     with scratch_folder(edges.sparkSession) as scratch:
         merges = []
@@ -28,9 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Follow the merges from the last and smallest back to the first.
         labels = merges.pop()
         for merge in reversed(merges):
-            labels = merge.join(labels.toDF("target", "final"), "target", "left").select(
-                "node", F.coalesce("final", "target").alias("target")
-            )
+            onward = labels.toDF("target", "final")
+            labels = lookup(merge, onward, "target", spread_by="node", scratch=scratch)
+            labels = labels.select("node", F.coalesce("final", "target"))
         return materialize(labels.toDF("node", "component"))
 
 
@@ -49,8 +50,6 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _renamed(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    return (
-        edges.join(merge.toDF("a", "new_a"), "a")
-        .join(merge.toDF("b", "new_b"), "b")
-        .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
-    )
+    edges = stored_lookup(edges, merge.toDF("a", "new_a"), "a", spread_by="b")
+    edges = stored_lookup(edges, merge.toDF("b", "new_b"), "b", spread_by="a")
+    return edges.selectExpr("new_a AS a", "new_b AS b")

@@ -49,11 +49,14 @@ def lookup(
     spread_by: Column | str,
     scratch: str | None = None,
 ) -> DataFrame:
-    """Left-join a usually small ``table`` of one row per key, without shuffling ``rows``.
+    """Left-join a usually small ``table`` of one row per key, which is first stored."""
+    return stored_lookup(rows, materialize(table, scratch), *keys, spread_by=spread_by)
 
-    The table is stored and measured. If it is too large to broadcast, the join is salted.
-    """
-    table = materialize(table, scratch)
+
+def stored_lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, spread_by: Column | str
+) -> DataFrame:
+    """Left-join a stored ``table``: by broadcast if it measures small enough, else salted."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
     return salted_lookup(rows, table, *keys, spread_by=spread_by)

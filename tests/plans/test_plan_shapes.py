@@ -60,6 +60,7 @@ def test_a_filter_on_decoded_lines_does_not_parse_them_again(spark, small_dir, p
     [
         "campaign_audience_overlap",
         "enriched_leads_report",
+        "identity_clusters",
         "lookalike_visitors",
         "multi_touch_attribution",
     ],
