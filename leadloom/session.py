@@ -25,6 +25,8 @@ def _on_one_machine(cores: int) -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(cores),
+        # Every sort takes at least one memory page, and the default is far too large for that.
+        "spark.buffer.pageSize": "2m",
         # A local disk is listed faster directly than through a Spark job.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }

@@ -5,13 +5,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from leadloom import files
 from leadloom.errors import ConfigError
 from leadloom.schemas import DATE, LEADS_TABLE, LONG, STRING, struct
 from leadloom.sinks.cataloged import CatalogTable
 from leadloom.sinks.dated import DatedTable
 from leadloom.sinks.keyed import KeyedTable
 from leadloom.sinks.outputs import to_leads_table
-from leadloom.workspace import materialize, scratch_folder, shared_folder
+from leadloom.workspace import materialize, remove_work_folders, scratch_folder, shared_folder
 from tests.support import day, files_under, frame, rows_of
 
 DATED = struct(value=STRING, on=DATE)
@@ -110,6 +111,13 @@ def test_materialized_rows_are_computed_once_and_go_with_their_scratch_folder(sp
     assert not files_under(scratch.removeprefix("file:"))
 
 
+def test_cleaning_up_removes_the_work_folders_but_not_the_shared_one(spark):
+    (stored,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+    remove_work_folders(spark)
+    assert not files.exists(spark, stored)
+    assert files.exists(spark, shared_folder(spark))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
