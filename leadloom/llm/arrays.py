@@ -20,6 +20,12 @@ def sized_batches(
             yield from (batch.slice(begin, end - begin) for begin, end in zip(cuts, cuts[1:]))
 
 
+def sized_slices(values: pa.Array, target_bytes: int) -> Iterator[pa.Array]:
+    """Slice a string or binary array evenly into whole values of about ``target_bytes`` in all."""
+    batches = sized_batches([pa.record_batch({"value": values})], "value", target_bytes)
+    return (batch["value"] for batch in batches)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """View a string or binary array as its bytes and the ``len(values) + 1`` offsets into them."""
     values = values.cast(pa.large_binary())
