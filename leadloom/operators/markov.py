@@ -2,67 +2,98 @@
 
 from __future__ import annotations
 
+import heapq
+import sys
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.bounded import collect_if_small
-from leadloom.workspace import materialize, scratch_folder
+from leadloom.errors import UnusableInputError
+
+BLOCK_STATES = 512
+
+# Every task holds the sparse chain, which is broadcast at 24 bytes per transition.
+MAX_TRANSITIONS = 4_000_000
+
+_GOAL = None
 
-MAX_DENSE_STATES = 300
-_NEGLIGIBLE = 1e-15
+# Task code travels with the job, so executors need only the third-party packages.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def expected_visits(
-    states: DataFrame, transitions: DataFrame, max_dense_states: int = MAX_DENSE_STATES
+def walk_outlooks(
+    states: DataFrame, transitions: DataFrame, block_states: int = BLOCK_STATES
 ) -> DataFrame:
-    """How often, as ``weight``, a walk from ``source`` is in ``target`` before it ends.
+    """For each ``source`` in ``states``, its ``goal_chance`` and its expected ``own_visits``.
 
-    ``states`` has one column. What a state's transition weights lack to 1 is its chance of ending
-    the walk, and every walk must end. A small chain is inverted as a matrix; a larger one is
-    summed as a power series on the cluster.
+    A null ``target`` is the goal. What a state's weights lack to 1 is its chance of ending the walk
+    elsewhere, and every walk must end. The states are split into blocks. The task of a block
+    shortens the chain by routing walks around other states, which changes neither figure, and
+    solves what is left for the block's own.
     """
-    names = collect_if_small(states, max_dense_states)
-    if names is None:
-        return _visits_by_doubling(states, transitions)
-    return _visits_by_inversion([row[0] for row in names], transitions)
-
-
-def _visits_by_inversion(names: list[str], transitions: DataFrame) -> DataFrame:
-    place = {name: at for at, name in enumerate(names)}
-    matrix = np.eye(len(names))
-    for source, target, weight in transitions.select("source", "target", "weight").collect():
-        matrix[place[source], place[target]] -= weight
-    visits = {
-        "source": pa.array([name for name in names for _ in names], pa.string()),
-        "target": pa.array(names * len(names), pa.string()),
-        "weight": np.linalg.inv(matrix).clip(min=0).ravel(),
-    }
-    return transitions.sparkSession.createDataFrame(pa.table(visits))
-
-
-def _visits_by_doubling(states: DataFrame, transitions: DataFrame) -> DataFrame:
-    """Each pass doubles the length of the walks that are accounted for."""
-    with scratch_folder(states.sparkSession) as scratch:
-        visits = states.toDF("source").selectExpr("source", "source AS target", "1D AS weight")
-        leap = transitions.select("source", "target", "weight")
-        while (leap.agg(F.sum("weight")).first()[0] or 0) > _NEGLIGIBLE:
-            visits = materialize(_summed(visits.unionByName(_chained(leap, visits))), scratch)
-            leap = materialize(_summed(_chained(leap, leap)), scratch)
-        return materialize(visits)
-
-
-def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
+    chain = transitions.selectExpr(
+        "xxhash64(source)", "if(target IS NULL, NULL, xxhash64(target))", "weight"
+    )
+    chain = chain.limit(MAX_TRANSITIONS + 1).toArrow()
+    if chain.num_rows > MAX_TRANSITIONS:
+        raise UnusableInputError(f"the chain has more than {MAX_TRANSITIONS} distinct transitions")
+    shared = states.sparkSession.sparkContext.broadcast(chain)
+
+    blocks = states.count() // block_states + 1
+    dealt = states.selectExpr("source", "xxhash64(source) AS id", f"pmod(id, {blocks}) AS block")
     return (
-        first.toDF("source", "via", "there")
-        .join(second.toDF("via", "target", "onward"), "via")
-        .selectExpr("source", "target", "there * onward AS weight")
+        dealt.repartition(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(
+            lambda block: _solve_block(shared.value, block),
+            "source string, goal_chance double, own_visits double",
+        )
     )
 
 
-def _summed(walks: DataFrame) -> DataFrame:
-    return walks.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+def _solve_block(chain: pa.Table, block: pa.Table) -> pa.Table:
+    own = block["id"].to_pylist()
+    onward = _shortened(chain, set(own))
+    place = {state: at for at, state in enumerate([*own, *(onward.keys() - set(own)), _GOAL])}
+    steps = np.zeros((len(place), len(place)))
+    for source, weights in onward.items():
+        steps[place[source], [place[target] for target in weights]] = list(weights.values())
+    visits = np.linalg.solve((np.eye(len(place)) - steps).T, np.eye(len(place), len(own)))
+    figures = [block["source"], visits[place[_GOAL]].clip(min=0), visits.diagonal()]
+    return pa.table(figures, names=["source", "goal_chance", "own_visits"])
+
+
+def _shortened(chain: pa.Table, kept: set[int]) -> dict[int, dict[int | None, float]]:
+    """Bypass states, those with the fewest ways through first, while that keeps the chain sparse."""
+    onward, inward = defaultdict(dict), defaultdict(set)
+    for source, target, weight in zip(*(column.to_pylist() for column in chain.columns)):
+        onward[source][target] = weight
+        inward[target].add(source)
+
+    def ways_through(state: int) -> int:
+        return len(inward[state]) * len(onward[state])
+
+    queue = sorted((ways_through(state), state) for state in {*onward, *inward} - kept - {_GOAL})
+    while queue:
+        ways, state = heapq.heappop(queue)
+        if ways < ways_through(state):
+            heapq.heappush(queue, (ways_through(state), state))
+        elif ways_through(state) <= min(len(onward), BLOCK_STATES):
+            exits = onward.pop(state)
+            leaving = 1 - exits.pop(state, 0)
+            sources = inward.pop(state) - {state}
+            for target in exits:
+                inward[target].remove(state)
+                inward[target] |= sources
+            for weights in map(onward.get, sources):
+                through = weights.pop(state) / leaving
+                for target, weight in exits.items():
+                    weights[target] = weights.get(target, 0) + through * weight
+    return onward
 
 
 def first_arrivals(transitions: DataFrame, max_steps: int) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import iso_day
 from leadloom.functions.text import is_filled
 from leadloom.operators.classification import is_converted
-from leadloom.operators.markov import expected_visits
-from leadloom.operators.sessions import has_user
+from leadloom.operators.grouping import stored_lookup
+from leadloom.operators.markov import walk_outlooks
+from leadloom.operators.membership import probable_members
+from leadloom.operators.ordering import with_preceding_max
+from leadloom.operators.sessions import has_day, has_user
 from leadloom.schemas import USER
 from leadloom.sources.warehouse import Warehouse
 from leadloom.workspace import materialize
@@ -20,7 +23,6 @@ def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = F.sort_array(F.collect_list(F.struct("day", "channel")))
     return (
         _journey_touches(Warehouse(spark, data_dir))
-        .withColumn("previous", F.lag("channel").over(_along_journey()))
         .where(~F.col("channel").eqNullSafe(F.col("previous")))
         .groupBy(USER, "is_converted")
         .agg(F.array_join(steps["channel"], " > ").alias("path"))
@@ -37,36 +39,21 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     journeys visits a channel as often as they did. Dividing those visits by the visits of a walk
     that has reached the channel gives the walks that reach it, so one solution serves them all.
     """
-    is_won = F.col("target").isNull() & F.col("is_converted")
-    steps = materialize(
-        _journey_touches(Warehouse(spark, data_dir))
-        .withColumn("target", F.lead("channel").over(_along_journey()))
-        .groupBy(F.col("channel").alias("source"), "target")
-        .agg(F.count("*").alias("steps"), F.count_if(is_won).alias("wins"))
-    )
-    channels = steps.groupBy("source").agg(
-        F.sum("steps").alias("visits"), F.sum("wins").alias("wins")
-    )
-    transitions = (
-        steps.where(F.col("target").isNotNull())
-        .join(channels.drop("wins"), "source")
-        .withColumn("weight", F.col("steps") / F.col("visits"))
-    )
-    outlook = (
-        expected_visits(channels.select("source"), transitions)
-        .join(channels.selectExpr("source AS target", "wins / visits AS wins_here"), "target")
-        .groupBy("source")
-        .agg(
-            F.expr("sum(weight * wins_here) AS win_chance"),
-            F.expr("sum(weight) FILTER (WHERE source = target) AS own_visits"),
-        )
-    )
+    touches = _journey_touches(Warehouse(spark, data_dir))
+    last_channels = touches.where("is_converted").groupBy(USER).agg(F.max(_touch())["channel"])
+    wins = last_channels.drop(USER).withColumn("goal", F.lit(None))
+    moves = touches.select("previous", "channel").union(wins).toDF("source", "target")
+    steps = materialize(moves.groupBy("source", "target").agg(F.count("*").alias("steps")))
+
+    channels = steps.dropna(subset="target").groupBy("target").sum("steps").toDF("source", "visits")
+    transitions = steps.join(channels, "source").withColumn("weight", F.expr("steps / visits"))
     losses = materialize(
-        channels.join(outlook, "source").selectExpr(
-            "source AS channel", "wins", "visits / own_visits * win_chance AS wins_lost"
-        )
+        walk_outlooks(channels, transitions)
+        .join(channels, "source")
+        .selectExpr("source AS channel", "visits / own_visits * goal_chance AS wins_lost")
     )
-    all_wins, all_lost = losses.agg(F.sum("wins"), F.sum("wins_lost")).first()
+    (all_wins,) = steps.where("target IS NULL").agg(F.sum("steps")).first()
+    (all_lost,) = losses.agg(F.sum("wins_lost")).first()
     return losses.select(
         "channel",
         F.try_divide("wins_lost", F.lit(all_wins or 0)).alias("removal_effect"),
@@ -74,25 +61,32 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def channel_touches(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """The distinct users, days and channels, thinned to about those of ``leads`` before the shuffle."""
+    return (
+        probable_members(sessions.where(has_user() & is_filled("source_medium")), leads, USER)
+        .where(has_day())
+        .select(USER, "day", F.col("source_medium").alias("channel"))
+        .distinct()
+    )
+
+
 def _journey_touches(warehouse: Warehouse) -> DataFrame:
-    """Each lead's distinct days and channels up to the day of its creation.
+    """Each lead's distinct days and channels up to its creation, with the ``previous`` channel.
 
-    That is at most one row per day and channel, however many feed rows a shared login has.
+    A shared login may have countless channels, so its journey is cut into ranges like any other.
     """
     leads = warehouse.leads().select(
         USER,
         iso_day("date").alias("created"),
         is_converted(warehouse.rules()).alias("is_converted"),
     )
-    return (
-        warehouse.sessions()
-        .where(has_user() & is_filled("source_medium"))
-        .select(USER, "day", F.col("source_medium").alias("channel"))
-        .distinct()
-        .join(leads, USER)
-        .where(F.col("day") <= F.col("created"))
-    )
+    leads = materialize(leads.dropna(subset="created"))
+    touches = materialize(channel_touches(warehouse.sessions(), leads))
+    touches = stored_lookup(touches, leads, USER, spread_by=_touch()).where("day <= created")
+    linked = with_preceding_max(touches, "previous", _touch(), ["day", "channel"], [USER])
+    return linked.withColumn("previous", F.col("previous.channel"))
 
 
-def _along_journey() -> WindowSpec:
-    return Window.partitionBy(USER).orderBy("day", "channel")
+def _touch() -> Column:
+    return F.struct("day", "channel")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.operators.classification import is_converted
-from leadloom.operators.grouping import lookup, salted_lookup
+from leadloom.operators.grouping import salted_lookup
+from leadloom.operators.membership import probable_members
 from leadloom.operators.sessions import has_campaign, has_day, has_user
 from leadloom.schemas import USER
 from leadloom.sources.warehouse import Warehouse
@@ -25,16 +26,9 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     A touch is a distinct day and campaign. Every converted lead with one gives out 1 per model.
     """
     warehouse = Warehouse(spark, data_dir)
-    converted = warehouse.leads().where(is_converted(warehouse.rules())).select(USER, "crm_id")
-    touches = (
-        warehouse.sessions()
-        .where(has_user() & has_campaign())
-        .select(USER, "day", "campaign_name")
-        .distinct()
-    )
-    # Tracking tails can give a shared login countless campaigns, so both joins spread by campaign.
-    touches = lookup(touches, converted, USER, spread_by="campaign_name")
-    touches = materialize(touches.dropna(subset="crm_id").drop("crm_id")).where(has_day())
+    converted = materialize(warehouse.leads().where(is_converted(warehouse.rules())).select(USER))
+    touches = materialize(campaign_touches(warehouse.sessions(), converted))
+    journeys = _journey_days(touches).join(converted, USER, "left_semi")
 
     touch, count = F.struct("day", "campaign_name"), F.col("touches")
     is_first, is_last = touch == F.col("first_touch"), touch == F.col("last_touch")
@@ -43,8 +37,10 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(is_first | is_last, END_CREDIT)
         .otherwise((1 - 2 * END_CREDIT) / (count - 2))
     )
+    # Tracking tails can give a shared login countless campaigns, so the join spreads by campaign.
     return (
-        salted_lookup(touches, _journey_days(touches), USER, "day", spread_by="campaign_name")
+        salted_lookup(touches, journeys, USER, "day", spread_by="campaign_name")
+        .dropna(subset="touches")
         .groupBy("campaign_name")
         .agg(
             F.count_distinct(USER).alias("leads"),
@@ -56,6 +52,12 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def campaign_touches(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """The distinct users, days and campaigns, thinned to about those of ``leads`` before the shuffle."""
+    tagged = probable_members(sessions.where(has_user() & has_campaign()), leads, USER)
+    return tagged.where(has_day()).select(USER, "day", "campaign_name").distinct()
+
+
 def _journey_days(touches: DataFrame) -> DataFrame:
     """What the touches of one user and day need to know of the whole journey.
 

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadloom import bounded
+from leadloom.operators import membership
 from leadloom.operators.components import connected_components
 from leadloom.operators.cooccurrence import shared_members
 from leadloom.operators.grouping import first_per_key, last_per_key, lookup
-from leadloom.operators.markov import expected_visits, first_arrivals
+from leadloom.operators.markov import first_arrivals, walk_outlooks
 from leadloom.operators.ordering import with_preceding_max, with_preceding_sum
 from leadloom.operators.spelling import nearest_terms
 from tests.support import assert_same_rows, edit_distance, frame, rows_of, settings
@@ -97,17 +98,28 @@ def test_shared_members_are_exact_in_one_block_or_several(spark, words_per_pass)
     assert_same_rows(found, [(*pair, count) for pair, count in pairs.items()])
 
 
-@pytest.mark.parametrize("max_dense_states", [10, 0], ids=["matrix", "power series"])
-def test_expected_visits_sum_the_walks_of_all_lengths(spark, max_dense_states):
-    chain = np.array([[0.2, 0.3, 0.0], [0.1, 0.0, 0.4], [0.5, 0.0, 0.1]])
-    visits = sum(np.linalg.matrix_power(chain, length) for length in range(200))
-
-    def as_rows(matrix):
-        return [("abc"[i], "abc"[j], float(weight)) for (i, j), weight in np.ndenumerate(matrix)]
-
-    transitions = frame(spark, as_rows(chain), "source string, target string, weight double")
-    states = transitions.select("source").distinct()
-    assert_same_rows(expected_visits(states, transitions, max_dense_states), as_rows(visits))
+@pytest.mark.parametrize("block_states", [100, 7])
+@pytest.mark.parametrize("density", [0.05, 1])
+def test_outlooks_sum_the_walks_of_all_lengths(spark, density, block_states):
+    rng, size = np.random.default_rng(0), 40
+    chain = rng.random((size, size + 1)) * (rng.random((size, size + 1)) < density)
+    chain *= 0.8 / chain.sum(axis=1, keepdims=True).clip(min=1e-9)
+    visits = sum(np.linalg.matrix_power(chain[:, :size], length) for length in range(200))
+
+    names = [*map(str, range(size)), None]
+    rows = [(names[i], names[j], weight) for (i, j), weight in np.ndenumerate(chain) if weight]
+    transitions = frame(spark, rows, "source string, target string, weight double")
+    states = frame(spark, zip(names[:size]), "source string")
+    expected = zip(names, visits @ chain[:, size], visits.diagonal())
+    assert_same_rows(walk_outlooks(states, transitions, block_states), expected)
+
+
+def test_a_membership_filter_loses_no_member_and_passes_few_strangers(spark, monkeypatch):
+    monkeypatch.setattr(membership, "FILTER_WORDS", 200)
+    rows = spark.range(50_000).selectExpr("CAST(id AS string) AS user")
+    passed = membership.probable_members(rows, rows.where("user % 50 = 0"), "user").collect()
+    assert {row.user for row in passed} >= {str(n) for n in range(0, 50_000, 50)}
+    assert len(passed) < 2000
 
 
 def test_first_arrivals_stop_at_the_goal(spark):

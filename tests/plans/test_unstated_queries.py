@@ -1,6 +1,7 @@
 """Exact queries that SQL does not state well, held against plain Python."""
 
 import json
+import random
 import unicodedata
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -62,7 +63,22 @@ def test_name_repair_agrees_with_comparing_all_pairs(spark, request, tables):
     assert_same_rows(QUERIES["campaign_name_repair"](spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+@pytest.fixture
+def many_channels_dir(tmp_path):
+    """Short journeys through 320 channels, and a shared login that runs through all of them."""
+    rng = random.Random(0)
+    steps = [(f"u{rng.randrange(150)}", rng.randint(1, 9), rng.randrange(320)) for _ in range(900)]
+    steps += [("u0", visited, channel) for visited in (1, 2) for channel in range(320)]
+    folder = {"folder_account": "north", "load_date": day(10)}
+    visits = [
+        {**folder, **ga4_record(user, str(day(visited)), source_medium=f"site {channel}")}
+        for user, visited, channel in steps
+    ]
+    leads = [crm_row(n, f"u{n}", status="new" if n % 3 else "won") for n in range(150)]
+    return write_warehouse(tmp_path, ga4_sessions=visits, crm_leads=leads)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "many_channels_dir"])
 def test_removal_effects_agree_with_removing_each_channel_in_turn(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     journeys = select(
@@ -83,9 +99,10 @@ def test_removal_effects_agree_with_removing_each_channel_in_turn(spark, request
     def chance_of_winning(dead_end):
         chain = counts / counts.sum(axis=1, keepdims=True).clip(min=1)
         chain[dead_end] = 0
-        return np.linalg.inv(np.eye(won + 1) - chain)[start, won]
+        return np.linalg.solve(np.eye(won + 1) - chain, np.eye(won + 1)[won])[start]
 
-    effects = [1 - chance_of_winning(at) / chance_of_winning(lost) for at in range(len(channels))]
+    with_all_channels = chance_of_winning(lost)
+    effects = [1 - chance_of_winning(at) / with_all_channels for at in range(len(channels))]
     expected = [(name, effect, effect / sum(effects)) for name, effect in zip(channels, effects)]
     assert_same_rows(QUERIES["markov_channel_attribution"](spark, data_dir), expected)
 
