@@ -14,6 +14,7 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
 _LEADING_QUOTED_PART = rf'^"({_QUOTED_TEXT})"?'
 
+_JSON_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Follows each line when it is parsed. It is random, so no line can imitate it.
@@ -48,6 +49,15 @@ def with_json_fields(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("fields", F.when(is_whole, F.get(pair, 0)))
 
 
+def json_value_as_written(line: Column | str, key: str) -> Column:
+    """The value of a JSON object's key as text, with a number in the very digits of the line.
+
+    Spark turns a number with a fraction into a double first, so numbers are put in quotes here.
+    """
+    quoted = F.regexp_replace(line, _JSON_STRING_OR_NUMBER, '"$1$2"')
+    return F.from_json(quoted, "map<string, string>")[key]
+
+
 def is_json_value(line: Column | str) -> Column:
     """True if the line is exactly one standard JSON value of any type; never null."""
     pair = _parse_up_to_mark(line, "string")

@@ -15,8 +15,7 @@ WHITE_SPACE = (
 
 _FEW_DIGITS = r"^[0-9]{1,18}\z"
 _GROUPED_INTEGER = r"^[+-]?[0-9]++(?:_[0-9]++)*+\z"
-_INTEGER_WITH_ZERO_FRACTION = r"^[+-]?[0-9]++(?:\.0++)?\z"
-_SCIENTIFIC_NUMBER = r"^[+-]?[0-9]++(?:\.[0-9]++)?[eE][+-]?[0-9]{1,2}\z"
+_DECIMAL_NUMBER = r"^([+-]?)([0-9]++)(?:\.([0-9]++))?(?:[eE]([+-]?[0-9]++))?\z"
 
 
 def as_column(value: Column | str) -> Column:
@@ -82,16 +81,34 @@ def parse_integer(text: Column | str) -> Column:
     """
     text, bare = as_column(text), trimmed(text)
     # Nearly all values are plain digits, which need none of the cleaning.
-    return F.when(text.rlike(_FEW_DIGITS), text.try_cast("bigint")).when(
+    return F.when(is_plain_digits(text), text.try_cast("bigint")).when(
         bare.rlike(_GROUPED_INTEGER), F.replace(bare, F.lit("_")).try_cast("bigint")
     )
 
 
+def is_plain_digits(text: Column | str) -> Column:
+    """The text is nothing but digits, and few enough for 64 bits."""
+    return as_column(text).rlike(_FEW_DIGITS)
+
+
 def parse_whole_number(text: Column | str) -> Column:
-    """A whole number as exporters write it (``4``, ``3.0``, ``1.2E7``); null for anything else."""
-    text = as_column(text)
-    exact = text.try_cast("decimal(38, 19)")
-    before_point = F.substring_index(text, ".", 1)
-    return F.when(text.rlike(_INTEGER_WITH_ZERO_FRACTION), before_point.try_cast("bigint")).when(
-        text.rlike(_SCIENTIFIC_NUMBER) & (exact % 1 == 0), exact.try_cast("bigint")
-    )
+    """A whole number as exporters write it (``4``, ``3.0``, ``1.2E7``); null for anything else.
+
+    The digits decide, so nothing is rounded: ``1e-20`` is no whole number.
+    """
+
+    def value_of(number: Column) -> Column:
+        sign, whole, fraction, exponent = (
+            F.regexp_extract(number, _DECIMAL_NUMBER, group) for group in range(1, 5)
+        )
+        digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+        moved = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+        zeros = F.length(whole) + moved - F.length(digits)
+        spelled_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
+        is_number = whole != ""
+        return F.when(is_number & (digits == ""), 0).when(
+            is_number & zeros.between(0, 18), spelled_out.try_cast("bigint")
+        )
+
+    # As the argument of a lambda, the text is computed once however often it is looked at.
+    return F.transform(F.array(text), value_of)[0]

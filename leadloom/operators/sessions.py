@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.dates import iso_day, month_name_day
 from leadloom.functions.labels import first_label
-from leadloom.functions.records import is_json_value, with_json_fields
-from leadloom.functions.text import is_filled, or_empty, or_zero, parse_whole_number, trimmed
+from leadloom.functions.records import is_json_value, json_value_as_written, with_json_fields
+from leadloom.functions.text import (
+    is_filled,
+    is_plain_digits,
+    or_empty,
+    or_zero,
+    parse_whole_number,
+    trimmed,
+)
 from leadloom.schemas import ADOBE, DELIVERY, GA4, GA4_RECORD, USER
 
 # What a GA4 key stands for when a line leaves it out. An explicit null stays null.
@@ -35,15 +42,19 @@ def decode_ga4_lines(lines: DataFrame) -> DataFrame:
     )
     incomplete_object = first_label({f"missing_{key}": is_absent(key) for key in _GA4_NEEDED_KEYS})
     reason = F.when(fields.isNull(), no_object).otherwise(incomplete_object)
+    # Nearly all counts are plain digits. Only the others need a second look at the line.
+    count = F.when(is_plain_digits("sessions"), F.col("sessions").try_cast("bigint")).when(
+        F.isnotnull("sessions"), parse_whole_number(json_value_as_written("line", "sessions"))
+    )
     return (
         with_json_fields(lines)
         .withColumns({**values, "reason": reason})
-        .withColumn("sessions", parse_whole_number("sessions"))
+        .withColumn("sessions", count)
         .drop("fields")
     )
 
 
-def normalize_ga4(rows: DataFrame) -> DataFrame:
+def normalize_ga4(rows: DataFrame, *keep: Column | str) -> DataFrame:
     """Give GA4 rows the unified names. The date text is kept even when it is malformed."""
     return rows.select(
         F.lit(GA4).alias("source_system"),
@@ -56,6 +67,7 @@ def normalize_ga4(rows: DataFrame) -> DataFrame:
         "campaign_name",
         "sessions",
         iso_day("date").alias("day"),
+        *keep,
     )
 
 

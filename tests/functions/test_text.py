@@ -50,6 +50,8 @@ def test_integer_parsing_agrees_with_python_on_random_text(spark):
 
 def test_whole_numbers_may_have_a_zero_fraction_or_an_exponent(spark):
     cases = {"4": 4, "-3.00": -3, "1.2E7": 12_000_000, "1e2": 100, "9007199254740993": 2**53 + 1}
+    cases |= {"9007199254740993.0": 2**53 + 1, "1200e-2": 12, "-0.0e-99999999999": 0, "0.1e1": 1}
+    cases |= dict.fromkeys(["1e-20", "3.0000000000000001", "1e99999999999", "9.3e18"])
     cases |= dict.fromkeys(["2.5", "1.5E0", "1.0E30", "", "many", "true", "4 ", "NaN", None])
     assert evaluate(spark, text.parse_whole_number, cases) == list(cases.values())
 

@@ -68,3 +68,11 @@ def test_each_unusable_line_gets_its_first_fault(spark):
         '{"property_id": null}': "missing_property_name",
     }
     assert [row.reason for row in decode(spark, *cases).collect()] == list(cases.values())
+
+
+def test_a_session_count_is_judged_by_its_digits_and_never_rounded(spark):
+    counts = {"1e-20": None, "3.0000000000000001": None, "9007199254740993.0": 2**53 + 1}
+    counts |= {"1e-400": None, '"3.0"': 3, "-2": -2, "30E-1": 3, "[3]": None, "true": None}
+    around = '{"property_id": "\\" 1.5 \\\\", "a": {"sessions": 7.0}, "property_name": 2.5, %s}'
+    lines = [around % f'"s\\u0065ssions" : {count}' for count in counts]
+    assert [row.sessions for row in decode(spark, *lines).collect()] == list(counts.values())
