@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.workspace import materialize
+
 _WORD = 64
 
 
@@ -23,6 +25,8 @@ def shared_members(memberships: DataFrame, items: int, words_per_pass: int = 16)
     """
     words = range(max(1, -(-items // _WORD)))
     blocks = [words[at : at + words_per_pass] for at in range(0, len(words), words_per_pass)]
+    if len(blocks) > 1:
+        memberships = materialize(memberships.distinct())
     partial_counts = [
         _count_block(memberships, left, right)
         for at, left in enumerate(blocks)

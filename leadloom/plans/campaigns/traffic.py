@@ -28,7 +28,8 @@ def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A user is counted on its first row in each group of each level. That makes distinct users
     # a plain sum, so the rollup works on the totals and not on four copies of every user.
-    in_order = Window.partitionBy(USER).orderBy(*levels)
+    # Anonymous rows count as no user, so each is a window of its own.
+    in_order = Window.partitionBy(USER, F.when(~has_user(), F.struct(*levels))).orderBy(*levels)
     groups = [F.struct(USER, *levels[:depth]) for depth in range(len(levels) + 1)]
     firsts = {
         f"first_at_{depth}": has_user() & ~group.eqNullSafe(F.lag(group).over(in_order))
