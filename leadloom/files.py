@@ -1,8 +1,9 @@
-"""Listing and small reads on any file system that Spark can reach (local, HDFS, object stores)."""
+"""Listing and small documents on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -47,6 +48,15 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def folder_pattern(spark: SparkSession, key: str, values: Collection[str]) -> str:
+    """Return a glob pattern for the ``key=value`` folders of just these values."""
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    names = {escape(value) or EMPTY_FOLDER_VALUE for value in values}
+    names.update(value for value in values if not re.search("[/:]", value))
+    choices = ",".join(literal_path(name).replace(",", "\\,") for name in sorted(names))
+    return f"{key}={{{choices}}}"
+
+
 def folder_value(path: str, key: str) -> str:
     """Return the value of the innermost ``key=value`` folder of a path."""
     value = unquote(path.rsplit(f"/{key}=", 1)[1].split("/", 1)[0])
@@ -64,3 +74,14 @@ def read_document(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
     finally:
         stream.close()
+
+
+def write_document(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file so that it appears whole or not at all, as streams save progress."""
+    _, location = locate(spark, path)
+    checkpointing = spark._jvm.org.apache.spark.sql.execution.streaming.checkpointing
+    manager = checkpointing.CheckpointFileManager.create(location, spark._jsc.hadoopConfiguration())
+    manager.mkdirs(location.getParent())
+    stream = manager.createAtomic(location, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadloom.errors import UnusableInputError
 from leadloom.functions.labels import first_label
+from leadloom.functions.text import or_empty
 from leadloom.operators.crm import (
     DUPLICATE,
     accepted_leads,
@@ -20,7 +21,7 @@ from leadloom.operators.crm import (
     with_record_fields,
 )
 from leadloom.operators.grouping import salted_lookup
-from leadloom.schemas import DEAD_LETTER, LEAD, LONG, STRING, TIMESTAMP, USER, struct
+from leadloom.schemas import CRM_CELLS, DEAD_LETTER, LEAD, LONG, STRING, TIMESTAMP, USER, struct
 from leadloom.sinks.keyed import KeyedTable
 from leadloom.sinks.outputs import Outputs, error_timestamp
 from leadloom.sources.warehouse import DEFAULT_RUN_DATE, Warehouse
@@ -38,35 +39,45 @@ class CorrectedLeads:
         self._table = KeyedTable(spark, f"{folder}/leads", _CORRECTED_LEAD, ["crm_id"])
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", _UNUSABLE, ["correction_id"])
 
-    def store_base(self, crm_rows: DataFrame) -> None:
-        """Start the table from a snapshot. It does nothing once the table has been started."""
+    def store_base(self, crm_rows: DataFrame) -> bool:
+        """Start the table from a snapshot, and tell whether that was a new one.
+
+        The snapshot that the table already rests on changes nothing. Any other replaces the whole
+        table, so the corrections that still apply must be merged again.
+        """
+        content = F.bit_xor(F.xxhash64("line_id", *map(or_empty, CRM_CELLS)))
+        snapshot = list(crm_rows.agg(F.count("*"), content).first())
+        if self._table.notes().get(_BASE) == snapshot:
+            return False
         untouched = {"action": "kept", "correction_id": None, "changed_at": None}
         columns = {name: F.lit(value) for name, value in untouched.items()}
-        self._table.upsert(accepted_leads(crm_rows).withColumns(columns), _BASE)
+        self._table.reset(accepted_leads(crm_rows).withColumns(columns), {_BASE: snapshot})
+        return True
 
-    def merge(self, corrections: DataFrame, batch: str) -> None:
-        """Merge a named batch of corrections, and quarantine the unusable ones with a reason.
+    def merge(self, corrections: DataFrame) -> None:
+        """Merge corrections, and quarantine the unusable ones with a reason.
 
         A correction wins only over older edits, so order and repeated deliveries do not matter.
         """
-        if _BASE not in self._table.batches():
+        if _BASE not in self._table.notes():
             raise UnusableInputError("store the base leads before merging corrections")
         checked = validate(corrections, need_crm_id=True)
-        rejects = to_dead_letters(checked, error_timestamp(), "correction_id")
-        self.quarantine.upsert(rejects.distinct(), batch)
+        rejects = to_dead_letters(checked, error_timestamp(), "correction_id").distinct()
+        known = self.quarantine.read(rejects.select("correction_id"))
+        self.quarantine.upsert(rejects.join(known, ["correction_id", "raw_record"], "left_anti"))
 
-        stored = self._table.read().select(
+        latest = latest_corrections(checked)
+        stored = self._table.read(latest.select("crm_id")).select(
             "crm_id",
             (F.col("action") != "inserted").alias("in_base"),
             F.when(F.col("action") != "kept", edit_order()).alias("applied"),
         )
         changes = (
-            latest_corrections(checked)
-            .join(stored, "crm_id", "left")
+            latest.join(stored, "crm_id", "left")
             .where(F.col("applied").isNull() | (edit_order() > F.col("applied")))
             .withColumn("action", F.when(F.col("in_base"), "updated").otherwise("inserted"))
         )
-        self._table.upsert(changes, f"corrections_{batch}")
+        self._table.upsert(changes)
 
     def read(self) -> DataFrame:
         """The leads, each ``kept``, ``updated`` or ``inserted``, with the winning correction."""
@@ -76,13 +87,14 @@ class CorrectedLeads:
 def crm_corrections_merge(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Merge the CRM's corrections into the accepted leads, the latest edit winning."""
+    """Merge the CRM's corrections into the accepted leads, the latest edit winning.
+
+    A table that is already in ``folder`` starts anew if the CRM snapshot has changed.
+    """
     warehouse = Warehouse(spark, data_dir)
     leads = CorrectedLeads(spark, folder or work_folder(spark, "corrected-leads"))
     leads.store_base(warehouse.table("crm_leads"))
-    corrections = warehouse.table("crm_corrections")
-    count, last_id = corrections.agg(F.count("*"), F.max("correction_id")).first()
-    leads.merge(corrections, f"{count}_through_{last_id}")
+    leads.merge(warehouse.table("crm_corrections"))
     return leads.read()
 
 

@@ -7,73 +7,88 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from leadloom.bounded import distinct_dates
+from leadloom.errors import UnusableInputError
 from leadloom.operators.attribution import first_touches, is_touch
 from leadloom.schemas import DATE, LONG, STRING, USER, struct
 from leadloom.sinks.keyed import KeyedTable
 from leadloom.sources.warehouse import Warehouse
 from leadloom.workspace import materialize, scratch_folder, work_folder
 
-_FIRST_TOUCH = struct(
-    analytics_user_id=STRING, touch_date=STRING, campaign_name=STRING, set_on=DATE, revisions=LONG
-)
+_WINNER = struct(set_on=DATE, touch_date=STRING, campaign_name=STRING)
+_FIRST_TOUCH = struct(analytics_user_id=STRING, winners=ArrayType(_WINNER))
 
 
 class FirstTouchTable:
-    """Each user's first touch, the load date that set it, and how often it was revised."""
+    """Each user's first touch, the load date that set it, and how often it was revised.
+
+    A user's row lists the successive winners, at most one per load date. That is enough to fit in
+    rows of any date later on, as when one vendor delivers a date after the other has.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = KeyedTable(spark, folder, _FIRST_TOUCH, [USER])
 
-    def merge(self, sessions: DataFrame, first: date, last: date) -> None:
-        """Merge the sessions loaded from ``first`` to ``last``. Ranges must come in date order.
-
-        Only users whose first touch changes are written. Dates merged before change nothing.
+    def merge(
+        self,
+        sessions: DataFrame,
+        first: date = date.min,
+        last: date = date.max,
+        dates_per_batch: int = 14,
+    ) -> None:
+        """Merge the load dates from ``first`` to ``last`` that are new or have grown.
+
+        ``sessions`` holds all rows so far of the dates that it has. Their numbers are recorded for
+        each feed, and only users whose winners change are written. A merged row cannot be taken
+        back, so a date that has shrunk is an error.
         """
-        batch = f"{first}_{last}"
-        if batch in self._table.batches():
-            return
-        delivered = sessions.where(F.col("load_date").between(first, last) & is_touch())
-        offers = first_touches(delivered, "load_date").select(
-            USER, "touch_date", "campaign_name", F.col("load_date").alias("set_on")
-        )
-        with scratch_folder(sessions.sparkSession) as scratch:
-            offers = materialize(offers, scratch)
-            self._table.upsert(_improved(self._table.read(offers.select(USER)), offers), batch)
-
-    def merged_through(self) -> date | None:
-        """The latest load date that has been merged, if any."""
-        ends = (batch.split("_")[1] for batch in self._table.batches())
-        return max(map(date.fromisoformat, ends), default=None)
+        merged, due = self._table.notes(), {}
+        for day, feed, size in sessions.groupBy("load_date", "source_system").count().collect():
+            name = f"{feed}/{day}"
+            if first <= day <= last and size != merged.get(name):
+                if size < merged.get(name, 0):
+                    raise UnusableInputError(f"{name} has lost merged rows; build the table anew")
+                due.setdefault(day, {})[name] = size
+
+        for days in batched(sorted(due), dates_per_batch):
+            delivered = sessions.where(F.col("load_date").isin(*days) & is_touch())
+            offers = first_touches(delivered, "load_date").withColumnRenamed("load_date", "set_on")
+            sizes = {name: size for day in days for name, size in due[day].items()}
+            with scratch_folder(sessions.sparkSession) as scratch:
+                offers = materialize(offers.select(USER, *_WINNER.names), scratch)
+                stored = self._table.read(offers.select(USER))
+                self._table.upsert(_improved(stored, offers), notes=sizes)
 
     def read(self) -> DataFrame:
         """The current first touch of every user who has one."""
-        return self._table.read()
+        winner = F.element_at("winners", -1)
+        return self._table.read().select(
+            USER,
+            *(winner[name].alias(name) for name in ("touch_date", "campaign_name", "set_on")),
+            (F.size("winners") - 1).cast(LONG).alias("revisions"),
+        )
 
 
 def _improved(stored: DataFrame, offers: DataFrame) -> DataFrame:
-    """Replay a user's best offer of each load date against the stored row, keeping the changes."""
-    touch, is_offer = F.struct("touch_date", "campaign_name"), F.col("revisions").isNull()
+    """Replay a user's stored winners and new offers by load date, keeping the users that change."""
+    touch = F.struct("touch_date", "campaign_name")
     earlier = (
         Window.partitionBy(USER)
-        .orderBy(is_offer, "set_on")
+        .orderBy(*_WINNER.names, "is_offer")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    successive_winners = (
-        stored.unionByName(offers, allowMissingColumns=True)
+    return (
+        stored.select(USER, F.inline("winners"), F.lit(False).alias("is_offer"))
+        .unionByName(offers.withColumn("is_offer", F.lit(True)))
         .withColumn("to_beat", F.min(touch).over(earlier))
         .where(F.col("to_beat").isNull() | (touch < F.col("to_beat")))
-    )
-    return (
-        successive_winners.groupBy(USER)
+        .groupBy(USER)
         .agg(
-            F.min(F.struct("touch_date", "campaign_name", "set_on")).alias("winner"),
-            (F.coalesce(F.max("revisions"), F.lit(0)) + F.count("*") - 1).alias("revisions"),
-            F.bool_or(is_offer).alias("changed"),
+            F.sort_array(F.collect_list(F.struct(*_WINNER.names))).alias("winners"),
+            F.bool_or("is_offer").alias("changed"),
         )
         .where("changed")
-        .select(USER, "winner.*", "revisions")
     )
 
 
@@ -82,12 +97,8 @@ def first_touch_daily_merge(
 ) -> DataFrame:
     """Build the first-touch table by merging both feeds in batches of load dates.
 
-    A table that is already in ``folder`` goes on after the last date that it has merged.
+    A table that is already in ``folder`` takes in whatever has been delivered since, for any date.
     """
-    sessions = Warehouse(spark, data_dir).sessions()
     table = FirstTouchTable(spark, folder or work_folder(spark, "first-touch"))
-    if merged_through := table.merged_through():
-        sessions = sessions.where(F.col("load_date") > merged_through)
-    for days in batched(distinct_dates(sessions, "load_date"), dates_per_batch):
-        table.merge(sessions, days[0], days[-1])
+    table.merge(Warehouse(spark, data_dir).sessions(), dates_per_batch=dates_per_batch)
     return table.read()

@@ -31,8 +31,8 @@ class LeadArchive:
         They are screened together and then upserted one at a time. The upsert is the last step,
         so a stopped import resumes with the first snapshot that lacks it. Order does not matter.
         """
-        imported = set(self._table.batches())
-        pending = [day for day in distinct_dates(rows, "snapshot_date") if str(day) not in imported]
+        offered = distinct_dates(rows, "snapshot_date")
+        pending = [day for day in offered if not self._table.has_applied(str(day))]
         if not pending:
             return []
         with scratch_folder(rows.sparkSession) as scratch:

@@ -1,86 +1,185 @@
-"""Parquet tables with one current row per key, changed by named batches of upserts."""
+"""Parquet tables with one current row per key, where an upsert costs what its batch touches.
+
+::
+
+    data/NUMBER-ATTEMPT/_bucket=B/   the rows that one commit wrote to one bucket, in key order
+    log/NUMBER.json                  which of those parts make up each bucket after that commit
+    batches/NAME.json                the commit that a named batch was meant to become
+
+A commit counts once its log entry exists, so a stopped write is never seen.
+"""
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom import files
+from leadloom.errors import UnusableInputError
 from leadloom.operators.grouping import last_per_key
 from leadloom.schemas import LONG, struct
+from leadloom.workspace import materialize, scratch_folder
 
+MAX_BUCKETS = 1 << 14
 
-class _Commit(NamedTuple):
-    folder: str
-    number: int
-    is_whole_table: bool
-    batch: str
+
+@dataclass(frozen=True)
+class _Commit:
+    """A state of the table. Each bucket maps its folders, oldest first, to their row counts."""
+
+    number: int = -1
+    batch: str | None = None
+    buckets: list[dict[str, int]] = field(default_factory=lambda: [{}])
+    notes: dict = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that a single job keeps up to date, writing only the rows that change.
+    """A table that a single job keeps up to date.
 
-    Each batch goes to a new folder and counts once Spark has marked that folder complete, so a
-    stopped write is never seen and a batch is never applied twice. Readers take the latest row of
-    each key. Every ``fold_every``-th batch stores the whole table, which bounds what they scan.
+    Rows lie in buckets by the hash of ``bucket_by``, which defaults to the whole key. A batch adds
+    a part to each bucket that it touches. Such a bucket is folded into one part once its changes
+    reach half its size, or once it has ``fold_every`` parts. When the table has grown to twice
+    ``bucket_rows`` per bucket, it is dealt into more of them.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
-    fold_every: int = 16
+    bucket_by: Sequence[str] | None = None
+    bucket_rows: int = 500_000
+    fold_every: int = 8
 
     def batches(self) -> list[str]:
-        """The names of the applied batches, oldest first."""
-        return [commit.batch for commit in self._commits()]
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those whose key columns occur in it."""
-        return self._current(self._commits(), matching)
+        """The names of the applied batches, oldest first. This reads the whole log."""
+        commits = map(self._commit, range(self._latest().number + 1))
+        return [commit.batch for commit in commits if commit.batch is not None]
 
-    def upsert(self, rows: DataFrame, batch: str) -> bool:
-        """Insert or replace ``rows``, one per key. Return false if the batch was applied before."""
-        commits = self._commits()
-        if any(commit.batch == batch for commit in commits):
+    def has_applied(self, batch: str) -> bool:
+        """Tell whether a batch of this name has been committed."""
+        if not files.exists(self.spark, self._claim(batch)):
             return False
+        number = json.loads(files.read_document(self.spark, self._claim(batch)))
+        return self._has_commit(number) and self._commit(number).batch == batch
 
-        rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        number = commits[-1].number + 1 if commits else 0
-        kind = "whole" if number % self.fold_every == 0 else "changes"
-        if kind == "whole" and commits:
-            stored = self._current(commits).withColumn("_is_new", F.lit(False))
-            both = stored.unionByName(rows.withColumn("_is_new", F.lit(True)))
-            rows = last_per_key(both, self.key, "_is_new").drop("_is_new")
-
-        writer = rows.withColumn("_commit", F.lit(number).cast(LONG)).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        attempt = uuid.uuid4().hex[:12]
-        writer.parquet(f"{self.path}/{number:09d}-{kind}-{attempt}-{quote(batch, safe='')}")
-        return True
+    def notes(self) -> dict:
+        """What the job has recorded along with its commits."""
+        return self._latest().notes
 
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in files.glob(self.spark, f"{self.path}/[0-9]*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, _, batch = folder.rsplit("/", 1)[1].split("-", 3)
-            commits.append(_Commit(folder, int(number), kind == "whole", unquote(batch)))
-        return commits
-
-    def _current(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
-        start = max((at for at, commit in enumerate(commits) if commit.is_whole_table), default=0)
-        folders = [commit.folder for commit in commits[start:]]
-        rows = self.spark.read.schema(struct(self.schema, _commit=LONG)).parquet(*folders)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``matching``, only those whose key columns occur in it.
+
+        ``matching`` must hold the bucketing columns. Other buckets are not even listed.
+        """
+        commit = self._latest()
+        count = len(commit.buckets)
+        wanted = range(count) if matching is None else self._rows_per_bucket(matching, count)
+        rows = self._versions(commit, wanted)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if len(folders) > 1:
+        if any(len(commit.buckets[bucket]) > 1 for bucket in wanted):
             rows = last_per_key(rows, self.key, "_commit")
         return rows.selectExpr(*self.schema.names)
+
+    def upsert(self, rows: DataFrame, batch: str | None = None, notes: dict | None = None) -> bool:
+        """Insert or replace ``rows``, one per key, and update the notes in the same commit.
+
+        A named batch is applied only once; the result tells whether this call did it.
+        """
+        if batch is not None and self.has_applied(batch):
+            return False
+        latest = self._latest()
+        self._advance(replace(latest, batch=batch, notes=latest.notes | (notes or {})), rows)
+        return True
+
+    def reset(self, rows: DataFrame, notes: dict) -> None:
+        """Make ``rows`` and ``notes`` the table's whole content, in one commit."""
+        self._advance(_Commit(self._latest().number, notes=notes), rows)
+
+    def _advance(self, before: _Commit, rows: DataFrame) -> None:
+        number = before.number + 1
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
+        with scratch_folder(self.spark) as scratch:
+            rows = materialize(rows, scratch).withColumn("_commit", F.lit(number).cast(LONG))
+            buckets = self._write(before, rows, f"{number:09d}-{uuid.uuid4().hex[:12]}")
+        if before.batch is not None:
+            files.write_document(self.spark, self._claim(before.batch), json.dumps(number))
+        commit = replace(before, number=number, buckets=buckets)
+        files.write_document(self.spark, self._log_entry(number), json.dumps(asdict(commit)))
+
+    def _write(self, before: _Commit, rows: DataFrame, folder: str) -> list[dict[str, int]]:
+        """Write the rows, with the buckets that are due for folding, and return the new layout."""
+        count = len(before.buckets)
+        arriving = self._rows_per_bucket(rows, count)
+        if not arriving:
+            return before.buckets
+        folded = {at for at, size in arriving.items() if self._is_due(before.buckets[at], size)}
+        size = sum(arriving.values()) + sum(sum(parts.values()) for parts in before.buckets)
+        if (needed := min(size // self.bucket_rows, MAX_BUCKETS)) >= 2 * count:
+            folded, count = range(count), needed
+
+        both = rows.unionByName(self._versions(before, folded))
+        dealt = both.withColumn("_bucket", self._bucket(count)).repartition("_bucket")
+        current = last_per_key(dealt, ["_bucket", *self.key], "_commit")
+        path = f"{self.path}/data/{folder}"
+        current.sortWithinPartitions("_bucket", *self.key).write.partitionBy("_bucket").parquet(path)
+
+        written = self.spark.read.schema(struct(_commit=LONG, _bucket=LONG)).parquet(path)
+        kept = {at: parts for at, parts in enumerate(before.buckets) if at not in folded}
+        buckets = [dict(kept.get(at, {})) for at in range(count)]
+        for at, size in written.groupBy("_bucket").count().collect():
+            buckets[at][folder] = size
+        return buckets
+
+    def _is_due(self, parts: dict[str, int], arriving: int) -> bool:
+        base, *changes = parts.values() or [0]
+        return 2 * (sum(changes) + arriving) >= base or len(parts) >= self.fold_every
+
+    def _bucket(self, count: int) -> Column:
+        names = self.bucket_by or self.key
+        typed = [F.col(name).cast(self.schema[name].dataType) for name in names]
+        return F.pmod(F.xxhash64(*typed), F.lit(count))
+
+    def _rows_per_bucket(self, rows: DataFrame, count: int) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket(count)).count().collect())
+
+    def _versions(self, commit: _Commit, buckets: Iterable[int]) -> DataFrame:
+        parts = [f"{folder}/_bucket={at}" for at in buckets for folder in commit.buckets[at]]
+        reader = self.spark.read.schema(struct(self.schema, _commit=LONG))
+        return reader.parquet(*(f"{self.path}/data/{part}" for part in parts))
+
+    def _latest(self) -> _Commit:
+        """Commits are numbered without gaps, so the last is found by bisection, not by listing."""
+        beyond = 1
+        while self._has_commit(beyond - 1):
+            beyond *= 2
+        count = bisect_left(range(beyond - 1), True, beyond // 2, key=self._lacks_commit)
+        if count:
+            return self._commit(count - 1)
+        if files.glob(self.spark, f"{self.path}/[0-9]*/_SUCCESS"):
+            raise UnusableInputError(f"{self.path} has no buckets; build it anew in another folder")
+        return _Commit()
+
+    def _has_commit(self, number: int) -> bool:
+        return files.exists(self.spark, self._log_entry(number))
+
+    def _lacks_commit(self, number: int) -> bool:
+        return not self._has_commit(number)
+
+    def _commit(self, number: int) -> _Commit:
+        return _Commit(**json.loads(files.read_document(self.spark, self._log_entry(number))))
+
+    def _log_entry(self, number: int) -> str:
+        return f"{self.path}/log/{number:09d}.json"
+
+    def _claim(self, batch: str) -> str:
+        return f"{self.path}/batches/{quote(batch, safe='')}.json"

@@ -13,7 +13,7 @@ from leadloom.sinks.dated import DatedTable
 from leadloom.sinks.keyed import KeyedTable
 from leadloom.sinks.outputs import to_leads_table
 from leadloom.workspace import materialize, remove_work_folders, scratch_folder, shared_folder
-from tests.support import day, files_under, frame, rows_of
+from tests.support import day, files_under, frame, rows_of, stopping_at
 
 DATED = struct(value=STRING, on=DATE)
 KEYED = struct(key=STRING, value=LONG)
@@ -88,16 +88,52 @@ def test_upserts_replace_by_key_once_per_batch_and_are_folded_in_time(spark, tmp
     assert not table.upsert(frame(spark, [("a", 0)], KEYED), "batch/1")
     assert table.batches() == [f"batch/{number}" for number in range(5)]
     assert rows_of(table.read(frame(spark, [("a",), ("z",)], "key string"))) == [("a", 5)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len(parts_of(table.read())) == 2
+
+
+def parts_of(rows):
+    return {Path(file).parent for file in rows.inputFiles()}
+
+
+def test_a_one_key_batch_reads_writes_and_folds_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), KEYED, ["key"], bucket_rows=50, fold_every=3)
+    table.upsert(frame(spark, [(f"k{n}", 0) for n in range(400)], KEYED))
+    one_key = frame(spark, [("k7",)], "key string")
+    (own,) = parts_of(table.read(one_key))
+    others = parts_of(table.read()) - {own}
+    assert len(others) == 7
+
+    # The other buckets are damaged on purpose, so that opening any of them fails.
+    intact = {path: path.read_bytes() for path in tmp_path.glob("data/*/*/*.parquet")}
+    for path in intact:
+        if path.parent.name != own.name:
+            path.write_bytes(b"unreadable")
+    for value, parts in [(1, 2), (2, 3), (3, 1)]:
+        table.upsert(frame(spark, [("k7", value)], KEYED))
+        assert rows_of(table.read(one_key)) == [("k7", value)]
+        assert [part.name for part in parts_of(table.read()) - others] == [own.name] * parts
+    for path, data in intact.items():
+        path.write_bytes(data)
+    assert dict(table.read().collect()) == {f"k{n}": 3 * (n == 7) for n in range(400)}
+
+
+def test_a_growing_table_is_dealt_into_more_buckets(spark, tmp_path):
+    table, buckets = KeyedTable(spark, str(tmp_path), KEYED, ["key"], bucket_rows=20), []
+    for batch in range(4):
+        table.upsert(frame(spark, [(f"k{30 * batch + n}", n) for n in range(30)], KEYED))
+        buckets.append(len({part.name for part in parts_of(table.read())}))
+    assert buckets == [1, 3, 3, 6]
+    assert dict(table.read().collect()) == {f"k{n}": n % 30 for n in range(120)}
+    assert rows_of(table.read(frame(spark, [("k31",)], "key string"))) == [("k31", 1)]
 
 
 def test_a_stopped_upsert_is_not_seen_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), KEYED, ["key"])
     table.upsert(frame(spark, [("a", 1)], KEYED), "first")
-    table.upsert(frame(spark, [("a", 2), ("b", 2)], KEYED), "second")
-    (marker,) = tmp_path.glob("*-second/_SUCCESS")
-    marker.unlink()
-    assert rows_of(table.read()) == [("a", 1)]
+    with stopping_at(files, "write_document", call=2):
+        table.upsert(frame(spark, [("a", 2), ("b", 2)], KEYED), "second", notes={"seen": 2})
+    assert (rows_of(table.read()), table.notes()) == ([("a", 1)], {})
+    table.upsert(frame(spark, [], KEYED), "in between")
     assert table.upsert(frame(spark, [("a", 3)], KEYED), "second")
     assert rows_of(table.read()) == [("a", 3)]
 

@@ -1,5 +1,7 @@
 """Stored tables end up the same however their batches are cut, ordered, repeated or stopped."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,9 +14,12 @@ from leadloom.sinks.keyed import KeyedTable
 from leadloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import (
+    adobe_record,
     assert_matches_statement,
     assert_same_rows,
+    crm_row,
     day,
+    ga4_record,
     name_of,
     rows_of,
     select,
@@ -82,11 +87,11 @@ def test_the_latest_edit_wins_across_correction_batches(spark, warehouse, tmp_pa
     edits = warehouse.table("crm_corrections")
     leads = corrections.CorrectedLeads(spark, str(tmp_path))
     with pytest.raises(UnusableInputError):
-        leads.merge(edits, "too early")
+        leads.merge(edits)
     leads.store_base(warehouse.table("crm_leads"))
-    leads.merge(edits.where("correction_id > 60"), "later")
-    leads.merge(edits.where("correction_id <= 60"), "earlier")
-    leads.merge(edits, "again")
+    leads.merge(edits.where("correction_id > 60"))
+    leads.merge(edits.where("correction_id <= 60"))
+    leads.merge(edits)
 
     statement = statement_for(corrections.crm_corrections_merge)
     assert_matches_statement(leads.read(), warehouse.data_dir, statement)
@@ -115,6 +120,41 @@ def test_a_kept_table_catches_up_with_a_grown_warehouse(spark, awkward_dir, tmp_
     assert_matches_statement(result, awkward_dir, statement_for(query))
 
 
+def test_a_second_vendors_delivery_corrects_a_date_that_was_merged(spark, tmp_path_factory):
+    def delivered(loaded, record):
+        return {"folder_account": "north", "load_date": day(loaded), **record}
+
+    def merged(folder, **tables):
+        data_dir = write_warehouse(tmp_path_factory.mktemp("tables"), **tables)
+        return rows_of(first_touch.first_touch_daily_merge(spark, data_dir, folder))
+
+    kept = str(tmp_path_factory.mktemp("kept"))
+    ga4 = [delivered(10 + n, ga4_record("u1", str(day(9 - n)), "late")) for n in range(3)]
+    adobe = [delivered(11, adobe_record(user, "Mar 1, 2025", "early")) for user in ("u1", "u2")]
+    assert merged(kept, ga4_sessions=ga4) == [("u1", "2025-03-07", "late", day(12), 2)]
+    for folder in (kept, None):
+        assert merged(folder, ga4_sessions=ga4, adobe_sessions=adobe) == [
+            ("u1", "2025-03-01", "early", day(11), 1),
+            ("u2", "2025-03-01", "early", day(11), 0),
+        ]
+    with pytest.raises(UnusableInputError, match="adobe/2025-03-11"):
+        merged(kept, ga4_sessions=ga4, adobe_sessions=adobe[:1])
+
+
+def test_a_kept_table_follows_a_new_snapshot_and_other_corrections(spark, tmp_path_factory):
+    def merged(leads, corrected):
+        edit = (1, datetime(2025, 4, 1, tzinfo=UTC), "u", corrected, "demo", "", "5")
+        tables = {"crm_leads": leads, "crm_corrections": [edit]}
+        data_dir = write_warehouse(tmp_path_factory.mktemp("tables"), **tables)
+        result = corrections.crm_corrections_merge(spark, data_dir, kept)
+        return rows_of(result, "crm_id", "status", "action")
+
+    kept, newer = str(tmp_path_factory.mktemp("kept")), [crm_row(1, status="won"), crm_row(2)]
+    assert merged([crm_row(1)], "L2") == [("L1", "new", "kept"), ("L2", "demo", "inserted")]
+    assert merged(newer, "L2") == [("L1", "won", "kept"), ("L2", "demo", "updated")]
+    assert merged(newer, "L1") == [("L1", "demo", "updated"), ("L2", "demo", "updated")]
+
+
 def test_a_replay_stores_each_recovered_lead_once_and_the_rest_apart(spark, warehouse, tmp_path):
     rows, edits = warehouse.table("crm_leads"), warehouse.table("crm_corrections")
     letters = to_dead_letters(screen(rows), F.lit("then"))
