@@ -1,5 +1,10 @@
 """Errors that stop a job because of what it was given."""
 
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import date
+
 
 class LeadloomError(Exception):
     """Base class of the errors that an operator of the jobs can fix."""
@@ -11,3 +16,12 @@ class ConfigError(LeadloomError):
 
 class UnusableInputError(LeadloomError):
     """A delivery cannot be processed as it is."""
+
+
+class AbsentDeliveryError(UnusableInputError):
+    """Runs were stopped, before any write, for the deliveries that ``absent`` names by date."""
+
+    def __init__(self, absent: Mapping[date, Sequence[str]]) -> None:
+        listed = "; ".join(f"{day}: {', '.join(names)}" for day, names in sorted(absent.items()))
+        super().__init__(f"stopped for absent deliveries on {listed}")
+        self.absent = absent

@@ -15,17 +15,21 @@ def is_touch() -> Column:
     return has_campaign() & is_filled("date")
 
 
+def first_touch() -> Column:
+    """Aggregate: the smallest ``touch_date`` and ``campaign_name`` of session rows, if any."""
+    return F.min(F.when(is_touch(), F.struct(F.col("date").alias("touch_date"), "campaign_name")))
+
+
 def first_touches(sessions: DataFrame, *within: str) -> DataFrame:
     """Reduce session rows to one per user, with ``feed_rows``, ``touch_date`` and the campaign.
 
     Dates compare as text, and ties take the smallest campaign, so row order never matters.
     Anonymous rows are dropped and every user shrinks to one row per task before the shuffle.
     """
-    touch = F.when(is_touch(), F.struct(F.col("date").alias("touch_date"), "campaign_name"))
     return (
         sessions.where(has_user())
         .groupBy(USER, *within)
-        .agg(F.min(touch).alias("touch"), F.count("*").alias("feed_rows"))
+        .agg(first_touch().alias("touch"), F.count("*").alias("feed_rows"))
         .select(*within, USER, "touch.*", "feed_rows")
     )
 

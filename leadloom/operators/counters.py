@@ -31,16 +31,17 @@ def for_each_run(rows: DataFrame, run_dates: Sequence[date]) -> DataFrame:
 
 
 def run_counters(
-    sessions: DataFrame, screened: DataFrame, leads: DataFrame, run_dates: Sequence[date]
+    feed_sizes: DataFrame, screened: DataFrame, leads: DataFrame, run_dates: Sequence[date]
 ) -> DataFrame:
     """The ten counters of each run as ``processing_date``, ``namespace``, ``name`` and ``value``.
 
-    ``sessions`` and the enriched ``leads`` carry their ``processing_date``; the ``screened`` CRM
-    rows are the same for every run. Duplicates passed validation, so they are not discards.
+    ``feed_sizes`` holds partial row counts in a column per feed. It and the enriched ``leads`` carry
+    their ``processing_date``; the ``screened`` CRM rows are the same for every run. Duplicates
+    passed validation, so they are not discards.
     """
     is_valid = is_accepted() | (F.col("reason") == DUPLICATE)
     crm_counts = {"crm/records_processed": is_valid, "crm/records_discarded": ~is_valid}
-    feed_counts = {f"{feed}/records_processed": F.col("source_system") == feed for feed in FEEDS}
+    feed_counts = [F.sum(feed).alias(f"{feed}/records_processed") for feed in FEEDS]
     lead_counts = {
         "join/crm_matched": F.col("matched"),
         "join/crm_no_match": ~F.col("matched"),
@@ -49,7 +50,7 @@ def run_counters(
     run = "processing_date"
     return (
         for_each_run(screened.agg(*_counts(crm_counts)), run_dates)
-        .join(sessions.groupBy(run).agg(*_counts(feed_counts)), run, "left")
+        .join(feed_sizes.groupBy(run).agg(*feed_counts), run, "left")
         .join(leads.groupBy(run).agg(*_counts(lead_counts)), run, "left")
         .unpivot(run, None, "counter", "value")
         .select(

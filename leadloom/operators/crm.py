@@ -1,6 +1,6 @@
 """Validating and de-duplicating CRM rows.
 
-A *CRM row* has the seven text cells and a unique ``line_id`` that gives its place in the export.
+A *CRM row* has the seven text cells and a ``line_id`` that gives its place in its snapshot.
 A *lead* is a row that passed validation, with typed values. All other columns pass through.
 ``within`` names the columns that tell snapshots apart when several are processed together.
 """
@@ -35,8 +35,13 @@ def split_lines(lines: DataFrame) -> DataFrame:
     """
     carried = [name for name in lines.columns if name not in ("file_name", "line_no", "line")]
     records = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+    return name_cells(records.select(*carried, csv_cells("line").alias("cells")))
+
+
+def name_cells(records: DataFrame) -> DataFrame:
+    """Turn records with an array of ``cells`` into CRM rows."""
     cells = [or_empty(F.get("cells", place)).alias(name) for place, name in enumerate(CRM_CELLS)]
-    return records.withColumn("cells", csv_cells("line")).select(*carried, *cells)
+    return records.select("*", *cells).drop("cells")
 
 
 def validate(rows: DataFrame, *, need_crm_id: bool = False) -> DataFrame:
@@ -69,10 +74,11 @@ def screen(rows: DataFrame, *within: str, need_crm_id: bool = False) -> DataFram
         checked.where(is_accepted())
         .groupBy(*within, "crm_id")
         .agg(F.min("line_id").alias("line_id"))
-        .select("line_id", F.lit(True).alias("_wins"))
+        .select(*within, "line_id", F.lit(True).alias("_wins"))
     )
     reason = F.coalesce("reason", F.when(F.col("_wins").isNull(), DUPLICATE))
-    return checked.join(winners, "line_id", "left").withColumn("reason", reason).drop("_wins")
+    marked = checked.join(winners, ["line_id", *within], "left")
+    return marked.withColumn("reason", reason).drop("_wins")
 
 
 def is_accepted() -> Column:

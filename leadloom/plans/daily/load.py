@@ -2,21 +2,23 @@
 
 A run sees the feed rows that were delivered on its date and the whole current CRM snapshot. It
 replaces its own date in the leads table, the dead letters and the counters, and touches no other.
-So a rerun after a rule change and a restart after a failure are both just another run.
+So a rerun after a rule change and a restart after a failure are both just another run. Its
+intermediate results stay on the executors, so even a killed run leaves none behind.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Container, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.errors import ConfigError
-from leadloom.operators.attribution import first_touches
+from leadloom.errors import AbsentDeliveryError, ConfigError
+from leadloom.operators.attribution import first_touch
 from leadloom.operators.classification import classify
 from leadloom.operators.counters import (
     MATCH_RATE_THRESHOLD,
@@ -25,13 +27,14 @@ from leadloom.operators.counters import (
     warn_of_low_match_rate,
 )
 from leadloom.operators.crm import one_lead_per_user, screen, to_dead_letters, to_leads
+from leadloom.operators.membership import with_membership
 from leadloom.plans.ingest.sessions import read_sessions
 from leadloom.rules import LeadRules
-from leadloom.schemas import CRM, USER
+from leadloom.schemas import CRM, FEEDS, USER
 from leadloom.sinks.outputs import Outputs, error_timestamp, to_leads_table
 from leadloom.sources.config import read_accounts, read_rules
 from leadloom.sources.landing import LandingZone
-from leadloom.workspace import materialize, scratch_folder
+from leadloom.workspace import ExecutorCache
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +43,10 @@ logger = logging.getLogger(__name__)
 class LoadOptions:
     """Optional settings of a run. Paths default to their usual places under the root folder.
 
-    A ``strict`` run stops at an unusable GA4 line; any other run quarantines it and goes on.
+    A ``strict`` run stops at an unusable GA4 line; any other run quarantines it and goes on. With
+    ``require_deliveries``, a date is not run unless every account has delivered both feeds. With
+    ``multi_line_crm``, quoted CRM cells may hold line breaks. With ``keep_history``, the accepted
+    CRM rows also go to the lead history, as the snapshot of the run date.
     """
 
     rules_path: str | None = None
@@ -49,6 +55,9 @@ class LoadOptions:
     leads_path: str | None = None
     leads_table: str | None = None
     strict: bool = True
+    require_deliveries: bool = False
+    multi_line_crm: bool = False
+    keep_history: bool = False
 
     def outputs(self, spark: SparkSession, root: str) -> Outputs:
         """The tables that a run with these settings writes."""
@@ -109,16 +118,48 @@ def backfill_dates(
     return sorted(day for day in {*delivered, *outputs.leads.dates()} if first <= day <= last)
 
 
+def absent_deliveries(
+    run_dates: Sequence[date], accounts: Collection[str], delivered: Container[tuple[str, str, date]]
+) -> dict[date, list[str]]:
+    """Name, as ``feed/account``, what each date lacks of the ``delivered`` feed, account and date."""
+    expected = sorted(product(FEEDS, set(accounts)))
+    lacking = {
+        day: [f"{feed}/{name}" for feed, name in expected if (feed, name, day) not in delivered]
+        for day in run_dates
+    }
+    return {day: names for day, names in lacking.items() if names}
+
+
+def load_unless_absent(
+    run_dates: Sequence[date],
+    absent: Mapping[date, Sequence[str]],
+    load: Callable[[Sequence[date]], list[RunReport]],
+) -> list[RunReport]:
+    """Load the dates that lack no delivery, and then fail if there are any others."""
+    complete = [day for day in run_dates if day not in absent]
+    reports = load(complete) if complete else []
+    if absent:
+        raise AbsentDeliveryError(absent)
+    return reports
+
+
 def _load_from_files(
     spark: SparkSession, root: str, run_dates: Sequence[date], options: LoadOptions
 ) -> list[RunReport]:
-    zone, outputs = LandingZone(spark, root), options.outputs(spark, root)
+    zone = LandingZone(spark, root, multi_line_crm=options.multi_line_crm)
+    outputs = options.outputs(spark, root)
     rules = read_rules(spark, options.rules_path or zone.rules_path)
     accounts = read_accounts(spark, options.accounts_path or zone.accounts_path)
-    with scratch_folder(spark) as scratch:
-        crm_rows = zone.crm_rows(options.crm_path, scratch)
-        sessions = read_sessions(zone, accounts, run_dates, outputs, scratch, strict=options.strict)
-        return load_leads(sessions, crm_rows, rules, run_dates, outputs)
+
+    def load(days: Sequence[date]) -> list[RunReport]:
+        with ExecutorCache() as cache:
+            crm_rows = zone.crm_rows(options.crm_path, cache)
+            sessions = read_sessions(zone, accounts, days, outputs, cache, strict=options.strict)
+            return load_leads(sessions, crm_rows, rules, days, outputs, options.keep_history)
+
+    checked = run_dates if options.require_deliveries else []
+    absent = absent_deliveries(checked, accounts, zone.deliveries(checked))
+    return load_unless_absent(run_dates, absent, load)
 
 
 def load_leads(
@@ -127,41 +168,56 @@ def load_leads(
     rules: LeadRules,
     run_dates: Sequence[date],
     outputs: Outputs,
+    keep_history: bool = False,
 ) -> list[RunReport]:
     """Do the work of the runs on ``run_dates``, given the normalized sessions of those dates."""
     if not run_dates:
         return []
     sessions = sessions.withColumnRenamed("load_date", "processing_date")
-    with scratch_folder(outputs.spark) as scratch:
-        screened = materialize(screen(crm_rows), scratch)
-        leads = one_lead_per_user(to_leads(screened)).withColumn("source_system", F.lit(CRM))
-        leads = _attribute_per_run(classify(leads, rules), sessions, run_dates, scratch)
+    with ExecutorCache() as cache:
+        screened = cache.keep(screen(crm_rows))
+        accepted = to_leads(screened)
+        if keep_history:
+            dated = for_each_run(accepted, run_dates)
+            history = dated.withColumnRenamed("processing_date", "snapshot_date")
+            outputs.lead_history.replace(history, run_dates)
+
+        visits = cache.keep(_visits_per_run(sessions, accepted))
+        leads = classify(one_lead_per_user(accepted).withColumn("source_system", F.lit(CRM)), rules)
+        leads = _attribute_per_run(leads, visits, run_dates, cache)
 
         records = to_leads_table(sessions).unionByName(to_leads_table(leads))
         outputs.leads.replace(records, run_dates)
         write_dead_letters(screened, run_dates, outputs)
-        outputs.counters.replace(run_counters(sessions, screened, leads, run_dates), run_dates)
+        outputs.counters.replace(run_counters(visits, screened, leads, run_dates), run_dates)
     return _report(outputs, run_dates)
 
 
+def _visits_per_run(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each user's first ``touch`` and rows per feed in each run, from one pass over the feeds.
+
+    Users who are surely no lead count as anonymous, so they shrink to one row per task and run.
+    """
+    sizes = [F.count_if(F.col("source_system") == feed).alias(feed) for feed in FEEDS]
+    user = F.when(F.col("may_match"), F.col(USER)).otherwise("").alias(USER)
+    marked = with_membership(sessions, leads, USER)
+    return marked.groupBy(user, "processing_date").agg(first_touch().alias("touch"), *sizes)
+
+
 def _attribute_per_run(
-    leads: DataFrame, sessions: DataFrame, run_dates: Sequence[date], scratch: str
+    leads: DataFrame, visits: DataFrame, run_dates: Sequence[date], cache: ExecutorCache
 ) -> DataFrame:
     """Every lead once per run, with that run's first touch and whether the run ``matched`` it.
 
-    A lead is joined and stored once, with a map from run date to campaign. It is repeated only
+    A lead is joined and kept once, with a map from run date to campaign. It is repeated only
     afterwards, so a long backfill never shuffles the leads once per date.
     """
     run, by_run = F.col("processing_date"), F.col("campaign_by_run")
-    entries = F.collect_list(F.struct(run, "campaign_name"))
-    touches = (
-        first_touches(sessions, "processing_date")
-        .groupBy(USER)
-        .agg(F.map_from_entries(entries).alias("campaign_by_run"))
-    )
-    stored = materialize(leads.join(touches, USER, "left"), scratch)
+    entries = F.collect_list(F.struct(run, "touch.campaign_name"))
+    touches = visits.groupBy(USER).agg(F.map_from_entries(entries).alias("campaign_by_run"))
+    joined = cache.keep(leads.join(touches, USER, "left"))
     is_matched = F.array_contains(F.map_keys(by_run), run).eqNullSafe(True)
-    return for_each_run(stored, run_dates).withColumns(
+    return for_each_run(joined, run_dates).withColumns(
         {"campaign_name": F.try_element_at(by_run, run), "matched": is_matched}
     )
 

@@ -2,28 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.bounded import distinct_dates
+from leadloom.errors import AbsentDeliveryError
+from leadloom.operators.classification import CLASSES
 from leadloom.operators.crm import screen, to_dead_letters, with_record_fields
-from leadloom.plans.daily.load import RunReport, backfill_dates, load_leads, write_dead_letters
+from leadloom.plans.daily.load import (
+    RunReport,
+    absent_deliveries,
+    backfill_dates,
+    load_leads,
+    load_unless_absent,
+    write_dead_letters,
+)
 from leadloom.plans.daily.reports import dead_letters_newest_first, leads_report
-from leadloom.schemas import USER
+from leadloom.rules import LeadRules
+from leadloom.schemas import CRM, DELIVERY, FEEDS, USER
 from leadloom.sinks.outputs import Outputs
 from leadloom.sources.warehouse import DEFAULT_RUN_DATE, Warehouse
 from leadloom.workspace import work_folder
 
 
 def load_from_warehouse(
-    warehouse: Warehouse, run_dates: Sequence[date], outputs: Outputs
+    warehouse: Warehouse,
+    run_dates: Sequence[date],
+    outputs: Outputs,
+    *,
+    accounts: Collection[str] | None = None,
+    rules: LeadRules | None = None,
+    require_deliveries: bool = False,
 ) -> list[RunReport]:
-    """Run the daily job for each date, with the configured accounts and the newest rules."""
-    sessions = warehouse.ingested_sessions(run_dates)
-    return load_leads(sessions, warehouse.table("crm_leads"), warehouse.rules(), run_dates, outputs)
+    """Run the daily job for each date, by default with the configured accounts and newest rules.
+
+    With ``require_deliveries``, a date on which a feed has no row of some account is not run.
+    """
+    accounts = warehouse.accounts() if accounts is None else list(accounts)
+    rules, crm_rows = rules or warehouse.rules(), warehouse.table("crm_leads")
+    listed = warehouse.sessions().where(F.col("folder_account").isin(accounts))
+
+    def sessions(days: Sequence[date]) -> DataFrame:
+        return listed.where(F.col("load_date").isin(list(days)))
+
+    absent = {}
+    if require_deliveries:
+        # The account list and the calendar bound the number of deliveries.
+        folders = sessions(run_dates).select("source_system", *DELIVERY.names).distinct()
+        absent = absent_deliveries(run_dates, accounts, set(folders.collect()))
+    return load_unless_absent(
+        run_dates, absent, lambda days: load_leads(sessions(days), crm_rows, rules, days, outputs)
+    )
 
 
 def daily_run_counters(
@@ -59,6 +91,35 @@ def leads_backfill(
     )
 
 
+def reload_delivery_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload all dates under the newest rules, and show which keep their rows for lack of a delivery.
+
+    The table is first loaded under the oldest rules, for the listed accounts that use both feeds.
+    """
+    warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, work_folder(spark, "reload"))
+    feeds = warehouse.ingested_sessions().select("folder_account", "source_system").distinct()
+    feeds_per_account = feeds.groupBy("folder_account").count().collect()
+    accounts = [account for account, count in feeds_per_account if count == len(FEEDS)]
+    days, oldest, absent = warehouse.load_dates(), warehouse.rule_versions()[0].rules, {}
+    load_from_warehouse(warehouse, days, outputs, accounts=accounts, rules=oldest)
+    try:
+        load_from_warehouse(warehouse, days, outputs, accounts=accounts, require_deliveries=True)
+    except AbsentDeliveryError as stopped:
+        absent = stopped.absent
+
+    runs = spark.createDataFrame(
+        [(day, "stopped" if day in absent else "replaced", absent.get(day, [])) for day in days],
+        "processing_date date, outcome string, absent_deliveries array<string>",
+    )
+    is_lead, lead_class = F.col("source_system") == CRM, F.col("lead_classification")
+    stored = outputs.leads.read().groupBy("processing_date").agg(
+        F.count_if(~is_lead).alias("feed_rows"),
+        F.count_if(is_lead & F.isnotnull("campaign_name")).alias("attributed"),
+        *(F.count_if(lead_class == name).alias(name.lower()) for name in CLASSES),
+    )
+    return runs.join(stored, "processing_date", "left").fillna(0)
+
+
 def enriched_leads_report(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -66,7 +127,7 @@ def enriched_leads_report(
     outputs = Outputs(spark, work_folder(spark, "daily"))
     run_dates = [run_date - timedelta(days=1), run_date]
     load_from_warehouse(Warehouse(spark, data_dir), run_dates, outputs)
-    return leads_report(outputs, run_date)
+    return leads_report(outputs, run_date).withColumnRenamed("pipeline_run_id", "run_id")
 
 
 def dead_letter_report(spark: SparkSession, data_dir: str) -> DataFrame:

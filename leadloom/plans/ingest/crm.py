@@ -17,12 +17,17 @@ from leadloom.workspace import materialize, scratch_folder, work_folder
 
 
 def ingest_crm(
-    spark: SparkSession, root: str, snapshot_date: date, *, crm_path: str | None = None
+    spark: SparkSession,
+    root: str,
+    snapshot_date: date,
+    *,
+    crm_path: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Store the landing zone's CRM export as the snapshot of a date, and return its leads."""
     outputs = Outputs(spark, root)
     with scratch_folder(spark) as scratch:
-        rows = LandingZone(spark, root).crm_rows(crm_path, scratch)
+        rows = LandingZone(spark, root, multi_line_crm=multi_line).crm_rows(crm_path, scratch)
         rows = rows.withColumn("snapshot_date", F.lit(snapshot_date))
         store_snapshots(rows, [snapshot_date], outputs, scratch)
     return outputs.lead_history.read([snapshot_date])

@@ -17,7 +17,7 @@ from leadloom.sinks.outputs import Outputs
 from leadloom.sources.config import read_accounts
 from leadloom.sources.landing import LandingZone
 from leadloom.sources.warehouse import Warehouse
-from leadloom.workspace import materialize, scratch_folder, work_folder
+from leadloom.workspace import Scratch, materialize, scratch_folder, work_folder
 
 logger = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ def read_sessions(
     accounts: Collection[str],
     load_dates: Collection[date],
     outputs: Outputs,
-    scratch: str,
+    scratch: Scratch,
     *,
     strict: bool,
 ) -> DataFrame:

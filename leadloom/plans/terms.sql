@@ -145,7 +145,8 @@ leads_table AS (
     SELECT analytics_user_id, date, '' AS crm_id, '' AS status, 0::BIGINT AS lead_score,
            NULL::VARCHAR AS product_interest, campaign_name, account_id, account_name,
            source_medium, sessions, 0::BIGINT AS conversions, 0::DOUBLE AS total_revenue,
-           source_system, '' AS lead_classification, load_date AS processing_date, '' AS run_id
+           source_system, '' AS lead_classification, load_date AS processing_date,
+           '' AS pipeline_run_id
     FROM ingested_rows
     UNION ALL
     SELECT user_id, leads.date, crm_id, status, score, nullif(product_interest, ''),

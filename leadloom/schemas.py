@@ -101,7 +101,7 @@ LEADS_TABLE = struct(
     source_system=STRING,
     lead_classification=STRING,
     processing_date=DATE,
-    run_id=STRING,
+    pipeline_run_id=STRING,
 )
 
 DEAD_LETTER = struct(reason=STRING, source_system=STRING, raw_record=STRING, error_timestamp=STRING)

@@ -6,6 +6,8 @@
     raw/adobe/sessions/account_id=ACCOUNT/date=DATE/*.parquet
     crm/files/data.csv                        the current snapshot: a file or a folder of parts
     crm/uploads/snapshot_date=DATE/*.csv      dated snapshots
+    crm/uploads/snapshot_date=DATE/NAME/*.csv an upload that starts a load, once it is followed by
+    crm/uploads/snapshot_date=DATE/NAME.done  a marker file, which must not be empty
     config/accounts.json
     config/lead_classification_rules.json
 
@@ -28,9 +30,11 @@ from pyspark.sql.types import StructField, StructType
 
 from leadloom import files
 from leadloom.errors import ConfigError, UnusableInputError
-from leadloom.operators.crm import split_lines
-from leadloom.schemas import ADOBE, ADOBE_RECORD, FEEDS, GA4
-from leadloom.sources.lines import read_numbered_lines
+from leadloom.functions.records import csv_cells
+from leadloom.operators.crm import name_cells
+from leadloom.schemas import ADOBE, ADOBE_RECORD, CRM_CELLS, FEEDS, GA4
+from leadloom.sources.lines import numbered_records
+from leadloom.workspace import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +44,9 @@ _VECTORIZED_READER = "spark.sql.parquet.enableVectorizedReader"
 # By default a stream skips files a week older than its newest, such as copies that kept their time.
 _ANY_AGE = "36500d"
 
+# A backlog is worked off in batches of about this size, so a failure does not repeat all of it.
+STREAM_BATCH_BYTES = 64 << 30
+
 # What an Adobe column holds, as SQL, in a file that lacks it. A stored null stays null.
 _ADOBE_ABSENT_COLUMN_VALUES = {
     "report_suite_id": "''",
@@ -51,11 +58,16 @@ _ADOBE_ABSENT_COLUMN_VALUES = {
 
 @dataclass(frozen=True)
 class LandingZone:
-    """Batch and streaming readers for the files under ``root``."""
+    """Batch and streaming readers for the files under ``root``.
+
+    A CRM record is one physical line, so an unclosed quote harms no other record. With
+    ``multi_line_crm``, quoted cells may hold line breaks; each file is then read by one task.
+    """
 
     spark: SparkSession
     root: str
     report: str = "sessions"
+    multi_line_crm: bool = False
 
     @property
     def accounts_path(self) -> str:
@@ -81,6 +93,17 @@ class LandingZone:
         folders = [folder for feed in FEEDS for folder in self._folders(feed, None, None)]
         return sorted({date.fromisoformat(files.folder_value(path, "date")) for path in folders})
 
+    def deliveries(self, load_dates: Collection[date]) -> set[tuple[str, str, date]]:
+        """The feed, account and date of each folder of these dates that holds a data file."""
+        return {
+            (feed, files.folder_value(path, "account_id"), day)
+            for feed, names in _FILE_NAMES.items()
+            for day in load_dates
+            for path in files.glob(
+                self.spark, f"{self.feed_path(feed)}/account_id=*/date={day}/[!_.]{names}"
+            )
+        }
+
     def ga4_lines(
         self, accounts: Collection[str] | None = None, load_dates: Collection[date] | None = None
     ) -> DataFrame:
@@ -98,19 +121,28 @@ class LandingZone:
         rows = reader.parquet(*folders, pathGlobFilter=_FILE_NAMES[ADOBE])
         return rows.select(*_delivery_columns(), *_adobe_columns())
 
-    def crm_rows(self, path: str | None = None, scratch: str | None = None) -> DataFrame:
+    def crm_rows(self, path: str | None = None, scratch: Scratch = None) -> DataFrame:
         """The rows of the current CRM snapshot, numbered in file order."""
         path = path or self.crm_path
         if not files.glob(self.spark, path) or not self.spark.read.text(path).inputFiles():
             raise UnusableInputError(f"there is no CRM snapshot at {path}")
-        return split_lines(read_numbered_lines(self.spark, [path], scratch))
+        return self._crm_records([path], scratch).drop("file_name")
 
-    def crm_uploads(self, snapshots: Collection[date], scratch: str | None = None) -> DataFrame:
+    def crm_uploads(self, snapshots: Collection[date], scratch: Scratch = None) -> DataFrame:
         """The rows of the given dated CRM snapshots, with their ``snapshot_date``."""
         paths = [f"{self.uploads_path}/snapshot_date={day}/*.csv" for day in snapshots]
-        lines = read_numbered_lines(self.spark, paths, scratch)
-        snapshot = _folder_date("file_name", "snapshot_date")
-        return split_lines(lines.withColumn("snapshot_date", snapshot))
+        snapshot = _folder_date("file_name", "snapshot_date").alias("snapshot_date")
+        return self._crm_records(paths, scratch).select("*", snapshot).drop("file_name")
+
+    def latest_upload(self, snapshot: date) -> str:
+        """The pattern of the files of the upload that was completed last for a date."""
+
+        def completed_at(marker: str) -> tuple[int, str]:
+            file_system, location = files.locate(self.spark, marker)
+            return file_system.getFileStatus(location).getModificationTime(), marker
+
+        markers = files.glob(self.spark, f"{self.uploads_path}/snapshot_date={snapshot}/*.done")
+        return f"{files.literal_path(max(markers, key=completed_at).removesuffix('.done'))}/*.csv"
 
     def stream_ga4_lines(self, accounts: Collection[str]) -> DataFrame:
         """:meth:`ga4_lines` as a stream of the files that land."""
@@ -122,24 +154,36 @@ class LandingZone:
         reader = self.spark.readStream.format("parquet").schema(_adobe_file_schema(self.spark))
         return self._follow_feed(reader, ADOBE, accounts, _adobe_columns())
 
-    def stream_upload_notices(self) -> DataFrame:
-        """A stream with the ``snapshot_date`` of each CRM file that lands. No content is read."""
+    def stream_upload_notices(self, names: str = "*.csv") -> DataFrame:
+        """A stream with the ``snapshot_date`` of each such file that lands. No content is read."""
         notices = (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .load(f"{self.uploads_path}/snapshot_date=*/*.csv", maxFileAge=_ANY_AGE)
+            .load(f"{self.uploads_path}/snapshot_date=*/{names}", maxFileAge=_ANY_AGE)
         )
         return notices.select(_folder_date("path", "snapshot_date").alias("snapshot_date"))
 
+    def _crm_records(self, paths: list[str], scratch: Scratch) -> DataFrame:
+        if self.multi_line_crm:
+            cells = ", ".join(f"{name} string" for name in CRM_CELLS)
+            scan = self.spark.read.csv(paths, cells, multiLine=True, escape='"')
+            record = F.array(*CRM_CELLS)
+        else:
+            scan = self.spark.read.text(paths)
+            record = F.when(F.col("value") != "", csv_cells("value"))
+        records = numbered_records(scan, [record.alias("cells")], scratch)
+        return name_cells(records.where("line_no != 1 AND cells IS NOT NULL").drop("line_no"))
+
     def _follow_feed(
         self, reader: DataStreamReader, feed: str, accounts: Collection[str], columns: list[Column]
     ) -> DataFrame:
-        """Only the accounts are found by pattern; Spark lists what lies below them in parallel."""
+        """Only the given accounts are listed, and Spark lists what lies below them in parallel."""
         landed = reader.load(
-            f"{self.feed_path(feed)}/account_id=*",
+            f"{self.feed_path(feed)}/{files.folder_pattern(self.spark, 'account_id', accounts)}",
             recursiveFileLookup=True,
             pathGlobFilter=_FILE_NAMES[feed],
             maxFileAge=_ANY_AGE,
+            maxBytesPerTrigger=STREAM_BATCH_BYTES,
         )
         is_wanted = F.col("folder_account").isin(list(accounts)) & F.col("load_date").isNotNull()
         return landed.select(*_delivery_columns(), *columns).where(is_wanted)

@@ -1,45 +1,46 @@
-"""Reading text files in parallel while keeping the order of their lines."""
+"""Reading text files in parallel while keeping the order of their records."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import or_zero
-from leadloom.workspace import materialize
+from leadloom.workspace import Scratch, materialize
 
 
-def read_numbered_lines(
-    spark: SparkSession, paths: Sequence[str], scratch: str | None = None
+def numbered_records(
+    scan: DataFrame, columns: Sequence[Column], scratch: Scratch = None
 ) -> DataFrame:
-    """Return ``line_id``, ``file_name``, ``line_no`` and ``line`` for every physical line.
+    """Return ``line_id``, ``file_name``, ``line_no`` and ``columns`` for each record of a file scan.
 
-    ``line_no`` counts from 1 in each file and ``line_id`` over all files in name order. Every
-    file split numbers its own lines; only one row per split is brought together to add offsets.
+    ``line_no`` counts from 1 in each file and ``line_id`` over all files in name order. Every file
+    split numbers its own records; only one row per split is brought together to add offsets. The
+    columns are computed once, however often the result is used.
     """
-    lines = spark.read.text(list(paths)).select(
+    records = scan.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+        *columns,
     )
     # Positions depend on how splits are packed into tasks, so they are fixed before being reused.
-    lines = materialize(lines, scratch)
+    records = materialize(records, scratch)
 
     earlier = Window.orderBy("file_name", "split").rowsBetween(Window.unboundedPreceding, -1)
     in_all_files = or_zero(F.sum("lines").over(earlier))
     in_own_file = or_zero(F.sum("lines").over(earlier.partitionBy("file_name")))
     offsets = (
-        lines.groupBy("file_name", "split")
+        records.groupBy("file_name", "split")
         .agg((1 - F.min("position")).alias("shift"), F.count("*").alias("lines"))
         .withColumns({"id_offset": in_all_files, "no_offset": in_own_file})
     )
     in_split = F.col("position") + F.col("shift")
-    return lines.join(offsets, ["file_name", "split"]).select(
+    return records.join(offsets, ["file_name", "split"]).select(
         (F.col("id_offset") + in_split).alias("line_id"),
         "file_name",
         (F.col("no_offset") + in_split).alias("line_no"),
-        "line",
+        *records.columns[3:],
     )

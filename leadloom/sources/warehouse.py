@@ -15,6 +15,7 @@ from leadloom.operators.crm import accepted_leads, one_lead_per_user
 from leadloom.operators.sessions import normalize_adobe, normalize_ga4
 from leadloom.rules import LeadRules, RuleVersion
 from leadloom.schemas import WAREHOUSE_TABLES
+from leadloom.sources.landing import STREAM_BATCH_BYTES
 
 # The day that warehouse queries run for when they are not given one.
 DEFAULT_RUN_DATE = date(2025, 3, 31)
@@ -36,9 +37,14 @@ class Warehouse:
         reader = self.spark.read.schema(WAREHOUSE_TABLES[name])
         return reader.parquet(f"{self.data_dir}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
-        """One table, which must be a folder, as a stream of the files that are added to it."""
+    def stream(self, name: str, *, any_order: bool = False) -> DataFrame:
+        """One table, which must be a folder, as a stream of the files that are added to it.
+
+        For a job that takes rows in ``any_order``, a backlog is cut into batches of bounded size.
+        """
         reader = self.spark.readStream.schema(WAREHOUSE_TABLES[name])
+        if any_order:
+            reader = reader.option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
         return reader.parquet(f"{self.inbox_dir or self.data_dir}/{name}.parquet")
 
     def sessions(self) -> DataFrame:

@@ -1,7 +1,8 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 Whatever a job needs more than once is written there as Parquet. That cuts the lineage, survives
-the loss of any executor, and tells Spark the true size of the data when it chooses a join.
+the loss of any executor, and tells Spark the true size of the data when it chooses a join. A job
+that must leave nothing behind even when it is killed uses an :class:`ExecutorCache` instead.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import files
@@ -22,6 +24,22 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _THIS_PROCESS = uuid.uuid4().hex
 
 
+class ExecutorCache(ExitStack):
+    """Keeps results on the executors' own disks until the ``with`` block or the application ends.
+
+    What a lost executor held is computed again, so the results must follow from stored files.
+    """
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Have ``rows`` computed only once, when they are first needed."""
+        self.callback(rows.unpersist)
+        return rows.persist(StorageLevel.DISK_ONLY)
+
+
+# Where an intermediate result goes: a scratch folder, a cache, or a work folder of its own.
+type Scratch = str | ExecutorCache | None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach.
 
@@ -57,11 +75,13 @@ def remove_work_folders(spark: SparkSession) -> None:
     _remove(spark, _own_part(spark))
 
 
-def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, scratch: Scratch = None) -> DataFrame:
     """Compute ``rows`` once and return them as read back from storage.
 
-    With ``scratch`` the result lasts only as long as that folder does.
+    With ``scratch`` the result lasts only as long as that folder or cache does.
     """
+    if isinstance(scratch, ExecutorCache):
+        return scratch.keep(rows)
     spark = rows.sparkSession
     path = f"{scratch}/{uuid.uuid4().hex}" if scratch else work_folder(spark, "step")
     rows.write.parquet(path)

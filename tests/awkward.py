@@ -9,6 +9,7 @@ import json
 import random
 from dataclasses import asdict, replace
 from datetime import UTC, datetime
+from itertools import cycle
 
 from leadloom.schemas import CRM_CELLS
 from tests.support import RULES, day
@@ -24,6 +25,7 @@ ODD_SCORES = [None, "", " ", " 71 ", "+5", "-3", "1_0", "1__0", "70.0", "1e2", "
 ODD_ISO = [None, "", "(unknown)", "2025-02-30", "2025-3-4", "20250304", "1970-01-01", "2052-03-09"]
 ODD_NAMED = [None, "", "Total", "Feb 30, 2025", "MAR  4, 2025", "Mar 4, 2025 ", "March 4, 2025"]
 PRODUCTS = ["bike", "home", "", None, 'bike, "plus" \\ tier']
+LINE_BREAKS = ["\n", "\r", "\r\n"]
 LOAD_DAYS = [-2, 3, 4, 5, 6, 9, 12, 20, 21, 22, 23, 24, 25, 30, 31, 31, 31]
 
 
@@ -117,4 +119,12 @@ def awkward_tables(seed):
             {"rules_version": 7, "valid_from": day(17), **asdict(RULES)},
         ],
     }
+    for name in ("crm_leads", "crm_history"):
+        tables[name][::9] = map(_with_line_breaks, tables[name][::9], cycle(LINE_BREAKS))
     return {name: shuffled(rows) for name, rows in tables.items()}
+
+
+def _with_line_breaks(row, line_break):
+    """Pad the user id with the break, and make the product look like a record of its own."""
+    place, (user, *cells, _) = row[: -len(CRM_CELLS)], row[-len(CRM_CELLS) :]
+    return (*place, f"{user or ''}{line_break}", *cells, f"bike{line_break}call back, L9, won")

@@ -1,13 +1,17 @@
+import csv
+import io
 import json
-from dataclasses import asdict
+import random
+from dataclasses import asdict, replace
 
 import pytest
 
+from leadloom import files
 from leadloom.errors import ConfigError, UnusableInputError
 from leadloom.rules import LeadRules
 from leadloom.sources.config import read_accounts, read_rules
 from leadloom.sources.landing import LandingZone
-from leadloom.sources.lines import read_numbered_lines
+from leadloom.sources.lines import numbered_records
 from leadloom.sources.warehouse import Warehouse
 from tests.support import (
     RULES,
@@ -77,7 +81,8 @@ def test_lines_keep_their_order_across_splits_and_files(spark, landing):
         landing.write(f"parts/{name}", "".join(f"{line}\r\n" for line in lines))
     tiny = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
     with settings(spark, tiny):
-        found = read_numbered_lines(spark, [f"{landing.root}/parts"]).drop("file_name").collect()
+        scan = spark.read.text(f"{landing.root}/parts")
+        found = numbered_records(scan, [scan["value"]]).drop("file_name").collect()
     in_order = [pair for lines in texts.values() for pair in enumerate(lines, 1)]
     assert sorted(found) == [(line_id, *pair) for line_id, pair in enumerate(in_order, 1)]
 
@@ -88,6 +93,27 @@ def test_each_crm_file_loses_one_header_whatever_it_says(landing, zone):
     assert rows_of(zone.crm_rows(), "line_id", "crm_id") == [(2, "A"), (3, "Lead"), (5, "B")]
 
 
+def test_multi_line_cells_come_back_as_they_were_written(landing, zone):
+    rng, text = random.Random(0), io.StringIO()
+    pieces = ["\n", "\r", "\r\n", '"', ",", "\\", " ", "#", "é", "a"]
+    rows = [
+        ["".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(7)] for _ in range(300)
+    ]
+    csv.writer(text, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows([["header"], *rows])
+    landing.write("crm/files/data.csv", text.getvalue())
+    found = sorted(replace(zone, multi_line_crm=True).crm_rows().collect())
+    assert [list(row[1:]) for row in found] == rows
+
+
+def test_a_folder_pattern_finds_only_the_named_accounts(spark, landing):
+    for folder in ["a", "b", "a,b", "{b}", "x%2Fy", "%2A", "ab"]:
+        landing.write(f"feed/account_id={folder}/part.json", "")
+    for wanted in (["a,b", "{b}", "x/y", "*"], ["a"], []):
+        pattern = files.folder_pattern(spark, "account_id", wanted)
+        found = files.glob(spark, f"{landing.root}/feed/{pattern}")
+        assert sorted(files.folder_value(path, "account_id") for path in found) == sorted(wanted)
+
+
 def test_a_missing_crm_snapshot_is_an_error_and_so_is_an_empty_folder(landing, zone):
     with pytest.raises(UnusableInputError):
         zone.crm_rows()

@@ -92,3 +92,11 @@ def test_lines_are_split_by_position_without_headers_and_empty_lines(spark):
         (4, "u2", "B", "won", "d", "5", "3", "bike"),
         (5, " ", "", "", "", "", "", ""),
     ]
+
+
+def test_line_ids_may_restart_in_each_snapshot(spark):
+    ids = [(3, 1, "A"), (3, 2, "A"), (10, 1, "A"), (10, 2, "B")]
+    rows = [crm_row(line, crm_id=crm_id, snapshot_date=day(taken)) for taken, line, crm_id in ids]
+    screened = crm.screen(crm_frame(spark, *rows, table="crm_history"), "snapshot_date")
+    reasons = [row.reason for row in screened.orderBy("snapshot_date", "line_id").collect()]
+    assert reasons == [None, crm.DUPLICATE, None, None]
