@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,19 +20,22 @@ from leadloom.operators.sessions import (
     normalize_ga4,
     total_sessions,
 )
+from leadloom.plans.daily.load import LoadOptions, run_daily_load
 from leadloom.plans.ingest.crm import store_snapshots
-from leadloom.schemas import SESSION, UNUSABLE_LINE
+from leadloom.schemas import SESSION, STRING, UNUSABLE_LINE, struct
 from leadloom.sinks.outputs import Outputs
-from leadloom.sources.landing import LandingZone
+from leadloom.sources.landing import STREAM_BATCH_BYTES, LandingZone
 from leadloom.streaming.job import StreamingJob
 from leadloom.workspace import scratch_folder
 
+_INGESTED = struct(SESSION, reason=STRING, line=STRING, kind=STRING)
+
 
 class SessionIngest(StreamingJob):
     """Appends the normalized rows of both feeds to a session table, each exactly once.
 
-    Unusable GA4 lines go to ``folder/quarantine``. Other streaming jobs can follow the table
-    through :meth:`stream`.
+    Each GA4 line is parsed once, and the same write puts the unusable ones in a partition of their
+    own. Other streaming jobs can follow the table through :meth:`stream`.
     """
 
     def __init__(self, zone: LandingZone, accounts: Collection[str], folder: str) -> None:
@@ -40,25 +44,27 @@ class SessionIngest(StreamingJob):
         self._table_path = f"{folder}/sessions"
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        decoded = decode_ga4_lines(self._zone.stream_ga4_lines(self._accounts))
-        is_usable = F.col("reason").isNull()
+        ga4 = decode_ga4_lines(self._zone.stream_ga4_lines(self._accounts))
+        ga4 = normalize_ga4(ga4, "reason", F.when(F.isnotnull("reason"), ga4["line"]).alias("line"))
         adobe = normalize_adobe(self._zone.stream_adobe_rows(self._accounts))
-        sessions = normalize_ga4(decoded.where(is_usable)).unionByName(adobe)
-        unusable = decoded.where(~is_usable).select(*UNUSABLE_LINE.names)
-        return {
-            "sessions": _by_load_date(sessions, "parquet", self._table_path),
-            "quarantine": _by_load_date(unusable, "json", f"{self.folder}/quarantine"),
-        }
+        rows = ga4.unionByName(adobe, allowMissingColumns=True)
+        kind = F.when(F.isnull("reason"), "session").otherwise("quarantine")
+        writer = rows.withColumn("kind", kind).writeStream.partitionBy("kind", "load_date")
+        return {"sessions": writer.format("parquet").option("path", self._table_path)}
 
     def read(self) -> DataFrame:
         """The session table. Only the files of finished micro-batches are visible."""
-        paths = [self._table_path] if files.exists(self.spark, self._table_path) else []
-        return self.spark.read.schema(SESSION).parquet(*paths).select(*SESSION.names)
+        return self._stored().where("kind = 'session'").select(*SESSION.names)
+
+    def quarantine(self) -> DataFrame:
+        """The GA4 lines that could not be used, with their text unchanged."""
+        return self._stored().where("kind = 'quarantine'").select(*UNUSABLE_LINE.names)
 
     def stream(self) -> DataFrame:
         """The session table as a stream. The job must have been started before."""
-        rows = self.spark.readStream.schema(SESSION).parquet(self._table_path)
-        return rows.select(*SESSION.names)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
+        rows = reader.schema(_INGESTED).parquet(self._table_path)
+        return rows.where("kind = 'session'").select(*SESSION.names)
 
     def summary(self) -> DataFrame:
         """What has been stored from each delivered folder."""
@@ -73,9 +79,9 @@ class SessionIngest(StreamingJob):
             )
         )
 
-
-def _by_load_date(rows: DataFrame, file_format: str, path: str) -> DataStreamWriter:
-    return rows.writeStream.format(file_format).partitionBy("load_date").option("path", path)
+    def _stored(self) -> DataFrame:
+        paths = [self._table_path] if files.exists(self.spark, self._table_path) else []
+        return self.spark.read.schema(_INGESTED).parquet(*paths)
 
 
 class CrmUploads(StreamingJob):
@@ -118,3 +124,33 @@ class CrmUploads(StreamingJob):
             with scratch_folder(self.spark) as scratch:
                 rows = self._zone.crm_uploads(snapshots, scratch)
                 store_snapshots(rows, snapshots, self.outputs, scratch)
+
+
+class UploadTriggeredLoad(StreamingJob):
+    """Runs the daily job under ``root`` whenever a CRM upload is completed by its marker file.
+
+    The upload is the run's only CRM input, and its date is the run date. The run also keeps the
+    lead history. It replaces its date in every output, so a later upload for the date supersedes
+    it, and after a stop it is simply done again.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, folder: str, options: LoadOptions | None = None
+    ) -> None:
+        super().__init__(spark, folder)
+        self._zone = LandingZone(spark, root)
+        self._options = replace(options or LoadOptions(), keep_history=True)
+        self.outputs = self._options.outputs(spark, root)
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        completions = self._zone.stream_upload_notices("*.done")
+        return {"loads": completions.writeStream.foreachBatch(self._load)}
+
+    def read(self) -> DataFrame:
+        """The leads table."""
+        return self.outputs.leads.read()
+
+    def _load(self, completions: DataFrame, _batch_id: int) -> None:
+        for day in distinct_dates(completions, "snapshot_date"):
+            options = replace(self._options, crm_path=self._zone.latest_upload(day))
+            run_daily_load(self.spark, self._zone.root, day, options)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,6 +13,7 @@ from leadloom.operators.classification import lead_class
 from leadloom.operators.counters import warn_of_alerts, with_match_rate
 from leadloom.operators.crm import edit_order, to_leads, validate
 from leadloom.operators.grouping import last_per_key
+from leadloom.operators.membership import probable_members, with_membership
 from leadloom.operators.ordering import with_preceding_max
 from leadloom.rules import LeadRules
 from leadloom.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, USER, struct
@@ -46,7 +49,8 @@ class LeadFirstTouch(StreamingJob):
         touch = F.when(F.col("touch_date").isNotNull(), F.struct("touch_date", "campaign_name"))
         with scratch_folder(self.spark) as scratch:
             # Users are reduced before they meet the leads, so a shared login skews nothing.
-            fresh = materialize(first_touches(sessions).join(self._leads, USER), scratch)
+            touches = first_touches(probable_members(sessions, self._leads, USER))
+            fresh = materialize(touches.join(self._leads, USER), scratch)
             merged = (
                 fresh.unionByName(self._table.read(fresh.select(USER)))
                 .groupBy(USER, "crm_id")
@@ -72,34 +76,45 @@ class MatchRate(StreamingJob):
         """For each load date, the leads first seen on it, those seen up to it, and their share."""
         return self._rates.read()
 
+    @cached_property
+    def _lead_count(self) -> int:
+        return self._leads.count()
+
     def _publish(self, sessions: DataFrame, batch_id: int) -> None:
+        user = F.when(F.col("may_match"), F.col(USER)).alias(USER)
+        sightings = with_membership(sessions, self._leads, USER).select(user, "load_date")
         with scratch_folder(self.spark) as scratch:
-            sightings = materialize(sessions.select(USER, "load_date").distinct(), scratch)
-            self._first_seen.upsert(self._earlier_sightings(sightings), str(batch_id))
-
-            batch_dates = sightings.select("load_date")
-            rates = materialize(self._all_rates(batch_dates), scratch)
-            self._rates.upsert(rates, str(batch_id))
-            warn_of_alerts(rates.join(batch_dates.distinct(), "load_date", "left_semi"))
+            sightings = materialize(sightings.distinct(), scratch)
+            moved = materialize(self._earlier_sightings(sightings), scratch)
+            batch_dates = sightings.select("load_date").distinct()
+            # Rates go first: until the sightings are stored, a repeated batch finds the same moves.
+            self._rates.upsert(self._all_rates(batch_dates, moved), str(batch_id))
+            self._first_seen.upsert(moved, str(batch_id))
+            published = self.read().join(batch_dates, "load_date", "left_semi")
+            warn_of_alerts(published.withColumn("leads", F.lit(self._lead_count)))
 
     def _earlier_sightings(self, sightings: DataFrame) -> DataFrame:
+        """The leads that are now first seen on ``load_date``, with the date ``known`` so far."""
+        seen = sightings.groupBy(USER).agg(F.min("load_date").alias("load_date"))
+        known = self._first_seen.read(seen.select(USER)).toDF(USER, "known")
         return (
-            sightings.groupBy(USER)
-            .agg(F.min("load_date").alias("load_date"))
-            .join(self._leads, USER, "left_semi")
-            .join(self._first_seen.read().toDF(USER, "known"), USER, "left")
+            seen.join(self._leads, USER, "left_semi")
+            .join(known, USER, "left")
             .where("known IS NULL OR load_date < known")
         )
 
-    def _all_rates(self, batch_dates: DataFrame) -> DataFrame:
+    def _all_rates(self, batch_dates: DataFrame, moved: DataFrame) -> DataFrame:
         """Rates for old dates too, since a delivery that comes out of order changes later ones."""
-        dates = batch_dates.unionByName(self._rates.read().select("load_date"))
+        changes = moved.selectExpr("stack(2, load_date, 1L, known, -1L)").dropna()
         return with_match_rate(
-            dates.unionByName(self._first_seen.read(), allowMissingColumns=True)
+            self.read()
+            .select("load_date", "newly_matched")
+            .union(changes)
+            .union(batch_dates.withColumn("newly_matched", F.lit(0)))
             .groupBy("load_date")
-            .agg(F.count(USER).alias("newly_matched"))
+            .agg(F.sum("newly_matched").alias("newly_matched"))
             .withColumn("matched", F.sum("newly_matched").over(Window.orderBy("load_date")))
-            .withColumn("leads", F.lit(self._leads.count()))
+            .withColumn("leads", F.lit(self._lead_count))
         )
 
 

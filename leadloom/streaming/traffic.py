@@ -16,7 +16,7 @@ from leadloom.schemas import BOOLEAN, DATE, DELIVERY, GA4_RECORD, LONG, STRING,
 from leadloom.sinks.dated import DatedTable
 from leadloom.sinks.keyed import KeyedTable
 from leadloom.streaming.job import StreamingJob
-from leadloom.workspace import materialize, scratch_folder
+from leadloom.workspace import ExecutorCache, materialize, scratch_folder
 
 _DAILY_TOTAL = struct(day=DATE, campaign_name=STRING, feed_rows=LONG, sessions=LONG)
 _KEPT_ROW = struct(DELIVERY, GA4_RECORD, visit_week=DATE)
@@ -35,7 +35,8 @@ class CampaignTraffic(StreamingJob):
 
     A tagged row counts if it was loaded at most ``max_delay_days`` after its day. Late, future and
     undated rows go to ``folder/set-aside``. A row's own two dates decide, not a watermark, which
-    would let batch boundaries or one row from the far future change the totals.
+    would let batch boundaries or one row from the far future change the totals. Each batch is
+    summed and added to the stored totals, so the stream itself keeps no state.
     """
 
     def __init__(self, sessions: DataFrame, folder: str, max_delay_days: int = 3) -> None:
@@ -48,26 +49,30 @@ class CampaignTraffic(StreamingJob):
         self.set_aside_path = f"{folder}/set-aside"
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        on_time = F.col("reason").isNull()
-        totals = (
-            self._rows.where(on_time & has_campaign())
-            .groupBy(*self._key)
-            .agg(F.count("*").alias("feed_rows"), total_sessions().alias("sessions"))
-        )
-        set_aside = self._rows.where(~on_time).writeStream.format("parquet")
-        return {
-            "totals": totals.writeStream.outputMode("update").foreachBatch(self._store),
-            "set-aside": set_aside.option("path", self.set_aside_path),
-        }
+        return {"totals": self._rows.writeStream.foreachBatch(self._add)}
 
     def read(self) -> DataFrame:
         """The rows and sessions of each day and campaign."""
         return self._totals.read()
 
-    def _store(self, changed_totals: DataFrame, batch_id: int) -> None:
-        if not self._totals.upsert(changed_totals, str(batch_id)):
-            # Even a batch that is already stored must be run through for Spark to save its state.
-            changed_totals.write.format("noop").mode("append").save()
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
+        """The totals are committed last, so a batch that stopped before that is done again."""
+        if self._totals.has_applied(str(batch_id)):
+            return
+        on_time = F.col("reason").isNull()
+        with ExecutorCache() as cache:
+            rows = cache.keep(rows)
+            set_aside = rows.where(~on_time).write.mode("overwrite")
+            set_aside.parquet(f"{self.set_aside_path}/batch={batch_id}")
+
+            counted = rows.where(on_time & has_campaign()).withColumn("feed_rows", F.lit(1))
+            added = cache.keep(self._summed(counted))
+            stored = self._totals.read(added.select(*self._key))
+            self._totals.upsert(self._summed(added.unionByName(stored)), str(batch_id))
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        sums = [F.sum("feed_rows").alias("feed_rows"), total_sessions().alias("sessions")]
+        return rows.groupBy(*self._key).agg(*sums)
 
 
 class SessionDedup(StreamingJob):
@@ -123,7 +128,9 @@ class VisitEpisodes(StreamingJob):
     def __init__(self, sessions: DataFrame, folder: str, max_gap_days: int = 3) -> None:
         super().__init__(sessions.sparkSession, folder)
         self._sessions, self._max_gap_days = sessions, max_gap_days
-        self._episodes = KeyedTable(self.spark, f"{folder}/episodes", _EPISODE, [USER, "first_day"])
+        self._episodes = KeyedTable(
+            self.spark, f"{folder}/episodes", _EPISODE, [USER, "first_day"], bucket_by=[USER]
+        )
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"episodes": self._sessions.where(has_user()).writeStream.foreachBatch(self._merge)}

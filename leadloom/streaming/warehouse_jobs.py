@@ -52,8 +52,9 @@ def lead_class_changes(warehouse: Warehouse, folder: str) -> LeadClassChanges:
 
 
 def _ga4(warehouse: Warehouse) -> DataFrame:
-    return normalize_ga4(warehouse.stream("ga4_sessions"))
+    return normalize_ga4(warehouse.stream("ga4_sessions", any_order=True))
 
 
 def _both_feeds(warehouse: Warehouse) -> DataFrame:
-    return _ga4(warehouse).unionByName(normalize_adobe(warehouse.stream("adobe_sessions")))
+    adobe = normalize_adobe(warehouse.stream("adobe_sessions", any_order=True))
+    return _ga4(warehouse).unionByName(adobe)

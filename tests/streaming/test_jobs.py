@@ -9,11 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadloom.cli import main
+from leadloom.plans.daily.load import LoadOptions, run_daily_load
 from leadloom.schemas import SESSION, WAREHOUSE_TABLES
+from leadloom.sinks.dated import DatedTable
 from leadloom.sinks.keyed import KeyedTable
 from leadloom.sources.landing import LandingZone
 from leadloom.sources.warehouse import Warehouse
-from leadloom.streaming.ingest import CrmUploads, SessionIngest
+from leadloom.streaming.ingest import CrmUploads, SessionIngest, UploadTriggeredLoad
 from leadloom.streaming.leads import LeadClassChanges, LeadFirstTouch, MatchRate
 from leadloom.streaming.traffic import CampaignTraffic, SessionDedup, VisitEpisodes
 from tests.support import (
@@ -23,6 +25,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     day,
+    files_under,
     frame,
     ga4_record,
     rows_of,
@@ -98,8 +101,8 @@ def test_feed_files_are_stored_exactly_once_and_can_be_followed(spark, tmp_path,
         ("ga4", "north", day(1), 3, 3, 1, 1),
     ]
     assert rows_of(job.read().where("source_system = 'adobe'"), "sessions") == [(0,)]
-    quarantine = spark.read.json(f"{job.folder}/quarantine")
-    assert rows_of(quarantine, "reason", "line") == [("malformed_json", "{")]
+    assert rows_of(job.quarantine()) == [("north", day(1), "malformed_json", "{")]
+    assert not any(b"unlisted" in noted for noted in files_under(job.folder).values())
     follower = VisitEpisodes(job.stream(), folder)
     follower.run()
     assert rows_of(follower.read()) == [("u1", day(30), day(30), 2, 2)]
@@ -119,6 +122,33 @@ def test_an_upload_is_judged_whole_even_if_its_files_land_apart(spark, tmp_path)
     assert rows_of(job.read(), "analytics_user_id") == [("early",), ("next",)]
 
 
+def test_a_completed_upload_starts_the_same_load_as_a_manual_run(spark, tmp_path):
+    landing, options = Landing(tmp_path), LoadOptions(multi_line_crm=True)
+    job = UploadTriggeredLoad(spark, landing.root, f"{tmp_path}/streams/upload-loads", options)
+    uploads = "crm/uploads/snapshot_date=2025-03-03"
+    landing.ga4(day(3), [ga4_record("u1", campaign="spring")])
+    landing.crm(["u0,Z,new"], f"{uploads}/morning/1.csv")
+    os.utime(landing.write(f"{uploads}/morning.done", "complete"), (1, 1))
+    landing.crm(['u1,A,won,,,,"two\nlines"'], f"{uploads}/evening/1.csv")
+    landing.crm(["u9,Y"], "crm/uploads/snapshot_date=2025-03-10/unfinished/1.csv")
+    with stopping_at(DatedTable, "replace", call=2, seen_as=StreamingQueryException):
+        job.run()
+    assert (job.outputs.lead_history.dates(), job.outputs.leads.dates()) == ([day(3)], [])
+    job.run()
+    assert rows_of(job.read(), "processing_date", "crm_id") == [(day(3), ""), (day(3), "Z")]
+
+    landing.crm(["u2,A"], f"{uploads}/evening/2.csv")
+    landing.write(f"{uploads}/evening.done", "complete")
+    assert main(["watch-uploads", "--root", landing.root, "--multi-line-crm"]) == 0
+    assert rows_of(job.outputs.lead_history.read(), "product_interest") == [("two\nlines",)]
+    assert rows_of(job.outputs.dead_letters().read(), "reason") == [("duplicate_crm_id",)]
+    assert job.outputs.counters.read().count() == 10
+    paths = {"crm_path": f"{tmp_path}/{uploads}/evening", "leads_path": f"{tmp_path}/manual"}
+    manual = LoadOptions(multi_line_crm=True, **paths)
+    run_daily_load(spark, landing.root, day(3), manual)
+    assert rows_of(job.read()) == rows_of(manual.outputs(spark, landing.root).leads.read())
+
+
 def test_only_a_rows_own_dates_decide_whether_it_counts(spark, inbox, folder):
     job = inbox.feed(
         lambda: CampaignTraffic(inbox.stream, folder),
@@ -133,6 +163,7 @@ def test_only_a_rows_own_dates_decide_whether_it_counts(spark, inbox, folder):
     assert rows_of(job.read()) == [(day(5), "spring", 2, 1), (day(8), "spring", 1, -2)]
     set_aside = spark.read.parquet(job.set_aside_path)
     assert rows_of(set_aside, "reason") == [("future",), ("late",), ("undated",)]
+    assert not list(Path(folder).glob("progress/*/state"))
 
 
 def test_a_record_is_kept_once_however_late_its_copies_come(spark, tmp_path, folder):
@@ -208,6 +239,16 @@ def test_the_match_rate_is_published_after_each_batch(inbox, leads, folder, capl
     assert "(2 of 3 leads matched)" in caplog.messages[-1]
 
 
+def test_a_match_rate_batch_that_stops_between_its_writes_counts_once(inbox, leads, folder):
+    job = MatchRate(inbox.stream, leads, folder)
+    for rows in ([session("u1", 5), session("u2", 5)], [session("u1", 1)]):
+        inbox.land(rows)
+        with stopping_at(KeyedTable, "upsert", call=2, seen_as=StreamingQueryException):
+            job.run()
+        job.run()
+    assert rows_of(job.read(), "load_date", "matched") == [(day(2), 1), (day(6), 2)]
+
+
 def test_class_changes_skip_stale_repeated_and_unusable_corrections(spark, tmp_path, leads, folder):
     def edit(number, crm_id, hour, status, score="90"):
         return (number, datetime(2025, 4, 1, hour, tzinfo=UTC), "u", crm_id, status, "", score)
