@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from leadloom.plans.attribution import journeys, multi_touch, single_touch
 from leadloom.plans.audiences import engagement, overlap, sketches
-from leadloom.plans.campaigns import dashboard, performance, traffic
+from leadloom.plans.campaigns import dashboard, lift, performance, traffic
 from leadloom.plans.daily import warehouse_runs
 from leadloom.plans.funnel import classes, movement
 from leadloom.plans.ingest import crm, sessions
@@ -21,7 +21,14 @@ from leadloom.plans.quality import (
     lead_audit,
     matching,
 )
-from leadloom.plans.upserts import ad_spend, corrections, first_touch, lead_archive, status_periods
+from leadloom.plans.upserts import (
+    ad_spend,
+    corrections,
+    erasure,
+    first_touch,
+    lead_archive,
+    status_periods,
+)
 from leadloom.streaming import warehouse_jobs
 
 _QUERIES = (
@@ -41,6 +48,7 @@ _QUERIES = (
     sketches.approx_engagement_quantiles,
     sketches.approx_heavy_user_ids,
     dashboard.gold_dashboard_table,
+    lift.campaign_conversion_lift,
     performance.campaign_funnel,
     performance.campaign_cost_per_lead,
     performance.campaign_daily_performance,
@@ -50,6 +58,7 @@ _QUERIES = (
     warehouse_runs.daily_run_counters,
     warehouse_runs.daily_dead_letters,
     warehouse_runs.leads_backfill,
+    warehouse_runs.reload_delivery_guard,
     warehouse_runs.enriched_leads_report,
     warehouse_runs.dead_letter_report,
     classes.lead_classification,
@@ -85,6 +94,7 @@ _QUERIES = (
     ad_spend.ad_spend_upsert,
     corrections.crm_corrections_merge,
     corrections.dead_letter_replay,
+    erasure.deleted_user_erasure,
     first_touch.first_touch_daily_merge,
     lead_archive.crm_history_import,
     status_periods.lead_status_history,

@@ -19,12 +19,13 @@ from leadloom.plans.daily.load import LoadOptions, RunReport, run_backfill, run_
 from leadloom.plans.daily.reports import dead_letters_newest_first, leads_report
 from leadloom.plans.ingest.crm import ingest_crm
 from leadloom.plans.ingest.sessions import ingest_sessions
+from leadloom.plans.upserts.erasure import Erasure
 from leadloom.session import build_session
 from leadloom.sinks.outputs import Outputs
 from leadloom.sources.config import read_accounts
 from leadloom.sources.landing import LandingZone
-from leadloom.sources.warehouse import Warehouse
-from leadloom.streaming.ingest import CrmUploads, SessionIngest
+from leadloom.sources.warehouse import DEFAULT_RUN_DATE, Warehouse
+from leadloom.streaming.ingest import CrmUploads, SessionIngest, UploadTriggeredLoad
 from leadloom.workspace import remove_work_folders
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
@@ -70,7 +71,7 @@ def _ingest_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest_crm(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the current CRM export in the lead history."""
-    ingest_crm(spark, args.root, args.date, crm_path=args.crm_path)
+    ingest_crm(spark, args.root, args.date, crm_path=args.crm_path, multi_line=args.multi_line_crm)
 
 
 def _watch_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,7 +83,19 @@ def _watch_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch_crm(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate dated CRM uploads as they land."""
-    CrmUploads(LandingZone(spark, args.root), f"{args.root}/streams/crm-uploads").run(args.every)
+    zone = LandingZone(spark, args.root, multi_line_crm=args.multi_line_crm)
+    CrmUploads(zone, f"{args.root}/streams/crm-uploads").run(args.every)
+
+
+def _watch_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the daily job for each CRM upload that is completed."""
+    folder = f"{args.root}/streams/upload-loads"
+    UploadTriggeredLoad(spark, args.root, folder, _load_options(args)).run(args.every)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase users from the sessions, leads, lead history and dead letters."""
+    _deliver(Erasure(_outputs(spark, args)).erase(spark.read.text(args.users)), args)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,15 +128,22 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query_options(query: Callable, settings: Sequence[str]) -> dict[str, object]:
-    """Read ``NAME=VALUE`` settings as a query's optional arguments, typed like their defaults."""
+    """Read ``NAME=VALUE`` settings as a query's optional arguments, typed like their defaults.
+
+    A query that runs for one day must be told which.
+    """
     _, _, *optional = inspect.signature(query).parameters.values()
     readers = {each.name: _OPTION_READERS.get(type(each.default), str) for each in optional}
     try:
         pairs = (setting.split("=", 1) for setting in settings)
-        return {name: readers[name](value) for name, value in pairs}
+        options = {name: readers[name](value) for name, value in pairs}
     except (KeyError, ValueError) as error:
         usage = ", ".join(f"{each.name}={each.default}" for each in optional) or "no settings"
         raise ConfigError(f"bad setting ({error}); {query.__name__} takes {usage}") from error
+    for each in optional:
+        if each.default is DEFAULT_RUN_DATE and each.name not in options:
+            raise ConfigError(f"{query.__name__} needs --set {each.name}=YYYY-MM-DD")
+    return options
 
 
 def _outputs(spark: SparkSession, args: argparse.Namespace) -> Outputs:
@@ -138,6 +158,8 @@ def _load_options(args: argparse.Namespace) -> LoadOptions:
         leads_path=args.leads_path,
         leads_table=args.leads_table,
         strict=not args.lenient,
+        require_deliveries=args.require_deliveries,
+        multi_line_crm=args.multi_line_crm,
     )
 
 
@@ -173,6 +195,9 @@ _OPTIONS = {
     "--leads-path": {"help": "default: ROOT/tables/leads_enriched"},
     "--leads-table": {"help": "name of a catalog table to use in place of --leads-path"},
     "--lenient": {"action": "store_true", "help": "quarantine unusable GA4 lines and go on"},
+    "--require-deliveries": {"action": "store_true", "help": "stop a date that lacks a delivery"},
+    "--multi-line-crm": {"action": "store_true", "help": "quoted CRM cells may hold line breaks"},
+    "--users": {"required": True, "help": "text file or folder with one user id per line"},
     "--every": {"help": "keep polling, such as '5 minutes'; default: stop once caught up"},
     "--data-dir": {"required": True, "help": "folder of the warehouse tables"},
     "--inbox-dir": {"help": "folder of the tables that new files land in; default: DATA_DIR"},
@@ -196,15 +221,18 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     leads = ("--leads-path", "--leads-table")
-    loading = ("--rules-path", "--accounts-path", "--crm-path", *leads, "--lenient")
+    switches = ("--lenient", "--require-deliveries", "--multi-line-crm")
+    loading = ("--rules-path", "--accounts-path", *leads, *switches)
     result = ("--output", "--rows")
-    add("daily", _daily, "--root", "--date", *loading)
-    add("backfill", _backfill, "--root", "--from", "--to", *loading)
+    add("daily", _daily, "--root", "--date", "--crm-path", *loading)
+    add("backfill", _backfill, "--root", "--from", "--to", "--crm-path", *loading)
     sessions = add("ingest-sessions", _ingest_sessions, "--root", "--accounts-path", "--lenient")
     sessions.add_argument("--date", **_DATE, action="append", help="may be repeated; default: all")
-    add("ingest-crm", _ingest_crm, "--root", "--date", "--crm-path")
+    add("ingest-crm", _ingest_crm, "--root", "--date", "--crm-path", "--multi-line-crm")
     add("watch-sessions", _watch_sessions, "--root", "--accounts-path", "--every")
-    add("watch-crm", _watch_crm, "--root", "--every")
+    add("watch-crm", _watch_crm, "--root", "--multi-line-crm", "--every")
+    add("watch-uploads", _watch_uploads, "--root", *loading, "--every").set_defaults(crm_path=None)
+    add("erase", _erase, "--root", "--users", *leads, *result)
     add("report", _report, "--root", "--date", *leads, *result)
     add("dead-letters", _dead_letters, "--root", *result)
     add("sql", _sql, "--root", *leads, *result).add_argument("statement")

@@ -8,8 +8,9 @@ from datetime import UTC, datetime
 
 import pytest
 
+from leadloom import workspace
 from leadloom.cli import main
-from leadloom.errors import ConfigError, UnusableInputError
+from leadloom.errors import AbsentDeliveryError, ConfigError, UnusableInputError
 from leadloom.plans.daily import load
 from leadloom.plans.daily.load import LoadOptions, RunReport, run_backfill, run_daily_load
 from leadloom.plans.daily.reports import dead_letters_newest_first, leads_report
@@ -179,6 +180,46 @@ def test_a_restart_ends_like_one_clean_run(spark, landing, outputs, finished, ca
     assert "match rate 60.0%" in caplog.messages[-1]
 
 
+def test_a_killed_run_leaves_nothing_but_its_finished_output(spark, landing, monkeypatch):
+    shared = workspace.shared_folder(spark).removeprefix("file:")
+    shared_before, inputs = files_under(shared).keys(), files_under(landing.root)
+    with monkeypatch.context() as killed, stopping_at(load, "write_dead_letters"):
+        killed.setattr(workspace, "_remove", lambda *_: None)
+        killed.setattr(workspace.ExecutorCache, "__exit__", lambda *_: None)
+        run_daily_load(spark, landing.root, RUN)
+    # The executors end with their application.
+    spark.catalog.clearCache()
+    left = files_under(landing.root).items() ^ inputs.items()
+    assert left and all("leads_enriched" in path.parts for path, _ in left)
+    run_daily_load(spark, landing.root, RUN)
+    assert files_under(shared).keys() == shared_before
+
+
+def test_an_absent_delivery_stops_its_own_date_before_any_write(spark, tmp_path, capsys):
+    landing = Landing(tmp_path, accounts=["north", "south"])
+    landing.crm(CRM_LINES)
+    for account in ("north", "south"):
+        landing.ga4(RUN, [ga4_record("ada")], account)
+        landing.adobe(RUN, [], account)
+    landing.ga4(day(30), [ga4_record("ada")])
+    landing.ga4(day(30), [ga4_record("ada")], "south", name="_hidden.json")
+    landing.adobe(day(30), [], "south")
+    run_daily_load(spark, landing.root, day(30))
+    landing.crm(CRM_LINES[:1])
+    before = files_under(landing.root)
+
+    command = ["daily", "--root", landing.root, "--date", str(day(30)), "--require-deliveries"]
+    assert main(command) == 1
+    assert "2025-03-30: adobe/north, ga4/south" in capsys.readouterr().err
+    assert files_under(landing.root) == before
+
+    with pytest.raises(AbsentDeliveryError) as stopped:
+        run_backfill(spark, landing.root, day(30), RUN, LoadOptions(require_deliveries=True))
+    assert stopped.value.absent == {day(30): ["adobe/north", "ga4/south"]}
+    assert before.items() <= files_under(landing.root).items()
+    assert Outputs(spark, landing.root).leads.read([RUN]).count() == 3
+
+
 def test_a_backfill_gives_each_date_only_its_own_deliveries(spark, landing, finished, tmp_path):
     options = LoadOptions(leads_path=str(tmp_path / "elsewhere"))
     landing.ga4(day(29), [ga4_record("ada")])
@@ -244,6 +285,8 @@ def test_the_command_line_passes_settings_to_a_query(spark, awkward_dir, tmp_pat
     assert rows_of(spark.read.parquet(f"{tmp_path}/out").select("place").distinct()) == [(1,)]
     assert main([*command, "--set", "places=many"]) == 1
     assert "takes places=5" in capsys.readouterr().err
+    assert main(["query", "retargeting_audience", "--data-dir", awkward_dir]) == 1
+    assert "needs --set run_date=" in capsys.readouterr().err
 
 
 def test_the_command_line_explains_a_bad_configuration(spark, tmp_path, capsys):

@@ -8,8 +8,11 @@ from leadloom import bounded
 from leadloom.catalog import QUERIES
 from leadloom.operators.crm import screen
 from leadloom.operators.sessions import decode_ga4_lines
+from leadloom.plans.attribution.journeys import channel_touches
+from leadloom.plans.attribution.multi_touch import campaign_touches
 from leadloom.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, day, rows_of, settings
+from leadloom.workspace import materialize
+from tests.support import assert_same_rows, day, name_of, rows_of, settings
 
 
 @pytest.fixture
@@ -49,6 +52,22 @@ def test_duplicates_are_found_without_gathering_a_crm_ids_rows(spark, small_dir,
     assert "partial_min" in plan and "Window" not in plan
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+@pytest.mark.parametrize("touches", [campaign_touches, channel_touches], ids=name_of)
+def test_visitors_without_a_lead_go_before_the_feeds_one_shuffle(
+    spark, small_dir, plan_of, touches, broadcast_limit
+):
+    warehouse = Warehouse(spark, small_dir)
+    leads = materialize(warehouse.leads())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        thinned = touches(warehouse.sessions(), leads)
+        plan = plan_of(thinned)
+    assert re.findall(r"Location: .*/(\w+)_sessions.parquet", plan) == ["ga4", "adobe"]
+    assert len(re.findall(r"hashpartitioning\(analytics_user_id", plan)) == 1
+    assert plan.index("Exchange") < plan.index("BroadcastHashJoin") and "SortMerge" not in plan
+    assert thinned.join(leads, "analytics_user_id", "left_anti").isEmpty()
+
+
 def test_a_filter_on_decoded_lines_does_not_parse_them_again(spark, small_dir, plan_of):
     decoded = decode_ga4_lines(Warehouse(spark, small_dir).table("ga4_lines"))
     plan = plan_of(decoded.where("reason IS NULL AND sessions > 1"))
@@ -59,6 +78,8 @@ def test_a_filter_on_decoded_lines_does_not_parse_them_again(spark, small_dir, p
     "name",
     [
         "campaign_audience_overlap",
+        "conversion_paths",
+        "deleted_user_erasure",
         "enriched_leads_report",
         "identity_clusters",
         "lookalike_visitors",
