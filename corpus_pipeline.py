@@ -7,6 +7,8 @@ last return the columns that they were given, extra ones included, and no rows g
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.llm.documents import keep_documents, read_table
@@ -15,31 +17,48 @@ from leadloom.llm.language_id import keep_identified, train_model
 from leadloom.llm.mixing import cyclic_weights, mix_sources
 from leadloom.llm.packing import cut_pieces, pack
 from leadloom.llm.simhash import near_duplicates
-from leadloom.workspace import materialize
+from leadloom.session import build_session
+from leadloom.workspace import materialize, remove_work_folders
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or fit no one of the labelled languages."""
+    """Drop the texts that are null, have no letter, or fit no single language of those labelled.
+
+    Rows with a null ``lang`` teach nothing, but are judged like all others.
+    """
     return keep_identified(docs, train_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row per text: that with the smallest id, once even if it is repeated."""
+    """Keep one row per text: that with the smallest id, once even if it is repeated.
+
+    A null text is empty, and a null id comes after all others.
+    """
     return keep_documents(docs, deduplicate(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of close SimHash fingerprints."""
-    return keep_documents(docs, near_duplicates(docs, shingle_words=3, distance=3).where("is_first"))
+    """Keep one row, that with the smallest id, of each group of close SimHash fingerprints.
+
+    All texts without words, null included, are one group. A null id comes after all others.
+    """
+    groups = near_duplicates(docs, shingle_words=3, distance=3)
+    return keep_documents(docs, groups.where("is_first"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources by weights 1, 2, 3, 1, ...; a document is returned as often as it is taken."""
+    """Mix the sources by weights 1, 2, 3, 1, ... and return each row as often as it is taken.
+
+    A null source is the last source, and a text without words is never taken.
+    """
     return mix_sources(docs, cyclic_weights(docs)).rows_of(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every piece of every row with its token ids and its place in a 2048-token sequence."""
+    """Return every piece of every row with its token ids and its place in a 2048-token sequence.
+
+    A repeated row is packed each time, and a null or empty text is just the end id.
+    """
     return pack(cut_pieces(docs, end_id=0)).selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
@@ -58,3 +77,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args(argv)
+    spark = build_session(args.local)
+    try:
+        run(spark, args.data_dir).write.parquet(args.output)
+    finally:
+        remove_work_folders(spark)
+
+
+if __name__ == "__main__":
+    main()
