@@ -52,7 +52,7 @@ class AnchorScheme:
         return self.length + self.shifts + 2
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Return the anchors of all windows that lie within one of the texts between ``offsets``."""
+        """Return the anchors of the windows that lie within a text; ``offsets`` bounds those."""
         words, found = _words_at_every_byte(data), [np.empty(0, ANCHOR)]
         choices = 2 * self.shifts
         beyond_window = 8 * (8 - (self.length - choices + 1))

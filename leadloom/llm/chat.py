@@ -27,7 +27,7 @@ _JUMPS_PER_PASS = 3
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:
-    """Link each message ``(conv_id, turn, role, text)`` to the one it answers, and remove its quotes.
+    """Link each ``(conv_id, turn, role, text)`` to the message it answers, and remove its quotes.
 
     A message answers the earlier original of its least nested quotation that has one; ties take
     the longest quotation, then the latest original. Otherwise it answers the turn before it, and
@@ -43,17 +43,17 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     order = [F.asc_nulls_last("turn"), "role", "text"]
     rows = materialize(with_preceding_sum(rows, "number", F.lit(1), order, ["thread"]))
 
-    tree = rows.select("thread", "number").join(_quoted_originals(rows), ["thread", "number"], "left")
+    message = ["thread", "number"]
+    tree = rows.select(*message).join(_quoted_originals(rows), message, "left")
     tree = materialize(tree.withColumn("parent", F.coalesce("parent", F.col("number") - 1)))
     parents = rows.selectExpr("thread", "number AS parent", "turn AS parent_turn")
     links = salted_lookup(tree, parents, "thread", "parent", spread_by="number")
+    placing = ["parent_turn", "quote_level", "depth", "position"]
     return (
-        rows.join(links, ["thread", "number"])
-        .join(_depth_first(tree), ["thread", "number"])
+        rows.join(links, message)
+        .join(_depth_first(tree), message)
         .withColumn("text", _without_quotes(F.col("text")))
-        .select(
-            "thread.conv_id", "turn", "role", "text", "parent_turn", "quote_level", "depth", "position"
-        )
+        .select("thread.conv_id", "turn", "role", "text", *placing)
     )
 
 
@@ -68,7 +68,8 @@ def format_conversations(
     """
     rendered = F.format_string(turn_format, F.coalesce("role", F.lit("unknown")), "text")
     message = F.struct("position", "turn", "parent_turn", rendered.alias("text"))
-    parts = threaded.groupBy("conv_id", F.expr(f"position DIV {part_messages:d}").alias("part")).agg(
+    part = F.expr(f"position DIV {part_messages:d}").alias("part")
+    parts = threaded.groupBy("conv_id", part).agg(
         F.sort_array(F.collect_list(message)).alias("messages"),
         F.count("quote_level").alias("quote_links"),
     )

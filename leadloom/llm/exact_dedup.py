@@ -97,7 +97,8 @@ def _index_of(digests: DataFrame) -> DataFrame:
     shards = max(2 * shuffle_partitions(digests), digests.count() // SHARD_DIGESTS)
     winners = digests.groupBy("digest").agg(first_key().alias("winner"))
     sharded = winners.withColumn("shard", _shard(shards)).groupBy("shard")
-    return materialize(sharded.applyInArrow(_build_shard, _INDEX).withColumn("shards", F.lit(shards)))
+    index = sharded.applyInArrow(_build_shard, _INDEX)
+    return materialize(index.withColumn("shards", F.lit(shards)))
 
 
 def _decide(digests: DataFrame, docs: DataFrame, history: DataFrame, index: DataFrame) -> DataFrame:
@@ -134,8 +135,8 @@ def _confirmed(claims: DataFrame, docs: DataFrame, history: DataFrame) -> DataFr
 
     salt = F.pmod(F.xxhash64("key"), F.lit(SALTS)).alias("salt")
     repeats = claims.where("key != winner").select("key", "winner", salt).distinct()
-    winners = repeats.select(F.col("winner").alias("key"), "winner", "salt").distinct()
-    repeats, winners = repeats.withColumn("own", F.lit(True)), winners.withColumn("own", F.lit(False))
+    winners = repeats.selectExpr("winner AS key", "winner", "salt", "false AS own").distinct()
+    repeats = repeats.withColumn("own", F.lit(True))
     if history is docs:
         fetched = texts(docs).join(repeats.union(winners), "key")
     else:

@@ -41,8 +41,9 @@ def fingerprints_of(*texts: Column | str, samples: int = SAMPLES) -> Column:
         found = []
         for begin in range(0, len(rows), _ROWS_PER_STEP):
             step = rows.slice(begin, _ROWS_PER_STEP).flatten().fill_null("").dictionary_encode()
-            parts = [signatures(part, samples) for part in sized_slices(step.dictionary, _BATCH_BYTES)]
-            found.append(np.concatenate(parts)[step.indices.to_numpy()])
+            parts = sized_slices(step.dictionary, _BATCH_BYTES)
+            distinct = np.concatenate([signatures(part, samples) for part in parts])
+            found.append(distinct[step.indices.to_numpy()])
         flat = np.concatenate(found).ravel()
         values = binary_array(flat, np.arange(0, len(flat) + 1, samples))
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(values) // len(rows), values)

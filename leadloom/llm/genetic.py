@@ -27,7 +27,7 @@ class Island:
     def founders(self) -> list[np.ndarray]:
         """Start from best-fit decreasing, and from packings that first close bins exactly."""
         unplaced = np.full(len(self.lengths), UNPLACED, np.int32)
-        return [self.best_fit(start) for start in (unplaced, self._exact_bins(), self._exact_bins())]
+        return list(map(self.best_fit, [unplaced, self._exact_bins(), self._exact_bins()]))
 
     def evolve(self, population: list[np.ndarray], generations: int) -> list[np.ndarray]:
         """Breed one child per generation, and return the survivors, best first.
@@ -49,7 +49,7 @@ class Island:
         return [by_cost[cost] for cost in sorted(by_cost)[:POPULATION]]
 
     def cost(self, packing: np.ndarray) -> tuple[int, float]:
-        """Fewer bins are better; then uneven loads, since a nearly empty bin is easy to get rid of."""
+        """Fewer bins are better; then uneven loads, since a nearly empty bin is easily saved."""
         loads = self._loads(packing)
         return len(loads), -float(np.square(loads).sum())
 

@@ -58,7 +58,7 @@ class Block(NamedTuple):
 def text_blocks(html: str) -> list[Block]:
     """Return a page's visible blocks in order, with references decoded and white space tidied."""
     page, at = _Page(), 0
-    html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("﻿"))
+    html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\ufeff"))
     for markup in _MARKUP.finditer(html):
         if markup.start() > at:
             page.add_text(html[at : markup.start()])
@@ -125,7 +125,8 @@ class _Page:
 def _zone(outer: int, tag: str, attributes: str) -> int:
     """Return the flags that hold inside an element."""
     given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    if tag in _UNREAD or "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
+    style = given.get("style", "").replace(" ", "")
+    if tag in _UNREAD or "hidden" in given or "display:none" in style:
         return outer | _HIDDEN
     if tag in _INLINE or tag in ("html", "body"):
         return outer | _LINK if "href" in given else outer

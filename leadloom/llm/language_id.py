@@ -42,7 +42,7 @@ class LanguageModel:
     log_frequencies: np.ndarray
 
     def evidence(self, word: str) -> Sequence[int]:
-        """Return the columns that score a lower-case word: its own, or its longest known n-grams'."""
+        """Return the columns that score a word: its own, or those of its longest known n-grams."""
         if word in self.words:
             return (self.words[word],)
         padded, grams = f" {word} ", self.grams
@@ -104,8 +104,8 @@ def train_model(
         shares = counts.join(F.broadcast(totals), ["lang", "size"]).selectExpr(
             "lang", "size", "feature", "ln(count / total) AS log_frequency"
         )
-        best = shares.orderBy(F.desc("log_frequency"), "size", "feature", "lang").limit(max_features)
-        return _model_from(best.toArrow().to_pandas())
+        ranked = shares.orderBy(F.desc("log_frequency"), "size", "feature", "lang")
+        return _model_from(ranked.limit(max_features).toArrow().to_pandas())
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -93,9 +93,7 @@ class SplittingTree:
             yield pa.record_batch(columns, names=["shard", "number", "block"])
 
 
-def capped_shares(
-    total: float, weights: Sequence[float], caps: Sequence[float]
-) -> list[Fraction]:
+def capped_shares(total: float, weights: Sequence[float], caps: Sequence[float]) -> list[Fraction]:
     """Share ``total`` by weight, and share again what lies above a cap until nothing does."""
     shares = [Fraction(0)] * len(weights)
     weighted = [(Fraction(weight), at) for at, weight in enumerate(weights) if weight]
@@ -106,7 +104,9 @@ def capped_shares(
     return shares
 
 
-def cyclic_weights(docs: DataFrame, pattern: Sequence[float] = (1, 2, 3)) -> dict[str | None, float]:
+def cyclic_weights(
+    docs: DataFrame, pattern: Sequence[float] = (1, 2, 3)
+) -> dict[str | None, float]:
     """Weigh the sources, by code point and with null last, in a repeating pattern."""
     sources = collect_config(docs.select("source").distinct(), "the list of sources")
     return dict(zip(sorted((row.source for row in sources), key=_source_order), cycle(pattern)))
@@ -120,7 +120,7 @@ def mix_sources(
     shards: int | None = None,
     seed: int = 0,
 ) -> Mix:
-    """Mix whole documents to ``share`` of all their words, divided by the weight of each ``source``.
+    """Mix whole documents to ``share`` of all their words, by the weight of each ``source``.
 
     No document is taken more than ``max_repeats`` times. Null is a source like any other, and one
     without a weight gives nothing. Null and empty texts have no words and are not taken. Repeated
@@ -140,14 +140,15 @@ def mix_sources(
     )
     plan = spark.createDataFrame(
         [
-            (source, number, sizes[source], float(target), *divmod(round(target), sizes[source] or 1))
-            for number, (source, target) in enumerate(zip(sources, targets))
+            (name, number, sizes[name], float(target), *divmod(round(target), sizes[name] or 1))
+            for number, (name, target) in enumerate(zip(sources, targets))
         ],
         "planned string, number long, source_size long, target double, passes long, rest long",
     )
     planned = sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["planned"]))
+    planned = planned.drop("source", "planned")
     order = [F.xxhash64(F.lit(seed), "key"), "key"]
-    queued = with_preceding_sum(planned.drop("source", "planned"), "before", "size", order, ["number"])
+    queued = with_preceding_sum(planned, "before", "size", order, ["number"])
     queued = materialize(queued.withColumn("row", F.monotonically_increasing_id()))
 
     block_words = max(BLOCK_WORDS, ceil(sum(targets) / _MAX_BLOCKS))

@@ -49,7 +49,7 @@ def cut_pieces(
 ) -> DataFrame:
     """Encode each ``text``, close it with ``end_id``, and cut it if it is longer than ``capacity``.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit).
+    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian uint32).
     Only a document's first piece may be short. A null or empty text is one piece with the end id.
     Every row is cut on its own, also if it repeats or has no id.
     """
@@ -85,7 +85,7 @@ def pack(
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens, and list each piece's place and checksum."""
+    """Pack all documents into 2048-token sequences, and list each piece's place and checksum."""
     pieces = cut_pieces(read_table(spark, data_dir), end_id=0)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
@@ -112,7 +112,7 @@ def _cut(
 
 
 def _places(items: DataFrame, pool_count: int, capacity: int, search: Search) -> DataFrame:
-    """Return each item's ``offset`` and ``sequence_id``, which is the first item of its sequence."""
+    """Return each item's ``offset`` and ``sequence_id``, the first item of its sequence."""
     members = F.sort_array(F.collect_list(F.struct("item", "length"))).alias("members")
     pool = F.pmod(F.xxhash64("item"), F.lit(pool_count)).alias("pool")
     pools = items.groupBy(pool).agg(members)

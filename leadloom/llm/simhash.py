@@ -50,8 +50,10 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True)
 
 
-def close_links(fingerprints: DataFrame, distance: int = 3, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Return edges ``(a, b)`` that connect the ``fingerprint`` values just as all close pairs do."""
+def close_links(
+    fingerprints: DataFrame, distance: int = 3, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """Return edges ``(a, b)`` that connect the ``fingerprint`` values as all close pairs do."""
     keys = [
         F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(F.lit(mask)))
         for number, mask in enumerate(_key_masks(distance))
@@ -125,7 +127,8 @@ def _verify(distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in batches:
         left, right = batch["left"], batch["right"]
         meeting = np.repeat(np.arange(len(left)), left.value_lengths().to_numpy())
-        starts, counts = right.offsets.to_numpy()[meeting], right.value_lengths().to_numpy()[meeting]
+        starts = right.offsets.to_numpy()[meeting]
+        counts = right.value_lengths().to_numpy()[meeting]
         left, right = left.flatten().to_numpy(), right.values.to_numpy()
         steps = run_bounds(np.cumsum(counts) // _PAIRS_PER_STEP)
         forest = np.empty((2, 0), np.int64)

@@ -133,7 +133,8 @@ class _SuffixSort:
                 bounds = run_bounds(hashes >> 32)
                 block = np.full(len(bounds) - 1, batch["block"][row].as_py())
                 low_halves = binary_array(hashes.astype("<u4"), bounds)
-                yield pa.record_batch([block, hashes[bounds[:-1]] >> 32, low_halves], schema=_HASHES)
+                buckets = hashes[bounds[:-1]] >> 32
+                yield pa.record_batch([block, buckets, low_halves], schema=_HASHES)
 
     def sorted_runs(self, block: pa.Table, shared: pa.Table) -> pa.Table:
         """Sort the suffixes of a block that may have a match, and make a run for each range."""
@@ -196,9 +197,9 @@ class _SuffixSort:
             repeats = _after_earliest(owners[rows], classes)
             lost, unsure = rows[repeats], rows[~repeats & at_end[rows]]
             found.append((lost, at[lost] - shift, at[lost] - shift + length))
-            stretches = (at[unsure, None] - shift + [0, length]).astype("<u4")
-            windows = self.scheme.windows(keys[unsure], shift)
-            columns = [blocks[origin[unsure]], _per_row(stretches), _per_row(windows), owners[unsure]]
+            stretches = _per_row((at[unsure, None] - shift + [0, length]).astype("<u4"))
+            windows = _per_row(self.scheme.windows(keys[unsure], shift))
+            columns = [blocks[origin[unsure]], stretches, windows, owners[unsure]]
             findings.append(pa.table(columns, schema=_FINDINGS))
 
         rows, begins, ends = map(np.concatenate, zip(*found))
@@ -215,7 +216,9 @@ class _SuffixSort:
         return (hashes % np.uint64(self.buckets << 32)).astype(np.int64)
 
 
-def _plan_sort(blocks: DataFrame, scheme: AnchorScheme, block_bytes: int, tasks: int) -> _SuffixSort:
+def _plan_sort(
+    blocks: DataFrame, scheme: AnchorScheme, block_bytes: int, tasks: int
+) -> _SuffixSort:
     """Choose ranges that each get at most about one block's worth of suffixes.
 
     The splitters are broadcast, so their number is bounded. A corpus that needs more ranges is
@@ -267,7 +270,7 @@ def _shared_hashes(sent: pa.Table) -> pa.Table:
 
 
 def _may_match(hashes: np.ndarray, texts: np.ndarray, shared: pa.Table) -> np.ndarray:
-    """Mark the anchors whose hash also occurs in another text of this block, or in another block."""
+    """Mark the anchors whose hash also occurs in another text, of this block or of any other."""
     low_halves, bounds = _unpack(shared["hashes"], "<u4")
     elsewhere = np.repeat(shared["bucket"].to_numpy() << 32, np.diff(bounds)) | low_halves
     distinct, classes = np.unique(hashes, return_inverse=True)
@@ -290,9 +293,10 @@ def _cut_out(block: pa.Table, repeats: pa.Table) -> pa.Table:
     pieces = np.diff(np.concatenate([[0], spans.ravel(), [len(data)]]))
     kept = data[np.repeat(np.arange(len(pieces)) % 2 == 0, pieces)]
     removed = np.bincount(text, ends - begins, len(doc_ids)).astype(np.int64)
+    in_text = [begins - offsets[text], ends - offsets[text]]
     listed = pa.ListArray.from_arrays(
         offsets_of(np.bincount(text, minlength=len(doc_ids))).astype(np.int32),
-        pa.StructArray.from_arrays([begins - offsets[text], ends - offsets[text]], ["begin", "end"]),
+        pa.StructArray.from_arrays(in_text, ["begin", "end"]),
     )
     columns = [doc_ids, np.diff(offsets), listed, binary_array(kept, offsets - offsets_of(removed))]
     return pa.table(columns, names=["doc_id", "n_bytes", "spans", "kept"])

@@ -54,6 +54,10 @@ _INDEX = pa.schema(
         "plane_bytes": pa.list_(pa.int32()),
     }
 )
+_READS = (
+    "documents array<struct<doc_id long, start long, first long, n_tokens long>>, "
+    "chunks array<struct<file string, byte_offset long, first long, plane_bytes array<int>>>"
+)
 
 
 def compress_planes(ids: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[bytes]:
@@ -119,11 +123,7 @@ class TokenStore:
         """
         wanted = self.documents() if documents is None else documents
         by_shard = wanted.groupBy("shard").cogroup(self.chunks().groupBy("shard"))
-        reads = by_shard.applyInArrow(
-            _plan_reads,
-            "documents array<struct<doc_id long, start long, first long, n_tokens long>>, "
-            "chunks array<struct<file string, byte_offset long, first long, plane_bytes array<int>>>",
-        )
+        reads = by_shard.applyInArrow(_plan_reads, _READS)
         # A read is a short row that stands for much work, so Spark must not merge these tasks.
         reads = reads.repartition(shuffle_partitions(reads), F.col("documents")[0]["start"])
         fetch = partial(_fetch, self._shards())
@@ -213,8 +213,8 @@ def _plan_reads(documents: pa.Table, chunks: pa.Table) -> pa.Table:
         rows = pa.StructArray.from_arrays(columns, table.column_names)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), rows)
 
-    chunk_bounds = offsets_of(list(map(len, needed)))
-    return pa.table({"documents": listed(documents, bounds), "chunks": listed(chunks, chunk_bounds)})
+    chunk_lists = listed(chunks, offsets_of(list(map(len, needed))))
+    return pa.table({"documents": listed(documents, bounds), "chunks": chunk_lists})
 
 
 def _fetch(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,7 +52,7 @@ class Encoder:
     def documents(
         self, batches: Iterable[pa.RecordBatch], end_id: int
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Yield slices of rows, the ids of their ``text`` each closed by ``end_id``, and offsets."""
+        """Yield slices of rows, their texts' ids, each closed by ``end_id``, and the offsets."""
         for batch in sized_batches(batches, "text", BATCH_BYTES):
             ids, offsets = self.encode(batch["text"])
             yield batch, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -135,7 +135,7 @@ class Encoder:
 
     @cached_property
     def _opens_word(self) -> np.ndarray | None:
-        """For each byte, whether a space before it surely begins a token; None if that is unknown."""
+        """For each byte, whether a space before it surely begins a token, if that is known."""
         setup = json.loads(self._definition)
         splitter, model, added = setup["pre_tokenizer"] or {}, setup["model"], setup["added_tokens"]
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}

@@ -41,7 +41,7 @@ def odd_pairs():
         (None, prose(6, 40)),
         (None, prose(8, 40)),
         (None, None),
-        (-7, "Zoë’s 🙂 İstanbul x  y  \n <|endoftext|> it's 12,5\x00 　 日本語 "),
+        (-7, "Zoë’s 🙂 İstanbul\xa0x \u2003y  \n <|endoftext|> it's 12,5\x00 \u3000 日本語 "),
         (2**62, prose(1, 60)),
     ]
 

@@ -24,11 +24,12 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     assert mixed != unlike and all(count <= 3 * unlike[n] for n, count in mixed.items())
     assert {row.key for row in results[3]} == {"extra"}
 
-    library = tokenizer()
-    wanted = [n for r in results[3] for n in [*library.encode(r.text, add_special_tokens=False).ids, 0]]
+    encoded = tokenizer().encode_batch([row.text for row in results[3]], add_special_tokens=False)
+    wanted = [token for each in encoded for token in [*each.ids, 0]]
     packed = np.frombuffer(b"".join(row.ids for row in results[4]), "<u4")
     assert Counter(packed.tolist()) == Counter(wanted)
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
-    assert corpus_pipeline.run(spark, stored(documents(spark, []), tmp_path)).collect() == []
+    corpus_pipeline.main([stored(documents(spark, []), tmp_path), f"{tmp_path}/packed"])
+    assert spark.read.parquet(f"{tmp_path}/packed").collect() == []

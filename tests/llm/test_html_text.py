@@ -63,9 +63,11 @@ def test_layouts_that_the_labelled_table_does_not_hold():
         f"<div id=cookie-bar>{OTHER}</div><article><header><h1>Title</h1></header><p>{LONG}"
         f"<div class='ad-slot'>{OTHER}</div><p>End.<form><label>{OTHER}</label></form>"
         f"<section id=comments><article><p>{OTHER}</article></section></article><p>{OTHER}",
-        f"<div>{MENU}</div><div class=post-body><h1>Title</h1>{LONG}<p>End.</div><div>{OTHER}</div>",
+        f"<div>{MENU}</div><div class=post-body><h1>Title</h1>{LONG}<p>End.</div>"
+        f"<div>{OTHER}</div>",
         f"<form><nav>{MENU}</nav><main><h2>Title</h2><p>{LONG}<p>End.</main>{OTHER}</form>",
-        f"<ul>{MENU}</ul><h1>Title</h1><p>{LONG}</p><p>End.</p><ul>{MENU}</ul><p>All rights reserved",
+        f"<ul>{MENU}</ul><h1>Title</h1><p>{LONG}</p><p>End.</p>"
+        f"<ul>{MENU}</ul><p>All rights reserved",
     ]
     assert main_texts(pages, train_classifier()) == [f"Title\n{LONG}\nEnd."] * len(pages)
 

@@ -60,7 +60,8 @@ def test_odd_rows_and_no_rows(spark, model):
         assert 0 < row.score <= 1 if has_letter else row.score == 0
     kept = keep_identified(docs, model)
     assert kept.schema == docs.schema
-    assert same_rows(kept.select("doc_id", "text").collect(), [r[:2] for r in rows if r.score >= 0.5])
+    confident = [row[:2] for row in rows if row.score >= 0.5]
+    assert same_rows(kept.select("doc_id", "text").collect(), confident)
     assert identify(documents(spark, []), model).collect() == []
 
 

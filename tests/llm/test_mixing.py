@@ -6,7 +6,13 @@ import pytest
 
 from leadloom.errors import ConfigError
 from leadloom.llm.documents import read_table
-from leadloom.llm.mixing import SplittingTree, capped_shares, cyclic_weights, mix_sources, source_mix
+from leadloom.llm.mixing import (
+    SplittingTree,
+    capped_shares,
+    cyclic_weights,
+    mix_sources,
+    source_mix,
+)
 from tests.llm.support import DOCUMENTS, documents, odd_pairs, same_rows, stored
 
 

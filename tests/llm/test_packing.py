@@ -31,7 +31,7 @@ def count_gapless_sequences(rows, capacity):
 
 
 def triplets(count):
-    """Lengths that fill ``count`` bins of 1000 exactly, and that best-fit decreasing packs badly."""
+    """Lengths that fill ``count`` bins of 1000 exactly, but not by best-fit decreasing."""
     random = np.random.default_rng(1)
     first, second = random.integers(380, 490, count), random.integers(250, 260, count)
     return np.concatenate([first, second, 1000 - first - second]).astype(np.int32)

@@ -27,7 +27,8 @@ def groups_of(nodes, edges):
 
 def close_groups(values, distance=3):
     pairs = combinations(set(values), 2)
-    return groups_of(values, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    close = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    return groups_of(values, close)
 
 
 def brute_force(pairs):

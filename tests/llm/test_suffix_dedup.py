@@ -52,7 +52,7 @@ def test_the_loser_tree_merges_front_coded_runs(runs):
     rows, common, origin = merge_runs([read_run(run, 4) for run in coded], 4)
     assert list(map(bytes, rows)) == sorted(sum(runs, []))
     assert common.tolist() == common_lengths(rows).tolist()
-    assert [list(map(bytes, rows[origin == n])) for n in range(len(runs))] == list(map(sorted, runs))
+    assert all(list(map(bytes, rows[origin == n])) == sorted(run) for n, run in enumerate(runs))
 
 
 def test_the_loser_tree_does_not_look_at_known_prefixes():

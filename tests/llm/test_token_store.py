@@ -17,7 +17,7 @@ from tests.llm.support import documents, id_order, odd_pairs, prose, tokenizer
 
 LIBRARY = tokenizer()
 ENCODER = Encoder(LIBRARY.to_str())
-FRAGMENTS = [*" \n\t\x1c\x85\xa0 　'sa1.é日🙂<", "  ", " the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0\u2003\u3000'sa1.é日🙂<", "  ", " the", "'ll", "<|endoftext|>"]
 
 
 def ids_of(text, library=LIBRARY):
@@ -93,5 +93,5 @@ def test_no_documents_give_an_empty_store(spark, tmp_path):
 
 def test_the_checksums_of_the_sample_corpus(spark, small_dir):
     pairs = read_table(spark, small_dir).select("doc_id", "text").collect()
-    expected = [(n, start, len(ids) // 4, zlib.crc32(ids)) for n, start, ids in in_store_order(pairs)]
+    expected = [(n, at, len(ids) // 4, zlib.crc32(ids)) for n, at, ids in in_store_order(pairs)]
     assert sorted(map(tuple, stored_token_ids(spark, small_dir).collect())) == expected
