@@ -35,9 +35,9 @@ def run_counters(
 ) -> DataFrame:
     """The ten counters of each run as ``processing_date``, ``namespace``, ``name`` and ``value``.
 
-    ``feed_sizes`` holds partial row counts in a column per feed. It and the enriched ``leads`` carry
-    their ``processing_date``; the ``screened`` CRM rows are the same for every run. Duplicates
-    passed validation, so they are not discards.
+    ``feed_sizes`` holds partial row counts in a column per feed. It and the enriched ``leads``
+    carry their ``processing_date``; the ``screened`` CRM rows are the same for every run.
+    Duplicates passed validation, so they are not discards.
     """
     is_valid = is_accepted() | (F.col("reason") == DUPLICATE)
     crm_counts = {"crm/records_processed": is_valid, "crm/records_discarded": ~is_valid}

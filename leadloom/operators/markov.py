@@ -68,7 +68,7 @@ def _solve_block(chain: pa.Table, block: pa.Table) -> pa.Table:
 
 
 def _shortened(chain: pa.Table, kept: set[int]) -> dict[int, dict[int | None, float]]:
-    """Bypass states, those with the fewest ways through first, while that keeps the chain sparse."""
+    """Bypass states, those with the fewest ways through first, while the chain stays sparse."""
     onward, inward = defaultdict(dict), defaultdict(set)
     for source, target, weight in zip(*(column.to_pylist() for column in chain.columns)):
         onward[source][target] = weight

@@ -62,7 +62,7 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_touches(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """The distinct users, days and channels, thinned to about those of ``leads`` before the shuffle."""
+    """The distinct users, days and channels, first thinned to about those of ``leads``."""
     return (
         probable_members(sessions.where(has_user() & is_filled("source_medium")), leads, USER)
         .where(has_day())

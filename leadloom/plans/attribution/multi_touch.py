@@ -53,7 +53,7 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_touches(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """The distinct users, days and campaigns, thinned to about those of ``leads`` before the shuffle."""
+    """The distinct users, days and campaigns, first thinned to about those of ``leads``."""
     tagged = probable_members(sessions.where(has_user() & has_campaign()), leads, USER)
     return tagged.where(has_day()).select(USER, "day", "campaign_name").distinct()
 

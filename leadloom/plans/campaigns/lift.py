@@ -1,4 +1,4 @@
-"""What a campaign adds: conversions of the open leads who saw it, against like leads who did not."""
+"""What a campaign adds: conversions of open leads who saw it, against like leads who did not."""
 
 from __future__ import annotations
 
@@ -50,6 +50,7 @@ def campaign_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     strata = cases.groupBy("period", "status").agg(
         F.sum("cases").alias("all_cases"), F.sum("converts").alias("all_converts")
     )
+    totals = ["exposed", "controls", "converted", "expected"]
     return (
         cases.join(exposures, [USER, "period"])
         .groupBy("campaign_name", "period", "status")
@@ -59,6 +60,6 @@ def campaign_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("controls > 0")
         .withColumn("expected", F.expr("(all_converts - converted) / controls * exposed"))
         .groupBy("campaign_name")
-        .agg(*(F.sum(name).alias(name) for name in ("exposed", "controls", "converted", "expected")))
+        .agg(*(F.sum(name).alias(name) for name in totals))
         .withColumn("lift", F.try_divide("converted", "expected"))
     )

@@ -119,9 +119,11 @@ def backfill_dates(
 
 
 def absent_deliveries(
-    run_dates: Sequence[date], accounts: Collection[str], delivered: Container[tuple[str, str, date]]
+    run_dates: Sequence[date],
+    accounts: Collection[str],
+    delivered: Container[tuple[str, str, date]],
 ) -> dict[date, list[str]]:
-    """Name, as ``feed/account``, what each date lacks of the ``delivered`` feed, account and date."""
+    """Name, as ``feed/account``, the deliveries of each date that are not in ``delivered``."""
     expected = sorted(product(FEEDS, set(accounts)))
     lacking = {
         day: [f"{feed}/{name}" for feed, name in expected if (feed, name, day) not in delivered]

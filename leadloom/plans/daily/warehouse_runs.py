@@ -92,7 +92,7 @@ def leads_backfill(
 
 
 def reload_delivery_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload all dates under the newest rules, and show which keep their rows for lack of a delivery.
+    """Reload all dates under the newest rules, except those that lack a delivery.
 
     The table is first loaded under the oldest rules, for the listed accounts that use both feeds.
     """

@@ -131,7 +131,8 @@ class KeyedTable:
         dealt = both.withColumn("_bucket", self._bucket(count)).repartition("_bucket")
         current = last_per_key(dealt, ["_bucket", *self.key], "_commit")
         path = f"{self.path}/data/{folder}"
-        current.sortWithinPartitions("_bucket", *self.key).write.partitionBy("_bucket").parquet(path)
+        ordered = current.sortWithinPartitions("_bucket", *self.key)
+        ordered.write.partitionBy("_bucket").parquet(path)
 
         written = self.spark.read.schema(struct(_commit=LONG, _bucket=LONG)).parquet(path)
         kept = {at: parts for at, parts in enumerate(before.buckets) if at not in folded}

@@ -14,7 +14,7 @@ from leadloom.workspace import Scratch, materialize
 def numbered_records(
     scan: DataFrame, columns: Sequence[Column], scratch: Scratch = None
 ) -> DataFrame:
-    """Return ``line_id``, ``file_name``, ``line_no`` and ``columns`` for each record of a file scan.
+    """Return ``line_id``, ``file_name``, ``line_no`` and ``columns`` for each scanned record.
 
     ``line_no`` counts from 1 in each file and ``line_id`` over all files in name order. Every file
     split numbers its own records; only one row per split is brought together to add offsets. The

@@ -10,7 +10,8 @@ from tests.support import adobe_record, assert_same_rows, crm_row, day, ga4_reco
 
 def visit(user, visited, campaign=None, loaded=None, account="north", **other):
     """A GA4 row; ``visited`` and ``loaded`` are numbers for :func:`day`."""
-    folder = {"folder_account": account, "load_date": day(visited + 1 if loaded is None else loaded)}
+    loaded = visited + 1 if loaded is None else loaded
+    folder = {"folder_account": account, "load_date": day(loaded)}
     return {**folder, **ga4_record(user, str(day(visited)), campaign, **other)}
 
 
@@ -175,8 +176,6 @@ def test_exposure_runs_from_a_snapshot_up_to_but_not_including_the_next(report):
         for n, (user, taken, status) in enumerate(weeks)
     ]
     seen = {"on": 3, "inside": 9, "next": 10, "before": 2, "alone": 5}
-    tables = {"ga4_sessions": [visit(*pair, "c") for pair in seen.items()] * 2}
-    assert_same_rows(
-        report("campaign_conversion_lift", crm_history=history, campaigns=[("c", "mail")], **tables),
-        [("c", 2, 3, 1, 2 / 3, 1.5)],
-    )
+    visits = [visit(*pair, "c") for pair in seen.items()] * 2
+    tables = {"crm_history": history, "ga4_sessions": visits, "campaigns": [("c", "mail")]}
+    assert_same_rows(report("campaign_conversion_lift", **tables), [("c", 2, 3, 1, 2 / 3, 1.5)])
