@@ -28,6 +28,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 LONGEST_GRAM = 5
 
+# A longer run of letters teaches only its n-grams.
+LONGEST_WORD = 64
+
 _WORD = r"\p{L}[\p{L}\p{M}]*"
 _BATCH_BYTES = 4 << 20
 
@@ -86,15 +89,16 @@ def train_model(
         "lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("word")
     )
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    starts = F.sequence(F.lit(1), F.length(padded) - F.col("size") + 1)
-    grams = F.transform(starts, lambda at: padded.substr(at, F.col("size")))
-    features = F.when(F.col("size") == 0, F.array("word")).otherwise(grams)
+    grams = [
+        F.regexp_extract_all(padded, F.lit(f"(?=(.{{{size}}}))"))
+        for size in range(1, LONGEST_GRAM + 1)
+    ]
+    itself = F.when(F.length("word") <= LONGEST_WORD, F.array("word"))
     counts = (
         words.groupBy("lang", "word")
         .count()
-        .withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_GRAM))))
-        .where(F.col("size") <= F.length(padded))
-        .withColumn("feature", F.explode(features))
+        .select("lang", "count", F.posexplode(F.array(itself, *grams)).alias("size", "features"))
+        .select("lang", "count", "size", F.explode("features").alias("feature"))
         .groupBy("lang", "size", "feature")
         .agg(F.sum("count").alias("count"))
     )

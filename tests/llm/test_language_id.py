@@ -77,6 +77,12 @@ def test_the_sample_is_bounded_for_each_language(spark):
     assert "rare" in model.words and len(model.words) == 11
 
 
+def test_a_text_that_is_one_endless_word_is_learned_by_its_n_grams(spark):
+    model = train_model(labelled(spark, [("x", "ab" * 150_000), ("y", "𐐨c")]))
+    assert list(model.words) == ["𐐨c"] and {"ababa", " 𐐨c "} <= model.grams.keys()
+    assert model.predict(["ba" * 150_000])[0]["lang_pred"].as_py() == "x"
+
+
 def test_held_out_labels_are_not_learned(spark, tmp_path):
     rows = [(n, prose(n, 30), "leak" if is_held_out(n) else "aa", "s", 0) for n in range(20)]
     folder = stored(spark.createDataFrame(rows, DOCUMENTS), tmp_path)
