@@ -56,7 +56,11 @@ class LanguageModel:
         return [grams[letter] for letter in word if letter in grams]
 
     def predict(self, texts: list[str]) -> pa.StructArray:
-        """Return ``lang_pred`` and ``score`` for each text."""
+        """Return ``lang_pred`` and ``score`` for each text.
+
+        The score is the winner's chance among the languages, times the share of the words that gave
+        any evidence. A text in a script that was never learned thus scores 0.
+        """
         find = regex.compile(_WORD).findall
         per_text = [find(text.lower()) if self.languages else [] for text in texts]
         sizes = np.array(list(map(len, per_text)))
@@ -66,12 +70,14 @@ class LanguageModel:
             columns += known
             counts.append(len(known))
 
-        word_scores = _means(self.log_frequencies, np.array(columns, int), np.array(counts, int))
+        columns, counts = np.array(columns, int), np.array(counts, int)
+        word_scores = _means(self.log_frequencies, columns, counts)
         # Words are not independent, so the evidence is taken to grow with the root of their number.
         scores = _means(word_scores, word_numbers, sizes) * np.sqrt(sizes)
-        chance = 1 / np.exp(scores - scores.max(0)).sum(0)
+        (covered,) = _means(np.array([counts > 0]), word_numbers, sizes)
+        score = covered / np.exp(scores - scores.max(0)).sum(0)
         names = np.array([*self.languages, UNDETERMINED], object)
-        answers = [names[np.where(sizes, scores.argmax(0), -1)], np.where(sizes, chance, 0.0)]
+        answers = [names[np.where(sizes, scores.argmax(0), -1)], score]
         return pa.StructArray.from_arrays(answers, ["lang_pred", "score"])
 
 

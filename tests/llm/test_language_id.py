@@ -40,7 +40,7 @@ def test_known_words_come_first_and_unseen_ones_back_off(spark):
     assert scores.tolist() == pytest.approx([math.log(1 / 4), 0])
     assert model.predict(["MILL", "ж"]).to_pylist() == [
         {"lang_pred": "y", "score": pytest.approx(0.8)},
-        {"lang_pred": "x", "score": 0.5},
+        {"lang_pred": "x", "score": 0},
     ]
 
 
