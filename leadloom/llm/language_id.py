@@ -22,6 +22,7 @@ from leadloom.bounded import collect_if_small
 from leadloom.errors import UnusableInputError
 from leadloom.llm.arrays import sized_slices
 from leadloom.llm.documents import read_table, whole_text
+from leadloom.llm.sharing import broadcast_with_code
 from leadloom.workspace import materialize, scratch_folder
 
 UNDETERMINED = "und"
@@ -183,7 +184,7 @@ def _means(scores: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> np.nd
 
 
 def _guess(spark: SparkSession, model: LanguageModel) -> Column:
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast_with_code(spark, model)
 
     @F.arrow_udf("lang_pred string, score double")
     def language_of(texts: pa.Array) -> pa.Array:

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from leadloom import files
 from leadloom.errors import ConfigError
 from leadloom.llm.arrays import binary_array, flat_bytes, offsets_of, sized_batches, stretch_indexes
+from leadloom.llm.sharing import broadcast_with_code
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 BATCH_BYTES = 2 << 20
@@ -34,7 +35,7 @@ def load_encoder(spark: SparkSession, path: str | None = None) -> Broadcast[Enco
         if "TOKENIZER_DIR" not in os.environ:
             raise ConfigError("name a tokenizer file, or set TOKENIZER_DIR")
         path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_TOKENIZER}"
-    return spark.sparkContext.broadcast(Encoder(files.read_document(spark, path)))
+    return broadcast_with_code(spark, Encoder(files.read_document(spark, path)))
 
 
 class Encoder:
