@@ -13,11 +13,15 @@ MAX_CONFIG_ROWS = 100_000
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a stored one rests on its files' sizes."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a stored table, uncompressed, and tell whether every executor may hold a copy."""
     # What the sizes of its files already rule out is not worth reading.
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate > MAX_BROADCAST_BYTES and table.inputFiles():
+    if estimated_bytes(table) > MAX_BROADCAST_BYTES and table.inputFiles():
         return False
     size = table.agg(F.expr("sum(octet_length(to_json(struct(*))))")).first()[0]
     return (size or 0) <= MAX_BROADCAST_BYTES
