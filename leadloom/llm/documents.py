@@ -5,10 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.bounded import estimated_bytes
+
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read the table ``NAME.parquet`` of a corpus folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read the table ``NAME.parquet`` of a corpus folder.
+
+    A small table of few files has too few row groups to keep all cores busy, so it is dealt out.
+    """
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if estimated_bytes(table) <= _ROW_GROUP_BYTES and len(table.inputFiles()) < cores:
+        return table.repartition(cores)
+    return table
 
 
 def whole_text() -> Column:
