@@ -124,6 +124,8 @@ def _key_masks(distance: int) -> list[int]:
 
 
 def _verify(distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield one forest per task. It does not depend on row order, so a retry gives the same."""
+    forests = [np.empty((2, 0), np.int64)]
     for batch in batches:
         left, right = batch["left"], batch["right"]
         meeting = np.repeat(np.arange(len(left)), left.value_lengths().to_numpy())
@@ -131,13 +133,12 @@ def _verify(distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         counts = right.value_lengths().to_numpy()[meeting]
         left, right = left.flatten().to_numpy(), right.values.to_numpy()
         steps = run_bounds(np.cumsum(counts) // _PAIRS_PER_STEP)
-        forest = np.empty((2, 0), np.int64)
         for step in map(slice, steps, steps[1:]):
             a = np.repeat(left[step], counts[step])
             b = right[stretch_indexes(starts[step], counts[step])]
             close = np.bitwise_count((a ^ b).view(np.uint64)) <= distance
-            forest = _spanning_forest(np.hstack([forest, [a[close], b[close]]]))
-        yield pa.record_batch(list(forest), names=["a", "b"])
+            forests.append(_spanning_forest(np.stack([a[close], b[close]])))
+    yield pa.record_batch(list(_spanning_forest(np.hstack(forests))), names=["a", "b"])
 
 
 def _spanning_forest(edges: np.ndarray) -> np.ndarray:
