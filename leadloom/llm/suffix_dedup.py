@@ -224,12 +224,15 @@ def _plan_sort(
     The splitters are broadcast, so their number is bounded. A corpus that needs more ranges is
     sorted in several lanes, by the hash of the core, which is the same for suffixes that match.
     """
-    size = blocks.agg(F.sum("size")).first()[0] or 0
-    ranges = max(2 * tasks, -(-size // block_bytes))
+    size, offered = blocks.agg(F.sum("size"), F.sum(F.size("sample"))).first()
+    ranges = max(2 * tasks, -(-(size or 0) // block_bytes))
     lanes = -(-ranges // MAX_SPLITTERS)
     per_lane = -(-ranges // lanes)
-    sample = blocks.select(F.explode("sample").alias("key")).distinct()
-    sample = sample.orderBy(F.xxhash64("key")).limit(SAMPLES_PER_RANGE * per_lane)
+    wanted = SAMPLES_PER_RANGE * per_lane
+    # Thinning first keeps what all tasks together send near the number wanted.
+    sample = blocks.select(F.explode("sample").alias("key"))
+    sample = sample.where(F.pmod(F.xxhash64("key"), F.lit(offered or 1)) < 2 * wanted)
+    sample = sample.distinct().orderBy(F.xxhash64("key")).limit(wanted)
     keys = flat_bytes(sample.toArrow()["key"].combine_chunks())[0].reshape(-1, scheme.width)
     keys = np.sort(as_strings(keys))
     splitters = keys[np.unique(np.arange(per_lane) * len(keys) // per_lane)[1:]]
