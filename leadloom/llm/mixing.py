@@ -108,7 +108,8 @@ def cyclic_weights(
     docs: DataFrame, pattern: Sequence[float] = (1, 2, 3)
 ) -> dict[str | None, float]:
     """Weigh the sources, by code point and with null last, in a repeating pattern."""
-    sources = collect_config(docs.select("source").distinct(), "the list of sources")
+    distinct = docs.select(F.col("source").cast("string")).distinct()
+    sources = collect_config(distinct, "the list of sources")
     return dict(zip(sorted((row.source for row in sources), key=_source_order), cycle(pattern)))
 
 
