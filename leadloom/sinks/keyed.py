@@ -82,7 +82,8 @@ class KeyedTable:
         """
         commit = self._latest()
         count = len(commit.buckets)
-        wanted = range(count) if matching is None else self._rows_per_bucket(matching, count)
+        has_choice = matching is not None and count > 1
+        wanted = self._rows_per_bucket(matching, count) if has_choice else range(count)
         rows = self._versions(commit, wanted)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
@@ -98,23 +99,29 @@ class KeyedTable:
         if batch is not None and self.has_applied(batch):
             return False
         latest = self._latest()
-        self._advance(replace(latest, batch=batch, notes=latest.notes | (notes or {})), rows)
+        changed = replace(self._with_rows(latest, rows), notes=latest.notes | (notes or {}))
+        if changed != latest or batch is not None:
+            self._publish(replace(changed, batch=batch))
         return True
 
     def reset(self, rows: DataFrame, notes: dict) -> None:
         """Make ``rows`` and ``notes`` the table's whole content, in one commit."""
-        self._advance(_Commit(self._latest().number, notes=notes), rows)
+        self._publish(self._with_rows(_Commit(self._latest().number, notes=notes), rows))
 
-    def _advance(self, before: _Commit, rows: DataFrame) -> None:
+    def _with_rows(self, before: _Commit, rows: DataFrame) -> _Commit:
         number = before.number + 1
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
         with scratch_folder(self.spark) as scratch:
             rows = materialize(rows, scratch).withColumn("_commit", F.lit(number).cast(LONG))
             buckets = self._write(before, rows, f"{number:09d}-{uuid.uuid4().hex[:12]}")
-        if before.batch is not None:
-            files.write_document(self.spark, self._claim(before.batch), json.dumps(number))
-        commit = replace(before, number=number, buckets=buckets)
-        files.write_document(self.spark, self._log_entry(number), json.dumps(asdict(commit)))
+        return replace(before, buckets=buckets)
+
+    def _publish(self, state: _Commit) -> None:
+        """Make a state the next commit."""
+        commit = replace(state, number=state.number + 1)
+        if commit.batch is not None:
+            files.write_document(self.spark, self._claim(commit.batch), json.dumps(commit.number))
+        files.write_document(self.spark, self._log_entry(commit.number), json.dumps(asdict(commit)))
 
     def _write(self, before: _Commit, rows: DataFrame, folder: str) -> list[dict[str, int]]:
         """Write the rows, with the buckets that are due for folding, and return the new layout."""

@@ -19,6 +19,7 @@ from tests.support import (
     assert_same_rows,
     crm_row,
     day,
+    files_under,
     ga4_record,
     name_of,
     rows_of,
@@ -91,7 +92,10 @@ def test_the_latest_edit_wins_across_correction_batches(spark, warehouse, tmp_pa
     leads.store_base(warehouse.table("crm_leads"))
     leads.merge(edits.where("correction_id > 60"))
     leads.merge(edits.where("correction_id <= 60"))
+    before = files_under(tmp_path)
+    assert not leads.store_base(warehouse.table("crm_leads"))
     leads.merge(edits)
+    assert files_under(tmp_path) == before
 
     statement = statement_for(corrections.crm_corrections_merge)
     assert_matches_statement(leads.read(), warehouse.data_dir, statement)
