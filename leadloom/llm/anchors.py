@@ -65,7 +65,7 @@ class AnchorScheme:
             ranks = (scramble(grams).astype(np.uint32) & 0xFFFF0000) | places
             lowest = _sliding_minimum(ranks, choices) & 0xFFFF
             at = np.where(lowest - places[:count] < self.shifts, lowest, lowest - self.shifts)
-            found.append(self._within_texts(at, begin, offsets))
+            found.append(self._thinned(self._within_texts(at, begin, offsets), data, words))
         return np.concatenate(found)
 
     def core_hashes(self, data: np.ndarray, anchors: np.ndarray) -> np.ndarray:
@@ -77,8 +77,9 @@ class AnchorScheme:
 
     def keys(self, data: np.ndarray, anchors: np.ndarray) -> np.ndarray:
         """Return the anchors' sort keys as rows, with zeros where none of their windows reaches."""
-        padded = np.pad(data, (self.shifts, self.length))
-        around = sliding_window_view(padded, self.shifts + self.length)[anchors["at"]]
+        begin, end = anchors["first"].min(initial=len(data)), anchors["last"].max(initial=0)
+        padded = np.pad(data[begin : end + self.length], (self.shifts, self.length))
+        around = sliding_window_view(padded, self.shifts + self.length)[anchors["at"] - begin]
         least = (anchors["at"] - anchors["last"]).astype(np.uint8)[:, None]
         most = (anchors["at"] - anchors["first"]).astype(np.uint8)[:, None]
         steps = np.arange(self.length, dtype=np.int16)
@@ -116,6 +117,25 @@ class AnchorScheme:
         anchors["last"] = np.minimum(begin + bounds[1:] - 1, offsets[text + 1] - self.length)
         return anchors[anchors["first"] <= anchors["last"]]
 
+    def _thinned(self, anchors: np.ndarray, data: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Leave out most anchors of a stretch like ``aaaa``, which has one in every period.
+
+        An anchor between two with its key tells nothing new, as long as those that are kept lie
+        close enough for their windows to overlap.
+        """
+        at, reach = anchors["at"], self.length // 2
+        heads = words[at]
+        inner = 1 + np.flatnonzero((heads[:-2] == heads[1:-1]) & (heads[1:-1] == heads[2:]))
+        if not len(inner):
+            return anchors
+        before, own, after = (anchors[inner + step] for step in (-1, 0, 1))
+        needless = before["at"] // reach == own["at"] // reach
+        needless &= after["at"] - own["at"] <= reach
+        for other in (before, after):
+            is_same = (self.keys(data, other) == self.keys(data, own)).all(1)
+            needless &= is_same & (other["text"] == own["text"])
+        return np.delete(anchors, inner[needless])
+
 
 def _words_at_every_byte(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from leadloom.errors import ConfigError
 from leadloom.llm import suffix_dedup
+from leadloom.llm.anchors import AnchorScheme
 from leadloom.llm.documents import read_table
 from leadloom.llm.string_runs import common_lengths, front_code, merge_runs, read_run
 from leadloom.llm.suffix_dedup import remove_repeats, repeated_passages
@@ -104,6 +105,17 @@ def test_patchwork_texts_in_many_blocks_and_lanes(spark, length, monkeypatch):
     assert_exact(spark, pairs, length, block_bytes=40 * length)
 
 
+def test_periodic_texts_need_few_anchors_and_lose_exactly_their_repeats(spark):
+    data = np.zeros(200_000, np.uint8)
+    assert len(AnchorScheme(50).find(data, np.array([0, len(data)]))) < len(data) / 20
+    chance, periods = random.Random(0), ["a", "ab", "was ", "abcabd", prose(1, 3), prose(2, 5)]
+    pairs = [(500, "a" * 70_000)]
+    for doc_id in range(120):
+        runs = ((chance.choice(periods) * 300)[: chance.randint(40, 52 + doc_id)] for _ in range(3))
+        pairs.append((doc_id, "".join(run[chance.randrange(4) :] for run in runs)))
+    assert_exact(spark, pairs, block_bytes=3000)
+
+
 def test_a_passage_in_every_document_spans_ranges(spark):
     pairs = [(n, f"{n * 7919} {prose(0, 12)[:55]} {n * 104729}") for n in range(600)]
     assert_exact(spark, pairs, block_bytes=1500)
