@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from leadloom.bounded import estimated_bytes
 
+KEY_TYPE = "struct<doc_id long, print long>"
+
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -38,7 +40,8 @@ def document_key() -> Column:
     It is a struct, so it also joins rows whose ``doc_id`` is null.
     """
     parts = [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("print")]
-    return F.struct(*parts).alias("key")
+    # Stored keys have nullable fields. Any other type would be cast, and shuffled again, in a join.
+    return F.struct(*parts).cast(KEY_TYPE).alias("key")
 
 
 def first_key(key: str = "key") -> Column:

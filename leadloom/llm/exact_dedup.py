@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import flat_bytes
 from leadloom.llm.documents import (
+    KEY_TYPE,
     document_key,
     first_key,
     read_table,
@@ -30,8 +31,9 @@ from leadloom.workspace import materialize
 
 SHARD_DIGESTS = 16_384
 
-_KEY = "struct<doc_id long, print long>"
-_INDEX = f"shard long, level_sizes array<long>, bits binary, digests binary, winners array<{_KEY}>"
+_INDEX = (
+    f"shard long, level_sizes array<long>, bits binary, digests binary, winners array<{KEY_TYPE}>"
+)
 
 EXACT_DUPLICATES_SQL = r"""
 SELECT doc_id,
@@ -105,7 +107,7 @@ def _decide(digests: DataFrame, docs: DataFrame, history: DataFrame, index: Data
     shards = index.agg(F.max("shards")).first()[0] or 1
     asked = digests.select("digest").distinct().withColumn("shard", _shard(shards))
     by_shard = asked.groupBy("shard").cogroup(index.groupBy("shard"))
-    found = by_shard.applyInArrow(_look_up, f"digest binary, winner {_KEY}")
+    found = by_shard.applyInArrow(_look_up, f"digest binary, winner {KEY_TYPE}")
     claims = materialize(salted_lookup(digests, found, "digest", spread_by="row"))
 
     checked = salted_lookup(claims, _confirmed(claims, docs, history), "key", spread_by="row")
