@@ -156,6 +156,8 @@ def mix_sources(
     quotas = [-(-round(target) // block_words) for target in targets]
     tree = SplittingTree(quotas, shards or max(MIN_SHARDS, ceil(sum(targets) / SHARD_WORDS)), seed)
     blocks = spark.range(tree.shards).mapInArrow(tree.deal, "shard long, number long, block long")
+    # Spark takes the blocks to be as few as the shards, and would broadcast them.
+    blocks = blocks.hint("merge")
     copies = _copies(queued).withColumn("block", F.expr(f"start DIV {block_words}"))
     shuffled = [F.xxhash64(F.lit(seed), "number", "start"), "number", "start"]
     position = F.row_number().over(Window.partitionBy("shard").orderBy(*shuffled)) - 1

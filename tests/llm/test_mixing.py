@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -75,6 +76,13 @@ def test_nothing_to_mix(spark, tmp_path, pairs):
     assert same_rows(result, [(doc_id, 0, 0, 0.0, 0) for doc_id, _ in pairs])
 
 
+def test_the_list_of_blocks_is_never_broadcast(spark, capsys):
+    docs = documents(spark, odd_pairs())
+    mix_sources(docs, cyclic_weights(docs)).placements.explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"(\w+Join) \[number#\w+, block#", plan) == ["SortMergeJoin"]
+
+
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ConfigError):
         mix_sources(documents(spark, []), {"a": -1})
