@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from leadloom.bounded import collect_config
 from leadloom.errors import ConfigError
 from leadloom.llm.arrays import stretch_indexes
-from leadloom.llm.documents import document_key, keyed_rows, read_table, whole_text
+from leadloom.llm.documents import (
+    document_key,
+    keyed_rows,
+    read_table,
+    shuffle_partitions,
+    whole_text,
+)
 from leadloom.operators.ordering import with_preceding_sum
 from leadloom.workspace import materialize
 
@@ -51,7 +57,8 @@ class Mix:
     def rows_of(self, docs: DataFrame) -> DataFrame:
         """Return the mixed corpus itself: the columns of ``docs``, in order within each shard."""
         placed = keyed_rows(docs).join(self.placements.drop("row"), "key")
-        return placed.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
+        dealt = placed.repartitionById(shuffle_partitions(docs), F.col("shard").cast("int"))
+        return dealt.sortWithinPartitions("shard", "position").select("row.*")
 
 
 @dataclass(frozen=True)
