@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from leadloom.llm.arrays import run_bounds, stretch_indexes
-from leadloom.llm.documents import document_key, first_key, read_table, whole_text
+from leadloom.llm.documents import (
+    document_key,
+    first_key,
+    read_table,
+    shuffle_partitions,
+    whole_text,
+)
 from leadloom.operators.components import connected_components
 from leadloom.operators.grouping import salted_lookup
 from leadloom.workspace import materialize
@@ -58,7 +64,9 @@ def close_links(
         F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(F.lit(mask)))
         for number, mask in enumerate(_key_masks(distance))
     ]
+    # Each fingerprint is about to be multiplied, so Spark must not merge these tasks.
     distinct = fingerprints.select("fingerprint").distinct()
+    distinct = distinct.repartition(shuffle_partitions(distinct), "fingerprint")
     entries = distinct.withColumn("bucket", F.explode(F.array(*keys)))
     buckets = entries.groupBy("bucket").count().where("count > 1")
 
