@@ -1,5 +1,6 @@
 import math
 import zlib
+from itertools import product
 
 import pytest
 
@@ -72,7 +73,7 @@ def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark
 
 
 def test_the_sample_is_bounded_for_each_language(spark):
-    rows = [("x", "a" * size) for size in range(1, 200)] + [("y", "rare")]
+    rows = [("x", "".join(word)) for word in product("abcdef", repeat=3)] + [("y", "rare")]
     model = train_model(labelled(spark, rows), texts_per_language=10)
     assert "rare" in model.words and len(model.words) == 11
 
