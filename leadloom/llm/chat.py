@@ -126,7 +126,7 @@ def _depth_first(tree: DataFrame) -> DataFrame:
     The walk enters message n at step 2n and leaves it at step 2n + 1. Each step points ``back`` to
     the one before it, and sums what happens in between. Following those pointers multiplies their
     reach in every pass. A step that has reached the start points to a negative number of its own,
-    so no join key is ever frequent.
+    so no join key is ever frequent, and it stays out of later passes.
     """
     tree = tree.select("thread", "number", "parent")
     siblings = with_preceding_max(tree, "elder", "number", ["number"], ["thread", "parent"])
@@ -138,17 +138,19 @@ def _depth_first(tree: DataFrame) -> DataFrame:
         "thread", "2 * number + 1", "coalesce(2 * child + 1, 2 * number)", "0L", "-1L"
     )
     steps = materialize(entering.union(leaving).toDF("thread", "step", "back", "entered", "down"))
-    while not steps.where("back >= 0").isEmpty():
-        behind = steps.toDF("thread", "back", "further", "entered_before", "down_before")
+    arrived, under_way = steps.where("back < 0"), steps.where("back >= 0")
+    while not under_way.isEmpty():
+        behind = arrived.union(under_way).toDF("thread", "back", "further", "entries", "descent")
         for _ in range(_JUMPS_PER_PASS):
-            steps = steps.join(behind, ["thread", "back"], "left").selectExpr(
+            under_way = under_way.join(behind, ["thread", "back"], "left").selectExpr(
                 "thread",
                 "step",
                 "if(further >= 0, further, -1 - step) AS back",
-                "entered + zeroifnull(entered_before) AS entered",
-                "down + zeroifnull(down_before) AS down",
+                "entered + zeroifnull(entries) AS entered",
+                "down + zeroifnull(descent) AS down",
             )
-        steps = materialize(steps)
-    return steps.where("step % 2 = 0").selectExpr(
+        steps = materialize(under_way)
+        arrived, under_way = arrived.union(steps.where("back < 0")), steps.where("back >= 0")
+    return arrived.where("step % 2 = 0").selectExpr(
         "thread", "step DIV 2 AS number", "entered - 1 AS position", "down - 1 AS depth"
     )
