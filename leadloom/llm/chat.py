@@ -9,6 +9,8 @@ tour, so no task ever holds a whole conversation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ _MARK = r"(?:[ \t]*+>)"
 _PASSAGE = rf"(?md)^({_MARK}*+)[ \t]*+\S.*+(?:\n\1(?!{_MARK})[ \t]*+\S.*+)*+"
 # Quoted lines, with a line such as "Kim wrote:" before them and the blank lines after them.
 _QUOTATION = rf"(?md)^(?:.*\b(?:wrote|writes):\s*\n)?(?:{_MARK}.*+\n?)++(?:[ \t\r]*+\n)*+"
+# Besides case, what may differ between a passage and a quotation of it.
+_IGNORED = " \t\r\xa0>"
 _JUMPS_PER_PASS = 3
 
 
@@ -35,25 +39,24 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     ``position``, which puts each message directly before its replies, oldest first.
 
     A null text is empty, and a text without quotes is unchanged. Exactly repeated rows are one
-    message. Others that share a turn are ordered by role and text, and null turns come last. The
-    rows without a ``conv_id`` form one conversation.
+    message. Others that share a turn are ordered by role and a hash of their text, and null turns
+    come last. The rows without a ``conv_id`` form one conversation.
     """
-    thread = F.struct("conv_id").alias("thread")
-    rows = messages.select(thread, "turn", "role", whole_text().alias("text")).distinct()
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    rows = materialize(with_preceding_sum(rows, "number", F.lit(1), order, ["thread"]))
+    parsed = materialize(_parsed(messages))
+    names = parsed.select("thread", "name").distinct()
+    numbers = materialize(with_preceding_sum(names, "number", F.lit(1), ["name"], ["thread"]))
+    rows = parsed.dropDuplicates(["thread", "name"]).join(numbers, ["thread", "name"])
 
     message = ["thread", "number"]
-    tree = rows.select(*message).join(_quoted_originals(rows), message, "left")
+    tree = numbers.join(_quoted_originals(rows), message, "left")
     tree = materialize(tree.withColumn("parent", F.coalesce("parent", F.col("number") - 1)))
-    parents = rows.selectExpr("thread", "number AS parent", "turn AS parent_turn")
+    parents = numbers.selectExpr("thread", "number AS parent", "name.turn AS parent_turn")
     links = salted_lookup(tree, parents, "thread", "parent", spread_by="number")
     placing = ["parent_turn", "quote_level", "depth", "position"]
     return (
-        rows.join(links, message)
-        .join(_depth_first(tree), message)
-        .withColumn("text", _without_quotes(F.col("text")))
-        .select("thread.conv_id", "turn", "role", "text", *placing)
+        parsed.dropDuplicates(["thread", "name"])
+        .join(links.join(_depth_first(tree), message), ["thread", "name"])
+        .select("thread.conv_id", "name.turn", "name.role", "text", *placing)
     )
 
 
@@ -88,26 +91,42 @@ def _without_quotes(text: Column) -> Column:
     return F.when(text.rlike(f"(?md)^{_MARK}"), rest).otherwise(text)
 
 
-def _passages(rows: DataFrame) -> DataFrame:
-    """Return the ``level``, ``hash`` and ``length`` of every passage and of each of its lines."""
-    passage = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage")
-    marks = F.regexp_extract("passage", f"^{_MARK}*+", 0)
-    units = rows.select("thread", "number", passage).select(
-        "thread",
-        "number",
-        F.regexp_count(marks, F.lit(">")).alias("level"),
-        F.array_union(F.array("passage"), F.split("passage", "\n")).alias("units"),
-    )
-    normal = F.lower(F.trim(F.regexp_replace("unit", rf"(?mdU)(?:^{_MARK}++|\s)++", " ")))
-    return (
-        units.select("thread", "number", "level", F.explode("units").alias("unit"))
-        .withColumn("unit", normal)
-        .selectExpr("thread", "number", "level", "xxhash64(unit) AS hash", "length(unit) AS length")
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Reduce each message to a short sortable ``name``, its own text and hashed ``passages``."""
+    text = whole_text()
+    name = F.struct(F.isnull("turn").alias("last"), "turn", "role", F.xxhash64(text).alias("print"))
+    passages = F.transform(F.regexp_extract_all(text, F.lit(_PASSAGE), 0), _hashed)
+    return messages.select(
+        F.struct("conv_id").alias("thread"),
+        name.alias("name"),
+        _without_quotes(text).alias("text"),
+        F.flatten(passages).alias("passages"),
     )
 
 
+def _hashed(passage: Column) -> Column:
+    """The ``level`` of a passage, with the ``hash`` and ``length`` of it and of its lines."""
+    level = F.regexp_count(F.regexp_extract(passage, f"^{_MARK}*+", 0), F.lit(">"))
+    bare = F.lower(reduce(F.replace, map(F.lit, _IGNORED), passage))
+
+    def entries(parts: Column) -> Column:
+        units = F.array_union(parts["lines"], F.array(F.array_join(parts["lines"], "")))
+        return F.transform(
+            units,
+            lambda unit: F.struct(
+                parts["level"].alias("level"),
+                F.xxhash64(unit).alias("hash"),
+                F.octet_length(unit).alias("length"),
+            ),
+        )
+
+    # As the argument of a lambda, the level and the lines are computed only once.
+    parts = F.struct(level.alias("level"), F.split(bare, "\n").alias("lines"))
+    return F.transform(F.array(parts), entries)[0]
+
+
 def _quoted_originals(rows: DataFrame) -> DataFrame:
-    passages = materialize(_passages(rows))
+    passages = rows.select("thread", "number", F.inline("passages"))
     own = passages.where("level = 0")
     originals = own.groupBy("thread", "hash").agg(F.min("number").alias("parent"))
     quotes = passages.where("level > 0")
