@@ -43,14 +43,17 @@ SAMPLES_PER_RANGE = 32
 _SAMPLES_PER_BLOCK = 256
 _NO_ID = np.iinfo(np.int64).max
 
-_BLOCKS = "doc_ids array<long>, offsets array<long>, data binary, size long, sample array<binary>"
+_BLOCKS = (
+    "in_task int, doc_ids array<long>, offsets array<long>, data binary, size long, "
+    "sample array<binary>"
+)
 _RESULT = "doc_id long, n_bytes long, spans array<struct<begin long, end long>>, kept binary"
-_HASHES = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "hashes": pa.binary()})
+_HASHES = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "hashes": pa.binary()})
 # Stretches of a block travel as pairs of unsigned 32-bit positions: the begin, then the end.
 _RUNS = pa.schema(
     {
-        "range": pa.int64(),
-        "block": pa.int64(),
+        "range": pa.int32(),
+        "block": pa.int32(),
         "suffixes": pa.binary(),
         "doc_ids": pa.binary(),
         "positions": pa.binary(),
@@ -59,7 +62,7 @@ _RUNS = pa.schema(
 )
 # Without a window, the stretches are repeats. With one, that depends on the other ranges.
 _FINDINGS = pa.schema(
-    {"block": pa.int64(), "stretches": pa.binary(), "window": pa.binary(), "doc_id": pa.int64()}
+    {"block": pa.int32(), "stretches": pa.binary(), "window": pa.binary(), "doc_id": pa.int64()}
 )
 
 
@@ -74,13 +77,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_B
     if not MIN_LENGTH <= length <= MAX_LENGTH:
         raise ConfigError(f"the length of a repeat must be from {MIN_LENGTH} to {MAX_LENGTH}")
     scheme, tasks = AnchorScheme(length), shuffle_partitions(docs)
-    blocks = ids_and_texts(docs).mapInArrow(partial(_to_blocks, scheme, block_bytes), _BLOCKS)
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = _stored_blocks(docs, scheme, block_bytes)
     sort = _plan_sort(blocks, scheme, block_bytes, tasks)
 
     def grouped(rows: DataFrame, key: str):
-        # These rows are packed tightly, so Spark must not merge tasks by their size.
-        return rows.repartition(tasks, key).groupBy(key)
+        # Groups are few and large, so they are dealt in turn; a hash would pile some of them up.
+        return rows.repartitionById(tasks, key).groupBy(key)
 
     def with_blocks(rows: DataFrame):
         texts = blocks.select(F.col("block").alias("own_block"), "doc_ids", "offsets", "data")
@@ -239,15 +241,24 @@ def _plan_sort(
     return _SuffixSort(scheme, ranges, lanes, blocks.sparkSession.sparkContext.broadcast(splitters))
 
 
+def _stored_blocks(docs: DataFrame, scheme: AnchorScheme, block_bytes: int) -> DataFrame:
+    """Store the documents as blocks, numbered with few gaps."""
+    blocks = ids_and_texts(docs).mapInArrow(partial(_to_blocks, scheme, block_bytes), _BLOCKS)
+    blocks = materialize(blocks.withColumn("task", F.spark_partition_id()))
+    per_task = 1 + (blocks.agg(F.max("in_task")).first()[0] or 0)
+    return blocks.withColumn("block", F.col("task") * per_task + F.col("in_task"))
+
+
 def _to_blocks(
     scheme: AnchorScheme, block_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in sized_batches(batches, "text", block_bytes):
+    for number, batch in enumerate(sized_batches(batches, "text", block_bytes)):
         data, offsets = flat_bytes(batch["text"])
         anchors = scheme.find(data, offsets)
         sample = scheme.keys(data, anchors[:: len(anchors) // _SAMPLES_PER_BLOCK + 1])
         yield pa.record_batch(
             {
+                "in_task": pa.array([number], pa.int32()),
                 "doc_ids": pa.ListArray.from_arrays([0, batch.num_rows], batch["doc_id"]),
                 "offsets": [offsets],
                 "data": [zstandard.compress(data)],
@@ -275,7 +286,8 @@ def _shared_hashes(sent: pa.Table) -> pa.Table:
 def _may_match(hashes: np.ndarray, texts: np.ndarray, shared: pa.Table) -> np.ndarray:
     """Mark the anchors whose hash also occurs in another text, of this block or of any other."""
     low_halves, bounds = _unpack(shared["hashes"], "<u4")
-    elsewhere = np.repeat(shared["bucket"].to_numpy() << 32, np.diff(bounds)) | low_halves
+    buckets = shared["bucket"].to_numpy().astype(np.int64)
+    elsewhere = np.repeat(buckets << 32, np.diff(bounds)) | low_halves
     distinct, classes = np.unique(hashes, return_inverse=True)
     repeated = np.zeros(len(distinct), bool)
     repeated[np.searchsorted(distinct, elsewhere)] = True

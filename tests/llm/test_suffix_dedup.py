@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -129,6 +130,12 @@ def test_odd_rows_and_no_rows(spark):
         remove_repeats(documents(spark, []), length=3)
 
 
+def test_blocks_and_their_repeats_meet_in_one_shuffle_each(spark, capsys):
+    remove_repeats(documents(spark, [(1, "text")])).explain()
+    exchanges = re.findall(r"Exchange (?:\w+\()+(\w+)#", capsys.readouterr().out)
+    assert exchanges == ["own_block", "block", "window"]
+
+
 def test_the_report_on_the_sample_corpus(spark, small_dir):
     pairs = read_table(spark, small_dir).select("doc_id", "text").collect()
     expected = [
