@@ -1,4 +1,4 @@
-"""Encoding texts with the ``tokenizers`` library, paying once per worker for each distinct word."""
+"""Encoding texts with the ``tokenizers`` library, paying once per task for each distinct word."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level BPE tokenizer always begins a new token at a space that precedes a visible
-    character. Texts are cut there into words, and only words that the worker does not remember go
+    character. Texts are cut there into words, and only words that the task does not remember go
     to the library. Any other kind of tokenizer is given whole texts.
     """
 
@@ -57,6 +57,9 @@ class Encoder:
         for batch in sized_batches(batches, "text", BATCH_BYTES):
             ids, offsets = self.encode(batch["text"])
             yield batch, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        # The worker outlives its task, and should not sit idle on this memory.
+        self._forget()
+        pa.default_memory_pool().release_unused()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of non-null texts, laid end to end, and each text's offset in them."""
