@@ -40,6 +40,8 @@ BLOCK_BYTES = 8 << 20
 MAX_SPLITTERS = 1 << 14
 SAMPLES_PER_RANGE = 32
 
+# A block is compressed once, but stored and then shuffled twice, which repays a high level.
+_BLOCK_COMPRESSION = 9
 _SAMPLES_PER_BLOCK = 256
 _NO_ID = np.iinfo(np.int64).max
 
@@ -261,7 +263,7 @@ def _to_blocks(
                 "in_task": pa.array([number], pa.int32()),
                 "doc_ids": pa.ListArray.from_arrays([0, batch.num_rows], batch["doc_id"]),
                 "offsets": [offsets],
-                "data": [zstandard.compress(data)],
+                "data": [zstandard.compress(data, _BLOCK_COMPRESSION)],
                 "size": [len(data)],
                 "sample": pa.ListArray.from_arrays([0, len(sample)], _per_row(sample)),
             }
