@@ -207,8 +207,10 @@ class _SuffixSort:
             findings.append(pa.table(columns, schema=_FINDINGS))
 
         rows, begins, ends = map(np.concatenate, zip(*found))
-        stretches = np.stack([begins, ends], 1)[np.argsort(origin[rows])].astype("<u4")
-        bounds = 2 * offsets_of(np.bincount(origin[rows], minlength=len(blocks)))
+        # With its run above each position, one pass unites the stretches of every block.
+        united = _united(origin[rows] << 32 | begins, origin[rows] << 32 | ends)
+        stretches = united.astype("<u4")
+        bounds = 2 * offsets_of(np.bincount(united[:, 0] >> 32, minlength=len(blocks)))
         nothing = [None] * len(blocks)
         for per_block in (binary_array(stretches.ravel(), bounds), runs["stretches"]):
             findings.append(pa.table([blocks, per_block, nothing, nothing], schema=_FINDINGS))
