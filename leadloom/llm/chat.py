@@ -3,8 +3,8 @@
 A *passage* is a run of non-blank lines under the same ``>`` marks, whose number is its level.
 Passages and their single lines are normalised and hashed, so that a quotation is recognised when it
 is wrapped anew or cut down to some lines. A quoted hash is joined to the first message of the
-conversation that has it unquoted. The reply tree is then walked depth first, by ranking its Euler
-tour, so no task ever holds a whole conversation.
+conversation that has it unquoted. The reply tree is then walked depth first, by ranking the Euler
+tour of its unbroken runs of replies, so no task ever holds a whole conversation.
 """
 
 from __future__ import annotations
@@ -47,15 +47,14 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     numbers = materialize(with_preceding_sum(names, "number", F.lit(1), ["name"], ["thread"]))
     rows = parsed.dropDuplicates(["thread", "name"]).join(numbers, ["thread", "name"])
 
-    message = ["thread", "number"]
-    tree = numbers.join(_quoted_originals(rows), message, "left")
+    tree = numbers.join(_quoted_originals(rows), ["thread", "number"], "left")
     tree = materialize(tree.withColumn("parent", F.coalesce("parent", F.col("number") - 1)))
     parents = numbers.selectExpr("thread", "number AS parent", "name.turn AS parent_turn")
     links = salted_lookup(tree, parents, "thread", "parent", spread_by="number")
     placing = ["parent_turn", "quote_level", "depth", "position"]
     return (
         parsed.dropDuplicates(["thread", "name"])
-        .join(links.join(_depth_first(tree), message), ["thread", "name"])
+        .join(_depth_first(links), ["thread", "name"])
         .select("thread.conv_id", "name.turn", "name.role", "text", *placing)
     )
 
@@ -140,26 +139,61 @@ def _quoted_originals(rows: DataFrame) -> DataFrame:
 
 
 def _depth_first(tree: DataFrame) -> DataFrame:
-    """Give each message its ``position`` and ``depth`` in the walk of its conversation's tree.
+    """Add each message's ``position`` and ``depth`` in the walk of its conversation's tree.
 
-    The walk enters message n at step 2n and leaves it at step 2n + 1. Each step points ``back`` to
-    the one before it, and sums what happens in between. Following those pointers multiplies their
-    reach in every pass. A step that has reached the start points to a negative number of its own,
-    so no join key is ever frequent, and it stays out of later passes.
+    A message that answers the one just before it is that one's first reply. A *run* of such
+    messages, named by the number of its first, is therefore walked in one go. Only runs are ranked,
+    and a conversation that never branches is a single one, however long it is.
     """
-    tree = tree.select("thread", "number", "parent")
-    siblings = with_preceding_max(tree, "elder", "number", ["number"], ["thread", "parent"])
-    youngest = tree.groupBy("thread", "parent").max("number").toDF("thread", "number", "child")
+    opening = F.when(F.expr("number = 0 OR parent != number - 1"), F.col("number"))
+    members = with_preceding_max(tree, "run", opening, ["number"], ["thread"])
+    members = materialize(members.withColumn("run", F.coalesce(opening, "run")))
+    runs = members.groupBy("thread", "run").agg(
+        F.count("*").alias("size"), F.min("parent").alias("parent")
+    )
+    above = members.selectExpr("thread", "number AS parent", "run AS above")
+    runs = salted_lookup(runs, above, "thread", "parent", spread_by="run").fillna(-1, "above")
+    starts = _run_starts(materialize(runs))
+    offset = F.col("number") - F.col("run")
+    return salted_lookup(members, starts, "thread", "run", spread_by="number").withColumns(
+        {name: F.col(name) + offset for name in ("position", "depth")}
+    )
+
+
+def _tour(runs: DataFrame) -> DataFrame:
+    """List the steps of the walk, which enters run n at step 2n and leaves it at step 2n + 1.
+
+    Each step points ``back`` to the one before it, and says how many messages it has ``entered``
+    and how far it goes ``down``. The walk ends before it would leave the opening run.
+    """
+    # The walk comes back up a run, so it meets the replies to the run's last messages first.
+    runs = runs.withColumn("rank", F.expr("struct(-parent AS height, run)"))
+    siblings = with_preceding_max(runs, "elder", "rank", ["rank"], ["thread", "above"])
     entering = siblings.selectExpr(
-        "thread", "2 * number", "coalesce(2 * elder + 1, 2 * parent)", "1L AS entered", "1L AS down"
+        "thread", "2 * run", "coalesce(2 * elder.run + 1, 2 * above)", "size", "parent - above + 1"
     )
-    leaving = tree.join(youngest, ["thread", "number"], "left").selectExpr(
-        "thread", "2 * number + 1", "coalesce(2 * child + 1, 2 * number)", "0L", "-1L"
+    youngest = runs.groupBy("thread", F.col("above").alias("run")).agg(
+        F.max("rank")["run"].alias("child")
     )
-    steps = materialize(entering.union(leaving).toDF("thread", "step", "back", "entered", "down"))
+    leaving = runs.where("run > 0").join(youngest, ["thread", "run"], "left")
+    leaving = leaving.selectExpr(
+        "thread", "2 * run + 1", "coalesce(2 * child + 1, 2 * run)", "0L", "above - parent - 1"
+    )
+    return entering.union(leaving).toDF("thread", "step", "back", "entered", "down")
+
+
+def _run_starts(runs: DataFrame) -> DataFrame:
+    """Give each run the ``position`` and ``depth`` of its first message, by summing up the tour.
+
+    Following the steps' pointers multiplies their reach in every pass. A step that has reached the
+    start points to a negative number of its own, so no join key is ever frequent, and it stays out
+    of later passes.
+    """
+    steps = materialize(_tour(runs).withColumn("size", F.col("entered")))
     arrived, under_way = steps.where("back < 0"), steps.where("back >= 0")
     while not under_way.isEmpty():
-        behind = arrived.union(under_way).toDF("thread", "back", "further", "entries", "descent")
+        behind = arrived.union(under_way).drop("size")
+        behind = behind.toDF("thread", "back", "further", "entries", "descent")
         for _ in range(_JUMPS_PER_PASS):
             under_way = under_way.join(behind, ["thread", "back"], "left").selectExpr(
                 "thread",
@@ -167,9 +201,10 @@ def _depth_first(tree: DataFrame) -> DataFrame:
                 "if(further >= 0, further, -1 - step) AS back",
                 "entered + zeroifnull(entries) AS entered",
                 "down + zeroifnull(descent) AS down",
+                "size",
             )
         steps = materialize(under_way)
         arrived, under_way = arrived.union(steps.where("back < 0")), steps.where("back >= 0")
     return arrived.where("step % 2 = 0").selectExpr(
-        "thread", "step DIV 2 AS number", "entered - 1 AS position", "down - 1 AS depth"
+        "thread", "step DIV 2 AS run", "entered - size AS position", "down - 1 AS depth"
     )

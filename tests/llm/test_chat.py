@@ -91,5 +91,15 @@ def test_a_deep_and_wide_tree_is_walked_depth_first(spark):
     assert same_rows(result.select("position", "turn", "depth").collect(), expected)
 
 
+def test_replies_to_the_middle_of_a_long_exchange_follow_its_end(spark):
+    rows = [(7, n, "user", f"message {n}") for n in range(2000)]
+    late = {2000: 5, 2001: 1500, 2002: 2001, 2003: 5, 2004: 1999, 2005: 2001}
+    rows += [(7, n, "user", f"> message {parent}\nmessage {n}") for n, parent in late.items()]
+    walked = thread_messages(messages(spark, rows)).select("position", "turn", "depth").collect()
+    ending = [(2004, 2000), (2001, 1501), (2002, 1502), (2005, 1502), (2000, 6), (2003, 6)]
+    expected = [(n, n) for n in range(2000)] + ending
+    assert sorted(walked) == [(position, *step) for position, step in enumerate(expected)]
+
+
 def test_no_rows(spark):
     assert format_conversations(thread_messages(messages(spark, []))).collect() == []
