@@ -22,7 +22,7 @@ from leadloom.bounded import collect_if_small
 from leadloom.errors import UnusableInputError
 from leadloom.llm.arrays import sized_slices
 from leadloom.llm.documents import read_table, whole_text
-from leadloom.llm.sharing import broadcast_with_code
+from leadloom.llm.sharing import broadcast_rows, broadcast_with_code
 from leadloom.workspace import materialize, scratch_folder
 
 UNDETERMINED = "und"
@@ -152,12 +152,11 @@ def _sample(labelled: DataFrame, limit: int) -> DataFrame:
     sizes = collect_if_small(rows.groupBy("lang").count(), MAX_LANGUAGES)
     if sizes is None:
         raise UnusableInputError(f"the labels name more than {MAX_LANGUAGES} languages")
-    rates = rows.sparkSession.createDataFrame(
-        [(lang, 2 * limit / count) for lang, count in sizes], "lang string, rate double"
-    )
+    rates = [(lang, 2 * limit / count) for lang, count in sizes]
+    rates = broadcast_rows(rows.sparkSession, rates, "lang string, rate double")
     # Thinning first leaves about twice the limit, so that no task ranks a whole language.
     draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
-    thinned = rows.join(F.broadcast(rates), "lang").where(draw < F.col("rate")).distinct()
+    thinned = rows.join(rates, "lang").where(draw < F.col("rate")).distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
     return thinned.withColumn("rank", rank).where(F.col("rank") <= limit)
 

@@ -31,6 +31,7 @@ from leadloom.llm.documents import (
     shuffle_partitions,
     whole_text,
 )
+from leadloom.llm.sharing import broadcast_rows
 from leadloom.operators.ordering import with_preceding_sum
 from leadloom.workspace import materialize
 
@@ -146,14 +147,15 @@ def mix_sources(
         [weights.get(source, 0) for source in sources],
         [max_repeats * sizes[source] for source in sources],
     )
-    plan = spark.createDataFrame(
+    plan = broadcast_rows(
+        spark,
         [
             (name, number, sizes[name], float(target), *divmod(round(target), sizes[name] or 1))
             for number, (name, target) in enumerate(zip(sources, targets))
         ],
         "planned string, number long, source_size long, target double, passes long, rest long",
     )
-    planned = sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["planned"]))
+    planned = sized.join(plan, sized["source"].eqNullSafe(plan["planned"]))
     planned = planned.drop("source", "planned")
     order = [F.xxhash64(F.lit(seed), "key"), "key"]
     queued = with_preceding_sum(planned, "before", "size", order, ["number"])

@@ -1,11 +1,27 @@
-"""Sending a model to the executors together with its code."""
+"""Sending small tables, and models together with their code, to the executors."""
 
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def broadcast_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """Make a bounded list of rows the broadcast side of a join.
+
+    Given as Arrow, the rows are part of the plan. A plain list would start Python workers of their
+    own on every executor, each time that it is read.
+    """
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema))))
 
 
 def broadcast_with_code[T](spark: SparkSession, value: T) -> Broadcast[T]:

@@ -3,7 +3,7 @@ import subprocess
 import sys
 from types import SimpleNamespace
 
-from leadloom.llm.sharing import broadcast_with_code
+from leadloom.llm.sharing import broadcast_rows, broadcast_with_code
 from leadloom.llm.tokens import Encoder
 from tests.llm.support import tokenizer
 
@@ -17,3 +17,11 @@ def test_a_broadcast_model_works_where_the_library_is_not_installed(tmp_path):
     )
     printed = subprocess.check_output([sys.executable, "-c", script], input=sent, cwd=tmp_path)
     assert list(map(int, printed.split())) == tokenizer().encode("two words").ids
+
+
+def test_small_rows_keep_their_types_and_nulls_and_need_no_tasks(spark):
+    for rows in ([], [(None, 2**62, 0.5), ("é", None, 3.0)]):
+        table = broadcast_rows(spark, rows, "name string, size long, share double")
+        assert table.dtypes == [("name", "string"), ("size", "bigint"), ("share", "double")]
+        assert list(map(tuple, table.collect())) == rows
+        assert "LocalTableScan" in table._jdf.queryExecution().executedPlan().toString()
