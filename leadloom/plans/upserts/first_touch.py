@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from itertools import batched
 
@@ -37,28 +38,32 @@ class FirstTouchTable:
         last: date = date.max,
         dates_per_batch: int = 14,
     ) -> None:
-        """Merge the load dates from ``first`` to ``last`` that are new or have grown.
+        """Merge the load dates from ``first`` to ``last`` that are new or have changed.
 
-        ``sessions`` holds all rows so far of the dates that it has. Their numbers are recorded for
-        each feed, and only users whose winners change are written. A merged row cannot be taken
-        back, so a date that has shrunk is an error.
+        ``sessions`` holds all rows so far of the dates that it has. Their number and checksum are
+        recorded for each feed, and only users whose winners change are written. A merged row cannot
+        be taken back, so a delivery that has shrunk, or was sent anew without a touch that had won,
+        is an error that leaves the table as it was.
         """
-        merged, due = self._table.notes(), {}
-        for day, feed, size in sessions.groupBy("load_date", "source_system").count().collect():
+        merged, due, resent = self._table.notes(), {}, set()
+        for day, feed, size, checksum in _deliveries(sessions).collect():
             name = f"{feed}/{day}"
-            if first <= day <= last and size != merged.get(name):
+            notes = {name: size, f"{name}/checksum": int(checksum)}
+            if first <= day <= last and not notes.items() <= merged.items():
                 if size < merged.get(name, 0):
                     raise UnusableInputError(f"{name} has lost merged rows; build the table anew")
-                due.setdefault(day, {})[name] = size
+                due.setdefault(day, {}).update(notes)
+                if name in merged:
+                    resent.add(day)
+        if resent:
+            self._require_winners(sessions, resent)
 
         for days in batched(sorted(due), dates_per_batch):
-            delivered = sessions.where(F.col("load_date").isin(*days) & is_touch())
-            offers = first_touches(delivered, "load_date").withColumnRenamed("load_date", "set_on")
-            sizes = {name: size for day in days for name, size in due[day].items()}
+            notes = {name: note for day in days for name, note in due[day].items()}
             with scratch_folder(sessions.sparkSession) as scratch:
-                offers = materialize(offers.select(USER, *_WINNER.names), scratch)
+                offers = materialize(_offers(sessions, days), scratch)
                 stored = self._table.read(offers.select(USER))
-                self._table.upsert(_improved(stored, offers), notes=sizes)
+                self._table.upsert(_improved(stored, offers), notes=notes)
 
     def read(self) -> DataFrame:
         """The current first touch of every user who has one."""
@@ -69,6 +74,31 @@ class FirstTouchTable:
             (F.size("winners") - 1).cast(LONG).alias("revisions"),
         )
 
+    def _require_winners(self, sessions: DataFrame, days: Collection[date]) -> None:
+        """Refuse load dates that now offer a user only worse touches than the one that had won."""
+        won = self._table.read().select(USER, F.inline("winners"))
+        won = won.where(F.col("set_on").isin(*days)).alias("won")
+        as_good = F.expr(
+            f"offer.{USER} = won.{USER} AND offer.set_on = won.set_on AND "
+            "(offer.touch_date, offer.campaign_name) <= (won.touch_date, won.campaign_name)"
+        )
+        withdrawn = won.join(_offers(sessions, days).alias("offer"), as_good, "left_anti")
+        if day := withdrawn.agg(F.min("set_on")).first()[0]:
+            raise UnusableInputError(f"{day} has lost merged touches; build the table anew")
+
+
+def _deliveries(sessions: DataFrame) -> DataFrame:
+    """Count and check-sum each feed's rows per load date, whatever their order."""
+    row_hash = F.hash(USER, "date", "campaign_name").cast("decimal(10)")
+    return sessions.groupBy("load_date", "source_system").agg(F.count("*"), F.sum(row_hash))
+
+
+def _offers(sessions: DataFrame, days: Collection[date]) -> DataFrame:
+    """Each user's best touch on each of these load dates."""
+    delivered = sessions.where(F.col("load_date").isin(*days) & is_touch())
+    offers = first_touches(delivered, "load_date").withColumnRenamed("load_date", "set_on")
+    return offers.select(USER, *_WINNER.names)
+
 
 def _improved(stored: DataFrame, offers: DataFrame) -> DataFrame:
     """Replay a user's stored winners and new offers by load date, keeping the users that change."""

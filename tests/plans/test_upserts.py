@@ -145,6 +145,25 @@ def test_a_second_vendors_delivery_corrects_a_date_that_was_merged(spark, tmp_pa
         merged(kept, ga4_sessions=ga4, adobe_sessions=adobe[:1])
 
 
+def test_a_delivery_sent_anew_with_as_many_rows_is_merged_or_refused(spark, tmp_path_factory):
+    def merge(*visits):
+        delivery = {"folder_account": "north", "load_date": day(10)}
+        rows = [delivery | ga4_record(user, str(day(on)), "spring") for user, on in visits]
+        data_dir = write_warehouse(tmp_path_factory.mktemp("tables"), ga4_sessions=rows)
+        table.merge(Warehouse(spark, data_dir).sessions())
+
+    table = first_touch.FirstTouchTable(spark, str(tmp_path_factory.mktemp("kept")))
+    merge(("u1", 5), ("u1", 6), ("u2", 5))
+    merge(("u1", 5), ("u3", 6), ("u2", 4))
+    with pytest.raises(UnusableInputError, match="2025-03-10 has lost merged touches"):
+        merge(("u1", 6), ("u3", 1), ("u2", 4))
+    assert rows_of(table.read(), "analytics_user_id", "touch_date", "revisions") == [
+        ("u1", "2025-03-05", 0),
+        ("u2", "2025-03-04", 0),
+        ("u3", "2025-03-06", 0),
+    ]
+
+
 def test_a_kept_table_follows_a_new_snapshot_and_other_corrections(spark, tmp_path_factory):
     def merged(leads, corrected):
         edit = (1, datetime(2025, 4, 1, tzinfo=UTC), "u", corrected, "demo", "", "5")
