@@ -25,9 +25,14 @@ class Island:
     random: np.random.Generator
 
     def founders(self) -> list[np.ndarray]:
-        """Start from best-fit decreasing, and from packings that first close bins exactly."""
+        """Start from best-fit decreasing, and from packings that first close bins exactly.
+
+        Closing them around the longest items is best where short ones abound. Where those are
+        scarce, it pays to begin with them, and to leave the longest to pair up.
+        """
         unplaced = np.full(len(self.lengths), UNPLACED, np.int32)
-        return list(map(self.best_fit, [unplaced, self._exact_bins(), self._exact_bins()]))
+        starts = [self._exact_bins(longest_first) for longest_first in (True, False)]
+        return list(map(self.best_fit, [unplaced, *starts]))
 
     def evolve(self, population: list[np.ndarray], generations: int) -> list[np.ndarray]:
         """Breed one child per generation, and return the survivors, best first.
@@ -94,30 +99,49 @@ class Island:
         merit = merit + noise * self.random.random(len(merit))
         return merit >= np.partition(merit, -count)[-count]
 
-    def _exact_bins(self) -> np.ndarray:
-        """Fill bins to the brim with a long item and one or two others; leave the rest unplaced."""
+    def _exact_bins(self, longest_first: bool) -> np.ndarray:
+        """Fill a bin to the brim around each item in turn, and leave the rest unplaced.
+
+        A length that has failed once opens no more bins, which bounds the work spent in vain.
+        """
         packing = np.full(len(self.lengths), UNPLACED, np.int32)
         waiting: dict[int, list[int]] = {}
         for item, length in enumerate(self.lengths.tolist()):
             waiting.setdefault(length, []).append(item)
         left = np.bincount(self.lengths, minlength=self.capacity + 1)
         bins = 0
-        for length in sorted(waiting, reverse=True):
+        for length in sorted(waiting, reverse=longest_first):
             while waiting[length]:
-                item, room = waiting[length].pop(), self.capacity - length
+                item = waiting[length].pop()
                 left[length] -= 1
-                partners = [room]
-                if not left[room]:
-                    half = (room + 1) // 2
-                    shorter = (left[:half] * left[room : room - half : -1]).nonzero()[0]
-                    if not len(shorter):
-                        continue
-                    # Short items fit anywhere later on, so pairs of like lengths are preferred.
-                    one = int(shorter[int(len(shorter) * self.random.random() ** 0.5)])
-                    partners = [one, room - one]
-                packing[item] = bins
-                for partner in partners:
-                    packing[waiting[partner].pop()] = bins
-                    left[partner] -= 1
+                partners = self._take_filling(self.capacity - length, left)
+                if not partners:
+                    break
+                packing[[item, *(waiting[partner].pop() for partner in partners)]] = bins
                 bins += 1
         return packing
+
+    def _take_filling(self, room: int, left: np.ndarray) -> list[int]:
+        """Take lengths that add up to ``room`` out of the counts in ``left``, or take nothing."""
+        taken = []
+        while room:
+            length = self._next_length(room, left)
+            if not length:
+                for unused in taken:
+                    left[unused] += 1
+                return []
+            taken.append(length)
+            left[length] -= 1
+            room -= length
+        return taken
+
+    def _next_length(self, room: int, left: np.ndarray) -> int:
+        """Choose a length that fills ``room``, alone or with one other, or else a third at most."""
+        if left[room]:
+            return room
+        half = (room + 1) // 2
+        choices = (left[:half] * left[room : room - half : -1]).nonzero()[0]
+        if not len(choices):
+            choices = left[: room // 3 + 1].nonzero()[0]
+        # Short items fit anywhere later on, so longer ones are preferred.
+        return int(choices[int(len(choices) * self.random.random() ** 0.5)]) if len(choices) else 0

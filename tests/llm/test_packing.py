@@ -1,5 +1,6 @@
 import zlib
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,23 @@ def test_evolution_improves_on_its_founders_and_keeps_packings_valid():
         assert 0 < loads.min() and loads.max() <= 1000
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(513, 1024), (400, 700), (250, 500)])
+def test_founders_save_most_of_what_best_fit_wastes_without_short_items(shortest, longest):
+    random = np.random.default_rng(0)
+    island = Island(random.integers(shortest, longest, 4096), 2048, random)
+    loads = [np.bincount(packing, island.lengths) for packing in island.founders()]
+    assert all(0 < each.min() and each.max() <= 2048 for each in loads)
+    greedy, *others = (len(each) - island.lengths.sum() / 2048 for each in loads)
+    assert min(others) < greedy / 2
+
+
+def test_tiny_items_that_fill_no_bin_exactly_are_soon_left_to_best_fit():
+    random = Mock(wraps=np.random.default_rng(0))
+    island = Island(np.full(300, 3), 256, random)
+    assert [island.cost(packing)[0] for packing in island.founders()] == [4, 4, 4]
+    assert random.random.call_count < 300
+
+
 def test_an_immigrant_takes_over_and_is_sent_on():
     lengths, perfect = triplets(20), np.tile(np.arange(20), 3).tolist()
     packings = pa.array([[list(range(60))], [perfect]], pa.list_(pa.list_(pa.int32())))
