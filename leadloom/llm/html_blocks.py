@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # HTML's elements by how they bear on the flow of text.
@@ -39,9 +40,11 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 _LINK, _TITLE, _ARTICLE, _FURNITURE, _HIDDEN = (1 << bit for bit in range(5))
+_NO_HOLDER = 0
 
 
 class Block(NamedTuple):
@@ -72,24 +75,49 @@ def text_blocks(html: str) -> list[Block]:
             page.open(tag.lower(), attributes)
     page.add_text(html[at:])
     page.end_block()
-    return page.blocks
+    return _without_wrapper(page.blocks, page.holders)
+
+
+def _without_wrapper(blocks: list[Block], holders: list[int]) -> list[Block]:
+    """Clear an element that is named like furniture, but only wraps the page's article.
+
+    Such are a form around the whole page and a ``content-sidebar-wrap``. On a page with no other
+    marked article, it holds an article's title and more words than lie outside all furniture.
+    """
+    if any(block.in_article and not block.in_furniture for block in blocks):
+        return blocks
+    words = Counter()
+    for block, holder in zip(blocks, holders):
+        words[holder] += block.words * (1 - block.link_density)
+    titled = [at for block, at in zip(blocks, holders) if block.is_title and block.in_article]
+    wrapper = max([_NO_HOLDER, *titled], key=lambda holder: words[holder])
+    return [
+        block._replace(in_furniture=False) if holder == wrapper else block
+        for block, holder in zip(blocks, holders)
+    ]
 
 
 class _Page:
-    """The open elements, each with the flags of its zone, and the block being gathered."""
+    """The open elements, and the block being gathered.
+
+    Each element has its tag, the flags of its zone and its *holder*: the number of the innermost
+    element of furniture around it.
+    """
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._elements = [("", 0)]
+        self.holders: list[int] = []
+        self._elements = [("", 0, _NO_HOLDER)]
+        self._furniture = count(_NO_HOLDER + 1)
         self._open = Counter()
         self._texts: list[str] = []
-        self._linked = self._block_zone = 0
+        self._linked = self._block_zone = self._block_holder = 0
 
     def add_text(self, raw: str) -> None:
-        zone = self._elements[-1][1]
+        _, zone, holder = self._elements[-1]
         if not zone & _HIDDEN:
             self._texts.append(unescape(raw))
-            self._block_zone = zone
+            self._block_zone, self._block_holder = zone, holder
             if zone & _LINK:
                 self._linked += len(self._texts[-1].split())
 
@@ -98,6 +126,7 @@ class _Page:
             flags = [bool(self._block_zone & flag) for flag in (_TITLE, _ARTICLE, _FURNITURE)]
             density = min(1.0, self._linked / len(words))
             self.blocks.append(Block(" ".join(words), len(words), density, *flags))
+            self.holders.append(self._block_holder)
         self._texts, self._linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -108,7 +137,11 @@ class _Page:
         if tag in _ENDED_BY_NEXT and self._elements[-1][0] == tag:
             self.close(tag)
         if tag not in _VOID and not (tag in _UNREAD and attributes.endswith("/")):
-            self._elements.append((tag, _zone(self._elements[-1][1], tag, attributes)))
+            _, outer, holder = self._elements[-1]
+            zone, is_furniture = _zone(outer, tag, attributes)
+            if is_furniture:
+                holder = next(self._furniture)
+            self._elements.append((tag, zone, holder if zone & _FURNITURE else _NO_HOLDER))
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -122,23 +155,24 @@ class _Page:
         return tag not in _INLINE and not self._open["svg"]
 
 
-def _zone(outer: int, tag: str, attributes: str) -> int:
-    """Return the flags that hold inside an element."""
-    given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    style = given.get("style", "").replace(" ", "")
+def _zone(outer: int, tag: str, attributes: str) -> tuple[int, bool]:
+    """Return the flags that hold inside an element, and whether it is itself furniture."""
+    given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    style = given.get("style", "").lower().replace(" ", "")
     if tag in _UNREAD or "hidden" in given or "display:none" in style:
-        return outer | _HIDDEN
+        return outer | _HIDDEN, False
     if tag in _INLINE or tag in ("html", "body"):
-        return outer | _LINK if "href" in given else outer
-    if tag == "main" or given.get("role") == "main":
-        return outer & ~_FURNITURE | _ARTICLE
+        return outer | (_LINK if "href" in given else 0), False
+    if tag == "main" or given.get("role", "").lower() == "main":
+        return outer & ~_FURNITURE | _ARTICLE, False
 
     words = {tag} & {"article", "header"}
     for name in " ".join(given.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
-        parts = re.findall("[a-z]+", name)
+        parts = [part.lower() for part in (name, *_NAME_WORD.findall(name))]
         if _LAYOUT_WORDS.isdisjoint(parts):
             words.update(parts)
     site_header = "header" in words and not outer & _ARTICLE
     if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or site_header:
-        return outer | _FURNITURE
-    return outer | (_ARTICLE if words & _ARTICLE_WORDS else 0) | (_TITLE if tag == "h1" else 0)
+        return outer | _FURNITURE | (_ARTICLE if tag == "article" else 0), True
+    own = (_ARTICLE if words & _ARTICLE_WORDS else 0) | (_TITLE if tag == "h1" else 0)
+    return outer | own, False

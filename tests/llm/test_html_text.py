@@ -72,6 +72,29 @@ def test_layouts_that_the_labelled_table_does_not_hold():
     assert main_texts(pages, train_classifier()) == [f"Title\n{LONG}\nEnd."] * len(pages)
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<div class=content-sidebar-wrap><article>",
+        "<form id=page><div id=mainContent><article>",
+        "<article class='post comments-open'>",
+    ],
+)
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(opening):
+    page = (
+        f"<header><div class=content><h1>Site</h1></div></header><div class=CookieBanner>{OTHER}"
+        f"</div>{opening}<h1>Title</h1><p>{LONG}<div ID=adSlot2>{OTHER}</div><p>End."
+        f"<div class=commentList><p>{OTHER}<p>{OTHER}</div></article><div class=SideBar>{OTHER}"
+    )
+    assert main_texts([page], train_classifier()) == [f"Title\n{LONG}\nEnd."]
+
+
+def test_furniture_with_a_title_of_its_own_is_no_wrapper():
+    teaser = f"<aside><article><h1>Read on</h1>{OTHER}</article></aside>"
+    pages = [f"<h1>Title</h1><p>{LONG}</p>{teaser}", f"<header><h1>Site</h1>{OTHER}</header>"]
+    assert main_texts(pages, train_classifier()) == [f"Title\n{LONG}", ""]
+
+
 def test_a_table_of_ones_own_changes_the_verdicts(spark):
     labelled = spark.createDataFrame(
         [(n, 0, n, 0.0, False, False, False, n < 3) for n in range(1, 6)],
