@@ -194,24 +194,67 @@ def _source_order(source: str | None) -> tuple[bool, str]:
 def _copies(queued: DataFrame) -> DataFrame:
     """List the copies that are taken, each with the word at which it starts in its source's stream.
 
-    A source makes its whole ``passes``, and then one of ``rest`` words. Where the next document
-    would overshoot that, the remaining one that comes closest to the gap is taken in its place.
+    A source makes its whole ``passes``, and then one of ``rest`` words.
     """
     queued = queued.where("size > 0")
-    gaps = queued.where("before < rest AND before + size > rest").selectExpr(
-        "number", "rest - before AS gap"
+    whole = (
+        queued.where("passes > 0")
+        .withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("passes") - 1)))
+        .selectExpr("number", "row", "key", "pass * source_size + before AS start")
     )
-    # There is at most one gap per source.
-    remaining = queued.where("before + size > rest").join(F.broadcast(gaps), "number")
-    closer = F.expr("struct(row, key, passes * source_size + rest - gap AS start)")
-    closers = (
-        remaining.where("size < 2 * gap")
+    end = "passes * source_size + rest AS end"
+    queue = queued.selectExpr("number", "row", "key", "size", "before", "rest", end)
+    return whole.union(_last_pass(queue).selectExpr("number", "row", "key", "end - room AS start"))
+
+
+def _last_pass(queue: DataFrame) -> DataFrame:
+    """Choose documents of about ``rest`` words per source, each with the ``room`` left before it.
+
+    Every document that still fits is taken. If a gap remains, the shortest of the others is added,
+    and taken ones are given back for its excess, provided that this comes closer to the target.
+    """
+    taken = _first_fit(queue.withColumn("room", F.expr("rest - before")))
+    shortest = F.expr("if(room IS NULL, struct(size, before), NULL)")
+    closers = materialize(
+        queue.join(taken.select("row", "room"), "row", "left")
         .groupBy("number")
-        .agg(F.min_by(closer, F.expr("struct(abs(size - gap), before)")).alias("closer"))
-    )
-    return (
-        queued.withColumn("pass", F.explode(F.sequence(F.lit(0), "passes")))
-        .where("pass < passes OR before + size <= rest")
-        .selectExpr("number", "row", "key", "pass * source_size + before AS start")
-        .union(closers.select("number", "closer.*"))
+        .agg(
+            F.min_by(F.struct(*queue.columns), shortest).alias("closer"),
+            F.expr("max(rest) - sum(if(room IS NULL, 0, size)) AS room"),
+        )
+        .where("room > 0")
+        .select("closer.*", "room")
     )
+    excesses = closers.selectExpr("number", "size - room AS gap")
+    spare = _first_fit(_lined_up(_fitting(taken, excesses)))
+    spared = spare.groupBy("number").agg(F.sum("size").alias("spared"))
+    closers = closers.join(spared, "number", "left").where("size - zeroifnull(spared) < 2 * room")
+    closers = materialize(closers.drop("spared"))
+    given_back = spare.join(F.broadcast(closers.select("number")), "number").select("row")
+    return taken.join(given_back, "row", "left_anti").unionByName(closers)
+
+
+def _first_fit(queue: DataFrame) -> DataFrame:
+    """Go through each source's queue, taking the documents that fit and skipping the others.
+
+    A document's ``room`` is what is left once all before it are taken. That holds up to the first
+    one that is too long, so those behind it that fit its gap are lined up anew, until none does.
+    """
+    taken = queue.where("size <= room")
+    while True:
+        waiting = queue.where("size > room")
+        fitting = _fitting(waiting, waiting.where("room > 0").selectExpr("number", "room AS gap"))
+        if fitting.isEmpty():
+            return taken
+        queue = _lined_up(fitting)
+        taken = taken.unionByName(queue.where("size <= room"))
+
+
+def _fitting(queue: DataFrame, gaps: DataFrame) -> DataFrame:
+    # There is at most one gap per source.
+    return queue.drop("room").join(F.broadcast(gaps), "number").where("size <= gap")
+
+
+def _lined_up(fitting: DataFrame) -> DataFrame:
+    summed = with_preceding_sum(fitting, "ahead", "size", ["before"], ["number"])
+    return materialize(summed.withColumn("room", F.expr("gap - ahead")).drop("gap", "ahead"))

@@ -56,6 +56,32 @@ def test_a_worked_mix_with_a_capped_and_a_null_source(spark, tmp_path):
     }
 
 
+def words_taken(spark, sizes, target):
+    """What each of 12 sources gives, when all have documents of these sizes in different orders."""
+    rows = [(source, size) for source in "abcdefghijkl" for size in sizes]
+    rows = [(n, "w " * size, None, source, None) for n, (source, size) in enumerate(rows)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    mix = mix_sources(docs, cyclic_weights(docs, [1]), share=target / sum(sizes), shards=4)
+    mixed, words = mix.rows_of(docs).collect(), Counter()
+    assert max(Counter(row.doc_id for row in mixed).values()) == target // sum(sizes) + 1
+    for row in mixed:
+        words[row.source] += len(row.text.split())
+    return list(words.values())
+
+
+@pytest.mark.parametrize("target", [1000, 3190], ids=["first pass", "second pass"])
+def test_short_documents_fill_the_gap_that_a_very_long_one_leaves(spark, target):
+    assert words_taken(spark, [990] + [10] * 120, target) == [target] * 12
+
+
+def test_short_documents_make_way_for_a_long_one_that_the_target_needs(spark):
+    assert words_taken(spark, [950] + [10] * 30, 1000) == [1000] * 12
+
+
+def test_filling_goes_on_past_several_documents_that_do_not_fit(spark):
+    assert words_taken(spark, [*range(100, 300, 7), *[1] * 300], 300) == [300] * 12
+
+
 def test_odd_rows_mix_alike_however_they_are_partitioned(spark):
     docs = documents(spark, odd_pairs())
     assert cyclic_weights(docs) == {"s0": 1, "s1": 2, None: 3}
