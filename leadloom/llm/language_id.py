@@ -149,7 +149,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sample(labelled: DataFrame, limit: int) -> DataFrame:
     rows = labelled.select(F.col("lang").cast("string"), "text").dropna()
-    sizes = collect_if_small(rows.groupBy("lang").count(), MAX_LANGUAGES)
+    # Copies of a text share one draw, so they count once.
+    distinct = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    sizes = collect_if_small(distinct, MAX_LANGUAGES)
     if sizes is None:
         raise UnusableInputError(f"the labels name more than {MAX_LANGUAGES} languages")
     rates = [(lang, 2 * limit / count) for lang, count in sizes]

@@ -78,6 +78,11 @@ def test_the_sample_is_bounded_for_each_language(spark):
     assert "rare" in model.words and len(model.words) == 11
 
 
+def test_copies_of_one_text_do_not_shrink_the_sample_of_its_language(spark):
+    rows = [("x", "".join(word)) for word in product("abcdef", repeat=3)] + [("x", "copy")] * 20_000
+    assert len(train_model(labelled(spark, rows), texts_per_language=50).words) == 50
+
+
 def test_a_text_that_is_one_endless_word_is_learned_by_its_n_grams(spark):
     model = train_model(labelled(spark, [("x", "ab" * 150_000), ("y", "𐐨c")]))
     assert list(model.words) == ["𐐨c"] and {"ababa", " 𐐨c "} <= model.grams.keys()
