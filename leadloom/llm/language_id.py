@@ -14,13 +14,14 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.bounded import collect_if_small
 from leadloom.errors import UnusableInputError
-from leadloom.llm.arrays import sized_slices
+from leadloom.llm.arrays import offsets_of, sized_slices, stretch_indexes
 from leadloom.llm.documents import read_table, whole_text
 from leadloom.llm.sharing import broadcast_rows, broadcast_with_code
 from leadloom.workspace import materialize, scratch_folder
@@ -36,6 +37,29 @@ _WORD = r"\p{L}[\p{L}\p{M}]*"
 _BATCH_BYTES = 4 << 20
 
 
+@dataclass(frozen=True)
+class SparseColumns:
+    """A matrix that is ``default`` wherever it has no value: most languages lack most features.
+
+    Column ``n`` has the ``values`` from ``offsets[n]`` to ``offsets[n + 1]``, in those ``rows``.
+    """
+
+    height: int
+    offsets: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
+    default: float
+
+    def __getitem__(self, at: tuple[slice, int | np.ndarray]) -> np.ndarray:
+        rows, columns = at
+        wanted = np.atleast_1d(columns)
+        counts = self.offsets[wanted + 1] - self.offsets[wanted]
+        stored = stretch_indexes(self.offsets[wanted], counts)
+        dense = np.full((self.height, len(wanted)), self.default, self.values.dtype)
+        dense[self.rows[stored], np.repeat(np.arange(len(wanted)), counts)] = self.values[stored]
+        return dense.reshape(self.height, *np.shape(columns))[rows]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log frequencies, in one row per language and one column per known word or n-gram."""
@@ -43,7 +67,7 @@ class LanguageModel:
     languages: list[str]
     words: dict[str, int]
     grams: dict[str, int]
-    log_frequencies: np.ndarray
+    log_frequencies: SparseColumns
 
     def evidence(self, word: str) -> Sequence[int]:
         """Return the columns that score a word: its own, or those of its longest known n-grams."""
@@ -71,8 +95,8 @@ class LanguageModel:
             columns += known
             counts.append(len(known))
 
-        columns, counts = np.array(columns, int), np.array(counts, int)
-        word_scores = _means(self.log_frequencies, columns, counts)
+        (columns, used), counts = pd.factorize(np.array(columns, int)), np.array(counts, int)
+        word_scores = _means(self.log_frequencies[:, used], columns, counts)
         # Words are not independent, so the evidence is taken to grow with the root of their number.
         scores = _means(word_scores, word_numbers, sizes) * np.sqrt(sizes)
         (covered,) = _means(np.array([counts > 0]), word_numbers, sizes)
@@ -82,15 +106,12 @@ class LanguageModel:
         return pa.StructArray.from_arrays(answers, ["lang_pred", "score"])
 
 
-def train_model(
-    labelled: DataFrame, texts_per_language: int = 1500, max_features: int = 200_000
-) -> LanguageModel:
+def train_model(labelled: DataFrame, texts_per_language: int = 1500) -> LanguageModel:
     """Learn from the ``text`` of the rows that have one and a ``lang``.
 
     The model is fitted on a repeatable sample of at most ``texts_per_language`` distinct whole
-    texts per language. It keeps the ``max_features`` greatest relative frequencies, which with
-    :data:`MAX_LANGUAGES` bounds what is collected and broadcast. With no such rows, it knows no
-    language.
+    texts per language. It keeps every word and n-gram of that sample, so what one language learns
+    does not depend on the others. With no such rows, it knows no language.
     """
     words = _sample(labelled, texts_per_language).select(
         "lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("word")
@@ -115,8 +136,7 @@ def train_model(
         shares = counts.join(F.broadcast(totals), ["lang", "size"]).selectExpr(
             "lang", "size", "feature", "ln(count / total) AS log_frequency"
         )
-        ranked = shares.orderBy(F.desc("log_frequency"), "size", "feature", "lang")
-        return _model_from(ranked.limit(max_features).toArrow().to_pandas())
+        return _model_from(shares.toArrow())
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -163,18 +183,27 @@ def _sample(labelled: DataFrame, limit: int) -> DataFrame:
     return thinned.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
-def _model_from(table: pd.DataFrame) -> LanguageModel:
-    rows, languages = pd.factorize(table["lang"], sort=True)
-    is_word = (table["size"] == 0).to_numpy()
-    columns = table.groupby(["size", "feature"], sort=False).ngroup().to_numpy(int)
-    # An unseen feature counts as ten times rarer than the rarest one that was kept.
-    penalty = table["log_frequency"].min() - np.log(10)
-    shape = max(len(languages), 1), columns.max(initial=0) + 1
-    log_frequencies = np.full(shape, penalty, np.float32)
-    log_frequencies[rows, columns] = table["log_frequency"]
-    words = dict(zip(table["feature"][is_word], columns[is_word].tolist()))
-    grams = dict(zip(table["feature"][~is_word], columns[~is_word].tolist()))
-    return LanguageModel(list(languages), words, grams, log_frequencies)
+def _model_from(table: pa.Table) -> LanguageModel:
+    order = [("size", "ascending"), ("feature", "ascending")]
+    table = table.sort_by(order)
+    features = table.group_by(["size", "feature"], use_threads=False).aggregate([([], "count_all")])
+    features = features.sort_by(order)
+    names = features["feature"].to_pylist()
+    word_count = int(np.count_nonzero(features["size"].to_numpy() == 0))
+    words = {word: column for column, word in enumerate(names[:word_count])}
+    grams = {gram: column for column, gram in enumerate(names[word_count:], word_count)}
+
+    languages = table["lang"].unique().sort()
+    values = table["log_frequency"].to_numpy()
+    log_frequencies = SparseColumns(
+        height=max(len(languages), 1),
+        offsets=offsets_of(features["count_all"].to_numpy()),
+        rows=pc.index_in(table["lang"], languages).to_numpy(),
+        values=values.astype(np.float32),
+        # An unseen feature counts as ten times rarer than the rarest one that was seen.
+        default=values.min(initial=0) - np.log(10),
+    )
+    return LanguageModel(languages.to_pylist(), words, grams, log_frequencies)
 
 
 def _means(scores: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -83,6 +83,15 @@ def test_copies_of_one_text_do_not_shrink_the_sample_of_its_language(spark):
     assert len(train_model(labelled(spark, rows), texts_per_language=50).words) == 50
 
 
+def test_every_language_keeps_all_its_words_however_many_the_others_have(spark):
+    alphabets = {"x": "abcdefghij", "y": "klmnopqrst", "z": "uvwxyz"}
+    words = {lang: [*map("".join, product(own, repeat=5))] for lang, own in alphabets.items()}
+    model = train_model(labelled(spark, [(lang, " ".join(own)) for lang, own in words.items()]))
+    assert len(model.words) == sum(map(len, words.values()))
+    guesses = model.predict([own[-1] for own in words.values()])
+    assert guesses.field("lang_pred").to_pylist() == list(words)
+
+
 def test_a_text_that_is_one_endless_word_is_learned_by_its_n_grams(spark):
     model = train_model(labelled(spark, [("x", "ab" * 150_000), ("y", "𐐨c")]))
     assert list(model.words) == ["𐐨c"] and {"ababa", " 𐐨c "} <= model.grams.keys()
