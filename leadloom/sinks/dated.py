@@ -13,13 +13,21 @@ from pyspark.sql.types import StructType
 from leadloom import files
 from leadloom.functions.dates import date_array
 
+# A task that meets this many dates sorts the rest of its rows instead of opening more files.
+MAX_OPEN_FILES = 64
+
+# What the unfinished Parquet row groups of one task's open files may hold together.
+WRITE_BUFFER_BYTES = 128 << 20
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @dataclass(frozen=True)
 class DatedTable:
     """A Parquet or NDJSON table, partitioned by the ``date_column`` of its ``schema``.
 
     With ``compact``, rows of several dates are shuffled into few, evenly sized files per date.
-    Without it every task writes its own file for each date it holds.
+    Without it every task streams its rows, unsorted, into its own file for each date it holds.
     """
 
     spark: SparkSession
@@ -55,8 +63,7 @@ class DatedTable:
         if not dates:
             return
         old_files = {day: self._first_file(day) for day in set(dates).intersection(self.dates())}
-        writer = self._writer(self._arranged(rows, dates), "overwrite")
-        writer.partitionBy(self.date_column).save(self.path, partitionOverwriteMode="dynamic")
+        self._save(rows, dates, "overwrite", partitionOverwriteMode="dynamic")
 
         # Spark replaces only the dates that it has rows for; the others must not keep stale ones.
         kept = [day for day, file in old_files.items() if file and files.exists(self.spark, file)]
@@ -70,17 +77,28 @@ class DatedTable:
 
     def append(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Add rows, which all belong to ``dates``. The caller leaves out rows stored before."""
-        writer = self._writer(self._arranged(rows, dates), "append")
-        writer.partitionBy(self.date_column).save(self.path)
+        self._save(rows, dates, "append")
+
+    def _save(self, rows: DataFrame, dates: Collection[date], mode: str, **options: str) -> None:
+        rows, by_date = self._arranged(rows, dates), self.date_column
+        if self.compact and len(dates) > 1:
+            # Rebalancing gathers a date's rows and still splits a large date over many tasks.
+            writer = self._writer(rows.hint("rebalance", by_date), mode)
+            writer.save(self.path, partitionBy=by_date, **options)
+            return
+
+        if len(dates) > 1:
+            row_group_bytes = WRITE_BUFFER_BYTES // min(len(dates), MAX_OPEN_FILES)
+            options["parquet.block.size"] = str(row_group_bytes)
+        _keep_files_open(rows.sparkSession)
+        self._writer(rows, mode).save(self.path, partitionBy=by_date, **options)
 
     def _arranged(self, rows: DataFrame, dates: Collection[date]) -> DataFrame:
         """Give rows the table's columns, refusing any of a date that is not being written."""
         day = F.col(self.date_column)
         stray = F.raise_error(f"a row for {self.path} is outside the dates being written")
         checked_day = F.when(F.array_contains(date_array(dates), day), day).otherwise(stray)
-        rows = rows.withColumn(self.date_column, checked_day).selectExpr(*self.schema.names)
-        # Rebalancing gathers a date's rows and still splits a large date over many tasks.
-        return rows.hint("rebalance", self.date_column) if self.compact and len(dates) > 1 else rows
+        return rows.withColumn(self.date_column, checked_day).selectExpr(*self.schema.names)
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         return rows.write.format(self.file_format).mode(mode).option("ignoreNullFields", "false")
@@ -90,3 +108,13 @@ class DatedTable:
 
     def _first_file(self, day: date) -> str | None:
         return min(files.glob(self.spark, f"{self._folder(day)}/[!_.]*"), default=None)
+
+
+def _keep_files_open(spark: SparkSession) -> None:
+    """Let tasks keep a file open per date, where Spark would first sort all of a task's rows.
+
+    Spark offers this only as a session setting. It is never taken back, because a write that
+    another thread has planned without a sort would then fail. A user's own value is left alone.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES)

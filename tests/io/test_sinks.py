@@ -9,11 +9,19 @@ from leadloom import files
 from leadloom.errors import ConfigError
 from leadloom.schemas import DATE, LEADS_TABLE, LONG, STRING, struct
 from leadloom.sinks.cataloged import CatalogTable
-from leadloom.sinks.dated import DatedTable
+from leadloom.sinks.dated import MAX_OPEN_FILES, DatedTable
 from leadloom.sinks.keyed import KeyedTable
 from leadloom.sinks.outputs import to_leads_table
 from leadloom.workspace import materialize, remove_work_folders, scratch_folder, shared_folder
-from tests.support import day, files_under, frame, rows_of, stopping_at
+from tests.support import (
+    day,
+    executed_plans,
+    files_under,
+    frame,
+    rows_of,
+    steps_before_writing,
+    stopping_at,
+)
 
 DATED = struct(value=STRING, on=DATE)
 KEYED = struct(key=STRING, value=LONG)
@@ -43,6 +51,29 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, dated):
     assert files_under(dated.path) == before
 
 
+@pytest.mark.parametrize("count", [1, 2, MAX_OPEN_FILES + 2])
+def test_rows_of_mixed_dates_are_written_without_a_sort_first(spark, tmp_path, count):
+    table = DatedTable(spark, str(tmp_path / "mixed"), DATED, "on", compact=False)
+    rows = [(f"{n:03}", day(n % count)) for n in range(3 * count)]
+    with executed_plans(spark) as plans:
+        table.replace(frame(spark, rows, DATED).coalesce(1), [day(n) for n in range(count)])
+    (step,) = steps_before_writing(plans, "mixed")
+    assert step != "Sort"
+    assert rows_of(table.read()) == rows
+
+
+@pytest.mark.parametrize("chosen", [None, "0", "5"])
+def test_the_limit_on_open_files_is_set_for_good_unless_the_user_chose_one(spark, tmp_path, chosen):
+    own, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if chosen:
+        own.conf.set(setting, chosen)
+    table, rows = DatedTable(own, str(tmp_path), DATED, "on"), frame(own, [("a", day(1))], DATED)
+    table.replace(rows, [day(1)])
+    with pytest.raises(Exception, match="outside the dates being written"):
+        table.replace(rows, [day(2)])
+    assert own.conf.get(setting) == (chosen or str(MAX_OPEN_FILES))
+
+
 def test_a_catalog_table_is_created_and_replaced_date_by_date(spark):
     table = CatalogTable(spark, "default.dated", DATED, "on")
     assert table.dates() == []

@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+import re
 from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import date, timedelta
@@ -166,6 +167,28 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that, after the block, holds the physical plan of each statement that it ran."""
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    earlier, plans = executions(), []
+    last_id = earlier.next().executionId() if earlier.hasNext() else -1
+    yield plans
+    newest_first = executions()
+    while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last_id:
+        plans.insert(0, execution.physicalPlanDescription())
+
+
+def steps_before_writing(plans, folder):
+    """The name of the step that hands its rows to the writer, for each write to ``folder``."""
+    writes = [plan for plan in plans if re.search(rf"Arguments: file:\S*{folder},", plan)]
+    return [re.search(r"WriteFiles \(\d+\)\W+(\w+)", plan)[1] for plan in writes]
+
+
 @contextmanager
 def stopping_at(owner, name, call=1, seen_as=InterruptedError):
     """Expect the block to die when it reaches the given call of a function or method."""
