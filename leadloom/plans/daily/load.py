@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.errors import AbsentDeliveryError, ConfigError
-from leadloom.operators.attribution import first_touch
+from leadloom.operators.attribution import first_touch, is_touch
 from leadloom.operators.classification import classify
 from leadloom.operators.counters import (
     MATCH_RATE_THRESHOLD,
@@ -199,11 +199,17 @@ def _visits_per_run(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Each user's first ``touch`` and rows per feed in each run, from one pass over the feeds.
 
     Users who are surely no lead count as anonymous, so they shrink to one row per task and run.
+    Finding the smallest touch takes a sort, while counting does not. So equal touches are counted
+    first, and only the distinct ones are sorted, after a shuffle has spread them evenly.
     """
+    run, may_match = "processing_date", F.col("may_match")
     sizes = [F.count_if(F.col("source_system") == feed).alias(feed) for feed in FEEDS]
-    user = F.when(F.col("may_match"), F.col(USER)).otherwise("").alias(USER)
-    marked = with_membership(sessions, leads, USER)
-    return marked.groupBy(user, "processing_date").agg(first_touch().alias("touch"), *sizes)
+    user = F.when(may_match, F.col(USER)).otherwise("").alias(USER)
+    may_win = may_match & is_touch()
+    touch = [F.when(may_win, F.col(name)).alias(name) for name in ("date", "campaign_name")]
+    touches = with_membership(sessions, leads, USER).groupBy(user, run, *touch).agg(*sizes)
+    totals = [F.sum(feed).alias(feed) for feed in FEEDS]
+    return touches.groupBy(USER, run).agg(first_touch().alias("touch"), *totals)
 
 
 def _attribute_per_run(

@@ -10,9 +10,19 @@ from leadloom.operators.crm import screen
 from leadloom.operators.sessions import decode_ga4_lines
 from leadloom.plans.attribution.journeys import channel_touches
 from leadloom.plans.attribution.multi_touch import campaign_touches
+from leadloom.plans.daily import load
 from leadloom.sources.warehouse import Warehouse
 from leadloom.workspace import materialize
-from tests.support import assert_same_rows, day, name_of, rows_of, settings
+from tests.support import (
+    assert_same_rows,
+    day,
+    frame,
+    name_of,
+    rows_of,
+    session,
+    session_frame,
+    settings,
+)
 
 
 @pytest.fixture
@@ -68,6 +78,24 @@ def test_visitors_without_a_lead_go_before_the_feeds_one_shuffle(
     assert thinned.join(leads, "analytics_user_id", "left_anti").isEmpty()
 
 
+def test_feed_rows_are_counted_and_shuffled_before_any_sort(spark, plan_of):
+    sessions = session_frame(
+        spark,
+        *[session("ada", 2, "spring", loaded=5)] * 2,
+        session("ada", 3, "autumn", loaded=5),
+        session("ada", 1, loaded=5),
+        session("ada", 1, "summer", loaded=6, date=""),
+        session("stranger", 1, "winter", loaded=5),
+    ).withColumnRenamed("load_date", "processing_date")
+    visits = load._visits_per_run(sessions, frame(spark, [("ada",)], "analytics_user_id string"))
+    assert re.search(r"^\(\d+\) (Sort|Exchange)", plan_of(visits), re.MULTILINE)[1] == "Exchange"
+    assert rows_of(visits, "analytics_user_id", "ga4", "touch.campaign_name") == [
+        ("", 1, None),
+        ("ada", 1, None),
+        ("ada", 4, "spring"),
+    ]
+
+
 def test_a_filter_on_decoded_lines_does_not_parse_them_again(spark, small_dir, plan_of):
     decoded = decode_ga4_lines(Warehouse(spark, small_dir).table("ga4_lines"))
     plan = plan_of(decoded.where("reason IS NULL AND sessions > 1"))
