@@ -17,8 +17,8 @@ def numbered_records(
     """Return ``line_id``, ``file_name``, ``line_no`` and ``columns`` for each scanned record.
 
     ``line_no`` counts from 1 in each file and ``line_id`` over all files in name order. Every file
-    split numbers its own records; only one row per split is brought together to add offsets. The
-    columns are computed once, however often the result is used.
+    split numbers its own records; only one row per split is brought together and broadcast to add
+    offsets, so no record is shuffled. The columns are computed once, however often they are used.
     """
     records = scan.select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -38,7 +38,7 @@ def numbered_records(
         .withColumns({"id_offset": in_all_files, "no_offset": in_own_file})
     )
     in_split = F.col("position") + F.col("shift")
-    return records.join(offsets, ["file_name", "split"]).select(
+    return records.join(F.broadcast(offsets), ["file_name", "split"]).select(
         (F.col("id_offset") + in_split).alias("line_id"),
         "file_name",
         (F.col("no_offset") + in_split).alias("line_no"),

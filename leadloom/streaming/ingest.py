@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -30,6 +33,9 @@ from leadloom.workspace import scratch_folder
 
 _INGESTED = struct(SESSION, reason=STRING, line=STRING, kind=STRING)
 
+# How many uploads of a backlog are loaded at once. Each caches its rows on the executors' disks.
+MAX_CONCURRENT_LOADS = 4
+
 
 class SessionIngest(StreamingJob):
     """Appends the normalized rows of both feeds to a session table, each exactly once.
@@ -131,7 +137,8 @@ class UploadTriggeredLoad(StreamingJob):
 
     The upload is the run's only CRM input, and its date is the run date. The run also keeps the
     lead history. It replaces its date in every output, so a later upload for the date supersedes
-    it, and after a stop it is simply done again.
+    it, and after a stop it is simply done again. Runs of different dates share no output folder,
+    so a backlog is loaded side by side, and one run uses the cores that another leaves idle.
     """
 
     def __init__(
@@ -151,6 +158,20 @@ class UploadTriggeredLoad(StreamingJob):
         return self.outputs.leads.read()
 
     def _load(self, completions: DataFrame, _batch_id: int) -> None:
-        for day in distinct_dates(completions, "snapshot_date"):
-            options = replace(self._options, crm_path=self._zone.latest_upload(day))
-            run_daily_load(self.spark, self._zone.root, day, options)
+        days = distinct_dates(completions, "snapshot_date")
+        # Inserts into a catalog table share its staging folder, so they must not overlap.
+        with ThreadPoolExecutor(1 if self._options.leads_table else MAX_CONCURRENT_LOADS) as pool:
+            # Each run gets its own copy of the stream's job group, which a stop cancels.
+            runs = [
+                pool.submit(inheritable_thread_target(self.spark)(self._load_date), day)
+                for day in days
+            ]
+            try:
+                for run in runs:
+                    run.result()
+            finally:
+                pool.shutdown(cancel_futures=True)
+
+    def _load_date(self, day: date) -> None:
+        options = replace(self._options, crm_path=self._zone.latest_upload(day))
+        run_daily_load(self.spark, self._zone.root, day, options)

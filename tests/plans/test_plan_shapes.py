@@ -11,6 +11,7 @@ from leadloom.operators.sessions import decode_ga4_lines
 from leadloom.plans.attribution.journeys import channel_touches
 from leadloom.plans.attribution.multi_touch import campaign_touches
 from leadloom.plans.daily import load
+from leadloom.sources.lines import numbered_records
 from leadloom.sources.warehouse import Warehouse
 from leadloom.workspace import materialize
 from tests.support import (
@@ -96,6 +97,13 @@ def test_feed_rows_are_counted_and_shuffled_before_any_sort(spark, plan_of):
     ]
 
 
+def test_records_are_numbered_without_being_shuffled(spark, tmp_path, plan_of):
+    (tmp_path / "lines.csv").write_text("one\ntwo\n")
+    scan = spark.read.text(str(tmp_path))
+    plan = plan_of(numbered_records(scan, [scan["value"]]))
+    assert (steps(plan, "BroadcastHashJoin"), steps(plan, "SortMergeJoin")) == (1, 0)
+
+
 def test_a_filter_on_decoded_lines_does_not_parse_them_again(spark, small_dir, plan_of):
     decoded = decode_ga4_lines(Warehouse(spark, small_dir).table("ga4_lines"))
     plan = plan_of(decoded.where("reason IS NULL AND sessions > 1"))

@@ -3,6 +3,7 @@
 import os
 from datetime import UTC, datetime
 from pathlib import Path
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from leadloom.sinks.dated import DatedTable
 from leadloom.sinks.keyed import KeyedTable
 from leadloom.sources.landing import LandingZone
 from leadloom.sources.warehouse import Warehouse
+from leadloom.streaming import ingest
 from leadloom.streaming.ingest import CrmUploads, SessionIngest, UploadTriggeredLoad
 from leadloom.streaming.leads import LeadClassChanges, LeadFirstTouch, MatchRate
 from leadloom.streaming.traffic import CampaignTraffic, SessionDedup, VisitEpisodes
@@ -149,6 +151,32 @@ def test_a_completed_upload_starts_the_same_load_as_a_manual_run(spark, tmp_path
     assert rows_of(job.read()) == rows_of(manual.outputs(spark, landing.root).leads.read())
 
 
+@pytest.mark.parametrize(("table", "at_once"), [(None, 2), ("default.uploaded_leads", 1)])
+def test_a_backlog_of_uploads_is_loaded_side_by_side(spark, tmp_path, monkeypatch, table, at_once):
+    landing, all_started = Landing(tmp_path), Barrier(at_once, timeout=20)
+    landing.ga4(day(3), [ga4_record("u1", campaign="spring")])
+    for number in (3, 10):
+        upload = f"crm/uploads/snapshot_date={day(number)}/weekly"
+        landing.crm([f"u1,L{number}", f"u2,L{number}"], f"{upload}/1.csv")
+        landing.write(f"{upload}.done", "complete")
+
+    def run_together(*arguments):
+        all_started.wait()
+        return run_daily_load(*arguments)
+
+    monkeypatch.setattr(ingest, "run_daily_load", run_together)
+    options = LoadOptions(leads_table=table)
+    job = UploadTriggeredLoad(spark, landing.root, f"{tmp_path}/streams/upload-loads", options)
+    job.run()
+    assert rows_of(job.read(), "crm_id", "processing_date", "campaign_name") == [
+        ("", day(3), "spring"),
+        ("L10", day(10), None),
+        ("L3", day(3), "spring"),
+    ]
+    assert_same_rows(job.outputs.dead_letters().read().select("date"), [(day(3),), (day(10),)])
+    assert (job.outputs.lead_history.read().count(), job.outputs.counters.read().count()) == (2, 20)
+
+
 def test_only_a_rows_own_dates_decide_whether_it_counts(spark, inbox, folder):
     job = inbox.feed(
         lambda: CampaignTraffic(inbox.stream, folder),
