@@ -225,11 +225,22 @@ def _attribute_per_run(
     touches = visits.groupBy(USER).agg(F.map_from_entries(entries).alias("campaign_by_run"))
     joined = cache.keep(leads.join(touches, USER, "left"))
     is_matched = F.array_contains(F.map_keys(by_run), run).eqNullSafe(True)
-    return for_each_run(joined, run_dates).withColumns(
+    return _run_after_run(joined, run_dates).withColumns(
         {"campaign_name": F.try_element_at(by_run, run), "matched": is_matched}
     )
 
 
+def _run_after_run(rows: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """Like :func:`for_each_run`, but a task gives all its rows for one date before the next.
+
+    It then fills one file at a time, which is much faster than changing files with every row.
+    """
+    if len(run_dates) == 1:
+        return for_each_run(rows, run_dates)
+    runs = for_each_run(rows.sparkSession.range(1, numPartitions=1), run_dates).drop("id")
+    return runs.hint("shuffle_replicate_nl").crossJoin(rows)
+
+
 def write_dead_letters(screened: DataFrame, run_dates: Sequence[date], outputs: Outputs) -> None:
     """Replace the dead letters of each run with the rejects among the screened CRM rows."""
     rejects = for_each_run(to_dead_letters(screened, error_timestamp()), run_dates)

@@ -14,6 +14,7 @@ from leadloom.errors import AbsentDeliveryError, ConfigError, UnusableInputError
 from leadloom.plans.daily import load
 from leadloom.plans.daily.load import LoadOptions, RunReport, run_backfill, run_daily_load
 from leadloom.plans.daily.reports import dead_letters_newest_first, leads_report
+from leadloom.plans.daily.warehouse_runs import reload_delivery_guard
 from leadloom.plans.ingest.sessions import ingest_sessions
 from leadloom.schemas import DEAD_LETTER, LEADS_TABLE
 from leadloom.sinks.outputs import Outputs
@@ -21,11 +22,15 @@ from tests.support import (
     RULES,
     Landing,
     adobe_record,
+    crm_row,
     day,
+    executed_plans,
     files_under,
     ga4_record,
     rows_of,
+    steps_before_writing,
     stopping_at,
+    write_warehouse,
 )
 
 RUN = day(31)
@@ -220,6 +225,26 @@ def test_an_absent_delivery_stops_its_own_date_before_any_write(spark, tmp_path,
     assert Outputs(spark, landing.root).leads.read([RUN]).count() == 3
 
 
+def test_neither_pass_of_a_guarded_reload_sorts_the_rows_it_stores(spark, tmp_path):
+    folders = [{"folder_account": "north", "load_date": day(number)} for number in (29, 30, 31)]
+    data_dir = write_warehouse(
+        tmp_path,
+        ga4_sessions=[folder | ga4_record("u1", campaign="spring") for folder in folders],
+        adobe_sessions=[folder | adobe_record("zoe") for folder in folders[1:]],
+        crm_leads=[crm_row(1)],
+        ingest_accounts=[("north",)],
+    )
+    with executed_plans(spark) as plans:
+        runs = reload_delivery_guard(spark, data_dir)
+    steps = steps_before_writing(plans, "leads_enriched")
+    assert len(steps) == 2 and "Sort" not in steps
+    assert rows_of(runs, "processing_date", "outcome", "feed_rows", "attributed") == [
+        (day(29), "stopped", 1, 1),
+        (day(30), "replaced", 2, 1),
+        (day(31), "replaced", 2, 1),
+    ]
+
+
 def test_a_backfill_gives_each_date_only_its_own_deliveries(spark, landing, finished, tmp_path):
     options = LoadOptions(leads_path=str(tmp_path / "elsewhere"))
     landing.ga4(day(29), [ga4_record("ada")])

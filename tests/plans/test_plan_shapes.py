@@ -13,7 +13,7 @@ from leadloom.plans.attribution.multi_touch import campaign_touches
 from leadloom.plans.daily import load
 from leadloom.sources.lines import numbered_records
 from leadloom.sources.warehouse import Warehouse
-from leadloom.workspace import materialize
+from leadloom.workspace import ExecutorCache, materialize
 from tests.support import (
     assert_same_rows,
     day,
@@ -97,6 +97,17 @@ def test_feed_rows_are_counted_and_shuffled_before_any_sort(spark, plan_of):
     ]
 
 
+def test_a_task_repeats_its_leads_one_date_after_the_other(spark):
+    days = [day(1), day(2), day(3)]
+    leads = frame(spark, [(f"u{n}",) for n in range(20)], "analytics_user_id string")
+    sessions = session_frame(spark, session("u1", 1, "spring"))
+    visits = load._visits_per_run(sessions.withColumnRenamed("load_date", "processing_date"), leads)
+    with ExecutorCache() as cache:
+        repeated = load._attribute_per_run(leads, visits, days, cache)
+        order = repeated.selectExpr("spark_partition_id()", "processing_date").collect()
+    assert len(order) == 60 and order == sorted(order)
+
+
 def test_records_are_numbered_without_being_shuffled(spark, tmp_path, plan_of):
     (tmp_path / "lines.csv").write_text("one\ntwo\n")
     scan = spark.read.text(str(tmp_path))
